@@ -20,7 +20,6 @@ def with_faults(raw: DataFrame) -> DataFrame:
         "bad_price": F.col("price") > 0,
         "bad_change_date": real_day("change_date").isNotNull(),
         "bad_zipcode": starts_with_zipcode("zipcode"),
-        "price_conflict": F.col("_conflict").isNull(),
     }
     conflicts = (
         raw.where(sound["bad_id"] & sound["bad_price"] & sound["bad_change_date"])
@@ -28,7 +27,8 @@ def with_faults(raw: DataFrame) -> DataFrame:
         .agg((F.min("price") < F.max("price")).alias("_conflict"))
         .where("_conflict")
     )
-    faults = F.concat_ws(",", *(F.when(holds, None).otherwise(fault) for fault, holds in sound.items()))
+    conflict = F.when(sound["bad_price"] & F.col("_conflict"), "price_conflict")
+    faults = F.concat_ws(",", *(F.when(holds, None).otherwise(fault) for fault, holds in sound.items()), conflict)
     marked = lookup_join(raw, conflicts, ["listing_id", "change_date"], "left").withColumn("reasons", faults)
     return marked.withColumn("reasons", F.nullif("reasons", F.lit(""))).drop("_conflict")
 

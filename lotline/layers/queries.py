@@ -16,6 +16,22 @@ from lotline.sinks.files import read_day, write_csv, write_days, write_files
 from lotline.tables import LOAD_DAY, read_table
 from lotline.warehouse.schema import read_star, stack_dimensions
 
+__all__ = [
+    "silver_listings_job",
+    "raw_quality_gate",
+    "silver_quality_gate",
+    "gold_star_job",
+    "gold_current_star_job",
+    "gold_dimensions",
+    "gold_price_history",
+    "layer_reconciliation",
+    "quarantine_invalid_listings",
+    "gated_daily_publish",
+    "export_day_changes",
+    "late_arrival_report",
+    "zipcode_city_conflicts",
+]
+
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the silver job makes of the listings, without the detour through CSV files."""

@@ -7,6 +7,21 @@ from lotline.market.descriptions import check_stated_areas
 from lotline.tables import read_table
 from lotline.warehouse.queries import stored_star
 
+__all__ = [
+    "star_rollup",
+    "city_price_per_m2",
+    "price_outliers",
+    "monthly_asking_price_trend",
+    "month_end_prices_as_of",
+    "top_price_cuts_per_city",
+    "time_to_first_price_cut",
+    "same_city_start_matches",
+    "comparable_properties",
+    "duplicate_listing_pairs",
+    "relisting_clusters",
+    "area_from_description",
+]
+
 
 def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report properties, prices and price points by transaction type, item type and subtype, with subtotals."""

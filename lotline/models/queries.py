@@ -14,6 +14,17 @@ from lotline.scratch import scratch_folder, store
 from lotline.sinks.files import write_files
 from lotline.tables import read_table
 
+__all__ = [
+    "price_bounds_by_trimming",
+    "zipcode_month_price_effects",
+    "repeat_price_index",
+    "price_estimate_model",
+    "area_imputation_model",
+    "item_type_classifier",
+    "property_segments",
+    "listing_anomaly_scores",
+]
+
 
 def _properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_property")

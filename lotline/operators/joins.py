@@ -37,18 +37,24 @@ def lookup_join(
     if not hot_hashes:
         return join_on(rows, stored.table, keys, how, match_nulls)
 
-    salts = F.when(key_hash.isin(hot_hashes), settings.shuffle_partitions(spark)).otherwise(1)
-    # Unlike a random salt, the partition number is the same when a lost task is computed again.
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = stored.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(spread, copies, [*keys, "_salt"], how, match_nulls).drop("_salt")
+    # The salt is the task itself, because hashing it would pile several shares of a hot key on one task. It
+    # comes from the input partition, which unlike a random number is the same when a lost task runs again.
+    tasks, is_hot = settings.shuffle_partitions(spark), key_hash.isin(hot_hashes)
+    own_task = F.pmod(key_hash, F.lit(tasks)).cast("int")
+    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(own_task))
+    all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(own_task))
+    copies = stored.table.withColumn("_salt", F.explode(all_tasks))
+    spread, copies = spread.repartitionById(tasks, "_salt"), copies.repartitionById(tasks, "_salt")
+    return join_on(spread, copies.hint("merge"), keys, how, match_nulls, also_equal=["_salt"]).drop("_salt")
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
-    """Join on equally named columns and keep the left side's keys, optionally letting null match null."""
-    renamed = {key: f"_right_{position}" for position, key in enumerate(keys)}
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, also_equal: Sequence[str] = ()
+) -> DataFrame:
+    """Join on equally named columns and keep the left side's. In ``keys``, null may be allowed to match null."""
+    renamed = {key: f"_right_{position}" for position, key in enumerate([*keys, *also_equal])}
     condition = all_of(
-        F.col(key).eqNullSafe(F.col(other)) if match_nulls else F.col(key) == F.col(other)
+        F.col(key).eqNullSafe(F.col(other)) if match_nulls and key in keys else F.col(key) == F.col(other)
         for key, other in renamed.items()
     )
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

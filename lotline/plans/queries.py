@@ -11,6 +11,15 @@ from lotline.scratch import scratch_folder
 from lotline.sinks.files import read_day, write_csv
 from lotline.tables import LOAD_DAY, read_table
 
+__all__ = [
+    "job_group_run",
+    "run_any_job_definition",
+    "preprocess_audit_and_keys",
+    "sql_step_totals",
+    "shared_step_two_outputs",
+    "function_step_chain",
+]
+
 _LISTINGS_INPUT = {"name": "listings", "uri": "${data}/listings.parquet", "parameters": {"format": "parquet"}}
 
 CITY_COUNTS_JOB = {

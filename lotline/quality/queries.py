@@ -17,6 +17,31 @@ from lotline.scratch import scratch_folder
 from lotline.sinks.versioned import VersionedTable
 from lotline.tables import RAW_COLUMNS, read_table, table_path
 
+__all__ = [
+    "check_failing_values",
+    "check_table_shape",
+    "check_custom_rule",
+    "check_cross_table",
+    "check_schema_conformance",
+    "check_cardinality",
+    "check_value_domain",
+    "check_string_format",
+    "check_column_stats",
+    "check_multi_column",
+    "column_profile",
+    "technical_key_collisions",
+    "export_distribution_drift",
+    "quality_weekly_dashboard",
+    "quality_failure_streaks",
+    "quality_rate_spikes",
+    "suggest_quality_rules",
+    "approx_cardinality_check",
+    "approx_price_quantiles",
+    "approx_frequent_values",
+    "approx_listings_seen_to_date",
+    "sampled_quality_estimate",
+]
+
 ZIPCODE_CHECK = Check("zipcode_pattern", "expect_column_values_to_match_regex", "zipcode", {"regex": ZIPCODE_START})
 _ROW_FIGURES = ["element_count", "considered_count", "unexpected_count", "unexpected_percent", "success"]
 

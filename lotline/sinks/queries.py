@@ -10,6 +10,11 @@ from lotline.sinks.maintenance import compact_and_expire
 from lotline.sinks.versioned import VersionedTable
 from lotline.tables import LOAD_DAY, SCHEMAS, read_table
 
+__all__ = [
+    "write_named_table",
+    "compact_and_expire_days",
+]
+
 
 def write_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write five columns of the listings as the table ``clean_listing``; twice, since a rerun doubles nothing."""

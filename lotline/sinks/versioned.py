@@ -54,9 +54,9 @@ class VersionedTable:
         rows = union_all([reader.parquet(each) for each in folders]) if self.partition_by else reader.parquet(*folders)
         return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
-    def replace(self, df: DataFrame, version: int | None = None) -> None:
-        """Make ``df`` the whole content. Writing a ``version`` that is complete already does nothing."""
-        self._write(df, "whole", version)
+    def replace(self, df: DataFrame) -> None:
+        """Make ``df`` the whole content."""
+        self._write(df, "whole", None)
 
     def append(self, df: DataFrame, version: int | None = None) -> None:
         """Add rows. A stream passes its batch id as ``version``, so that a replayed batch adds nothing."""

@@ -14,6 +14,18 @@ from lotline.sources.inputs import CSV_OPTIONS, read_input
 from lotline.sources.quality_logs import load_logs
 from lotline.tables import RAW_COLUMNS, RAW_SCHEMA, read_table, table_path
 
+__all__ = [
+    "read_csv_declared_schema",
+    "csv_reject_quarantine",
+    "read_csv_inferred_schema",
+    "read_many_folders",
+    "read_other_formats",
+    "read_database_table",
+    "load_quality_logs",
+    "extract_include_filter",
+    "extract_exclude_blank_to_null",
+]
+
 
 def _restored_deliveries(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "deliveries")

@@ -1,7 +1,7 @@
 """Streaming jobs. Each takes the stream of updates and returns a writer that lacks only checkpoint and trigger.
 
-All write exactly once: through Spark's file sink, or to a versioned table under the batch's number. None sets a
-watermark, because an update counts however late it comes.
+All count every update exactly once across restarts, through Spark's file sink or a versioned table. None sets
+a watermark, because an update counts however late it comes.
 """
 
 from collections.abc import Sequence
@@ -84,9 +84,12 @@ def count_failures_per_window(
         .select("window_start", "check_name", "element_count", "unexpected_count")
         .withColumn("success", F.col("unexpected_count") == 0)
     )
-    return results.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, batch_id: VersionedTable(batch.sparkSession, path).replace(batch, batch_id)
-    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch is written again rather than skipped: only computing it brings the state up to date.
+        VersionedTable(batch.sparkSession, path).replace(batch)
+
+    return results.writeStream.outputMode("complete").foreachBatch(publish)
 
 
 def alert_on_price_drops(updates: DataFrame, path: str, min_drop_percent: int = 5) -> DataStreamWriter:

@@ -17,6 +17,15 @@ from lotline.streaming import jobs
 from lotline.streaming.inbox import replay
 from lotline.tables import read_table
 
+__all__ = [
+    "stream_silver_ingest",
+    "stream_drop_resent_versions",
+    "stream_current_listing_upsert",
+    "stream_quality_windows",
+    "stream_price_drop_alerts",
+    "stream_warehouse_lookup",
+]
+
 
 def _output_of(spark: SparkSession, data_dir: str, job: Callable, **arguments) -> str:
     folder = scratch_folder(spark, job.__name__)

@@ -18,6 +18,17 @@ from lotline.warehouse import prices, properties
 from lotline.warehouse.labels import extend_dimensions
 from lotline.warehouse.schema import DIMENSIONS, STAR_CONSTRAINTS, stack_dimensions
 
+__all__ = [
+    "star_key_constraints",
+    "star_foreign_key_orphans",
+    "property_upsert",
+    "price_history_append",
+    "dimension_extend_stable_ids",
+    "property_delete_cascade",
+    "warehouse_price_reconciliation",
+    "listing_price_periods",
+]
+
 # The names of the star's tables in a data folder.
 STORED_NAMES = {
     "transaction_type": "stored_transaction_type",

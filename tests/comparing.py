@@ -1,7 +1,9 @@
 """Compare Spark results with DuckDB's, or with rows worked out in plain Python."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -33,6 +35,18 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return _in_order(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def column(df: DataFrame, expression) -> list:
+    """The values of one expression, in the order of the rows."""
+    return [row[0] for row in df.select(expression).collect()]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
     """The same rows equally often, in any order; doubles may differ by rounding."""
     _assert_alike(rows_of(actual), _in_order(expected), tolerance)
