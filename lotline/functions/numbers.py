@@ -30,6 +30,11 @@ def total(counts: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0))
 
 
+def decimal_sum(value: ColumnOrName, scale: int) -> Column:
+    """Aggregate: the exact sum in 38 digits. Spark's own leaves room for only ten billion large values."""
+    return F.sum(as_column(value).cast(f"decimal(38,{scale})"))
+
+
 def within(value: ColumnOrName, min_value=None, max_value=None, strict_min=False, strict_max=False) -> Column:
     """Whether a value lies between bounds, of which either may be left out; null for a null value."""
     value = as_column(value)

@@ -42,6 +42,11 @@ def is_zipcode(value: ColumnOrName) -> Column:
     return as_column(value).rlike(ZIPCODE_START + r"\z")
 
 
+def digest(*values: ColumnOrName) -> Column:
+    """A 32-byte SHA-256 that stands in for whole values, so that comparing long texts need not shuffle them."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 def technical_key(parts: Sequence[ColumnOrName], null_marker: str | None = None) -> Column:
     """The MD5 of the parts as text.
 

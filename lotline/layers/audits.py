@@ -96,6 +96,19 @@ def arrival_delays(updates: DataFrame) -> DataFrame:
     )
 
 
+def log_gaps(updates: DataFrame) -> DataFrame:
+    """The ranges of update ids that are missing between two received ones, with the arrival of those two."""
+    previous = Running(F.max, F.struct("update_id", "received_at"))
+    neighbours = with_running(updates.select("update_id", "received_at"), [], ["update_id"], previous=previous)
+    return neighbours.select(
+        (F.col("previous.update_id") + 1).alias("first_missing_id"),
+        (F.col("update_id") - 1).alias("last_missing_id"),
+        (F.col("update_id") - F.col("previous.update_id") - 1).alias("missing_count"),
+        F.col("previous.received_at").alias("received_before"),
+        F.col("received_at").alias("received_after"),
+    ).where(F.col("missing_count") > 0)
+
+
 def conflicting_cities(raw: DataFrame) -> DataFrame:
     """The cities given for a zip code other than its ``main_city``. Case and outer spaces make no difference."""
     pairs = materialize(

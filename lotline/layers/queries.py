@@ -29,19 +29,20 @@ __all__ = [
     "gated_daily_publish",
     "export_day_changes",
     "late_arrival_report",
+    "update_log_gaps",
     "zipcode_city_conflicts",
 ]
 
 
-def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_rows(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The rows that the silver job makes of the listings, without the detour through CSV files."""
-    return clean_listings(empty_to_null(read_table(spark, data_dir, "listings")))
+    return clean_listings(empty_to_null(read_table(spark, data_dir, "listings", spread)))
 
 
 def load_silver(spark: SparkSession, data_dir: str) -> str:
     """Write those rows as the load day of a new silver folder, and return the folder."""
     silver = scratch_folder(spark, "silver")
-    write_days(silver_rows(spark, data_dir), f"{silver}/listing", LOAD_DAY)
+    write_days(silver_rows(spark, data_dir, spread=True), f"{silver}/listing", LOAD_DAY)
     return silver
 
 
@@ -123,7 +124,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the listings into valid rows and a quarantine, and return the latter with each row's faults."""
-    written = split_listings(read_table(spark, data_dir, "listings"), scratch_folder(spark, "screened"))
+    written = split_listings(read_table(spark, data_dir, "listings", spread=True), scratch_folder(spark, "screened"))
     quarantined = written.where("status = 'quarantined'")
     return quarantined.select("listing_id", "change_date", "price", "city", "zipcode", "reasons")
 
@@ -144,6 +145,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.arrival_delays(read_table(spark, data_dir, "listing_updates"))
 
 
+def update_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ranges of update ids that never arrived, so that the source can be asked to send them again."""
+    return audits.log_gaps(read_table(spark, data_dir, "listing_updates"))
+
+
 def zipcode_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the city names that disagree with the city that most listings of their zip code give."""
     return audits.conflicting_cities(read_table(spark, data_dir, "listings"))

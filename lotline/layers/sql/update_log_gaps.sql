@@ -1,0 +1,4 @@
+SELECT lag(update_id) OVER log + 1 AS first_missing_id, update_id - 1 AS last_missing_id,
+       update_id - first_missing_id AS missing_count, lag(received_at) OVER log AS received_before,
+       received_at AS received_after
+FROM listing_updates WINDOW log AS (ORDER BY update_id) QUALIFY missing_count > 0

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.numbers import ratio, total
+from lotline.functions.numbers import decimal_sum, ratio, total
 from lotline.operators.joins import lookup_join
 from lotline.operators.quantiles import median, value_ranks
 from lotline.tables import TYPE_IDS
@@ -36,7 +36,7 @@ def type_rollup(properties: DataFrame, history: DataFrame, dimensions: Mapping[s
         .agg(
             F.count("*").alias("properties"),
             F.count(price).alias("prices"),
-            F.sum(price).alias("price_sum"),
+            decimal_sum(price, 2).alias("price_sum"),
             F.sum("history_rows").alias("history_rows"),
         )
     )

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from lotline import settings
 from lotline.functions.columns import all_of
-from lotline.functions.text import is_zipcode
+from lotline.functions.text import digest, is_zipcode
 from lotline.layers.silver import UNKNOWN
 from lotline.market.levels import MARKET, priced
 from lotline.operators.components import connected_components
 from lotline.operators.joins import lookup_join
-from lotline.operators.ordered import with_neighbours
+from lotline.operators.ordered import Running, with_neighbours, with_running
 from lotline.operators.ranking import top_rows
 from lotline.scratch import materialize, store
 
@@ -25,42 +25,31 @@ from lotline.scratch import materialize, store
 def same_start_matches(raw: DataFrame) -> DataFrame:
     """Summarise, per listing, its matches with all rows of the same start date and city.
 
-    The figures of "all others" follow from the group's totals, its extreme prices and the runners-up to those.
+    Pairs are counted by multiplying, and "all other listings" are those with a smaller or a larger id.
     """
-    group = ["start_date", "city"]
-    listings = materialize(
+    group, rows, group_rows = ["start_date", "city"], F.col("rows"), F.col("group_rows")
+    listings = (
         raw.where(F.col("listing_id") > 0)
         .fillna(UNKNOWN, group)
         .groupBy("listing_id", *group)
         .agg(F.count("*").alias("rows"), F.min("price").alias("low"), F.max("price").alias("high"))
     )
-    groups = store(
-        listings.groupBy(*group).agg(
-            F.sum("rows").alias("group_rows"),
-            F.count("*").alias("group_listings"),
-            F.min("low").alias("lowest"),
-            F.min_by("listing_id", "low").alias("lowest_id"),
-            F.max("high").alias("highest"),
-            F.max_by("listing_id", "high").alias("highest_id"),
-        )
-    )
-    is_lowest, is_highest = F.col("listing_id") == F.col("lowest_id"), F.col("listing_id") == F.col("highest_id")
-    with_runners_up = (
-        lookup_join(listings, groups, group)
-        .groupBy(*groups.table.columns)
-        .agg(
-            F.min(F.when(~is_lowest, F.col("low"))).alias("next_lowest"),
-            F.max(F.when(~is_highest, F.col("high"))).alias("next_highest"),
-        )
-    )
-    return lookup_join(listings, with_runners_up, group).select(
+    around = {
+        "group_rows": Running(F.sum, rows, "all"),
+        "group_listings": Running(F.sum, F.lit(1), "all"),
+        "low_before": Running(F.min, "low", "earlier"),
+        "low_after": Running(F.min, "low", "later"),
+        "high_before": Running(F.max, "high", "earlier"),
+        "high_after": Running(F.max, "high", "later"),
+    }
+    return with_running(listings, group, ["listing_id"], **around).select(
         "listing_id",
         *group,
-        (F.col("rows") * F.col("group_rows")).alias("pair_count"),
-        (F.col("rows") * (F.col("group_rows") - F.col("rows"))).alias("foreign_pair_count"),
+        (rows * group_rows).alias("pair_count"),
+        (rows * (group_rows - rows)).alias("foreign_pair_count"),
         (F.col("group_listings") - 1).alias("other_listings"),
-        F.when(is_lowest, F.col("next_lowest")).otherwise(F.col("lowest")).alias("min_other_price"),
-        F.when(is_highest, F.col("next_highest")).otherwise(F.col("highest")).alias("max_other_price"),
+        F.least("low_before", "low_after").alias("min_other_price"),
+        F.greatest("high_before", "high_after").alias("max_other_price"),
     )
 
 
@@ -178,9 +167,7 @@ def relistings(raw: DataFrame, min_description_length: int = 80) -> DataFrame:
     """
 
     def trait(*columns: str) -> Column:
-        # The digest of the whole values stands in for them, so that long texts are not shuffled.
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
-        return F.when(all_of(F.col(name).isNotNull() for name in columns), digest)
+        return F.when(all_of(F.col(name).isNotNull() for name in columns), digest(*columns))
 
     text = F.when(F.length("description_fr") >= min_description_length, trait("city", "description_fr"))
     measurements = trait("zipcode", "item_type", "area", "room_count", "build_year")

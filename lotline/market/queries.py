@@ -79,7 +79,7 @@ def duplicate_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relisting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the listings that advertise the same home, through any chain of shared texts or measurements."""
-    return matching.relistings(read_table(spark, data_dir, "listings"))
+    return matching.relistings(read_table(spark, data_dir, "listings", spread=True))
 
 
 def area_from_description(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ than the calendar, however many rows it has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotline.functions.numbers import ratio, total
+from lotline.functions.numbers import decimal_sum, ratio, total
 from lotline.functions.text import starts_with_zipcode
 from lotline.operators.quantiles import median, value_ranks
 from lotline.operators.ranking import top_rows
@@ -63,7 +63,7 @@ def stock_at_month_ends(properties: DataFrame, history: DataFrame, max_age_days:
         .groupBy(F.last_day(F.add_months(day, "month")).alias("month_end"), "city", "id_transaction_type")
         .agg(
             F.count("*").alias("property_count"),
-            F.sum("price").cast("decimal(38,2)").alias("price_sum"),
+            decimal_sum("price", 2).alias("price_sum"),
             F.max(day).alias("latest_change"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotline.functions.numbers import plain_decimal, ratio
 from lotline.layers.silver import clean_label
 from lotline.operators.joins import lookup_join
-from lotline.operators.numbering import number_rows
+from lotline.operators.numbering import number_rows, unique_ids
 from lotline.operators.ranking import first_rows
 from lotline.scratch import materialize
 
@@ -27,7 +27,6 @@ def _traits() -> dict[str, Column]:
     def magnitude(value: Column) -> Column:
         return F.when(value > 0, F.floor(F.log2(value))).when(value <= 0, -99)
 
-    area = plain_decimal("area", "double")
     return {
         "deal": clean_label("transaction_type"),
         "item_type": clean_label("item_type"),
@@ -35,8 +34,8 @@ def _traits() -> dict[str, Column]:
         "city": F.col("city"),
         "is_new": F.col("is_new_construction"),
         "price": magnitude(F.col("price")),
-        "unit_price": magnitude(ratio("price", area)),
-        "area": magnitude(area),
+        "unit_price": magnitude(ratio("price", "area")),
+        "area": magnitude(F.col("area")),
         "rooms": F.col("room_count"),
         "floor": magnitude(F.col("floor") + 1),
         "site_area": magnitude(F.col("site_area")),
@@ -53,32 +52,34 @@ def anomaly_scores(raw: DataFrame) -> DataFrame:
     ``anomaly_score`` adds up the surprises, and ``main_reason`` names the trait that contributes most.
     """
     traits = _traits()
+    binned = raw.where(F.col("listing_id") > 0).withColumn("area", plain_decimal("area", "double")).withColumns(traits)
+    bins = [F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in traits]
     # Versions that fall into the same bins count once, so that a listing cannot make its own values look common.
-    versions = raw.where(F.col("listing_id") > 0).select("listing_id", *(traits[name].alias(name) for name in traits))
-    versions = materialize(versions.distinct())
+    versions = unique_ids(binned.select("listing_id", *bins).distinct(), "version")
     findings = [
         F.struct(
-            F.lit(name).alias("trait"),
-            F.xxhash64(F.lit(name), F.to_json(F.struct(*context))).alias("context"),
-            F.col(name).cast("string").alias("bin"),
+            F.lit(number).alias("trait"),
+            F.xxhash64(F.lit(number), *map(F.zeroifnull, context)).alias("context"),
+            F.col(name).alias("bin"),
         )
-        for name, context in _CONTEXTS.items()
+        for number, (name, context) in enumerate(_CONTEXTS.items())
     ]
-    version = F.xxhash64(F.to_json(F.struct(*traits))).alias("version")
-    observed = versions.select("listing_id", version, F.inline(F.array(*findings)))
+    observed = versions.select("listing_id", "version", F.inline(F.array(*findings)))
 
-    bins = materialize(observed.dropna().groupBy("context", "bin").agg(F.count("*").cast("double").alias("rows")))
-    rows = F.col("rows")
-    typical = bins.groupBy("context").agg((F.sum(rows * rows) / F.sum(rows)).alias("typical_rows"))
-    surprises = lookup_join(bins, typical, "context").where(rows < F.col("typical_rows"))
-    surprises = surprises.select("context", "bin", F.log(F.col("typical_rows") / rows).alias("surprise"))
+    rows, typical_rows = F.col("rows"), F.col("typical_rows")
+    counts = materialize(observed.dropna().groupBy("context", "bin").agg(F.count("*").cast("double").alias("rows")))
+    typical = counts.groupBy("context").agg((F.sum(rows * rows) / F.sum(rows)).alias("typical_rows"))
+    rare = lookup_join(counts, typical, "context").where(rows < typical_rows)
+    surprises = rare.select("context", "bin", F.log(typical_rows / rows).alias("surprise"))
 
+    # The tiny term only settles ties between traits.
+    main_trait = F.max_by("trait", F.col("surprise") - 1e-9 * F.col("trait"))
     scored = (
         lookup_join(observed, surprises, ["context", "bin"], "left")
         .groupBy("listing_id", "version")
         .agg(
             F.round(F.sum(F.zeroifnull("surprise")), 6).alias("anomaly_score"),
-            F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "trait")))["trait"].alias("main_reason"),
+            F.get(F.lit(list(_CONTEXTS)), main_trait).alias("main_reason"),
         )
     )
     worst = materialize(first_rows(scored, ["listing_id"], [F.desc("anomaly_score"), "main_reason"]).drop("version"))

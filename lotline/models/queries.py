@@ -64,7 +64,7 @@ def area_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn item types from four fifths of the listings, and predict them for the rest and for unlabelled ones."""
-    listings, held_out = read_table(spark, data_dir, "listings"), is_held_out("listing_id")
+    listings, held_out = read_table(spark, data_dir, "listings", spread=True), is_held_out("listing_id")
     model = fit_item_type_model(listings.where(~held_out))
     role = F.when(F.col("known_type").isNull(), "unlabelled").when(held_out, "held_out")
     targets = store(known_types(listings).where(role.isNotNull()).select("listing_id", role.alias("row_role"), "known_type"))

@@ -67,9 +67,8 @@ def preprocess(
     filter_on: str | None = None,
 ) -> DataFrame:
     """Add audit columns, then technical keys, then filter. Each stage is optional."""
-    return df.transform(add_audit_columns, audit_columns).transform(add_technical_keys, technical_keys).where(
-        filter_on or "true"
-    )
+    keyed = df.transform(add_audit_columns, audit_columns).transform(add_technical_keys, technical_keys)
+    return keyed.where(filter_on) if filter_on else keyed
 
 
 def converted(df: DataFrame, column: str, data_type: str) -> Column:
@@ -96,7 +95,7 @@ def conform_types(df: DataFrame, types: Mapping[str, str], strict: bool = False)
         complaint = F.concat(F.lit(f"{name} does not convert to {types[name]}: "), quoted(name).cast("string"))
         return F.when(quoted(name).isNotNull(), F.coalesce(value, F.raise_error(complaint)))
 
-    return df.withColumns({name: conform(name) for name in types})
+    return df.withColumns({name: conform(name) for name in types if (name, types[name]) not in df.dtypes})
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:

@@ -50,7 +50,7 @@ def _clip_by_passes(values: DataFrame, groups: Stored, keys: Sequence[str], sigm
             F.greatest("low", F.col("mean") - reach).alias("low"),
             F.least("high", F.col("mean") + reach).alias("high"),
         )
-        remaining = lookup_join(values, groups._replace(table=limits), keys)
+        remaining = lookup_join(values, groups.reshaped(limits), keys)
         groups = store(_moments(remaining.where(F.col("value").between(F.col("low"), F.col("high"))), limits.columns))
         settled = F.col("kept") == F.col("kept_before")
         finished.append(groups.table.where(settled).drop("kept_before", "low", "high"))

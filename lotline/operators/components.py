@@ -51,7 +51,7 @@ def _join_neighbours(edges: DataFrame, seed: int) -> Stored:
 
 
 def _relabel(df: DataFrame, column: str, labels: Stored) -> DataFrame:
-    renamed = labels._replace(table=labels.table.toDF(column, "_label"))
+    renamed = labels.reshaped(labels.table.toDF(column, "_label"))
     return lookup_join(df, renamed, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

@@ -9,31 +9,32 @@ from lotline import settings
 from lotline.functions.columns import as_list
 from lotline.operators.joins import join_on, lookup_join
 from lotline.operators.numbering import number_rows
-from lotline.scratch import materialize, store
+from lotline.scratch import Stored, store
 
 
-def label_ids(df: DataFrame, ids: Mapping[str, Sequence[str]]) -> DataFrame:
+def label_ids(df: DataFrame, ids: Mapping[str, Sequence[str]]) -> Stored:
     """Number several dimensions with one pass over ``df``.
 
     ``ids`` maps each id column to the label columns that it stands for. The result has one row per distinct
     combination of all labels. Ids count from 1 in label order, nulls first.
     """
     labels = dict.fromkeys(column for columns in ids.values() for column in columns)
-    combinations, count, _ = store(df.select(*labels).distinct())
+    combinations, count, size = store(df.select(*labels).distinct())
     if count <= settings.task_rows(df.sparkSession):
+        # Measured to be few, the labels are ranked in one task.
         ranks = {name: F.dense_rank().over(Window.orderBy(*columns)).cast("long") for name, columns in ids.items()}
-        return combinations.coalesce(1).withColumns(ranks)
+        return Stored(combinations.coalesce(1).withColumns(ranks), count, size + 8 * len(ids) * count)
 
     numbered = combinations
     for name, columns in ids.items():
         dimension = number_rows(combinations.select(*columns).distinct(), columns, name)
         numbered = lookup_join(numbered, dimension, columns, match_nulls=True)
-    return materialize(numbered)
+    return store(numbered)
 
 
 def dimension_table(df: DataFrame, columns: str | Sequence[str], id_column: str) -> DataFrame:
     """The distinct values of one or more columns, each with its id."""
-    return label_ids(df, {id_column: as_list(columns)}).select(id_column, *as_list(columns))
+    return label_ids(df, {id_column: as_list(columns)}).table.select(id_column, *as_list(columns))
 
 
 def next_id(table: DataFrame, id_column: str) -> int:

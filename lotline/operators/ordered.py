@@ -10,6 +10,7 @@ the tasks, never the result, and a table without large groups gets the plain win
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,18 +29,20 @@ _SAMPLES_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class Running:
-    """``F.sum``, ``F.min`` or ``F.max`` of a value over a row's predecessors, or over its whole group."""
+    """``F.sum``, ``F.min`` or ``F.max`` of a value over the earlier rows of a group, the later ones, or all."""
 
     function: Callable[[ColumnOrName], Column]
     value: ColumnOrName
-    whole_group: bool = False
+    span: Literal["earlier", "later", "all"] = "earlier"
 
-    def over(self, window: WindowSpec, value: ColumnOrName) -> Column:
-        last = Window.unboundedFollowing if self.whole_group else -1
+    def over(self, keys: Sequence[str], order: Sequence[str], value: ColumnOrName) -> Column:
+        # Spark recomputes a shrinking frame for every row, so later rows are taken as earlier ones in reverse.
+        window = Window.partitionBy(*keys).orderBy(*map(F.desc if self.span == "later" else F.asc, order))
+        last = Window.unboundedFollowing if self.span == "all" else -1
         return self.function(value).over(window.rowsBetween(Window.unboundedPreceding, last))
 
     def merge(self, own_slice: Column, carried: Column) -> Column:
-        if self.whole_group:
+        if self.span == "all":
             return F.coalesce(carried, own_slice)
         if self.function is F.sum:
             return F.coalesce(own_slice + carried, own_slice, carried)
@@ -47,24 +50,23 @@ class Running:
 
 
 def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running) -> DataFrame:
-    """Add one column per aggregate. It is null where there is nothing to aggregate, as in a first row."""
+    """Add one column per aggregate. It is null where there is nothing to aggregate, as before a first row."""
     rows, cut_rows = _slice_groups(df, keys, order)
-    in_slice = Window.partitionBy(*_slice_keys(keys, cut_rows)).orderBy(*order)
-    result = rows.withColumns({name: each.over(in_slice, each.value) for name, each in aggregates.items()})
+    slice_keys = _slice_keys(keys, cut_rows)
+    result = rows.withColumns({name: each.over(slice_keys, order, each.value) for name, each in aggregates.items()})
     if cut_rows is None:
         return result
 
-    carried = {name: f"_carried_{name}" for name in aggregates}
-    across_slices = Window.partitionBy(*keys).orderBy("_slice")
+    carried = {f"_carried_{name}": each for name, each in aggregates.items()}
     carries = (
-        cut_rows.groupBy(*keys, "_slice")
-        .agg(*(each.function(each.value).alias(name) for name, each in aggregates.items()))
-        .select(*keys, "_slice", *(aggregates[name].over(across_slices, name).alias(carried[name]) for name in carried))
+        cut_rows.groupBy(*slice_keys)
+        .agg(*(each.function(each.value).alias(name) for name, each in carried.items()))
+        .withColumns({name: each.over(keys, ["_slice"], name) for name, each in carried.items()})
     )
     return (
-        lookup_join(result, carries, [*keys, "_slice"], "left", match_nulls=True)
-        .withColumns({name: each.merge(F.col(name), F.col(carried[name])) for name, each in aggregates.items()})
-        .drop("_slice", *carried.values())
+        lookup_join(result, carries, slice_keys, "left", match_nulls=True)
+        .withColumns({name: each.merge(F.col(name), F.col(f"_carried_{name}")) for name, each in aggregates.items()})
+        .drop("_slice", *carried)
     )
 
 

@@ -22,9 +22,8 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     counts = df.groupBy(*keys, value).agg(F.count("*").alias("rows"))
     ranked_rows = F.when(F.col(value).isNotNull(), F.col("rows"))
-    return with_running(
-        counts, keys, [value], _below=Running(F.sum, ranked_rows), _ranked=Running(F.sum, ranked_rows, whole_group=True)
-    ).fillna({"_below": 0})
+    places = {"_below": Running(F.sum, ranked_rows), "_ranked": Running(F.sum, ranked_rows, "all")}
+    return with_running(counts, keys, [value], **places).fillna({"_below": 0})
 
 
 def quantile(value: ColumnOrName, share: float) -> Column:

@@ -62,11 +62,10 @@ CONTROL_TOTALS_STEP = {
     "parameters": {
         "sql": """
             WITH per_property AS (
-                SELECT id_property, count(*) AS history_rows, sum(change_price) AS price_sum
+                SELECT id_property, count(*) AS history_rows, sum(change_price::DECIMAL(38,2)) AS price_sum
                 FROM history GROUP BY id_property
             ), per_city AS (
-                SELECT city, sum(history_rows) AS history_rows, count(*) AS property_count,
-                       CAST(sum(price_sum) AS DECIMAL(38,2)) AS price_sum
+                SELECT city, sum(history_rows) AS history_rows, count(*) AS property_count, sum(price_sum) AS price_sum
                 FROM per_property JOIN property USING (id_property) GROUP BY city
             )
             SELECT false AS is_total, * FROM per_city
@@ -145,7 +144,7 @@ ROOM_BAND_STEPS = [
         "parameters": {
             "sql": """
                 SELECT origin, item_type, coalesce(band, 'none') AS band, count(*) AS row_count,
-                       count(DISTINCT listing_id) AS listing_count, CAST(sum(price) AS DECIMAL(38,0)) AS price_sum
+                       count(DISTINCT listing_id) AS listing_count, sum(price::DECIMAL(38,0)) AS price_sum
                 FROM adverts LEFT JOIN bands ON rooms = IF(room_count > 5, 5, room_count)
                 WHERE listing_id > 0 GROUP BY 1, 2, 3
             """

@@ -4,11 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotline.functions.columns import quoted
-from lotline.functions.numbers import ratio, total
-from lotline.functions.text import is_blank, technical_key
-from lotline.operators.cleaning import converted
+from lotline.functions.numbers import decimal_sum, ratio, total
+from lotline.functions.text import digest, is_blank, technical_key
+from lotline.operators.cleaning import converted, text_columns
 from lotline.operators.frequencies import value_counts
 from lotline.operators.quantiles import quantile, value_ranks
 
@@ -37,14 +38,19 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 def column_statistics(df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """One row per numeric column: count, extremes, sum, mean, sample deviation and the named exact quantiles."""
+
+    def sum_of(name: str) -> Column:
+        data_type = df.schema[name].dataType
+        return decimal_sum(name, data_type.scale) if isinstance(data_type, T.DecimalType) else F.sum(name)
+
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("non_null_count"),
             F.min(name).cast("double").alias("min_value"),
             F.max(name).cast("double").alias("max_value"),
-            F.sum(name).cast("double").alias("sum_value"),
-            ratio(F.sum(name), F.count(name)).alias("mean_value"),
+            sum_of(name).cast("double").alias("sum_value"),
+            ratio(sum_of(name), F.count(name)).alias("mean_value"),
             F.stddev_samp(name).alias("stddev_value"),
         )
         for name in columns
@@ -80,7 +86,9 @@ def key_collisions(df: DataFrame, key_columns: Sequence[str], key_name: str) ->
     ``variant_count`` counts a key's distinct rows. ``key_input_count`` counts the distinct values of the key
     columns behind it, and exceeds 1 where skipping blank parts made different inputs hash alike.
     """
-    variants = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_rows"))
+    texts = [name for name in text_columns(df) if name not in key_columns]
+    others = [quoted(name) for name in df.columns if name not in texts]
+    variants = df.groupBy(*others, digest(*map(quoted, texts))).agg(F.count("*").alias("_rows"))
     inputs = variants.groupBy(*key_columns).agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_variants"))
     return (
         inputs.groupBy(technical_key(key_columns).alias(key_name))

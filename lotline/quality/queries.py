@@ -28,6 +28,7 @@ __all__ = [
     "check_string_format",
     "check_column_stats",
     "check_multi_column",
+    "check_distributions",
     "column_profile",
     "technical_key_collisions",
     "export_distribution_drift",
@@ -51,8 +52,8 @@ def not_null_checks(*columns: str) -> list[Check]:
     return [Check(f"{column}_not_null", "expect_column_values_to_not_be_null", column) for column in columns]
 
 
-def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listings")
+def _listings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "listings", spread)
 
 
 def _between(low: float, high: float, **others) -> dict:
@@ -219,14 +220,34 @@ def check_multi_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(_listings(spark, data_dir), checks).select("check_name", *_ROW_FIGURES)
 
 
+def check_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whole columns by named rules: exact quantiles, the set of labels and the mix of room counts."""
+    area_ranges = {"quantile_ranges": {"quantiles": [0.1, 0.9], "value_ranges": [[50, 500], [500, 5_000]]}}
+    types = {"value_set": ["ITEM_TYPE.APARTMENT", "ITEM_TYPE.HOUSE", "ITEM_TYPE.LAND"]}
+    room_mix = {"bins": [-(2**31), 3, 5, 2**31], "weights": [0.3, 0.45, 0.25]}
+    checks = [
+        Check("median_price", "expect_column_median_to_be_between", "price", _between(50_000, 500_000)),
+        Check("site_area_deciles", "expect_column_quantile_values_to_be_between", "site_area", area_ranges),
+        Check("main_types_occur", "expect_column_distinct_values_to_contain_set", "item_type", types),
+        Check("main_type_leads", "expect_column_most_common_value_to_be_in_set", "item_type", types),
+        Check(
+            "room_mix",
+            "expect_column_kl_divergence_to_be_less_than",
+            "room_count",
+            {"partition_object": room_mix, "threshold": 0.1},
+        ),
+    ]
+    return evaluate(_listings(spark, data_dir), checks).select("check_name", "column_name", "observed", "success")
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column: nulls, blanks, distinct values, lengths and the commonest value."""
-    return profile.profile_columns(_listings(spark, data_dir))
+    return profile.profile_columns(_listings(spark, data_dir, spread=True))
 
 
 def technical_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the version keys that rows with different content share."""
-    return profile.key_collisions(_listings(spark, data_dir), VERSION_COLUMNS, VERSION_KEY)
+    return profile.key_collisions(_listings(spark, data_dir, spread=True), VERSION_COLUMNS, VERSION_KEY)
 
 
 def export_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +283,7 @@ def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values of every raw column in one scan."""
-    return estimates.estimate_cardinalities(_listings(spark, data_dir))
+    return estimates.estimate_cardinalities(_listings(spark, data_dir, spread=True))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

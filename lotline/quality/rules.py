@@ -4,12 +4,13 @@ Rules on values skip nulls. Bounds are inclusive unless ``strict_min`` or ``stri
 may be left out. Patterns are Java regular expressions that may match anywhere in the value.
 """
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.columns import all_of, any_of
+from lotline.functions.columns import all_of, any_of, as_list
 from lotline.functions.dates import datetime_pattern, real_day
 from lotline.functions.numbers import ratio, total, within
 from lotline.operators.cleaning import converted
@@ -122,22 +123,23 @@ def expect_column_values_to_be_json_parseable(table, column):
 # Order
 
 
-def _expect_order(table: DataFrame, column: str, order_by: list[str], follows: Callable) -> OwnQuery:
-    values = table.where(F.col(column).isNotNull()).select(F.struct(*order_by).alias("at"), F.col(column).alias("value"))
-    rows = with_running(values, [], ["at"], previous=Running(F.max, F.struct("at", "value")))
-    out_of_order = ~follows(F.col("value"), F.col("previous.value"))
-    return OwnQuery(rows.agg(F.count("*").alias("considered_count"), F.count_if(out_of_order).alias("unexpected_count")))
+def _expect_order(table: DataFrame, column: str, order_by: list[str] | None, follows: Callable) -> OwnQuery:
+    place = F.struct(*as_list(order_by), F.monotonically_increasing_id()).alias("place")
+    values = table.select(place, F.col(column).alias("value")).where(F.col("value").isNotNull())
+    rows = with_running(values, [], ["place"], previous=Running(F.max, F.struct("place", "value")))
+    out_of_order = F.count_if(~follows(F.col("value"), F.col("previous.value")))
+    return OwnQuery(rows.agg(F.count("*").alias("considered_count"), out_of_order.alias("unexpected_count")))
 
 
 @rule
-def expect_column_values_to_be_increasing(table, column, order_by, strictly=False):
-    """A distributed table has no order of its own, so ``order_by`` lists the columns that give it one."""
-    return _expect_order(table, column, order_by, lambda value, last: value > last if strictly else value >= last)
+def expect_column_values_to_be_increasing(table, column, order_by=None, strictly=False):
+    """Rows are taken by the columns ``order_by``, then as they are read, which only one file makes meaningful."""
+    return _expect_order(table, column, order_by, operator.gt if strictly else operator.ge)
 
 
 @rule
-def expect_column_values_to_be_decreasing(table, column, order_by, strictly=False):
-    return _expect_order(table, column, order_by, lambda value, last: value < last if strictly else value <= last)
+def expect_column_values_to_be_decreasing(table, column, order_by=None, strictly=False):
+    return _expect_order(table, column, order_by, operator.lt if strictly else operator.le)
 
 
 # Several columns of a row
@@ -278,6 +280,24 @@ def expect_column_most_common_value_to_be_in_set(table, column, value_set, ties_
     return OverValues(F.col(column), F.max("rows"), inside >= outside if ties_okay else inside > outside)
 
 
+@rule
+def expect_column_kl_divergence_to_be_less_than(table, column, partition_object, threshold):
+    """``partition_object`` has expected ``weights``, either of ``values`` or between the edges in ``bins``.
+
+    A value that has no weight makes the divergence infinite.
+    """
+    value = F.col(column)
+    if "bins" in partition_object:
+        edges = partition_object["bins"]
+        cell = F.when(value.between(edges[0], edges[-1]), sum((value >= edge).cast("int") for edge in edges[1:-1]))
+    else:
+        cell = F.coalesce(*(F.when(value == each, number) for number, each in enumerate(partition_object["values"])))
+    expected = F.get(F.lit([float(weight) for weight in partition_object["weights"]]), F.col("value").try_cast("int"))
+    log_ratio = F.coalesce(F.log(ratio("rows", expected)), F.lit(float("inf")))
+    divergence = F.sum(F.col("rows") * log_ratio) / F.sum("rows") - F.log(F.sum("rows"))
+    return OverValues(_if_present(column, F.coalesce(cell, F.lit(-1))), divergence, divergence <= threshold)
+
+
 # Schema
 
 

@@ -31,7 +31,7 @@ _FINDINGS = {
     "failing_values": "array<struct<value:string,count:bigint>>",
 }
 # Parameters that job definitions may carry for other tools. They have no bearing on a result.
-_ANNOTATIONS = ("result_format", "include_config", "catch_exceptions", "meta", "condition_parser")
+_ANNOTATIONS = ("result_format", "include_config", "catch_exceptions", "meta", "condition_parser", "allow_relative_error")
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,8 @@ def evaluate(tables: DataFrame | Mapping[str, DataFrame], checks: Sequence[Check
         *_rank_values(table, _of_kind(probes, OverQuantiles)),
         *(probe.measure.result.withColumn("probe", F.lit(probe.number)) for probe in _of_kind(probes, OwnQuery)),
     ]
-    merged = union_all(findings).groupBy("probe").agg(*(F.max(name).alias(name) for name in _FINDINGS))
+    # By now there are at most a few rows per probe, which need no further shuffle.
+    merged = union_all(findings).coalesce(1).groupBy("probe").agg(*(F.max(name).alias(name) for name in _FINDINGS))
     return _conclude(merged, probes)
 
 

@@ -27,6 +27,10 @@ class Stored(NamedTuple):
     rows: int
     bytes: int
 
+    def reshaped(self, table: DataFrame) -> "Stored":
+        """The same measurements for a view of the table that is no larger."""
+        return Stored(table, self.rows, self.bytes)
+
 
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -57,18 +61,28 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame) -> Stored:
     """Like :func:`materialize`, measuring the rows while they are written."""
-    row_bytes = sum(_variable_bytes(df.schema), F.lit(_ROW_BYTES + _FIELD_BYTES * len(df.columns)).cast("long"))
+    row_bytes = _sum_bytes([_ROW_BYTES, *(_value_bytes(quoted(field.name), field.dataType) for field in df.schema)])
     size = Observation()
-    table = materialize(df.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    table = materialize(df.observe(size, F.count("*").alias("rows"), F.sum(F.lit(row_bytes)).alias("bytes")))
     measured = size.get
     return Stored(table, measured["rows"], measured["bytes"] or 0)
 
 
-def _variable_bytes(schema: T.StructType) -> list[Column]:
-    texts = []
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            texts.append(quoted(field.name))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            texts.append(F.to_json(quoted(field.name)))
-    return [F.coalesce(F.octet_length(text), F.lit(0)) for text in texts]
+def _value_bytes(value: Column, data_type: T.DataType) -> Column | int:
+    """The size of a value in memory; a plain number if it is the same for all values of the type."""
+    match data_type:
+        case T.StringType() | T.BinaryType():
+            return F.zeroifnull(F.octet_length(value)) + _FIELD_BYTES
+        case T.StructType():
+            return _sum_bytes([_value_bytes(value[field.name], field.dataType) for field in data_type])
+        case T.MapType():
+            return _value_bytes(F.to_json(value), T.StringType())
+        case T.ArrayType(elementType=element):
+            if isinstance(fixed := _value_bytes(value, element), int):
+                return F.zeroifnull(F.array_size(value)) * fixed
+            return F.zeroifnull(F.aggregate(value, F.lit(0), lambda size, each: size + _value_bytes(each, element)))
+    return _FIELD_BYTES
+
+
+def _sum_bytes(sizes: list[Column | int]) -> Column | int:
+    return sum(sorted(sizes, key=lambda size: isinstance(size, Column)))

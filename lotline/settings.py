@@ -18,4 +18,5 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Width of the session's shuffles, and so the most ways that a hot key is worth splitting."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive_width or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.dates import utc_day
+from lotline.functions.numbers import decimal_sum
 from lotline.scratch import scratch_folder
 from lotline.sinks.files import DAY_COLUMN, write_days
 from lotline.sinks.maintenance import compact_and_expire
@@ -35,11 +36,6 @@ def compact_and_expire_days(spark: SparkSession, data_dir: str) -> DataFrame:
     table.append(updates.repartition(max(4, spark.sparkContext.defaultParallelism), "update_id"))
 
     days = compact_and_expire(table, keep_days=7)
-    remaining = table.read().groupBy(DAY_COLUMN).agg(F.count("*").alias("rows"), F.sum("price").alias("price_sum"))
-    return days.join(remaining, DAY_COLUMN, "left").select(
-        DAY_COLUMN,
-        "outcome",
-        "rows_before",
-        F.zeroifnull("rows").alias("rows_after"),
-        F.col("price_sum").cast("decimal(38,0)").alias("price_sum_after"),
-    )
+    totals = F.count("*").alias("rows_after"), decimal_sum("price", 0).alias("price_sum_after")
+    remaining = table.read().groupBy(DAY_COLUMN).agg(*totals)
+    return days.select(DAY_COLUMN, "outcome", "rows_before").join(remaining, DAY_COLUMN, "left").fillna(0, "rows_after")

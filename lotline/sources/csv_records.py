@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotline import settings
+from lotline.functions.text import null_if_blank
 from lotline.operators.joins import lookup_join
 from lotline.sources.inputs import CSV_FIELD_OPTIONS, CSV_OPTIONS, read_input
 
@@ -24,7 +25,7 @@ def restore_csv_files(records: DataFrame, folder: str, default_header: str) -> N
     data = records.where(F.col("record_no") != 0).select("file_name", part, "record_no", "record_text")
     headers = records.where(F.col("record_no") == 0).groupBy("file_name").agg(F.max("record_text").alias("header"))
     first_lines = lookup_join(records.select("file_name", part).distinct(), headers, "file_name", "left").select(
-        "file_name", "part", F.coalesce("header", F.lit(default_header)).alias("record_text")
+        "file_name", "part", F.coalesce(null_if_blank("header"), F.lit(default_header)).alias("record_text")
     )
     (
         data.unionByName(first_lines, allowMissingColumns=True)

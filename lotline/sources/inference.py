@@ -25,27 +25,20 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
 
     The kind is the first of integer, number, boolean and date that fits all non-null values, else text.
     """
-    fits = texts.select(
-        *(
-            F.struct(_fitting_kinds(quoted(name)).alias("bits"), F.length(quoted(name)).alias("length")).alias(name)
-            for name in texts.columns
-        )
-    )
-    summaries = [
-        F.struct(
-            F.lit(position).alias("column_position"),
-            F.lit(name).alias("column_name"),
-            F.bit_and(quoted(name)["bits"]).alias("kind"),
-            F.count(quoted(name)["length"]).alias("filled_count"),
-            F.max(quoted(name)["length"]).alias("max_length"),
-        )
-        for position, name in enumerate(texts.columns, start=1)
-    ]
-    kinds = [F.when(F.col("kind").bitwiseAND(bit) > 0, kind) for kind, bit in _KIND_BITS.items()]
+    cells = texts.select(F.posexplode(F.array(*map(quoted, texts.columns))).alias("position", "text")).dropna()
+    # A null for every column gives those without values their row too.
+    every_column = texts.sparkSession.range(len(texts.columns)).select(F.col("id").cast("int"), F.lit(None))
+    fits = F.bit_and(_fitting_kinds(F.col("text")))
+    kinds = [F.when(fits.bitwiseAND(bit) > 0, kind) for kind, bit in _KIND_BITS.items()]
     return (
-        fits.agg(F.array(*summaries).alias("columns"))
-        .select(F.inline("columns"))
-        .withColumn("kind", F.coalesce(*kinds, F.lit("text")))
+        cells.union(every_column)
+        .groupBy((F.col("position") + 1).alias("column_position"))
+        .agg(
+            F.element_at(F.lit(texts.columns), F.col("column_position")).alias("column_name"),
+            F.coalesce(*kinds, F.lit("text")).alias("kind"),
+            F.count("text").alias("filled_count"),
+            F.max(F.length("text")).alias("max_length"),
+        )
     )
 
 

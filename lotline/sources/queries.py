@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.functions.numbers import decimal_sum
 from lotline.operators.cleaning import blank_to_null, stack_tables
 from lotline.scratch import materialize, scratch_folder
 from lotline.sinks.database import TableLoad, embedded_database, load_tables, read_database
@@ -67,14 +68,14 @@ def read_many_folders(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("listing_id").alias("listing_count"),
-            F.sum("price").cast("decimal(38,0)").alias("price_sum"),
+            decimal_sum("price", 0).alias("price_sum"),
         )
     )
 
 
 def read_other_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the listings as JSON lines and as ORC, and read both back through the same kind of input."""
-    listings, readings = read_table(spark, data_dir, "listings"), {}
+    listings, readings = read_table(spark, data_dir, "listings", spread=True), {}
     for definition in ({"format": "json", "ddl_schema": RAW_SCHEMA}, {"format": "orc"}):
         folder = scratch_folder(spark, definition["format"])
         write_files(listings, folder, definition["format"])
@@ -92,7 +93,7 @@ def read_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("id_property").alias("property_count"),
-            F.sum("change_price").cast("decimal(38,2)").alias("price_sum"),
+            decimal_sum("change_price", 2).alias("price_sum"),
         )
     )
 

@@ -94,9 +94,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares Spark a pass over the file footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table with its declared schema, which spares Spark a pass over the file footers.
+
+    Use ``spread`` before work that is costly per row: a table too small to be split among all cores is then dealt
+    out to them. A larger one is never shuffled.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if spread and 2 * table.rdd.getNumPartitions() <= cores else table
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

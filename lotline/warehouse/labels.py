@@ -1,4 +1,4 @@
-"""Add newly seen labels to the stored dimensions without renumbering the ids that properties use."""
+"""The stored dimensions: looking labels up, auditing them, and adding new ones without renumbering."""
 
 from collections.abc import Mapping
 
@@ -25,6 +25,13 @@ def with_deal(properties: DataFrame, transaction_types: DataFrame, *deals: str)
     return lookup_join(properties, labels.where(F.col("deal").isin(*deals)), "id_transaction_type")
 
 
+def type_conflicts(properties: DataFrame, subtypes: DataFrame) -> DataFrame:
+    """The pairs of ids whose subtype belongs to another item type than the property's, which no key can forbid."""
+    pairs = properties.groupBy("id_item_sub_type", "id_item_type").agg(F.count("*").alias("property_count"))
+    parents = subtypes.toDF("id_item_sub_type", "item_subtype", "parent_id")
+    return pairs.join(parents, "id_item_sub_type").where(F.col("id_item_type") != F.col("parent_id"))
+
+
 def extend_dimensions(tables: Mapping[str, VersionedTable], raw: DataFrame) -> None:
     """Append the labels of ``raw`` that the three dimensions lack, parents before children."""
     usable = raw.where(F.col("listing_id") > 0)

@@ -15,12 +15,13 @@ from lotline.scratch import scratch_folder
 from lotline.sinks.versioned import VersionedTable
 from lotline.tables import SCHEMAS, read_table
 from lotline.warehouse import prices, properties
-from lotline.warehouse.labels import extend_dimensions
+from lotline.warehouse.labels import extend_dimensions, type_conflicts
 from lotline.warehouse.schema import DIMENSIONS, STAR_CONSTRAINTS, stack_dimensions
 
 __all__ = [
     "star_key_constraints",
     "star_foreign_key_orphans",
+    "star_type_conflicts",
     "property_upsert",
     "price_history_append",
     "dimension_extend_stable_ids",
@@ -81,6 +82,12 @@ def star_foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(_stored_tables(spark, data_dir), _stored_constraints())
 
 
+def star_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the properties whose subtype belongs to another item type than their own."""
+    subtypes = read_table(spark, data_dir, "stored_item_sub_type")
+    return type_conflicts(read_table(spark, data_dir, "stored_property"), subtypes)
+
+
 def property_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the updates into the property table, and return it with what happened to each row."""
     table = _working_copy(spark, data_dir, "stored_property", fixed_schema=False)

@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -59,10 +60,11 @@ def largest_task_share(df) -> float:
 def test_running_aggregates_equal_the_plain_window(series, tiny_limits):
     whole = Window.partitionBy("key")
     earlier = whole.orderBy("day", "serial").rowsBetween(Window.unboundedPreceding, -1)
-    running = {name: Running(getattr(F, name), "value") for name in ("sum", "min", "max")}
-    actual = with_running(series, ["key"], ["day", "serial"], **running, total=Running(F.sum, "value", whole_group=True))
-    expected = series.select("*", *(each("value").over(earlier) for each in (F.sum, F.min, F.max)), F.sum("value").over(whole))
-    assert_rows(actual, rows_of(expected))
+    later = whole.orderBy("day", "serial").rowsBetween(1, Window.unboundedFollowing)
+    cases = list(product((F.sum, F.min, F.max), {"earlier": earlier, "later": later, "all": whole}.items()))
+    running = {f"{each.__name__}_{span}": Running(each, "value", span) for each, (span, _) in cases}
+    expected = series.select("*", *(each("value").over(frame) for each, (_, frame) in cases))
+    assert_rows(with_running(series, ["key"], ["day", "serial"], **running), rows_of(expected))
 
 
 @pytest.mark.parametrize("first, last", [(-7, -1), (-2, 3), (1, 25)])

@@ -44,7 +44,7 @@ ROW_CASES = [
     ("column_values_to_be_calendar_days", "note", {}, 3, 2),
     ("column_values_to_be_json_parseable", "note", {}, 3, 2),
     ("column_values_to_convert_to_type", "zip", {"type_": "decimal(3,0)"}, 3, 2),
-    ("column_values_to_be_increasing", "id", {"order_by": ["serial"]}, 3, 0),
+    ("column_values_to_be_increasing", "id", {}, 3, 0),
     ("column_values_to_be_increasing", "id", {"order_by": ["serial"], "strictly": True}, 3, 1),
     ("column_values_to_be_decreasing", "other", {"order_by": ["serial"]}, 4, 2),
     ("column_pair_values_to_be_equal", None, PAIR, 4, 3),
@@ -75,6 +75,18 @@ VERDICT_CASES = [
     ("column_distinct_values_to_contain_set", "id", {"value_set": [4]}, {"value_set": [4, 9]}),
     ("column_distinct_values_to_equal_set", "id", {"value_set": [1, 4]}, {"value_set": [1, 9]}),
     ("column_most_common_value_to_be_in_set", "zip", {"value_set": ["750"], "ties_okay": True}, {"value_set": ["750"]}),
+    (
+        "column_kl_divergence_to_be_less_than",
+        "other",
+        {"partition_object": {"bins": [0, 1, 3], "weights": [0.5, 0.5]}, "threshold": 0.131},
+        {"partition_object": {"bins": [0, 1, 3], "weights": [0.5, 0.5]}, "threshold": 0.130},
+    ),
+    (
+        "column_kl_divergence_to_be_less_than",
+        "id",
+        {"partition_object": {"values": [4, 1], "weights": [0.3, 0.7]}, "threshold": 0.01},
+        {"partition_object": {"values": [1], "weights": [1]}, "threshold": 1000},
+    ),
     ("column_to_exist", "id", {"column_index": 1}, {"column_index": 0}),
     ("column_values_to_be_of_type", "id", {"type_": "IntegerType"}, {"type_": "bigint"}),
     ("column_values_to_be_in_type_list", "id", {"type_list": ["int", "bigint"]}, {"type_list": ["StringType"]}),
@@ -117,7 +129,7 @@ def test_rules_on_rows_succeed_on_an_empty_table(table):
 
 def test_rules_on_figures_succeed_and_fail(table):
     checks = [
-        Check(f"{rule} {expected}", f"expect_{rule}", name, parameters)
+        Check(f"{rule} {name} {expected}", f"expect_{rule}", name, parameters)
         for rule, name, good, bad in VERDICT_CASES
         for expected, parameters in ((True, good), (False, bad))
     ]

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from lotline.sinks import database as database_module
 from lotline.sinks.database import Database, TableLoad, embedded_database, emptying_statements, load_tables, read_database
 from lotline.sinks.files import read_day, write_days
 from lotline.sinks.maintenance import compact_and_expire
@@ -113,10 +114,23 @@ def test_failed_database_load_raises_and_a_rerun_repairs_it(spark, table):
         load_tables(database, [TableLoad("town", table("id int", 1, 1).coalesce(1))])
     load_tables(database, [TableLoad("town", table("id int", 1))])
     with pytest.raises(Exception, match="ABSENT"):
-        load_tables(database, [TableLoad("absent", table("id int")), TableLoad("town", table("id int"))])
+        database.execute(spark, ["DELETE FROM town", "DELETE FROM absent"])
     assert_rows(read_database(spark, database, "town"), [(1,)])
 
 
+def test_rows_that_arrived_twice_are_loaded_again(spark, table, monkeypatch):
+    database, insert, repeated = embedded_database(spark), database_module._insert, []
+
+    def insert_twice_at_first(target, name, rows, mode):
+        insert(target, name, rows, mode)
+        if mode == "append" and not repeated:
+            repeated.append(insert(target, name, rows, mode))
+
+    monkeypatch.setattr(database_module, "_insert", insert_twice_at_first)
+    assert load_tables(database, [TableLoad("created", table("id int", 1, 2))]) == [2] and repeated
+    assert_rows(read_database(spark, database, "created"), [(1,), (2,)])
+
+
 def test_postgresql_truncates_related_tables_together():
     assert emptying_statements("jdbc:postgresql://host/db", ["child", "parent"]) == ["TRUNCATE TABLE child, parent"]
 
