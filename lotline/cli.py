@@ -18,7 +18,13 @@ def variables_from(environment: Mapping[str, str]) -> dict[str, str]:
     """Job variables from RAW, SILVER and GOLD, and for PostgreSQL from DB_NAME, DB_HOST, DB_PORT, DB_USER and
     DB_PASSWORD. Credentials belong here rather than on the command line, where other users can read them.
     """
-    names = {"raw": "RAW", "silver": "SILVER", "gold": "GOLD", "database_user": "DB_USER", "database_password": "DB_PASSWORD"}
+    names = {
+        "raw": "RAW",
+        "silver": "SILVER",
+        "gold": "GOLD",
+        "database_user": "DB_USER",
+        "database_password": "DB_PASSWORD",
+    }
     variables = {name: environment[source] for name, source in names.items() if source in environment}
     if "DB_NAME" in environment:
         address = f"{environment.get('DB_HOST', 'localhost')}:{environment.get('DB_PORT', '5432')}"
@@ -41,7 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     for layer in ("raw", "silver", "gold"):
         job.add_argument(f"--{layer}", help=f"root of the {layer} layer; by default ${layer.upper()}")
     job.add_argument("--day", help="the load day as yyyy-MM-dd; by default today in UTC")
-    job.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="any other variable")
+    job.add_argument(
+        "--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="any other variable"
+    )
 
     commands.add_parser("silver", parents=[job], help="check and clean a CSV delivery")
     gold = commands.add_parser("gold", parents=[job], help="build the star in a folder or at a JDBC URL")
@@ -68,7 +76,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command == "query":
         result = QUERIES[arguments.name](build_session(), arguments.data_dir)
         if arguments.output:
-            print(f"{write_files(result, arguments.output, mode='error')} rows written")
+            print(f"{write_files(result, arguments.output)} rows written")
         else:
             result.show()
         return 0

@@ -96,17 +96,17 @@ def arrival_delays(updates: DataFrame) -> DataFrame:
     )
 
 
-def log_gaps(updates: DataFrame) -> DataFrame:
-    """The ranges of update ids that are missing between two received ones, with the arrival of those two."""
+def log_integrity(updates: DataFrame) -> DataFrame:
+    """Per arrival day: the update ids missing just before its updates, and those that overtook their predecessor."""
     previous = Running(F.max, F.struct("update_id", "received_at"))
-    neighbours = with_running(updates.select("update_id", "received_at"), [], ["update_id"], previous=previous)
-    return neighbours.select(
-        (F.col("previous.update_id") + 1).alias("first_missing_id"),
-        (F.col("update_id") - 1).alias("last_missing_id"),
-        (F.col("update_id") - F.col("previous.update_id") - 1).alias("missing_count"),
-        F.col("previous.received_at").alias("received_before"),
-        F.col("received_at").alias("received_after"),
-    ).where(F.col("missing_count") > 0)
+    steps = with_running(updates.select("update_id", "received_at"), [], ["update_id"], previous=previous)
+    expected_id = F.col("previous.update_id") + 1
+    return steps.groupBy(utc_day("received_at").alias("arrival_date")).agg(
+        F.count("*").alias("update_count"),
+        total(F.col("update_id") - expected_id).alias("missing_count"),
+        F.min(F.when(expected_id < F.col("update_id"), expected_id)).alias("first_missing_id"),
+        F.count_if(F.col("received_at") < F.col("previous.received_at")).alias("overtaking_count"),
+    )
 
 
 def conflicting_cities(raw: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ def judge_days(
     delivered = exports.groupBy(day).agg(
         F.count("*").alias("rows"), F.count_if(starts_with_zipcode("zipcode")).alias("good_zipcodes")
     )
+    # From here on there is one row per calendar day, so a single window is small enough.
     until_next = F.coalesce(F.datediff(F.lead(day).over(in_order), day), F.lit(1))
     on_the_day = F.col("offset") == 0
     calendar = (
@@ -36,7 +37,8 @@ def judge_days(
             F.when(on_the_day, F.col("rows") - F.col("good_zipcodes")).otherwise(0).alias("bad_zipcode_count"),
         )
     )
-    previous = F.last(F.when(rows > 0, rows), ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_days = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last(F.when(rows > 0, rows), ignorenulls=True).over(earlier_days)
     verdict = (
         F.when(rows == 0, "missing")
         .when(rows < F.col("previous_count") * min_volume, "too_small")

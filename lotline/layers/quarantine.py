@@ -34,11 +34,11 @@ def with_faults(raw: DataFrame) -> DataFrame:
 
 
 def split_listings(raw: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` with the folders ``status=valid`` and ``status=quarantined``, and return it as a table.
+    """Write a new folder with the parts ``status=valid`` and ``status=quarantined``, and return it as a table.
 
     One write fills both, so the rows are read and matched once and neither half can exist without the other.
     """
     status = F.when(F.col("reasons").isNull(), "valid").otherwise("quarantined")
     judged = with_faults(raw).withColumn("status", status)
-    write_files(judged, path, partition_by=["status"], options={"partitionOverwriteMode": "static"})
+    write_files(judged, path, partition_by=["status"])
     return raw.sparkSession.read.schema(judged.schema).parquet(path)

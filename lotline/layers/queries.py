@@ -29,7 +29,7 @@ __all__ = [
     "gated_daily_publish",
     "export_day_changes",
     "late_arrival_report",
-    "update_log_gaps",
+    "update_log_integrity",
     "zipcode_city_conflicts",
 ]
 
@@ -49,7 +49,7 @@ def load_silver(spark: SparkSession, data_dir: str) -> str:
 def silver_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the listings as CSV files, run the whole silver job on them and return the written day."""
     raw, silver = scratch_folder(spark, "raw"), scratch_folder(spark, "silver")
-    write_csv(read_table(spark, data_dir, "listings"), f"{raw}/listings.csv")
+    write_csv(read_table(spark, data_dir, "listings", spread=True), f"{raw}/listings.csv")
     run_silver(spark, raw, silver, LOAD_DAY)
     return read_silver(spark, silver)
 
@@ -80,7 +80,8 @@ def raw_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check one silver day for nulls and repeated keys, and return the logged events."""
-    day, logs = read_day(spark, f"{load_silver(spark, data_dir)}/listing", LOAD_DAY), scratch_folder(spark, "quality_logs")
+    day = read_day(spark, f"{load_silver(spark, data_dir)}/listing", LOAD_DAY)
+    logs = scratch_folder(spark, "quality_logs")
     run_checks(day, gold.SILVER_CHECKS, gold.SILVER_DATASET, logs)
     return _logged_results(spark, logs)
 
@@ -145,9 +146,9 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.arrival_delays(read_table(spark, data_dir, "listing_updates"))
 
 
-def update_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges of update ids that never arrived, so that the source can be asked to send them again."""
-    return audits.log_gaps(read_table(spark, data_dir, "listing_updates"))
+def update_log_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per arrival day the update ids that never arrived and the updates that came out of order."""
+    return audits.log_integrity(read_table(spark, data_dir, "listing_updates"))
 
 
 def zipcode_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def check_stated_areas(raw: DataFrame, tolerance_percent: int = 10) -> DataFrame
         raw.where(F.col("listing_id") > 0)
         # Filters do not move below a generator, so each text is searched once and not again for every use.
         .select("listing_id", "change_date", "area", F.explode(F.array(mention)).alias("mention"))
-        .withColumns({"declared_area": plain_decimal("area", area_type), "stated_area": plain_decimal("mention", area_type)})
+        .withColumn("declared_area", plain_decimal("area", area_type))
+        .withColumn("stated_area", plain_decimal("mention", area_type))
         .where(stated > 0)
         .select("listing_id", "change_date", declared, stated, verdict.alias("verdict"))
     )

@@ -41,7 +41,8 @@ def type_rollup(properties: DataFrame, history: DataFrame, dimensions: Mapping[s
         )
     )
     for each in DIMENSIONS:
-        groups = groups.join(dimensions[each.name].select(each.id, F.col(each.label).alias(each.source)), each.id, "left")
+        labelled_ids = dimensions[each.name].select(each.id, F.col(each.label).alias(each.source))
+        groups = groups.join(labelled_ids, each.id, "left")
     labels = [each.source for each in DIMENSIONS]
     return (
         groups.fillna(_NO_LABEL, labels)
@@ -59,7 +60,8 @@ def type_rollup(properties: DataFrame, history: DataFrame, dimensions: Mapping[s
 def unit_prices_by_city(properties: DataFrame, transaction_types: DataFrame) -> DataFrame:
     """The exact median sale price and monthly rent per square metre, and the gross yield that they imply."""
     offers = with_deal(priced(properties), transaction_types, "SELL", "RENT")
-    ranks = value_ranks(offers.withColumn("unit_price", ratio("price", "area")), ["city", "id_item_type", "deal"], "unit_price")
+    offers = offers.withColumn("unit_price", ratio("price", "area"))
+    ranks = value_ranks(offers, ["city", "id_item_type", "deal"], "unit_price")
     sale, rent = F.col("deal") == "SELL", F.col("deal") == "RENT"
     return (
         ranks.groupBy("city", "id_item_type")
@@ -87,6 +89,7 @@ def unit_price_outliers(properties: DataFrame, factor: int = 3, min_peers: int =
     direction = F.when(unit_price > factor * peer_median, "high").when(factor * unit_price < peer_median, "low")
     return (
         lookup_join(offers, markets, MARKET)
-        .select("id_property", "city", unit_price, "peer_count", peer_median.cast("double"), direction.alias("direction"))
+        .withColumn("direction", direction)
+        .select("id_property", "city", unit_price, "peer_count", peer_median.cast("double"), "direction")
         .where(F.col("direction").isNotNull())
     )

@@ -10,16 +10,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline import settings
 from lotline.functions.columns import all_of
 from lotline.functions.text import digest, is_zipcode
 from lotline.layers.silver import UNKNOWN
 from lotline.market.levels import MARKET, priced
 from lotline.operators.components import connected_components
-from lotline.operators.joins import lookup_join
+from lotline.operators.joins import lookup_join, tiled_join
 from lotline.operators.ordered import Running, with_neighbours, with_running
 from lotline.operators.ranking import top_rows
-from lotline.scratch import materialize, store
+from lotline.scratch import materialize
 
 
 def same_start_matches(raw: DataFrame) -> DataFrame:
@@ -75,9 +74,9 @@ def nearest_in_area(properties: DataFrame, count: int = 5) -> DataFrame:
             offer["price"].alias("comparable_price"),
         )
 
-    shortlists = with_neighbours(areas, group, ["area"], "first_offers", -count, count, "nearby").select(
-        *group, "area", F.slice(F.sort_array(F.transform(F.flatten("nearby"), compared)), 1, count + 1).alias("shortlist")
-    )
+    surrounded = with_neighbours(areas, group, ["area"], "first_offers", -count, count, "nearby")
+    nearest_first = F.sort_array(F.transform(F.flatten("nearby"), compared))
+    shortlists = surrounded.select(*group, "area", F.slice(nearest_first, 1, count + 1).alias("shortlist"))
     others = F.filter("shortlist", lambda entry: entry["comparable_id"] != F.col("id_property"))
     return (
         lookup_join(offers, shortlists, [*group, "area"])
@@ -99,43 +98,27 @@ def duplicate_pairs(
 
     Offers are placed on a logarithmic grid whose cells are one tolerance wide, and meet only those of their own
     and of adjacent cells. Since offers in one cell match, the pairs compared stay in proportion to the pairs
-    found. A crowded cell is divided into tiles, so that many tasks share its pairs.
+    found.
     """
-    spark, block = properties.sparkSession, [*MARKET, "start_date", "room_count"]
+    block = [*MARKET, "start_date", "room_count"]
     cell = [*block, "area_cell", "price_cell"]
 
     def grid(column: str, factor: Decimal) -> Column:
         # Slightly wider than the tolerance, so that rounding cannot put a matching pair two cells apart.
         return F.floor(F.log(column) / (math.log(factor) + 1e-9)).alias(f"{column}_cell")
 
-    offers = (
-        priced(properties)
-        .where(F.col("city") != UNKNOWN)
-        .dropna(subset=block)
-        .select(*block, grid("area", area_factor), grid("price", price_factor), "id_property", "area", "price")
-    )
-    tile_rows = math.isqrt(settings.task_rows(spark))
-    tile_count = F.least(F.ceil(F.count("*") / tile_rows), F.lit(4 * settings.shuffle_partitions(spark)))
-    crowded = store(offers.groupBy(*cell).agg(tile_count.alias("tiles")).where(F.col("tiles") > 1))
-
+    offers = priced(properties).where(F.col("city") != UNKNOWN).dropna(subset=block)
+    offer = F.struct("id_property", "area", "price")
+    hosts = offers.select(*block, grid("area", area_factor), grid("price", price_factor), offer.alias("host"))
     # Visiting half of the eight neighbouring cells finds each pair of cells once.
     steps = F.expr("inline(array((0, 0), (0, 1), (1, -1), (1, 0), (1, 1)))").alias("area_step", "price_step")
-    offer = F.struct("id_property", "area", "price")
-    hosts = offers.select(*cell, offer.alias("host"))
-    guests = offers.select("*", steps).select(
+    guests = hosts.select("*", steps).select(
         *block,
         (F.col("area_cell") + F.col("area_step")).alias("area_cell"),
         (F.col("price_cell") + F.col("price_step")).alias("price_cell"),
         ((F.col("area_step") == 0) & (F.col("price_step") == 0)).alias("at_home"),
-        offer.alias("guest"),
+        F.col("host").alias("guest"),
     )
-    if crowded.rows:
-        tiles, width = F.coalesce("tiles", F.lit(1)), settings.shuffle_partitions(spark)
-        hosts = lookup_join(hosts, crowded, cell, "left").withColumn("tile", F.pmod(F.xxhash64("host.id_property"), tiles))
-        guests = lookup_join(guests, crowded, cell, "left").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        cell = [*cell, "tile"]
-        # A fixed width keeps adaptive execution from merging tiles whose input is small but whose output is not.
-        hosts, guests = hosts.repartition(width, *cell), guests.repartition(width, *cell)
 
     def close(column: str, factor: Decimal) -> Column:
         return F.greatest(f"host.{column}", f"guest.{column}") <= F.least(f"host.{column}", f"guest.{column}") * factor
@@ -146,7 +129,7 @@ def duplicate_pairs(
 
     once = ~F.col("at_home") | (F.col("host.id_property") < F.col("guest.id_property"))
     return (
-        guests.join(hosts, cell)
+        tiled_join(guests, hosts, cell, "host.id_property")
         .where(once & close("area", area_factor) & close("price", price_factor))
         .select(
             F.least("host.id_property", "guest.id_property").alias("first_id"),
@@ -172,9 +155,11 @@ def relistings(raw: DataFrame, min_description_length: int = 80) -> DataFrame:
     text = F.when(F.length("description_fr") >= min_description_length, trait("city", "description_fr"))
     measurements = trait("zipcode", "item_type", "area", "room_count", "build_year")
     usable = raw.where(F.col("listing_id") > 0)
-    traits = materialize(usable.select("listing_id", F.explode(F.array(text, measurements)).alias("trait")).dropna().distinct())
+    traits = usable.select("listing_id", F.explode(F.array(text, measurements)).alias("trait"))
+    traits = materialize(traits.dropna().distinct())
     shared = traits.groupBy("trait").agg(F.min("listing_id").alias("a"), F.count("*").alias("listings"))
-    edges = lookup_join(traits, shared.where(F.col("listings") > 1), "trait").select("a", F.col("listing_id").alias("b"))
+    linked = lookup_join(traits, shared.where(F.col("listings") > 1), "trait")
+    edges = linked.select("a", F.col("listing_id").alias("b"))
 
     members = connected_components(edges).withColumnRenamed("node", "listing_id")
     clusters = members.groupBy("component").agg(F.min("listing_id").alias("smallest"), F.count("*").alias("size"))

@@ -67,7 +67,8 @@ def stock_at_month_ends(properties: DataFrame, history: DataFrame, max_age_days:
             F.max(day).alias("latest_change"),
         )
     )
-    return stock.where(F.col("month_end") <= stock.agg(F.last_day(F.max("latest_change"))).scalar()).drop("latest_change")
+    last_month_end = stock.agg(F.last_day(F.max("latest_change"))).scalar()
+    return stock.where(F.col("month_end") <= last_month_end).drop("latest_change")
 
 
 def deepest_cuts(raw: DataFrame, per_city: int = 10) -> DataFrame:

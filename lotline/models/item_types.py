@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline.layers.silver import UNKNOWN
 from lotline.operators.joins import lookup_join
+from lotline.operators.partitions import bound_summaries
 from lotline.scratch import store
 
 _TOKEN_SLOTS = 2**15
@@ -48,7 +49,7 @@ class ItemTypeModel:
         """One ``predicted_type`` per listing, on the evidence of all its versions."""
         if self.classifier is None:
             return raw.select("listing_id", F.lit([*self.labels, UNKNOWN][0]).alias("predicted_type")).distinct()
-        scored = self.classifier.transform(_vectors(raw)).select("listing_id", vector_to_array("scores").alias("scores"))
+        scored = self.classifier.transform(_vectors(raw)).withColumn("scores", vector_to_array("scores"))
         totals = F.array(*(F.sum(F.col("scores")[position]) for position in range(len(self.labels))))
         best = F.array_position(totals, F.array_max(totals)).cast("int")
         return scored.groupBy("listing_id").agg(F.element_at(F.lit(self.labels), best).alias("predicted_type"))
@@ -63,5 +64,7 @@ def fit_item_type_model(raw: DataFrame) -> ItemTypeModel:
     training = _vectors(lookup_join(raw, labelled, "listing_id")).withColumns(
         {"label": F.array_position(F.lit(labels), F.col("known_type")) - 1, "weight": 1 / F.col("versions")}
     )
-    bayes = NaiveBayes(smoothing=0.01, weightCol="weight", rawPredictionCol="scores", probabilityCol="", predictionCol="")
-    return ItemTypeModel(labels, bayes.fit(training))
+    bayes = NaiveBayes(
+        smoothing=0.01, weightCol="weight", rawPredictionCol="scores", probabilityCol="", predictionCol=""
+    )
+    return ItemTypeModel(labels, bayes.fit(bound_summaries(training)))

@@ -1,5 +1,7 @@
 """What prices are made of: plausible bounds per market, effects of place, time and type, and an index."""
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def price_effects(properties: DataFrame, transaction_types: DataFrame, ridge: fl
     )
     share = rows / (F.col("zipcode_rows") + ridge)
     own_terms = F.array(_term(level, level, rows), _term(level, None, F.col("sum") - share * F.col("zipcode_sum")))
-    cell_terms = F.array(_term(F.col("month"), F.col("item_type"), rows), _term(F.col("item_type"), F.col("month"), rows))
+    cell_terms = F.array(*(_term(F.col(a), F.col(b), rows) for a, b in permutations(["month", "item_type"])))
     through_zipcode = F.transform("peers", lambda peer: _term(level, peer["level"], -share * peer["rows"]))
     terms = (
         links.withColumn("peers", F.collect_list(F.struct(level, rows)).over(by_zipcode))

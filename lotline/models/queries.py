@@ -67,7 +67,8 @@ def item_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     listings, held_out = read_table(spark, data_dir, "listings", spread=True), is_held_out("listing_id")
     model = fit_item_type_model(listings.where(~held_out))
     role = F.when(F.col("known_type").isNull(), "unlabelled").when(held_out, "held_out")
-    targets = store(known_types(listings).where(role.isNotNull()).select("listing_id", role.alias("row_role"), "known_type"))
+    roles = known_types(listings).select("listing_id", role.alias("row_role"), "known_type")
+    targets = store(roles.dropna(subset=["row_role"]))
     return targets.table.join(model.predict(lookup_join(listings, targets, "listing_id", "left_semi")), "listing_id")
 
 

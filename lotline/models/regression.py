@@ -83,5 +83,6 @@ def fit_log_model(training: DataFrame, target: str, features: Features, refits:
         )
         model = LogModel(features, regression.fit(labelled.drop("_linear")), model.places)
         effect = F.sum(weight * residual) / (F.sum(weight) + _PRIOR_ROWS)
-        model = LogModel(features, model.linear, store(model.apply(rows).groupBy("_place").agg(effect.alias("_effect"))))
+        places = store(model.apply(rows).groupBy("_place").agg(effect.alias("_effect")))
+        model = LogModel(features, model.linear, places)
     return model

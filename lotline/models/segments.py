@@ -21,7 +21,9 @@ def segment_sales(properties: DataFrame, transaction_types: DataFrame, segments:
     if scales["price"][0] is None:
         return sales.select("id_property", F.lit(1).alias("segment"), F.lit(0).cast("long").alias("segment_size"))
 
-    scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(coordinates, scales)]
+    scaled = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(coordinates, scales)
+    ]
     points = sales.select("id_property", array_to_vector(F.array(*scaled)).alias("features"))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points)
 

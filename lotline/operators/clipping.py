@@ -1,5 +1,6 @@
 """Sigma clipping: remove the values far from a group's mean, again and again, until none is left to remove."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,8 @@ def sigma_clip(df: DataFrame, keys: Sequence[str], value: str, sigmas: float = 3
     if row_count <= limit:
         return _clip_in_place(values, keys, sigmas)
 
-    everything = {"passes": F.lit(0), "low": F.lit(float("-inf")), "high": F.lit(float("inf"))}
-    large = store(_moments(values, keys).where(F.col("kept") > limit).withColumns({"count": F.col("kept"), **everything}))
+    start = {"count": F.col("kept"), "passes": F.lit(0), "low": F.lit(-math.inf), "high": F.lit(math.inf)}
+    large = store(_moments(values, keys).where(F.col("kept") > limit).withColumns(start))
     small_groups = _clip_in_place(lookup_join(values, large, keys, "left_anti"), keys, sigmas)
     return union_all([small_groups, *_clip_by_passes(values, large, keys, sigmas)])
 
@@ -89,8 +90,10 @@ def _clip_in_place(values: DataFrame, keys: Sequence[str], sigmas: float) -> Dat
     # Every pass but the last removes a value, so there are no more passes than values.
     outcome = F.aggregate(
         "values",
-        moments_within(F.lit(float("-inf")), F.lit(float("inf")), None),
+        moments_within(F.lit(-math.inf), F.lit(math.inf), None),
         lambda state, _: F.when(state["settled"], state).otherwise(moments_within(state["low"], state["high"], state)),
     )
-    gathered = values.groupBy(*keys).agg(F.count("*").alias("count"), F.sort_array(F.collect_list("value")).alias("values"))
+    gathered = values.groupBy(*keys).agg(
+        F.count("*").alias("count"), F.sort_array(F.collect_list("value")).alias("values")
+    )
     return gathered.select(*keys, "count", F.inline(F.array(outcome))).drop("settled", "low", "high")

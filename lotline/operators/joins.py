@@ -1,5 +1,6 @@
-"""Many-to-one joins that withstand hot keys."""
+"""Joins that withstand hot keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from lotline.scratch import Stored, store
 _MOST_SALTED_KEYS = 1000
 # Sampled rows that stand for one task's worth of a key.
 _SAMPLES_PER_TASK = 100
+# Several tiles per task even out the chance of hashing.
+_TILES_PER_TASK = 4
 
 
 def lookup_join(
@@ -28,7 +31,7 @@ def lookup_join(
         raise ValueError(f"A lookup cannot be a {how} join")
     spark, keys = rows.sparkSession, as_list(on)
     stored = table if isinstance(table, Stored) else store(table)
-    if stored.bytes <= settings.broadcast_bytes(spark):
+    if stored.is_small:
         return join_on(rows, F.broadcast(stored.table), keys, how, match_nulls)
 
     # Both sides hash the key in the same type, so that they agree on which keys are hot.
@@ -48,6 +51,27 @@ def lookup_join(
     return join_on(spread, copies.hint("merge"), keys, how, match_nulls, also_equal=["_salt"]).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str) -> DataFrame:
+    """An inner join in which the pairs of a key with many right rows are shared among many tasks.
+
+    Those right rows are divided into tiles by their ``right_id``, and each of the key's left rows visits all tiles.
+    """
+    tasks, tile_rows = settings.shuffle_partitions(left.sparkSession), math.isqrt(settings.task_rows(left.sparkSession))
+    tile_count = F.least(F.ceil(F.count("*") / tile_rows), F.lit(_TILES_PER_TASK * tasks)).alias("_tiles")
+    crowded = store(right.groupBy(*keys).agg(tile_count).where(F.col("_tiles") > 1))
+    if not crowded.rows:
+        return left.join(right, list(keys))
+
+    def placed(side: DataFrame, tile: Column) -> DataFrame:
+        # A fixed width keeps adaptive execution from merging tiles whose input is small but whose output is not.
+        tiled = lookup_join(side, crowded, keys, "left").withColumn("_tile", tile).drop("_tiles")
+        return tiled.repartition(tasks, *keys, "_tile")
+
+    tiles = F.coalesce("_tiles", F.lit(1))
+    every_tile, own_tile = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.xxhash64(right_id), tiles)
+    return placed(left, every_tile).join(placed(right, own_tile), [*keys, "_tile"]).drop("_tile")
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, also_equal: Sequence[str] = ()
 ) -> DataFrame:

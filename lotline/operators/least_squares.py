@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline import settings
 from lotline.operators.joins import lookup_join
 from lotline.scratch import store
 
@@ -22,10 +21,10 @@ def solve_normal_equations(terms: DataFrame, ridge: float) -> DataFrame:
     memory, along with the summed matrix if it is measured to be small; a larger one is multiplied by Spark.
     """
     spark = terms.sparkSession
-    summed, _, size = store(terms.groupBy("row", "column").agg(F.sum("weight").cast("double").alias("weight")))
-    matrix = summed.where(F.col("column").isNotNull())
+    summed = store(terms.groupBy("row", "column").agg(F.sum("weight").cast("double").alias("weight")))
+    matrix = summed.table.where(F.col("column").isNotNull())
     unknowns = (
-        summed.groupBy("row")
+        summed.table.groupBy("row")
         .agg(
             F.sum(F.when(F.col("column").isNull(), F.col("weight")).otherwise(0.0)).alias("target"),
             F.sum(F.when(F.col("column") == F.col("row"), F.col("weight")).otherwise(0.0)).alias("diagonal"),
@@ -38,7 +37,7 @@ def solve_normal_equations(terms: DataFrame, ridge: float) -> DataFrame:
     def add_up(rows: pa.ChunkedArray, values: np.ndarray) -> np.ndarray:
         return np.bincount(_positions(rows, names), values, len(names))
 
-    if size <= settings.broadcast_bytes(spark):
+    if summed.is_small:
         entries = matrix.toArrow().sort_by([("row", "ascending"), ("column", "ascending")])
         weights, columns = entries["weight"].to_numpy(), _positions(entries["column"], names)
 

@@ -136,7 +136,10 @@ ROOM_BAND_STEPS = [
     {
         "name": "shortened",
         "inputs": "filled",
-        "parameters": {"function_name": "clean_types_columns", "function_parameters": {"columns_to_clean": "item_type"}},
+        "parameters": {
+            "function_name": "clean_types_columns",
+            "function_parameters": {"columns_to_clean": "item_type"},
+        },
     },
     {
         "name": "per_band",
@@ -218,7 +221,7 @@ def _last_step(spark: SparkSession, data_dir: str, tables: list[str], steps: lis
 def job_group_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a group of jobs from raw to gold and report on each. One is disabled and one finds no input."""
     roots = {layer: scratch_folder(spark, layer) for layer in ("raw", "silver", "gold")}
-    write_csv(read_table(spark, data_dir, "listings"), f"{roots['raw']}/listings.csv")
+    write_csv(read_table(spark, data_dir, "listings", spread=True), f"{roots['raw']}/listings.csv")
     archive = {
         "name": "archive",
         "order": 0,

@@ -16,9 +16,12 @@ def distribution_drift(df: DataFrame, day: str, bins: Mapping[str, Column], limi
     ``bins`` maps a column's name to its bin; null is a bin too. Every bin seen on either day gets one more row
     on both, so that an empty bin does not make the index infinite. An index above ``limit`` is drift.
     """
-    binned = [F.struct(F.lit(name).alias("column_name"), each.cast("string").alias("bin")) for name, each in bins.items()]
+    binned = [
+        F.struct(F.lit(name).alias("column_name"), each.cast("string").alias("bin")) for name, each in bins.items()
+    ]
     counts = materialize(df.select(day, F.inline(F.array(*binned))).groupBy(day, "column_name", "bin").count())
 
+    # One row per calendar day, so a single window is small enough.
     in_order = Window.orderBy(day)
     days = counts.select(day).distinct()
     days = days.withColumns({"_earlier": F.lag(day).over(in_order), "_later": F.lead(day).over(in_order)})

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lotline.functions.columns import quoted
 from lotline.functions.numbers import ratio
+from lotline.operators.joins import lookup_join
+from lotline.operators.partitions import bound_summaries
 from lotline.quality.suite import Check, evaluate
-from lotline.scratch import materialize
 
 # 2^14 registers make a sketch of at most 16 KiB with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -32,7 +33,7 @@ def estimate_cardinalities(df: DataFrame) -> DataFrame:
         )
         for name in df.columns
     ]
-    return df.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    return bound_summaries(df).agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
 
 
 def estimate_quantiles(
@@ -40,9 +41,8 @@ def estimate_quantiles(
 ) -> DataFrame:
     """Per group, its exact ``count`` and values that lie within ``rank_error`` of the named quantiles."""
     estimates = F.percentile_approx(value, list(quantiles.values()), round(1 / rank_error))
-    return df.groupBy(*keys).agg(
-        F.count(value).alias("count"), *(estimates[position].alias(name) for position, name in enumerate(quantiles))
-    )
+    named = (estimates[position].alias(name) for position, name in enumerate(quantiles))
+    return bound_summaries(df).groupBy(*keys).agg(F.count(value).alias("count"), *named)
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -56,11 +56,10 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
         return table.unpivot([], list(columns), "column_name", "value")
 
     texts = df.select(*(F.col(name).cast("string") for name in columns))
-    survivors = stacked(texts.freqItems(list(columns), min_share).toDF(*columns))
-    candidates = materialize(survivors.withColumn("value", F.explode("value")))
+    survivors = stacked(bound_summaries(texts).freqItems(list(columns), min_share).toDF(*columns))
+    candidates = survivors.withColumn("value", F.explode("value"))
     return (
-        stacked(texts)
-        .join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
+        lookup_join(stacked(texts), candidates, ["column_name", "value"], "left_semi")
         .groupBy("column_name", "value")
         .count()
         .where(F.col("count") > min_share * df.agg(F.count("*")).scalar())
@@ -69,7 +68,8 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
 
 def daily_sketches(df: DataFrame, day: Column, value: str) -> DataFrame:
     """One small summary per ``day``: its ``rows`` and a ``sketch`` of its distinct values."""
-    return df.groupBy(day.alias("day")).agg(F.count("*").alias("rows"), distinct_sketch(F.col(value)).alias("sketch"))
+    by_day = bound_summaries(df).groupBy(day.alias("day"))
+    return by_day.agg(F.count("*").alias("rows"), distinct_sketch(F.col(value)).alias("sketch"))
 
 
 def merge_sketches(sketches: DataFrame) -> DataFrame:
@@ -79,6 +79,7 @@ def merge_sketches(sketches: DataFrame) -> DataFrame:
 
 def distinct_over_time(sketches: DataFrame, spans: Mapping[str, int | None]) -> DataFrame:
     """Per day, the estimated distinct values of each named span of days that ends with it; ``None`` is all."""
+    # One row per calendar day, so a single window is small enough.
     by_day = Window.orderBy(F.unix_date("day"))
 
     def estimate(days: int | None) -> Column:

@@ -107,7 +107,9 @@ def check_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = {"SELL": (5_000, 20_000_000), "RENT": (20, 50_000)}
     checks = [
         Check("price_fits_deal", price_fits_deal, "price", {"ranges": ranges, "mostly": 0.99}),
-        Check("at_most_rooms", at_most, ["balcony_count", "terrace_count"], {"limit_column": "room_count", "mostly": 0.99}),
+        Check(
+            "at_most_rooms", at_most, ["balcony_count", "terrace_count"], {"limit_column": "room_count", "mostly": 0.99}
+        ),
     ]
     results = evaluate(_listings(spark, data_dir), checks)
     return results.select(F.col("check_name").alias("rule_name"), "column_name", *_ROW_FIGURES)
@@ -115,7 +117,12 @@ def check_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_cross_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check pairs of tables for equal row counts, and for listing ids of one that the other lacks."""
-    keys = {**dict.fromkeys(["listings", "listing_exports", "listing_updates"], "listing_id"), "stored_property": "id_property"}
+    keys = {
+        "listings": "listing_id",
+        "listing_exports": "listing_id",
+        "listing_updates": "listing_id",
+        "stored_property": "id_property",
+    }
     pairs = [
         {"left": "listing_updates", "right": "listings"},
         {"left": "listing_exports", "right": "listings"},
@@ -143,7 +150,8 @@ def check_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check exact bounds on the number or the share of distinct values of seven columns."""
-    count, share = "expect_column_unique_value_count_to_be_between", "expect_column_proportion_of_unique_values_to_be_between"
+    count = "expect_column_unique_value_count_to_be_between"
+    share = "expect_column_proportion_of_unique_values_to_be_between"
     checks = [
         Check("deals", count, "transaction_type", _between(2, 4)),
         Check("item_types", count, "item_type", _between(2, 20)),
@@ -278,7 +286,8 @@ def quality_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn checks for the next raw delivery from the earlier exports and the logged results of raw checks."""
     raw_events = read_table(spark, data_dir, "quality_events").where(F.col("dataset").startswith(RAW_DATASET))
-    return suggest_checks(read_table(spark, data_dir, "listing_exports"), "export_date", raw_events)
+    exports = read_table(spark, data_dir, "listing_exports")
+    return suggest_checks(exports, "export_date", raw_events, identifiers=["listing_id", "zipcode"])
 
 
 def approx_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +314,8 @@ def approx_listings_seen_to_date(spark: SparkSession, data_dir: str) -> DataFram
     updates = read_table(spark, data_dir, "listing_updates").where(F.col("listing_id") > 0)
     sketches = VersionedTable(spark, scratch_folder(spark, "daily_sketches"), merge=estimates.merge_sketches)
     sketches.append(estimates.daily_sketches(updates, utc_day("received_at"), "listing_id"))
-    seen = estimates.distinct_over_time(sketches.read(), {"listings_day": 1, "listings_week": 7, "listings_to_date": None})
+    spans = {"listings_day": 1, "listings_week": 7, "listings_to_date": None}
+    seen = estimates.distinct_over_time(sketches.read(), spans)
     return seen.withColumnsRenamed({"day": "arrival_date", "rows": "update_count"})
 
 

@@ -5,7 +5,7 @@ the suite to accept the next one.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 
 from lotline.functions.columns import quoted
 from lotline.functions.numbers import ratio
-from lotline.operators.cleaning import text_columns
+from lotline.functions.text import ZIPCODE_START
+from lotline.operators.cleaning import text_columns, union_all
+from lotline.operators.partitions import bound_summaries
 from lotline.operators.quantiles import median, value_ranks
 from lotline.quality.estimates import frequent_values
 from lotline.quality.history import distinct_events
@@ -21,12 +23,8 @@ from lotline.quality.suite import Check, passing_rows
 from lotline.scratch import materialize
 from lotline.tables import literal_table
 
-# Formats that a text column is tried against.
-_FORMATS = [
-    ("expect_column_values_to_be_calendar_days", {}),
-    ("expect_column_values_to_match_regex", {"regex": r"^\d{5}"}),
-    ("expect_column_values_to_convert_to_type", {"type_": "decimal(18,2)"}),
-]
+# With many more, Spark generates a method too long for the JVM to compile. Each scan reads only its own columns.
+_RULES_PER_SCAN = 30
 # A value joins a column's value set if it fills this share of the rows, and a set has at most so many.
 _MEMBER_SHARE = 0.002
 _LARGEST_SET = 30
@@ -40,71 +38,89 @@ _STANDARD_ERRORS = 6
 _VOLUME_FACTORS = (0.7, 1.5)
 
 
-def suggest_checks(deliveries: DataFrame, day: str, events: DataFrame) -> DataFrame:
+def suggest_checks(deliveries: DataFrame, day: str, events: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
     """One suggested check per row: ``expectation_type``, ``column_name`` and ``rule_kwargs`` as JSON.
 
-    Candidates are not-null rules, bounds for numbers, and value sets and formats for text. Each is tried on every
-    past day. ``usual_share`` is its failure share on the median day and ``logged_share`` the median that
-    ``events`` record for the same rule and column. The larger one, plus room for chance, gives ``mostly``.
+    Candidates are not-null rules, bounds for numbers, and value sets and formats for text; ``identifiers`` are not
+    treated as numbers. Each candidate is tried on every past day. ``usual_share`` is its failure share on the
+    median day, and ``logged_share`` the median that ``events`` record for the same rule and column. The larger of
+    the two, plus room for chance, gives ``mostly``.
     """
-    candidates = _candidates(deliveries.drop(day))
-    outcomes = deliveries.select(day, F.posexplode(F.array(*(passing_rows(deliveries, each) for each in candidates))))
-    daily = materialize(
-        outcomes.groupBy(day, F.col("pos").alias("candidate")).agg(
-            F.count("*").alias("rows"), F.count("col").alias("considered"), F.count_if(~F.col("col")).alias("failing")
-        )
-    )
-    described = [
-        {"candidate": number, "expectation_type": each.rule, "column_name": each.columns, "settings": each.parameters}
-        for number, each in enumerate(candidates)
-    ]
-    schema = "candidate int, expectation_type string, column_name string, settings map<string,variant>"
+    candidates = _candidates(deliveries.drop(day), identifiers)
+    daily = materialize(_try_on_each_day(deliveries, day, candidates))
     usual = daily.groupBy("candidate").agg(
         F.median(ratio("failing", "considered")).alias("usual_share"), F.median("considered").alias("usual_rows")
     )
+    described = literal_table(
+        deliveries.sparkSession,
+        [
+            {"candidate": number, "rule": each.rule, "column_name": each.columns, "settings": each.parameters}
+            for number, each in enumerate(candidates)
+        ],
+        "candidate int, rule string, column_name string, settings map<string,variant>",
+    )
 
     share, rows = F.greatest("usual_share", "logged_share"), F.greatest("usual_rows", F.lit(1))
     tolerated = share + _STANDARD_ERRORS * F.sqrt((share * (1 - share) + 1 / rows) / rows)
-    mostly = F.greatest(F.floor((1 - tolerated) * 1000) / 1000, F.lit(0.0))
     settings = F.map_concat("settings", F.create_map(F.lit("mostly"), F.col("mostly").cast("variant")))
     row_rules = (
         usual.where(F.col("usual_share") <= _MOST_FAILING)
-        .join(literal_table(deliveries.sparkSession, described, schema), "candidate")
+        .join(described.withColumnRenamed("rule", "expectation_type"), "candidate")
         .join(_logged_shares(events), ["expectation_type", "column_name"], "left")
-        .withColumn("mostly", mostly)
+        .withColumn("mostly", F.greatest(F.floor((1 - tolerated) * 1000) / 1000, F.lit(0.0)))
         .withColumn("rule_kwargs", F.to_json(settings))
         .select("expectation_type", "column_name", "rule_kwargs", "mostly", "usual_share", "logged_share")
     )
-    return row_rules.unionByName(_volume_rule(daily.where(F.col("candidate") == 0)), allowMissingColumns=True)
+    return union_all([row_rules, _volume_rule(daily.where(F.col("candidate") == 0))])
 
 
 def as_checks(suggestions: DataFrame) -> list[Check]:
     """The suggestions, a few per column, as checks that are ready to run."""
-    return [
-        Check(f"{row.column_name or 'table'}_{row.expectation_type}", row.expectation_type, row.column_name, json.loads(row.rule_kwargs))
-        for row in suggestions.collect()
-    ]
+    rows = suggestions.select("expectation_type", "column_name", "rule_kwargs").collect()
+    return [Check(f"{column or 'table'}_{rule}", rule, column, json.loads(settings)) for rule, column, settings in rows]
 
 
-def _candidates(rows: DataFrame) -> list[Check]:
+def _candidates(rows: DataFrame, identifiers: Sequence[str]) -> list[Check]:
     texts = text_columns(rows)
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, T.NumericType)]
-    found = [("expect_column_values_to_not_be_null", name, {}) for name in rows.columns]
-    found += [(rule, name, parameters) for name in texts for rule, parameters in _FORMATS]
-    found += [
-        ("expect_column_values_to_be_between", name, {"min_value": low, "max_value": high})
-        for name, (low, high) in _bounds(rows, numbers).items()
-    ]
-    found += [
-        ("expect_column_values_to_be_in_set", name, {"value_set": values})
-        for name, values in _value_sets(rows, texts).items()
-    ]
-    return [Check("candidate", *each) for each in found]
+    numbers = [field.name for field in rows.drop(*identifiers).schema if isinstance(field.dataType, T.NumericType)]
+    bounds, value_sets = _bounds(rows, numbers), _value_sets(rows, texts)
+
+    def rules(name: str) -> Iterator[tuple[str, dict]]:
+        yield "expect_column_values_to_not_be_null", {}
+        if name in texts:
+            yield "expect_column_values_to_be_calendar_days", {}
+            yield "expect_column_values_to_match_regex", {"regex": ZIPCODE_START}
+        if name in texts and name not in identifiers:
+            yield "expect_column_values_to_convert_to_type", {"type_": "decimal(18,2)"}
+        if name in value_sets:
+            yield "expect_column_values_to_be_in_set", {"value_set": value_sets[name]}
+        if name in bounds:
+            yield "expect_column_values_to_be_between", dict(zip(["min_value", "max_value"], bounds[name]))
+
+    return [Check("candidate", rule, name, parameters) for name in rows.columns for rule, parameters in rules(name)]
+
+
+def _try_on_each_day(deliveries: DataFrame, day: str, candidates: Sequence[Check]) -> DataFrame:
+    def outcomes(first: int) -> DataFrame:
+        passes = F.array(*(passing_rows(deliveries, each) for each in candidates[first : first + _RULES_PER_SCAN]))
+        return deliveries.select(day, F.posexplode(passes)).select(day, F.col("pos") + first, "col")
+
+    scans = (outcomes(first) for first in range(0, len(candidates), _RULES_PER_SCAN))
+    return (
+        union_all([scan.toDF(day, "candidate", "passes") for scan in scans])
+        .groupBy(day, "candidate")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count("passes").alias("considered"),
+            F.count_if(~F.col("passes")).alias("failing"),
+        )
+    )
 
 
 def _bounds(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
     tails = (F.percentile_approx(quoted(name).cast("double"), [_TAIL_SHARE, 1 - _TAIL_SHARE]) for name in columns)
-    return {name: pair for name, pair in zip(columns, rows.agg(F.array(*tails), F.count("*")).first()[0]) if pair}
+    pairs = bound_summaries(rows).agg(*tails).first() if columns else []
+    return {name: pair for name, pair in zip(columns, pairs) if pair}
 
 
 def _value_sets(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:

@@ -31,7 +31,9 @@ _FINDINGS = {
     "failing_values": "array<struct<value:string,count:bigint>>",
 }
 # Parameters that job definitions may carry for other tools. They have no bearing on a result.
-_ANNOTATIONS = ("result_format", "include_config", "catch_exceptions", "meta", "condition_parser", "allow_relative_error")
+_ANNOTATIONS = (
+    "result_format", "include_config", "catch_exceptions", "meta", "condition_parser", "allow_relative_error"
+)
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,8 @@ def evaluate(tables: DataFrame | Mapping[str, DataFrame], checks: Sequence[Check
     ``success_overall`` for all columns of the check; and the ``sample_size`` most frequent ``failing_values``.
     A rule that has nothing to judge succeeds.
     """
+    if not checks:
+        raise ValueError("There are no checks to evaluate")
     (_, table), *others = tables.items() if isinstance(tables, Mapping) else [("table", tables)]
     targets = [(check, column) for check in checks for column in as_list(check.columns) or [None]]
     probes = [

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotline import settings
 from lotline.functions.columns import quoted
 
 # Bytes that Spark's row format and hash table spend per field and per row, besides variable-length data.
@@ -27,6 +28,11 @@ class Stored(NamedTuple):
     rows: int
     bytes: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether one machine may hold the whole table, as it must to broadcast it."""
+        return self.bytes <= settings.broadcast_bytes(self.table.sparkSession)
+
     def reshaped(self, table: DataFrame) -> "Stored":
         """The same measurements for a view of the table that is no larger."""
         return Stored(table, self.rows, self.bytes)

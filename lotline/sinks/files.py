@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotline import settings
 from lotline.functions.columns import as_list
 from lotline.sources.inputs import CSV_OPTIONS
 
@@ -32,11 +33,11 @@ def write_files(
     df: DataFrame,
     path: str,
     format: str = "parquet",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     options: Mapping[str, object] | None = None,
 ) -> int:
-    """Write files and return the number of rows. An overwrite replaces only the partitions that get rows."""
+    """Write files and return the number of rows. Of partitions, an overwrite replaces those that get rows."""
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write.format(format).mode(mode)
     writer.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic").options(**(options or {})).save(path)
@@ -44,8 +45,9 @@ def write_files(
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Write CSV files in the dialect of deliveries. A reader cannot split them, so they get an even size."""
-    return write_files(df.hint("rebalance"), path, "csv", options=CSV_OPTIONS)
+    """Write CSV files in the dialect of deliveries. A reader cannot split them, so none is longer than a task."""
+    options = {**CSV_OPTIONS, "maxRecordsPerFile": settings.task_rows(df.sparkSession)}
+    return write_files(df, path, "csv", options=options)
 
 
 def write_days(
@@ -74,14 +76,14 @@ def write_days(
         df = df.select(*dict.fromkeys([*columns, *partitions]))
     if file_count:
         df = df.repartition(file_count)
-    elif not single_partition:
+    elif partition_by:
         # Gathers each small partition into one file and lets adaptive execution split the large ones.
         df = df.hint("rebalance", *partitions)
 
     rows = write_files(df, path, "parquet", mode, partitions)
     if rows == 0 and single_partition and mode == "overwrite":
         # Spark replaces no partition for which it has no row, but an empty delivery must replace its day.
-        write_files(df.drop(DAY_COLUMN).limit(0), day_folder(path, day))
+        write_files(df.drop(DAY_COLUMN).limit(0), day_folder(path, day), mode=mode)
     if table_name:
         register_table(df.sparkSession, table_name, path, df.schema, partitions)
     return rows

@@ -59,7 +59,7 @@ def read_csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_many_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read one folder per export day as a single input, and total the rows by their folder's day and city."""
     exports, root = read_table(spark, data_dir, "listing_exports"), scratch_folder(spark, "exports")
-    write_files(exports.hint("rebalance", "export_date"), root, partition_by=["export_date"])
+    write_files(exports, root, partition_by=["export_date"])
     folders = [f"{root}/export_date={row.export_date}" for row in exports.select("export_date").distinct().collect()]
     folder_day = F.regexp_extract("_metadata.file_path", "=([^/]+)/[^/]+$", 1).cast("date")
     return (
@@ -130,7 +130,8 @@ def extract_include_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         "IF(room_count > 0, double(price) / room_count, NULL) AS price_per_room",
     ]
     selector = {"type": "include", "list": expressions}
-    return read_input(spark, table_path(data_dir, "listings"), "parquet", columns=selector, filter_on="price_per_room > 0")
+    path = table_path(data_dir, "listings")
+    return read_input(spark, path, "parquet", columns=selector, filter_on="price_per_room > 0")
 
 
 def extract_exclude_blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def replay(updates: DataFrame, job: Callable[[DataFrame], DataStreamWriter], fol
     from ``<folder>/checkpoint``, takes the portion as one batch, and stops.
     """
     shares = F.lit([number / portions for number in range(1, portions + 1)])
-    ends = updates.agg(F.percentile_approx("update_id", shares)).first()[0] or []
+    ends = updates.agg(F.percentile_approx("update_id", shares, 100 * portions)).first()[0] or []
     for after, until in pairwise([None, *ends[:-1], None]):
-        updates.where(within("update_id", after, until, strict_min=True)).write.parquet(f"{folder}/inbox", mode="append")
+        portion = updates.where(within("update_id", after, until, strict_min=True))
+        portion.write.parquet(f"{folder}/inbox", mode="append")
         catch_up(job(read_inbox(updates.sparkSession, f"{folder}/inbox")), f"{folder}/checkpoint")

@@ -5,6 +5,7 @@ a watermark, because an update counts however late it comes.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ def _to_folder(rows: DataFrame, path: str) -> DataStreamWriter:
 
 def ingest_silver(updates: DataFrame, path: str) -> DataStreamWriter:
     """Clean updates as the silver job does and append them to the partition of the day on which they arrived."""
-    return _to_folder(clean_listings(updates).withColumn(DAY_COLUMN, utc_day("received_at")), path).partitionBy(DAY_COLUMN)
+    cleaned = clean_listings(updates).withColumn(DAY_COLUMN, utc_day("received_at"))
+    return _to_folder(cleaned, path).partitionBy(DAY_COLUMN)
 
 
 def drop_resent_versions(updates: DataFrame, path: str) -> DataStreamWriter:
@@ -47,7 +49,9 @@ def current_listings_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that :func:`track_current_listings` keeps: per listing, its ``current`` version and its updates."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("listing_id").agg(F.max("current").alias("current"), F.sum("update_count").alias("update_count"))
+        return rows.groupBy("listing_id").agg(
+            F.max("current").alias("current"), F.sum("update_count").alias("update_count")
+        )
 
     return VersionedTable(spark, path, merge=merge)
 
@@ -58,7 +62,8 @@ def track_current_listings(updates: DataFrame, path: str) -> DataStreamWriter:
     A batch writes one row per listing that it touches and does not rewrite the others.
     """
     # Structs compare field by field, nulls lowest, so the greatest one is the current version.
-    version = F.struct(real_day("change_date").alias("change_date"), "received_at", "update_id", "price", "city", "zipcode")
+    day = real_day("change_date").alias("change_date")
+    version = F.struct(day, "received_at", "update_id", "price", "city", "zipcode")
     versions = updates.where(F.col("listing_id") > 0)
     versions = versions.select("listing_id", version.alias("current"), F.lit(1).alias("update_count"))
     return versions.writeStream.foreachBatch(
@@ -74,7 +79,9 @@ def count_failures_per_window(
     The state and the table have one entry per window, whatever the number of updates.
     """
     failures = [
-        F.struct(F.lit(check.name).alias("check_name"), F.count_if(~passing_rows(updates, check)).alias("unexpected_count"))
+        F.struct(
+            F.lit(check.name).alias("check_name"), F.count_if(~passing_rows(updates, check)).alias("unexpected_count")
+        )
         for check in checks
     ]
     results = (
@@ -108,8 +115,10 @@ def alert_on_price_drops(updates: DataFrame, path: str, min_drop_percent: int =
         known = VersionedTable(batch.sparkSession, f"{path}/known_prices", batch.schema.toDDL(), merge=keep_latest)
         quotes = batch.withColumn("position", F.col("quote.update_id"))
         if known.exists(before=batch_id):
-            earlier = known.read(before=batch_id).join(batch.select("listing_id").distinct(), "listing_id", "left_semi")
-            quotes = quotes.unionByName(earlier, allowMissingColumns=True)
+            # Merging only after the batch's listings are picked out saves shuffling all the others.
+            unmerged = replace(known, merge=None).read(before=batch_id)
+            earlier = lookup_join(unmerged, batch.select("listing_id").distinct(), "listing_id", "left_semi")
+            quotes = quotes.unionByName(keep_latest(earlier), allowMissingColumns=True)
         is_cut = 100 * F.col("quote.price") <= (100 - min_drop_percent) * F.col("last.price")
         alerts = (
             with_running(quotes, ["listing_id"], ["position"], last=Running(F.max, "quote"))
@@ -126,18 +135,23 @@ def alert_on_price_drops(updates: DataFrame, path: str, min_drop_percent: int =
         known.append(batch, batch_id)
 
     prices = dated_prices(updates, "update_id").where(F.col("price") > 0)
-    return prices.select("listing_id", F.struct("day", "update_id", "price").alias("quote")).writeStream.foreachBatch(process)
+    quoted = prices.select("listing_id", F.struct("day", "update_id", "price").alias("quote"))
+    return quoted.writeStream.foreachBatch(process)
 
 
 def enrich_from_warehouse(
     updates: DataFrame, properties: DataFrame, item_types: DataFrame, path: str
 ) -> DataStreamWriter:
     """Append every update with its property's stored price and the id of its item type, where those are known."""
-    stored_prices = store(properties.select(F.col("id_property").alias("listing_id"), F.struct("price").alias("stored")))
+    stored_prices = store(properties.select("id_property", F.struct("price")).toDF("listing_id", "stored"))
     type_ids = store(item_type_ids(item_types))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        priced = lookup_join(batch, stored_prices, "listing_id", "left")
+        prices = stored_prices
+        if not prices.is_small:
+            # Scanning a large table for the batch's listings is much cheaper than shuffling it for every batch.
+            prices = lookup_join(prices.table, batch.select("listing_id").distinct(), "listing_id", "left_semi")
+        priced = lookup_join(batch, prices, "listing_id", "left")
         enriched = lookup_join(priced, type_ids, "item_type", "left").select(
             "update_id",
             "listing_id",
@@ -150,4 +164,5 @@ def enrich_from_warehouse(
         VersionedTable(batch.sparkSession, path).append(enriched, batch_id)
 
     usable = updates.where(F.col("listing_id") > 0)
-    return usable.select("update_id", "listing_id", "price", clean_label("item_type").alias("item_type")).writeStream.foreachBatch(process)
+    labelled = usable.select("update_id", "listing_id", "price", clean_label("item_type").alias("item_type"))
+    return labelled.writeStream.foreachBatch(process)

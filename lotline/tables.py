@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.operators.partitions import spread_over_cores
+
 # The day on which the table ``listings`` was exported.
 LOAD_DAY = date(2025, 8, 26)
 
@@ -97,12 +99,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a pass over the file footers.
 
-    Use ``spread`` before work that is costly per row: a table too small to be split among all cores is then dealt
-    out to them. A larger one is never shuffled.
+    ``spread`` lets all cores share a small table; it pays before work that is costly per row.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if spread and 2 * table.rdd.getNumPartitions() <= cores else table
+    return spread_over_cores(table) if spread else table
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

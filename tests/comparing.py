@@ -73,7 +73,9 @@ def _in_order(rows: Iterable[tuple]) -> list[tuple]:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [value for value in row if isinstance(value, float)]
 
-    plain = (tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row) for row in rows)
+    plain = (
+        tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row) for row in rows
+    )
     return sorted(plain, key=key)
 
 

@@ -19,6 +19,7 @@ hypothesis_settings.load_profile("spark")
 
 # With these limits a few hundred rows take every path that is meant for huge tables.
 TINY_LIMITS = {settings.TASK_ROWS: "20", settings.BROADCAST_BYTES: "0"}
+AWKWARD_SESSION = {**TINY_LIMITS, "spark.sql.session.timeZone": "Asia/Kathmandu"}
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -77,7 +80,7 @@ def odd_folder(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def odd_data(spark, odd_folder) -> Iterator[str]:
     """Awkward tables in an awkward session: tiny size limits and a time zone that is not a whole hour off."""
-    with configured(spark, {**TINY_LIMITS, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
+    with configured(spark, AWKWARD_SESSION):
         yield odd_folder
 
 

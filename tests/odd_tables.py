@@ -20,21 +20,52 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lotline.tables import RAW_COLUMNS, SCHEMAS, table_path
 
 DAYS = [str(date(2024, 1, 29) + timedelta(days=17 * step)) for step in range(30)]
-NOT_DAYS = ["", "  ", "2024-02-30", "2024-2-3", " 2024-02-03", "2024-02-03\n", "03/02/2024", "0000-01-01", "2024-02-03T1"]
+NOT_DAYS = ["", "  ", "2024-02-30", "2024-2-3", " 2024-02-03", "2024-02-03\n"]
+NOT_DAYS += ["03/02/2024", "0000-01-01", "2024-02-03T1"]
 FLAGS = ["True", "False", "True", "False", "true", "oui", " ", ""]
 CITIES = ["Valmont"] * 6 + ["valmont", " Valmont ", "Évry", "Évry", "ÉVRY", "unknown", "", " ", "\t", "🏡", "Ａ"]
 ZIPCODES = ["75001"] * 6 + ["75002", "01000", "75001 CEDEX", "75001\n", " 75001", "750", "٧٥٠٠١", "F-75001", "", " "]
-AREAS = ["45", "45", "45.5", " 80.255 ", "45,5", "45 m2", "NaN", "1e2", "+4", ".5", "5.", "-3", "0", "99999999.995", "", "7\n"]
-LONG_TEXTS = [f"Maison de {size} m² au calme, avec jardin clos, cave voûtée et grenier à aménager, près du parc." for size in range(40, 70)]
-SHORT_TEXTS = ['Dit "coup de cœur",\nà voir', "a\\", "x\r\ny", "1.2.3 m2 et 9m²", "45,255m2<br>", "0 m2, 8 m2", "9  m2", "", "9" * 12 + "m2"]
+AREAS = ["45", "45", "45.5", " 80.255 ", "45,5", "45 m2", "NaN", "1e2", "+4", ".5", "5."]
+AREAS += ["-3", "0", "99999999.995", "", "7\n"]
+LONG_TEXTS = [
+    f"Maison de {size} m² au calme, avec jardin clos, cave voûtée et grenier à aménager, près du parc."
+    for size in range(40, 70)
+]
+SHORT_TEXTS = [
+    'Dit "coup de cœur",\nà voir',
+    "a\\",
+    "x\r\ny",
+    "1.2.3 m2 et 9m²",
+    "45,255m2<br>",
+    "0 m2, 8 m2",
+    "9  m2",
+    "",
+    "9" * 12 + "m2",
+]
 
 
 def _listing(draw: random.Random) -> dict:
     pools = {
         "listing_id": [7] * 35 + list(range(1, 70)) + [0, -4, 2**63 - 1],
-        "transaction_type": ["TRANSACTION_TYPE.SELL"] * 5 + ["TRANSACTION_TYPE.RENT", "SELL", "TRANSACTION_TYPE.", "", "007"],
+        "transaction_type": [
+            *["TRANSACTION_TYPE.SELL"] * 5,
+            "TRANSACTION_TYPE.RENT",
+            "SELL",
+            "TRANSACTION_TYPE.",
+            "",
+            "007",
+        ],
         "item_type": ["ITEM_TYPE.HOUSE", "ITEM_TYPE.APARTMENT"] * 3 + ["HOUSE", "OLD.A/B=%", "ITEM_TYPE.\n", " "],
-        "item_subtype": ["ITEM_TYPE.HOUSE.VILLA", "ITEM_TYPE.ANY.DUPLEX", "ITEM_TYPE.HOUSE.", "item_type.x", " ", "é", "🏡", "Ａ"],
+        "item_subtype": [
+            "ITEM_TYPE.HOUSE.VILLA",
+            "ITEM_TYPE.ANY.DUPLEX",
+            "ITEM_TYPE.HOUSE.",
+            "item_type.x",
+            " ",
+            "é",
+            "🏡",
+            "Ａ",
+        ],
         "start_date": DAYS[:2] * 12 + NOT_DAYS,
         "change_date": DAYS * 2 + NOT_DAYS + ["0001-01-01", "1582-10-10", "9999-12-31"],
         "price": [Decimal(n) for n in (100_000, 100_000, 95_000, 95_001, 90_000, 80_000, 700, 1, 0, -1, 9_999_999_999)],
@@ -74,7 +105,10 @@ def _exports(draw: random.Random) -> list[dict]:
 def _updates(draw: random.Random) -> list[dict]:
     start = datetime(2025, 8, 27, tzinfo=UTC)
     moments = [start + timedelta(hours=12 * step, microseconds=nudge) for step in range(22) for nudge in (-1, 0)]
-    rows = [{**row, "update_id": 3 * n - 5, "received_at": draw.choice(moments)} for n, row in enumerate(_listings(draw, 300))]
+    rows = [
+        {**row, "update_id": 3 * n - 5, "received_at": draw.choice(moments)}
+        for n, row in enumerate(_listings(draw, 300))
+    ]
     draw.shuffle(rows)
     return rows
 
@@ -90,9 +124,13 @@ def _csv_records(draw: random.Random) -> list[dict]:
         lines = [",".join(RAW_COLUMNS)]
         for _ in range(size):
             fields = list(_listing(draw).values()) + ["x", "y,z"]
-            fields[draw.randrange(23)] = draw.choice(["3.0", "10.5", "-10.5", "+4", "NaN", "dix", "9" * 20, "9999999999.5"])
+            fields[draw.randrange(23)] = draw.choice(
+                ["3.0", "10.5", "-10.5", "+4", "NaN", "dix", "9" * 20, "9999999999.5"]
+            )
             lines.append(line(fields[: draw.choice([23] * 6 + [1, 4, 22, 25])]))
-        records += [{"file_name": name, "record_no": n, "record_text": text} for n, text in enumerate(lines + lines[1:3])]
+        records += [
+            {"file_name": name, "record_no": n, "record_text": text} for n, text in enumerate(lines + lines[1:3])
+        ]
     draw.shuffle(records)
     return [{**record, "record_id": n} for n, record in enumerate(records)]
 
@@ -101,10 +139,11 @@ def _events(draw: random.Random) -> list[dict]:
     def maybe(value):
         return None if draw.random() < 0.1 else value
 
+    monday = datetime(2025, 6, 2, tzinfo=UTC)
     events = [
         {
             "run_id": f"{draw.choice('aZé')}{n}",
-            "event_ts": datetime(2025, 6, 2, tzinfo=UTC) + timedelta(days=draw.randrange(22), microseconds=-draw.randrange(2)),
+            "event_ts": monday + timedelta(days=draw.randrange(22), microseconds=-draw.randrange(2)),
             "dataset": draw.choice(["listing_raw"] * 4 + ["listing_silver"]),
             "success_overall": maybe(False),
             "expectation_type": draw.choice(["expect_column_values_to_not_be_null"] * 5 + ["other_rule"]),
@@ -115,7 +154,10 @@ def _events(draw: random.Random) -> list[dict]:
             "element_count": maybe(draw.choice([0, 100])),
             "partial_unexpected_list": maybe(["a", None][: draw.randrange(3)]),
             "partial_unexpected_counts": maybe(
-                [maybe({"value": maybe(draw.choice("abé")), "count": maybe(draw.randrange(3))}) for _ in range(draw.randrange(3))]
+                [
+                    maybe({"value": maybe(draw.choice("abé")), "count": maybe(draw.randrange(3))})
+                    for _ in range(draw.randrange(3))
+                ]
             ),
         }
         for n in range(400)
@@ -124,7 +166,12 @@ def _events(draw: random.Random) -> list[dict]:
 
 
 def _log_lines(draw: random.Random) -> list[dict]:
-    instants = ["2025-08-04T10:00:00.123456+00:00", "2025-08-04T23:30:00-02:00", "2025-08-04T10:00Z", "2025-08-04T10:00:00.1234567Z"]
+    instants = [
+        "2025-08-04T10:00:00.123456+00:00",
+        "2025-08-04T23:30:00-02:00",
+        "2025-08-04T10:00Z",
+        "2025-08-04T10:00:00.1234567Z",
+    ]
     faults = [
         {"@timestamp": "2025-08-04"},
         {"@timestamp": "2025-08-04T10:00:00"},
@@ -141,11 +188,18 @@ def _log_lines(draw: random.Random) -> list[dict]:
     harmless = [{}, {}, {"unexpected_percent": 3}, {"meta": {"tries": [1, {"a": None}]}}]
     lines = ["", "null", "[]", "WARN restarted", "{}"]
     for event in _events(draw)[:150]:
-        event.update({"@timestamp": draw.choice(instants), "column": event.pop("column_name"), "run_id": draw.choice("abcdefgh")})
+        event.update(
+            {"@timestamp": draw.choice(instants), "column": event.pop("column_name"), "run_id": draw.choice("abcdefgh")}
+        )
         del event["event_ts"], event[draw.choice(["success", "partial_unexpected_list", "column", "success_overall"])]
         text = json.dumps({**event, **draw.choice(faults + harmless * 5)})
-        lines.append(draw.choice([text] * 12 + [f" {text} ", text[:-1], text + " x", text + text, f"{text},{text}", f"[{text}]"]))
-    return [{"line_id": n, "file_path": f"logs/{n % 3}.ndjson", "line_text": text} for n, text in enumerate(lines + lines[:30])]
+        lines.append(
+            draw.choice([text] * 12 + [f" {text} ", text[:-1], text + " x", text + text, f"{text},{text}", f"[{text}]"])
+        )
+    return [
+        {"line_id": n, "file_path": f"logs/{n % 3}.ndjson", "line_text": text}
+        for n, text in enumerate(lines + lines[:30])
+    ]
 
 
 def _properties(draw: random.Random) -> list[dict]:
@@ -155,7 +209,9 @@ def _properties(draw: random.Random) -> list[dict]:
         price = draw.choice([200_000, 210_000, Decimal("210000.01"), round(200_000 * draw.lognormvariate(0, 0.1))])
         row = {
             "start_date": date.fromisoformat(DAYS[0] if crowded else draw.choice(DAYS[:8])),
-            "price": Decimal(draw.choice([price] * 25 + [price * 3, price * 10, 70_000, 1, 0, -1, Decimal("999999999999.99")])),
+            "price": Decimal(
+                draw.choice([price] * 25 + [price * 3, price * 10, 70_000, 1, 0, -1, Decimal("999999999999.99")])
+            ),
             "area": draw.choice([area] * 20 + [Decimal(0), Decimal("0.01"), Decimal("99999999.99")]),
             "room_count": 3 if crowded else draw.choice([0, 1, 3, 5, 99]),
             "city": "Valmont" if crowded else draw.choice(CITIES),
@@ -174,13 +230,23 @@ def _history(draw: random.Random) -> list[dict]:
     def one() -> dict:
         row = {
             "id_property": draw.choice([7, draw.randrange(-5, 90), draw.randrange(-5, 90)]),
-            "change_date": draw.choice([date(2024, 1, 31), date(2024, 2, 2), date(2024, 1, 1) + timedelta(draw.randrange(500))]),
+            "change_date": draw.choice(
+                [date(2024, 1, 31), date(2024, 2, 2), date(2024, 1, 1) + timedelta(draw.randrange(500))]
+            ),
             "change_price": Decimal(draw.choice([200_000, 210_000, 100_000, 95_000, 420_000, 500, 0, -1, "99999.99"])),
         }
-        return {"id_historique_price": draw.randrange(700), **{name: None if draw.random() < 0.05 else row[name] for name in row}}
+        return {
+            "id_historique_price": draw.randrange(700),
+            **{name: None if draw.random() < 0.05 else row[name] for name in row},
+        }
 
     rows = [one() for _ in range(500)]
-    known = {"id_historique_price": 5, "id_property": 7, "change_date": date.fromisoformat(DAYS[3]), "change_price": Decimal(500)}
+    known = {
+        "id_historique_price": 5,
+        "id_property": 7,
+        "change_date": date.fromisoformat(DAYS[3]),
+        "change_price": Decimal(500),
+    }
     return rows + rows[:30] + [known] * 100
 
 
@@ -188,7 +254,9 @@ def arrow_table(ddl: str, rows: Sequence) -> pa.Table:
     """A table of rows given as maps, as tuples or, for a single column, as values. Needs a Spark session."""
     schema = to_arrow_schema(T.StructType.fromDDL(ddl))
     tuples = (row if isinstance(row, (dict, tuple)) else (row,) for row in rows)
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in tuples], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in tuples], schema
+    )
 
 
 def write_tables(folder: str, tables: dict[str, list]) -> None:
@@ -211,5 +279,12 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         "stored_price_history": _history(draw),
         "stored_transaction_type": [(3, "SELL"), (2, "RENT"), (5, "SELL"), (1, None)],
         "stored_item_type": [(4, "HOUSE"), (2, "HOUSE"), (1, "(none)"), (-1, None)],
-        "stored_item_sub_type": [(1, "VILLA", 2), (2, "VILLA", 2), (3, None, 2), (4, None, 2), (9, "DUPLEX", 42), (6, "é", None)],
+        "stored_item_sub_type": [
+            (1, "VILLA", 2),
+            (2, "VILLA", 2),
+            (3, None, 2),
+            (4, None, 2),
+            (9, "DUPLEX", 42),
+            (6, "é", None),
+        ],
     }

@@ -61,7 +61,8 @@ def test_days_and_decimals_are_parsed_strictly(spark, table, ansi):
         days = table("text string", "2024-02-29", "0001-01-01", "2023-02-29", "0000-01-01", "2024-2-9", "2024-02-09\n")
         assert column(days, real_day("text")) == [date(2024, 2, 29), date(1, 1, 1), None, None, None, None]
         numbers = table("text string", " -1.005 ", "0." + "4" * 60, "99999999.995", "1e2", "+1", "1,5", "\t1", "١")
-        assert column(numbers, plain_decimal("text", "decimal(10,2)")) == [Decimal("-1.01"), Decimal("0.44")] + [None] * 6
+        parsed = column(numbers, plain_decimal("text", "decimal(10,2)"))
+        assert parsed == [Decimal("-1.01"), Decimal("0.44")] + [None] * 6
 
 
 def test_instants_need_an_offset(table):
@@ -76,7 +77,8 @@ def test_utc_day_ignores_the_session_zone(spark, table):
 
 
 def test_values_that_do_not_convert_become_null_or_fail(table):
-    rows, types = table("area string, day string", ("n/a", "2024-01-02"), (None, None)), {"area": "decimal(5,2)", "day": "date"}
+    rows = table("area string, day string", ("n/a", "2024-01-02"), (None, None))
+    types = {"area": "decimal(5,2)", "day": "date"}
     assert_rows(cleaning.conform_types(rows, types), [(None, date(2024, 1, 2)), (None, None)])
     assert column(cleaning.conform_types(rows, {"day": "date"}, strict=True), "day") == [date(2024, 1, 2), None]
     with pytest.raises(SparkRuntimeException, match="area does not convert"):

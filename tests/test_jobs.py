@@ -63,8 +63,15 @@ def test_cached_step_serves_later_steps_and_is_released(spark):
 
     steps = [
         NUMBERS,
-        {"name": "shared", "inputs": "numbers", "parameters": {"sql": "SELECT id + 41 AS n FROM numbers", "cache": True}},
-        *({"name": name, "inputs": "shared", "parameters": {"sql": f"SELECT {name}(n) FROM shared"}} for name in ("min", "max")),
+        {
+            "name": "shared",
+            "inputs": "numbers",
+            "parameters": {"sql": "SELECT id + 41 AS n FROM numbers", "cache": True},
+        },
+        *(
+            {"name": name, "inputs": "shared", "parameters": {"sql": f"SELECT {name}(n) FROM shared"}}
+            for name in ("min", "max")
+        ),
         *({"name": "noted", "inputs": name, "parameters": {"function_name": note_plan}} for name in ("min", "max")),
     ]
     shared = run_job(spark, {"transforms": steps}).tables["shared"]
@@ -87,7 +94,11 @@ def test_group_runs_enabled_jobs_in_order_and_reports_errors(spark):
         {"name": "broken", "order": 1, "outputs": [{"name": "nothing"}]},
     ]
     reports = run_jobs(spark, jobs)
-    assert [report[:4] for report in reports] == [("broken", 1, "Fails", None), ("second", 2, "Success", 0), ("last", 3, "Success", 0)]
+    assert [report[:4] for report in reports] == [
+        ("broken", 1, "Fails", None),
+        ("second", 2, "Success", 0),
+        ("last", 3, "Success", 0),
+    ]
     assert "Unknown input 'nothing'" in reports[0].error and all(report.seconds >= 0 for report in reports)
 
 
@@ -124,7 +135,11 @@ def test_definition_that_spells_its_parts_like_classes(spark, tmp_path):
     job = {
         "inputs": [{"name": "shops", "uri": "${raw}/shops.csv", "parameters": source}],
         "quality_gate": [
-            {"name": "nulls", "input": "shops", "parameters": {**check, "dataset_name": "raw", "output_table_name": "gaps"}}
+            {
+                "name": "nulls",
+                "input": "shops",
+                "parameters": {**check, "dataset_name": "raw", "output_table_name": "gaps"},
+            }
         ],
         "transforms": [
             step("keyed", "shops", "preprocessing", technical_keys={"key": ["id"]}),
@@ -142,12 +157,16 @@ def test_definition_that_spells_its_parts_like_classes(spark, tmp_path):
             },
         ],
     }
-    result = run_job(spark, job, {"raw": tmp_path, "silver": tmp_path, "day": "2025-08-26", "database_url": database.url})
+    result = run_job(
+        spark, job, {"raw": tmp_path, "silver": tmp_path, "day": "2025-08-26", "database_url": database.url}
+    )
     shops = [(1, "KIOSK"), (2, "unknown")]
     assert_rows(read_database(spark, database, "shop"), shops)
     written = [(md5(str(n).encode()).hexdigest(), n, kind, date(2025, 8, 26)) for n, kind in shops]
     assert_rows(spark.read.parquet(str(tmp_path / "shops")), written)
-    assert_rows(result.checks.select("dataset", "check_name", "success"), [("raw", "gaps", True), ("raw", "gaps", False)])
+    assert_rows(
+        result.checks.select("dataset", "check_name", "success"), [("raw", "gaps", True), ("raw", "gaps", False)]
+    )
 
 
 def test_definitions_are_found_below_a_folder(tmp_path):

@@ -34,8 +34,12 @@ def test_silver_job_logs_failed_checks_and_replaces_only_its_day(spark, listings
     write_csv(listings({"listing_id": 1}, {"listing_id": 1}, {"listing_id": None}), f"{raw}/listings.csv")
     result = run_silver(spark, raw, silver, DAYS[1])
 
-    assert_rows(read_silver(spark, silver).select("eventdate", "listing_id"), [(DAYS[0], 9), (DAYS[1], 1), (DAYS[1], 1)])
-    assert_rows(result.checks.where("column_name = 'listing_id'").select("element_count", "unexpected_count"), [(3, 1), (3, 2)])
+    assert_rows(
+        read_silver(spark, silver).select("eventdate", "listing_id"), [(DAYS[0], 9), (DAYS[1], 1), (DAYS[1], 1)]
+    )
+    assert_rows(
+        result.checks.where("column_name = 'listing_id'").select("element_count", "unexpected_count"), [(3, 1), (3, 2)]
+    )
     assert len(list(tmp_path.glob("silver/quality_logs/listing_raw/*/*.json"))) == 3
 
 
@@ -78,7 +82,9 @@ def test_gold_job_reloads_a_database_that_enforces_all_keys(spark, odd_folder):
 
 
 def test_backfill_resumes_after_a_stop(spark, table, tmp_path, monkeypatch):
-    exports = table(SCHEMAS["listing_exports"], *({"export_date": day, "listing_id": n} for day in DAYS for n in (1, 1, 2)))
+    exports = table(
+        SCHEMAS["listing_exports"], *({"export_date": day, "listing_id": n} for day in DAYS for n in (1, 1, 2))
+    )
 
     def stop_during_the_second_day(rows, path):
         if completed_days(spark, str(tmp_path)):

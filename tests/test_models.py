@@ -48,13 +48,16 @@ def test_relisting_clusters(spark, any_data):
     clusters = {row["listing_id"]: {row["listing_id"]} for row in rows}
     for cluster in brute_force.components(group for group in sharing.values() if len(group) > 1):
         clusters |= dict.fromkeys(cluster, cluster)
-    assert_rows(relisting_clusters(spark, any_data), [(each, min(cluster), len(cluster)) for each, cluster in clusters.items()])
+    assert_rows(
+        relisting_clusters(spark, any_data), [(each, min(cluster), len(cluster)) for each, cluster in clusters.items()]
+    )
 
 
 def test_price_bounds(spark, any_data):
     markets, expected = defaultdict(list), []
     for row in offers(any_data):
-        markets[row["city"], row["id_transaction_type"], row["id_item_type"]].append(math.log(row["price"] / row["area"]))
+        market = row["city"], row["id_transaction_type"], row["id_item_type"]
+        markets[market].append(math.log(row["price"] / row["area"]))
     for market, values in markets.items():
         if None not in market and len(values) >= 5:
             kept, passes, mean, deviation = brute_force.clip(values)
@@ -66,7 +69,8 @@ def test_price_effects(spark, any_data):
     def usable(row: dict) -> bool:
         code = row["zipcode"] or ""
         placed = len(code) == 5 and code.isascii() and code.isdigit()
-        return placed and None not in (row["start_date"], row["id_item_type"]) and 10 <= row["price"] / row["area"] <= 100_000
+        complete = None not in (row["start_date"], row["id_item_type"])
+        return placed and complete and 10 <= row["price"] / row["area"] <= 100_000
 
     rows = list(filter(usable, sales(any_data)))
     own_levels = [
@@ -76,11 +80,14 @@ def test_price_effects(spark, any_data):
     levels = sorted(set().union(*own_levels))
     design = np.array([[level in own for level in levels] for own in own_levels], dtype=float)
     logs = np.log([float(row["price"] / row["area"]) for row in rows])
-    effects, counts = np.linalg.solve(design.T @ design + np.eye(len(levels)), design.T @ (logs - logs.mean())), design.sum(0)
+    effects = np.linalg.solve(design.T @ design + np.eye(len(levels)), design.T @ (logs - logs.mean()))
+    counts = design.sum(0)
     means = Counter()
     for (factor, _), effect, count in zip(levels, effects, counts):
         means[factor] += effect * count / len(rows)
-    expected = [(*level, int(n), math.exp(effect - means[level[0]])) for level, effect, n in zip(levels, effects, counts)]
+    expected = [
+        (*level, int(n), math.exp(effect - means[level[0]])) for level, effect, n in zip(levels, effects, counts)
+    ]
     assert_rows(queries.zipcode_month_price_effects(spark, any_data), expected)
 
 
@@ -110,7 +117,9 @@ def test_price_model_beats_the_median_of_the_deal(spark, medium_data):
 
     results = rows_of(queries.price_estimate_model(spark, medium_data))
     assert sorted(number for number, *_ in results) == sorted(number for number in rows if number % 5 == 0)
-    baseline = log_error((medians.get(rows[number]["id_transaction_type"], overall), price) for number, price, _ in results)
+    baseline = log_error(
+        (medians.get(rows[number]["id_transaction_type"], overall), price) for number, price, _ in results
+    )
     assert log_error((estimate, price) for _, price, estimate in results) <= 0.6 * baseline
 
 
@@ -125,8 +134,12 @@ def test_area_model_beats_the_median_area(spark, medium_data):
 
 
 def test_only_missing_areas_are_filled(table):
-    estimated = table("area decimal(10,2), estimated_area double", (Decimal(30), 50.0), (Decimal(0), 50.5), (None, 1e12))
-    assert_rows(fill_areas(estimated), [(Decimal("30.00"), False), (Decimal("50.50"), True), (Decimal("99999999.00"), True)])
+    estimated = table(
+        "area decimal(10,2), estimated_area double", (Decimal(30), 50.0), (Decimal(0), 50.5), (None, 1e12)
+    )
+    assert_rows(
+        fill_areas(estimated), [(Decimal("30.00"), False), (Decimal("50.50"), True), (Decimal("99999999.00"), True)]
+    )
 
 
 def test_classifier_beats_the_commonest_type(spark, medium_data):
@@ -134,7 +147,8 @@ def test_classifier_beats_the_commonest_type(spark, medium_data):
     held_out = [(known, predicted) for _, role, known, predicted in results if role == "held_out"]
     assert all((known is None) == (role == "unlabelled") and predicted for _, role, known, predicted in results)
     ((commonest, _),) = Counter(known for known, _ in held_out).most_common(1)
-    assert sum(known != predicted for known, predicted in held_out) <= 0.5 * sum(known != commonest for known, _ in held_out)
+    wrong = sum(known != predicted for known, predicted in held_out)
+    assert wrong <= 0.5 * sum(known != commonest for known, _ in held_out)
 
 
 @pytest.mark.parametrize(
@@ -145,20 +159,26 @@ def test_classifier_beats_the_commonest_type(spark, medium_data):
         (queries.item_type_classifier, "listings", "listing_id", "item_type", "ITEM_TYPE.CASTLE"),
     ],
 )
-def test_awkward_rows_get_usable_estimates_that_ignore_held_out_targets(spark, odd_folder, tmp_path, query, name, key, target, other):
+def test_awkward_rows_get_usable_estimates_that_ignore_held_out_targets(
+    spark, odd_folder, tmp_path, query, name, key, target, other
+):
     tables = odd_tables()
     for row in tables[name]:
         if row[key] is not None and row[key] % 5 == 0 and (target == "item_type" or positive(row[target])):
             row[target] = other
     write_tables(str(tmp_path), tables)
-    before, after = ({row[0]: row[-1] for row in rows_of(query(spark, folder))} for folder in (odd_folder, str(tmp_path)))
+    before, after = (
+        {row[0]: row[-1] for row in rows_of(query(spark, folder))} for folder in (odd_folder, str(tmp_path))
+    )
     assert before == after
     assert all(value in ("HOUSE", "APARTMENT") or 0 < value < math.inf for value in before.values())
 
 
 def test_segments_are_compact_and_settled(spark, medium_data):
     rows = [row for row in sales(medium_data) if 1_000 <= row["price"] <= 10**8 and 1 <= (row["room_count"] or 0) <= 30]
-    results = {number: (segment, size) for number, segment, size in rows_of(queries.property_segments(spark, medium_data))}
+    results = {
+        number: (segment, size) for number, segment, size in rows_of(queries.property_segments(spark, medium_data))
+    }
     assert results.keys() == {row["id_property"] for row in rows}
     segments = np.array([results[row["id_property"]][0] for row in rows])
     assert dict(results.values()) == Counter(segments) and set(segments) == set(range(1, 9))
@@ -180,8 +200,11 @@ def test_fewer_points_than_segments(spark, tmp_path):
 def test_planted_contradictions_rank_high(spark, medium_data):
     # Made up for the test: a few sales are relabelled as rentals, so each value is common but the advert is absurd.
     raw = read_table(spark, medium_data, "listings")
-    planted = (F.col("listing_id") % 200 == 0) & (F.col("transaction_type") == "TRANSACTION_TYPE.SELL") & (F.col("price") > 50_000)
-    spoilt = raw.withColumn("transaction_type", F.when(planted, "TRANSACTION_TYPE.RENT").otherwise(F.col("transaction_type")))
+    is_sale = (F.col("transaction_type") == "TRANSACTION_TYPE.SELL") & (F.col("price") > 50_000)
+    planted = is_sale & (F.col("listing_id") % 200 == 0)
+    spoilt = raw.withColumn(
+        "transaction_type", F.when(planted, "TRANSACTION_TYPE.RENT").otherwise(F.col("transaction_type"))
+    )
     ranks = dict(rows_of(anomaly_scores(spoilt).select("listing_id", "anomaly_rank")))
     planted_ranks = [ranks[each] for each in set(column(raw.where(planted), "listing_id")) if each > 0]
     assert len(planted_ranks) >= 5 and median(planted_ranks) < 0.15 * len(ranks)

@@ -17,7 +17,7 @@ from lotline.operators.clipping import sigma_clip
 from lotline.operators.components import connected_components
 from lotline.operators.dimensions import dimension_table, new_members
 from lotline.operators.frequencies import value_counts
-from lotline.operators.joins import join_on, lookup_join
+from lotline.operators.joins import join_on, lookup_join, tiled_join
 from lotline.operators.least_squares import solve_normal_equations
 from lotline.operators.numbering import number_rows, unique_ids
 from lotline.operators.ordered import Running, with_neighbours, with_running
@@ -110,6 +110,14 @@ def test_hot_key_is_spread_over_tasks(skewed):
     assert max(map(largest_task_share, (running, near, joined))) < 0.25
 
 
+def test_the_pairs_of_a_crowded_key_are_all_found_and_shared_out(spark, skewed):
+    left = spark.range(300).select((F.col("id") % 100 == 0).alias("key"), F.col("id").alias("a"))
+    right = left.toDF("key", "b")
+    tiled = tiled_join(left, right, ["key"], "b")
+    assert_rows(tiled, rows_of(left.join(right, "key")))
+    assert largest_task_share(tiled) < 0.5
+
+
 def test_top_rows_are_cut_before_the_shuffle(series):
     top = top_rows(series, ["key"], [F.desc("serial")], 2, "rank")
     assert "Partial" in plan_of(top).split("Exchange")[1]
@@ -140,7 +148,9 @@ def test_new_members_continue_after_the_largest_id(table):
 
 
 def test_value_counts_keep_compound_values_apart(table):
-    rows = table("a string, b string, n int", ("x, y", "z", 1), ("x", "y, z", 1), (None, "z", None), ("null", "z", None))
+    rows = table(
+        "a string, b string, n int", ("x, y", "z", 1), ("x", "y, z", 1), (None, "z", None), ("null", "z", None)
+    )
     counts = value_counts(rows, {"pair": F.struct("a", "b"), "n": F.col("n")})
     assert_rows(counts.select("label", "rows"), [("pair", 1)] * 4 + [("n", 2)])
 
@@ -167,7 +177,9 @@ def test_clipping_repeats_until_nothing_is_removed(spark, table, task_rows):
 @pytest.mark.parametrize("broadcast_bytes", ["0", "100000"])
 def test_normal_equations_are_solved_exactly(spark, table, broadcast_bytes):
     matrix, target = np.array([[4.0, -4.0, 0.0], [-4.0, 5.0, -1.0], [0.0, -1.0, 1.0]]), [1.0, -3.0, 2.0]
-    terms = [(i, j, matrix[i, j] / 2) for i in range(3) for j in range(3)] * 2 + [(i, None, target[i]) for i in range(3)]
+    terms = [(i, j, matrix[i, j] / 2) for i in range(3) for j in range(3)] * 2 + [
+        (i, None, target[i]) for i in range(3)
+    ]
     with configured(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
         solved = solve_normal_equations(table("row int, column int, weight double", *terms), 0.001)
     assert_rows(solved, enumerate(np.linalg.solve(matrix + 0.001 * np.eye(3), target).tolist()))

@@ -100,7 +100,12 @@ def test_learned_checks_accept_an_unseen_day_and_reject_a_spoilt_one(spark, medi
     latest = exports.where(is_latest)
     assert failed(latest) == set()
     # Faults made up for the test: prices in cents, another date format, an unknown flag, a lost column, doubled rows.
-    faults = {"price": "price * 100", "change_date": "'26/08/2025'", "has_garden": "'peut-être'", "city": "string(NULL)"}
+    faults = {
+        "price": "price * 100",
+        "change_date": "'26/08/2025'",
+        "has_garden": "'peut-être'",
+        "city": "string(NULL)",
+    }
     spoilt = latest.withColumns({name: F.expr(fault) for name, fault in faults.items()})
     assert failed(spoilt.union(spoilt)) == {*faults, None}
 

@@ -106,7 +106,8 @@ TWO_TABLE_RULES = ["table_row_count_to_equal_other_table", "column_values_to_exi
 
 
 def test_every_rule_has_a_case():
-    assert {f"expect_{case[0]}" for case in ROW_CASES + VERDICT_CASES} | {f"expect_{name}" for name in TWO_TABLE_RULES} == set(RULES)
+    names = [case[0] for case in ROW_CASES + VERDICT_CASES] + TWO_TABLE_RULES
+    assert {f"expect_{name}" for name in names} == set(RULES)
 
 
 def row_checks() -> list[Check]:
@@ -116,7 +117,9 @@ def row_checks() -> list[Check]:
 def test_rules_on_rows_count_what_they_should(table):
     results = evaluate(table(SCHEMA, *ROWS), row_checks())
     assert_rows(
-        results.select("check_name", "element_count", "considered_count", "unexpected_count", "unexpected_percent", "success"),
+        results.select(
+            "check_name", "element_count", "considered_count", "unexpected_count", "unexpected_percent", "success"
+        ),
         [(check.name, 5, n, bad, 100 * bad / n, bad == 0) for check, (*_, n, bad) in zip(row_checks(), ROW_CASES)],
     )
 
@@ -168,7 +171,10 @@ def test_callers_can_supply_rules_on_figures(table):
         return OverRows(F.max(column) - F.min(column), F.max(column) - F.min(column) <= limit)
 
     results = evaluate(table(SCHEMA, *ROWS), [Check("spread", spread_at_most, ["id", "serial"], {"limit": 3})])
-    assert_rows(results.select("expectation_type", "observed", "success"), [("spread_at_most", 3.0, True), ("spread_at_most", 4.0, False)])
+    assert_rows(
+        results.select("expectation_type", "observed", "success"),
+        [("spread_at_most", 3.0, True), ("spread_at_most", 4.0, False)],
+    )
 
 
 def test_unknown_rule_is_an_error(table):
@@ -184,15 +190,21 @@ def test_the_raw_checks_share_two_scans(spark, small_data):
 
 def test_each_run_of_a_check_adds_a_file_of_complete_events(spark, tmp_path):
     rows = spark.range(100).select(F.least(F.floor(F.col("id") / 2), F.lit(30)).alias("id"))
-    checks = [Check("ids", "expect_column_values_to_be_unique", "id"), Check("size", "expect_table_row_count_to_equal", None, {"value": 1})]
+    checks = [
+        Check("ids", "expect_column_values_to_be_unique", "id"),
+        Check("size", "expect_table_row_count_to_equal", None, {"value": 1}),
+    ]
     started = datetime.now(UTC)
     for _ in range(2):
         assert column(run_checks(rows, checks, "adverts", str(tmp_path)), "success") == [False, False]
 
-    ids, sizes = ([json.loads(file.read_text()) for file in tmp_path.glob(f"adverts/{name}/*.json")] for name in ("ids", "size"))
+    ids, sizes = (
+        [json.loads(file.read_text()) for file in tmp_path.glob(f"adverts/{name}/*.json")] for name in ("ids", "size")
+    )
     assert len({event["run_id"] for event in ids + sizes}) == 4
     assert all(list(event) == list(EVENT_TYPES) for event in ids + sizes)
     assert started <= datetime.fromisoformat(ids[0]["@timestamp"]) <= datetime.now(UTC)
-    assert ids[0]["partial_unexpected_list"][:4] == ["30", "0", "1", "10"] and len(ids[0]["partial_unexpected_list"]) == 20
+    assert ids[0]["partial_unexpected_list"][:4] == ["30", "0", "1", "10"]
+    assert len(ids[0]["partial_unexpected_list"]) == 20
     assert ids[0]["partial_unexpected_counts"][0] == {"value": "30", "count": 40}
     assert sizes[0]["column"] is None and sizes[0]["partial_unexpected_counts"] is None

@@ -1,12 +1,34 @@
 """Every query that has an exact statement in SQL returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lotline.catalog import QUERIES
 from lotline.expected import expected_sql, has_expected_sql
 from tests.comparing import assert_matches_sql
+from tests.conftest import AWKWARD_SESSION, configured
+
+SESSIONS = {"medium_data": {}, "odd_folder": AWKWARD_SESSION}
+
+
+@pytest.fixture(scope="module", params=SESSIONS)
+def comparisons(request, spark):
+    """The selected comparisons on one data folder. On small tables Spark mostly waits, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def compare(name: str) -> None:
+        session = spark.newSession()
+        with configured(session, SESSIONS[request.param]):
+            assert_matches_sql(QUERIES[name](session, data_dir), expected_sql(name), data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        names = [each["name"] for each in selected if each["comparisons"] == request.param]
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
-def test_query_matches_its_statement(spark, any_data, name):
-    assert_matches_sql(QUERIES[name](spark, any_data), expected_sql(name), any_data)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.sinks import database as database_module
-from lotline.sinks.database import Database, TableLoad, embedded_database, emptying_statements, load_tables, read_database
+from lotline.sinks.database import (
+    Database,
+    TableLoad,
+    embedded_database,
+    emptying_statements,
+    load_tables,
+    read_database,
+)
 from lotline.sinks.files import read_day, write_days
 from lotline.sinks.maintenance import compact_and_expire
 from lotline.sinks.versioned import VersionedTable
@@ -16,7 +23,8 @@ FIRST, SECOND = date(2025, 8, 1), date(2025, 8, 2)
 
 def test_reloading_a_day_replaces_that_day_only(spark, table, tmp_path):
     path = str(tmp_path / "days")
-    assert [write_days(table("n int", n), path, day) for n, day in ((1, FIRST), (2, SECOND), (3, "2025-08-02"))] == [1] * 3
+    for n, day in ((1, FIRST), (2, SECOND), (3, "2025-08-02")):
+        assert write_days(table("n int", n), path, day) == 1
     assert_rows(spark.read.parquet(path), [(1, FIRST), (3, SECOND)])
     assert_rows(read_day(spark, path, SECOND), [(3,)])
 
@@ -82,7 +90,9 @@ def test_merging_table_counts_a_replayed_version_once_across_folds(spark, table,
 
 def test_maintenance_merges_files_and_then_has_nothing_to_do(spark, tmp_path):
     days = VersionedTable(spark, str(tmp_path), "id bigint, eventdate date", ["eventdate"])
-    rows = spark.range(0, 40, numPartitions=4).withColumn("eventdate", F.date_add(F.lit(FIRST), (F.col("id") % 4).cast("int")))
+    rows = spark.range(0, 40, numPartitions=4).withColumn(
+        "eventdate", F.date_add(F.lit(FIRST), (F.col("id") % 4).cast("int"))
+    )
     days.append(rows)
     report = compact_and_expire(days, keep_days=2).orderBy("eventdate")
     assert column(report, "outcome") == ["expired", "expired", "kept", "kept"]
@@ -100,7 +110,9 @@ def test_database_reload_keeps_definitions_and_values(spark, table):
     sales = table("town int, price decimal(14,2)", (1, Decimal("0.01")), (None, None), (9, Decimal(5)))
     towns = table("id int, name string, unwanted int", (1, "Évry 🏡", 0), (9, "", 0))
     for _ in range(2):
-        assert load_tables(database, [TableLoad("town", towns, columns=["id", "name"]), TableLoad("sale", sales)]) == [2, 3]
+        assert load_tables(
+            database, [TableLoad("town", towns, columns=["id", "name"]), TableLoad("sale", sales)]
+        ) == [2, 3]
     assert_rows(read_database(spark, database, "town"), [(1, "Évry 🏡", "kept"), (9, "", "kept")])
 
     load_tables(database, [TableLoad("sale", sales, "append")])

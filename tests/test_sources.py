@@ -43,7 +43,9 @@ def test_input_selects_and_then_filters(spark, agents):
 
 def test_selection_and_filter_reach_the_scan(spark, small_data):
     selector = {"type": "include", "list": ["listing_id", "city"]}
-    plan = plan_of(read_input(spark, table_path(small_data, "listings"), "parquet", None, None, selector, "listing_id > 0"))
+    plan = plan_of(
+        read_input(spark, table_path(small_data, "listings"), "parquet", None, None, selector, "listing_id > 0")
+    )
     assert "GreaterThan(listing_id,0)" in plan and "ReadSchema: struct<listing_id:bigint,city:string>" in plan
 
 
@@ -58,12 +60,14 @@ def test_missing_path_and_unknown_format_are_errors(spark, agents):
 def test_any_format_of_spark_can_be_read(spark, table, tmp_path):
     rows = table("id int, text string", (1, "a<b"), (2, None))
     write_files(rows, str(tmp_path / "xml"), "xml", options={"rowTag": "advert"})
-    assert_rows(read_input(spark, str(tmp_path / "xml"), "xml", {"rowTag": "advert"}, "id int, text string"), rows_of(rows))
+    assert_rows(
+        read_input(spark, str(tmp_path / "xml"), "xml", {"rowTag": "advert"}, "id int, text string"), rows_of(rows)
+    )
 
 
 @given(st.lists(st.text(' ,"\\\n\r\t#é🏡a', min_size=1), min_size=30))
 def test_any_text_survives_the_delivery_dialect(spark, table, tmp_path_factory, texts):
-    folder, rows = str(tmp_path_factory.mktemp("csv")), list(zip(texts, reversed(texts)))
+    folder, rows = str(tmp_path_factory.mktemp("csv") / "delivery"), list(zip(texts, reversed(texts)))
     write_csv(table("a string, b string", *rows), folder)
     assert_rows(read_input(spark, folder, "csv", CSV_OPTIONS, "a string, b string"), rows)
 
@@ -95,7 +99,8 @@ def test_inferred_types_lose_nothing(table):
         ("-2", None, "2.5e1", "false", None, " 2", None),
     )
     kinds = infer_kinds(texts)
-    assert column(kinds.orderBy("column_position"), "kind") == ["integer"] * 2 + ["number", "boolean", "date"] + ["text"] * 2
+    found = column(kinds.orderBy("column_position"), "kind")
+    assert found == ["integer", "integer", "number", "boolean", "date", "text", "text"]
     assert_rows(
         apply_kinds(texts, kinds),
         [(1, Decimal("9" * 25), 1.0, True, date(2024, 2, 29), "1", None), (-2, None, 25.0, False, None, " 2", None)],
@@ -109,7 +114,8 @@ def parse_event(text: str) -> dict | None:
         return value is None or (type(value) in types and not (type(value) is int and abs(value) >= 2**63))
 
     try:
-        event = json.loads(text)
+        # Python would accept NaN and Infinity, which are not JSON; int() refuses them.
+        event = json.loads(text, parse_constant=int)
         event["at"] = datetime.fromisoformat(event["@timestamp"])
     except (ValueError, TypeError, KeyError):
         return None
@@ -119,8 +125,6 @@ def parse_event(text: str) -> dict | None:
         and all(fits(event.get(name), bool) for name in ("success", "success_overall"))
         and all(fits(event.get(name), int) for name in ("unexpected_count", "element_count"))
         and fits(event.get("unexpected_percent"), int, float)
-        and event.get("unexpected_percent") not in (float("inf"),)
-        and '"unexpected_percent": NaN' not in text
         and all(fits(event.get(name), list) for name in ("partial_unexpected_list", "partial_unexpected_counts"))
         and all(fits(entry and entry["count"], int) for entry in event.get("partial_unexpected_counts") or [])
     )
@@ -137,7 +141,10 @@ def test_logs_load_as_a_json_parser_reads_them(spark, any_data):
                 line["line_id"],
                 event["run_id"],
                 event["at"].astimezone(UTC),
-                *map(event.get, ["dataset", "expectation_type", "column", "success", "success_overall", "unexpected_count"]),
+                *map(
+                    event.get,
+                    ["dataset", "expectation_type", "column", "success", "success_overall", "unexpected_count"],
+                ),
                 None if rate is None else float(rate),
                 event.get("element_count"),
                 None if values is None else len(values),

@@ -38,7 +38,8 @@ def test_a_repeated_batch_counts_once(spark, odd_folder, lost_commit, name):
 
 def test_each_version_passes_once(spark, any_data, lost_commit):
     keyed = expand("SELECT listing_tech_id, listing_id, update_id FROM ({{cleaned listing_updates}})")
-    arrived, passed = set(rows_of(duckdb_table(keyed, any_data))), rows_of(queries.stream_drop_resent_versions(spark, any_data))
+    arrived = set(rows_of(duckdb_table(keyed, any_data)))
+    passed = rows_of(queries.stream_drop_resent_versions(spark, any_data))
     assert set(passed) <= arrived
     assert sorted(key for key, *_ in passed) == sorted({key for key, *_ in arrived})
 

@@ -33,7 +33,9 @@ def updates(spark, odd_folder):
 def test_updates_may_be_merged_in_any_portions_and_twice(stored, updates):
     properties = stored("property")
     original = properties.read()
-    for portion in (updates.where("update_id > 600"), updates.where("update_id <= 600"), updates.where("update_id < 900")):
+    for portion in (
+        updates.where("update_id > 600"), updates.where("update_id <= 600"), updates.where("update_id < 900")
+    ):
         upsert_properties(properties, portion)
     assert_rows(properties.read(), rows_of(merge_updates(original, updates)))
 
@@ -80,9 +82,13 @@ def test_late_prices_split_and_join_periods(spark, listings, tmp_path):
     periods = VersionedTable(spark, str(tmp_path))
 
     def merge(*prices: tuple[int, int]) -> list[tuple]:
-        rows = ({"listing_id": 1, "change_date": str(date(2025, 1, day)), "price": Decimal(price)} for day, price in prices)
+        rows = (
+            {"listing_id": 1, "change_date": str(date(2025, 1, day)), "price": Decimal(price)} for day, price in prices
+        )
         merge_price_periods(periods, listings(*rows))
-        return rows_of(periods.read().select("period_no", F.day("valid_from"), F.day("valid_to"), F.col("price").cast("int")))
+        return rows_of(
+            periods.read().select("period_no", F.day("valid_from"), F.day("valid_to"), F.col("price").cast("int"))
+        )
 
     assert merge((1, 100), (20, 100)) == [(1, 1, None, 100)]
     assert merge((10, 120)) == merge((10, 120)) == [(1, 1, 10, 100), (2, 10, 20, 120), (3, 20, None, 100)]
