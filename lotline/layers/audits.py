@@ -15,7 +15,8 @@ from lotline.scratch import materialize
 
 def reconcile_layers(raw: DataFrame) -> DataFrame:
     """Per city, account for every raw row: dropped before silver, skipped before the price history, or in it."""
-    dated, kept = F.col("day").isNotNull(), F.col("listing_id") > 0
+    dated = F.col("day").isNotNull()
+    kept = F.col("listing_id") > 0
     city = F.coalesce(F.nullif("city", F.lit("")), F.lit(UNKNOWN)).alias("city")
     per_listing = (
         raw.withColumn("day", real_day("change_date"))
@@ -41,7 +42,8 @@ def reconcile_layers(raw: DataFrame) -> DataFrame:
 def day_changes(exports: DataFrame) -> DataFrame:
     """The listings that are new, returned, removed or repriced in each daily snapshot against the one before."""
     day, price = F.col("export_date"), F.col("price")
-    all_days, own_days = Window.orderBy(day), Window.partitionBy("listing_id").orderBy(day)
+    all_days = Window.orderBy(day)
+    own_days = Window.partitionBy("listing_id").orderBy(day)
     days = exports.select(day).distinct()
     days = days.withColumns({"day_before": F.lag(day).over(all_days), "day_after": F.lead(day).over(all_days)})
     # With one row per day, the window of even the busiest listing is no longer than the calendar.

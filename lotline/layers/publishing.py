@@ -21,7 +21,9 @@ def judge_days(
     A day is ``missing`` without rows, ``too_small`` below ``min_volume`` times the delivery before it, has
     ``bad_zipcodes`` if too large a share of its rows lacks a usable one, and is otherwise ``published``.
     """
-    day, rows, in_order = F.col("export_date"), F.col("row_count"), Window.orderBy("export_date")
+    day = F.col("export_date")
+    rows = F.col("row_count")
+    in_order = Window.orderBy("export_date")
     delivered = exports.groupBy(day).agg(
         F.count("*").alias("rows"), F.count_if(starts_with_zipcode("zipcode")).alias("good_zipcodes")
     )

@@ -33,12 +33,12 @@ def with_faults(raw: DataFrame) -> DataFrame:
     return marked.withColumn("reasons", F.nullif("reasons", F.lit(""))).drop("_conflict")
 
 
-def split_listings(raw: DataFrame, path: str) -> DataFrame:
-    """Write a new folder with the parts ``status=valid`` and ``status=quarantined``, and return it as a table.
+def split_listings(raw: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a folder with the parts ``status=valid`` and ``status=quarantined``, and return it as a table.
 
     One write fills both, so the rows are read and matched once and neither half can exist without the other.
     """
     status = F.when(F.col("reasons").isNull(), "valid").otherwise("quarantined")
     judged = with_faults(raw).withColumn("status", status)
-    write_files(judged, path, partition_by=["status"])
+    write_files(judged, path, mode=mode, partition_by=["status"], options={"partitionOverwriteMode": "static"})
     return raw.sparkSession.read.schema(judged.schema).parquet(path)

@@ -48,7 +48,8 @@ def load_silver(spark: SparkSession, data_dir: str) -> str:
 
 def silver_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the listings as CSV files, run the whole silver job on them and return the written day."""
-    raw, silver = scratch_folder(spark, "raw"), scratch_folder(spark, "silver")
+    raw = scratch_folder(spark, "raw")
+    silver = scratch_folder(spark, "silver")
     write_csv(read_table(spark, data_dir, "listings", spread=True), f"{raw}/listings.csv")
     run_silver(spark, raw, silver, LOAD_DAY)
     return read_silver(spark, silver)

@@ -16,7 +16,9 @@ def check_stated_areas(raw: DataFrame, tolerance_percent: int = 10) -> DataFrame
     The ``verdict`` is ``recovered`` if no usable area was declared, and otherwise ``agrees`` or ``conflicts``.
     Rows whose text states no area are left out.
     """
-    area_type, declared, stated = PROPERTY_TYPES["area"], F.col("declared_area"), F.col("stated_area")
+    area_type = PROPERTY_TYPES["area"]
+    declared = F.col("declared_area")
+    stated = F.col("stated_area")
     mention = F.translate(F.regexp_extract("description_fr", _STATED_AREA, 1), ",", ".")
     verdict = (
         F.when(declared.isNull() | (declared <= 0), "recovered")

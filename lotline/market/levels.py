@@ -62,7 +62,8 @@ def unit_prices_by_city(properties: DataFrame, transaction_types: DataFrame) ->
     offers = with_deal(priced(properties), transaction_types, "SELL", "RENT")
     offers = offers.withColumn("unit_price", ratio("price", "area"))
     ranks = value_ranks(offers, ["city", "id_item_type", "deal"], "unit_price")
-    sale, rent = F.col("deal") == "SELL", F.col("deal") == "RENT"
+    sale = F.col("deal") == "SELL"
+    rent = F.col("deal") == "RENT"
     return (
         ranks.groupBy("city", "id_item_type")
         .agg(

@@ -26,7 +26,9 @@ def same_start_matches(raw: DataFrame) -> DataFrame:
 
     Pairs are counted by multiplying, and "all other listings" are those with a smaller or a larger id.
     """
-    group, rows, group_rows = ["start_date", "city"], F.col("rows"), F.col("group_rows")
+    group = ["start_date", "city"]
+    rows = F.col("rows")
+    group_rows = F.col("group_rows")
     listings = (
         raw.where(F.col("listing_id") > 0)
         .fillna(UNKNOWN, group)

@@ -93,7 +93,8 @@ def deepest_cuts(raw: DataFrame, per_city: int = 10) -> DataFrame:
 
 def first_cuts_by_cohort(properties: DataFrame, history: DataFrame) -> DataFrame:
     """Per month of first publication and transaction type: how many properties had a price cut, and how soon."""
-    by_day, wait = Window.partitionBy("id_property").orderBy("change_date"), F.col("wait")
+    by_day = Window.partitionBy("id_property").orderBy("change_date")
+    wait = F.col("wait")
     cuts = (
         _daily_prices(history)
         .withColumns({"day_before": F.lag("change_date").over(by_day), "price_before": F.lag("price").over(by_day)})

@@ -21,7 +21,8 @@ def _term(row: Column, column: Column | None, weight: Column) -> Column:
 def unit_price_bounds(properties: DataFrame, sigmas: float = 3.0, min_properties: int = 5) -> DataFrame:
     """The typical price per square metre of each market and its bounds, once extreme values are clipped."""
     offers = priced(properties).withColumn("log_price", F.log(ratio("price", "area")))
-    mean, reach = F.col("mean"), sigmas * F.col("deviation")
+    mean = F.col("mean")
+    reach = sigmas * F.col("deviation")
     return (
         sigma_clip(offers, MARKET, "log_price", sigmas)
         .where(F.col("count") >= min_properties)
@@ -102,7 +103,10 @@ def repeat_index(history: DataFrame, ridge: float = 0.001, max_factor: int = 2)
     history to one row per pair of months, and the regression has one unknown per month.
     """
     by_month = Window.partitionBy("id_property").orderBy("later")
-    earlier, later, price, before = F.col("earlier"), F.col("later"), F.col("price"), F.col("price_before")
+    earlier = F.col("earlier")
+    later = F.col("later")
+    price = F.col("price")
+    before = F.col("price_before")
     moves = materialize(
         history.where(F.col("change_price") > 0)
         .dropna(subset=["id_property", "change_date"])

@@ -48,14 +48,16 @@ def repeat_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn asking prices from four fifths of the properties and estimate those of the remaining fifth."""
-    offers, held_out = priced(_properties(spark, data_dir)), is_held_out("id_property")
+    offers = priced(_properties(spark, data_dir))
+    held_out = is_held_out("id_property")
     estimated = fit_price_model(offers.where(~held_out)).estimate(offers.where(held_out), "estimated_price")
     return estimated.select("id_property", "price", "estimated_price")
 
 
 def area_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the properties with missing areas filled in, and return the estimates for those and a held-out fifth."""
-    properties, held_out = _properties(spark, data_dir), is_held_out("id_property")
+    properties = _properties(spark, data_dir)
+    held_out = is_held_out("id_property")
     estimated = fit_area_model(properties.where(~held_out)).estimate(properties, "estimated_area")
     write_files(fill_areas(estimated), scratch_folder(spark, "property_with_areas"))
     role = F.when(F.col("area") > 0, F.when(held_out, "held_out")).otherwise("missing")
@@ -64,7 +66,8 @@ def area_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn item types from four fifths of the listings, and predict them for the rest and for unlabelled ones."""
-    listings, held_out = read_table(spark, data_dir, "listings", spread=True), is_held_out("listing_id")
+    listings = read_table(spark, data_dir, "listings", spread=True)
+    held_out = is_held_out("listing_id")
     model = fit_item_type_model(listings.where(~held_out))
     role = F.when(F.col("known_type").isNull(), "unlabelled").when(held_out, "held_out")
     roles = known_types(listings).select("listing_id", role.alias("row_role"), "known_type")

@@ -1,7 +1,7 @@
 """Sigma clipping: remove the values far from a group's mean, again and again, until none is left to remove."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def _clip_by_passes(values: DataFrame, groups: Stored, keys: Sequence[str], sigm
     finished = []
     reach = sigmas * F.col("deviation") + _SLACK
     active = groups.table
-    while groups.rows:
+    while not active.isEmpty():
         limits = active.select(
             *keys,
             "count",
@@ -60,40 +60,45 @@ def _clip_by_passes(values: DataFrame, groups: Stored, keys: Sequence[str], sigm
 
 
 def _clip_in_place(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    def moments_within(low: Column, high: Column, before: Column | None) -> Column:
-        # Welford's update, which stays accurate when the values are nearly equal.
-        def add(so_far: Column, value: Column) -> Column:
-            kept, offset = so_far["kept"] + 1, value - so_far["mean"]
-            grown = F.struct(
-                kept.alias("kept"),
-                (so_far["mean"] + offset / kept).alias("mean"),
-                (so_far["squares"] + offset * offset * so_far["kept"] / kept).alias("squares"),
-            )
-            return F.when(value.between(low, high), grown).otherwise(so_far)
-
-        def conclude(moments: Column) -> Column:
-            deviation = F.sqrt(moments["squares"] / moments["kept"])
-            reach = sigmas * deviation + _SLACK
-            settled = F.lit(False) if before is None else moments["kept"] == before["kept"]
-            return F.struct(
-                settled.alias("settled"),
-                (F.lit(0) if before is None else before["passes"] + (~settled).cast("int")).alias("passes"),
-                moments["kept"].alias("kept"),
-                moments["mean"].alias("mean"),
-                deviation.alias("deviation"),
-                F.greatest(low, moments["mean"] - reach).alias("low"),
-                F.least(high, moments["mean"] + reach).alias("high"),
-            )
-
-        return F.aggregate("values", F.expr("struct(0L AS kept, 0D AS mean, 0D AS squares)"), add, conclude)
-
-    # Every pass but the last removes a value, so there are no more passes than values.
-    outcome = F.aggregate(
-        "values",
-        moments_within(F.lit(-math.inf), F.lit(math.inf), None),
-        lambda state, _: F.when(state["settled"], state).otherwise(moments_within(state["low"], state["high"], state)),
-    )
-    gathered = values.groupBy(*keys).agg(
-        F.count("*").alias("count"), F.sort_array(F.collect_list("value")).alias("values")
+    def state(kept: Column, size_before: Column, passes: Column) -> Column:
+        return F.struct(kept.alias("kept"), size_before.alias("size_before"), passes.alias("passes"))
+
+    def next_state(last: Column, _: Column) -> Column:
+        def near(mean: Column, deviation: Column) -> Column:
+            return F.filter(last["kept"], lambda value: F.abs(value - mean) <= sigmas * deviation + _SLACK)
+
+        clipped = state(_using_moments(last["kept"], near), F.size(last["kept"]), last["passes"] + 1)
+        return F.when(F.size(last["kept"]) < last["size_before"], clipped).otherwise(last)
+
+    # Every pass but the last removes a value, so one step per value is enough. The first always runs.
+    outcome = F.aggregate("values", state(F.col("values"), F.size("values") + 1, F.lit(-1)), next_state)
+    final_moments = _using_moments(F.col("outcome.kept"), F.array)
+    return (
+        values.groupBy(*keys)
+        .agg(F.count("*").alias("count"), F.sort_array(F.collect_list("value")).alias("values"))
+        .withColumn("outcome", outcome)
+        .select(
+            *keys,
+            "count",
+            "outcome.passes",
+            F.size("outcome.kept").cast("long").alias("kept"),
+            final_moments[0].alias("mean"),
+            final_moments[1].alias("deviation"),
+        )
     )
-    return gathered.select(*keys, "count", F.inline(F.array(outcome))).drop("settled", "low", "high")
+
+
+def _using_moments(values: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """Hand an array's mean and deviation to ``use``. Welford's update stays accurate for nearly equal values."""
+
+    def add(so_far: Column, value: Column) -> Column:
+        count = so_far["count"] + 1
+        offset = value - so_far["mean"]
+        return F.struct(
+            count.alias("count"),
+            (so_far["mean"] + offset / count).alias("mean"),
+            (so_far["squares"] + offset * offset * so_far["count"] / count).alias("squares"),
+        )
+
+    empty = F.expr("struct(0 AS count, 0D AS mean, 0D AS squares)")
+    return F.aggregate(values, empty, add, lambda sums: use(sums["mean"], F.sqrt(sums["squares"] / sums["count"])))

@@ -67,7 +67,8 @@ def _solve_remainder(edges: DataFrame) -> DataFrame:
         if not pairs:
             return
         nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+        ends = ends.reshape(-1, 2)
+        root = np.arange(len(nodes))
         while len(ends):
             np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
             while (root != root[root]).any():

@@ -29,7 +29,8 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    spark, keys = rows.sparkSession, as_list(on)
+    spark = rows.sparkSession
+    keys = as_list(on)
     stored = table if isinstance(table, Stored) else store(table)
     if stored.is_small:
         return join_on(rows, F.broadcast(stored.table), keys, how, match_nulls)
@@ -42,12 +43,14 @@ def lookup_join(
 
     # The salt is the task itself, because hashing it would pile several shares of a hot key on one task. It
     # comes from the input partition, which unlike a random number is the same when a lost task runs again.
-    tasks, is_hot = settings.shuffle_partitions(spark), key_hash.isin(hot_hashes)
+    tasks = settings.shuffle_partitions(spark)
+    is_hot = key_hash.isin(hot_hashes)
     own_task = F.pmod(key_hash, F.lit(tasks)).cast("int")
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(own_task))
     all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(own_task))
     copies = stored.table.withColumn("_salt", F.explode(all_tasks))
-    spread, copies = spread.repartitionById(tasks, "_salt"), copies.repartitionById(tasks, "_salt")
+    spread = spread.repartitionById(tasks, "_salt")
+    copies = copies.repartitionById(tasks, "_salt")
     return join_on(spread, copies.hint("merge"), keys, how, match_nulls, also_equal=["_salt"]).drop("_salt")
 
 
@@ -56,7 +59,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id:
 
     Those right rows are divided into tiles by their ``right_id``, and each of the key's left rows visits all tiles.
     """
-    tasks, tile_rows = settings.shuffle_partitions(left.sparkSession), math.isqrt(settings.task_rows(left.sparkSession))
+    tasks = settings.shuffle_partitions(left.sparkSession)
+    tile_rows = math.isqrt(settings.task_rows(left.sparkSession))
     tile_count = F.least(F.ceil(F.count("*") / tile_rows), F.lit(_TILES_PER_TASK * tasks)).alias("_tiles")
     crowded = store(right.groupBy(*keys).agg(tile_count).where(F.col("_tiles") > 1))
     if not crowded.rows:
@@ -68,7 +72,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id:
         return tiled.repartition(tasks, *keys, "_tile")
 
     tiles = F.coalesce("_tiles", F.lit(1))
-    every_tile, own_tile = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.xxhash64(right_id), tiles)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    own_tile = F.pmod(F.xxhash64(right_id), tiles)
     return placed(left, every_tile).join(placed(right, own_tile), [*keys, "_tile"]).drop("_tile")
 
 

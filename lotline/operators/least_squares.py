@@ -39,7 +39,8 @@ def solve_normal_equations(terms: DataFrame, ridge: float) -> DataFrame:
 
     if summed.is_small:
         entries = matrix.toArrow().sort_by([("row", "ascending"), ("column", "ascending")])
-        weights, columns = entries["weight"].to_numpy(), _positions(entries["column"], names)
+        weights = entries["weight"].to_numpy()
+        columns = _positions(entries["column"], names)
 
         def multiply(vector: np.ndarray) -> np.ndarray:
             return add_up(entries["row"], weights * vector[columns])
@@ -66,14 +67,17 @@ def _positions(values: pa.ChunkedArray, names: pa.Array) -> np.ndarray:
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
 ) -> np.ndarray:
-    solution, residual = np.zeros(len(target)), target
+    solution = np.zeros(len(target))
+    residual = target
     direction = residual / diagonal
     error = residual @ direction
     good_enough = error * _TOLERANCE**2
     while error > good_enough:
         image = multiply(direction)
         step = error / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        previous_error, error = error, residual @ (residual / diagonal)
+        solution = solution + step * direction
+        residual = residual - step * image
+        previous_error = error
+        error = residual @ (residual / diagonal)
         direction = residual / diagonal + (error / previous_error) * direction
     return solution

@@ -119,7 +119,8 @@ def _slice_groups(
 
     # A row's slice is the number of cuts before it, found by bisection with one projection per bit.
     sorted_cuts = cuts.agg(F.sort_array(F.collect_list(F.struct("_group", *order)))).scalar()
-    position, found = F.struct("_group", *order), F.col("_slice")
+    position = F.struct("_group", *order)
+    found = F.col("_slice")
     rows = rows.select("*", group, F.lit(0).alias("_slice"))
     for bit in reversed(range(cut_count.bit_length())):
         passed = F.get(sorted_cuts, found + (2**bit - 1)) < position

@@ -30,7 +30,8 @@ def quantile(value: ColumnOrName, share: float) -> Column:
     """Aggregate: the sorted values interpolated linearly at position ``share * (n - 1)``, as a double."""
     number = as_column(value).cast("double")
     position = (F.col("_ranked") - 1) * float(share)
-    low, high = _value_at(number, F.floor(position)), _value_at(number, F.ceil(position))
+    low = _value_at(number, F.floor(position))
+    high = _value_at(number, F.ceil(position))
     return low + (high - low) * F.max(F.when(number.isNotNull(), position - F.floor(position)))
 
 

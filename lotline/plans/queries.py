@@ -201,7 +201,7 @@ DEPARTMENT_SUPPLY_JOB = {
             "name": "supply",
             "inputs": "labelled",
             "parameters": {
-                "cache": True,
+                "cache": "storage",
                 "sql": """
                     SELECT left(zipcode, 2) AS department, transaction_type,
                            count(DISTINCT listing_id) AS listing_count, max(price) AS highest_price

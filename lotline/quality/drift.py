@@ -30,7 +30,8 @@ def distribution_drift(df: DataFrame, day: str, bins: Mapping[str, Column], limi
         F.struct(F.col(day), F.col("_earlier").alias("previous_date"), F.lit(True).alias("is_current")),
         F.struct(F.col("_later").alias(day), F.col(day).alias("previous_date"), F.lit(False).alias("is_current")),
     )
-    comparison, is_current = [day, "column_name", "previous_date"], F.col("is_current")
+    comparison = [day, "column_name", "previous_date"]
+    is_current = F.col("is_current")
     paired = (
         lookup_join(counts, days, day)
         .select("column_name", "bin", "count", F.inline(sides))

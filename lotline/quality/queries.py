@@ -187,7 +187,8 @@ def check_value_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_string_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check text columns for their length, for forbidden and allowed patterns, and for the date format."""
-    markup, zipcodes = {"regex_list": ["<br>", "&nbsp;"]}, {"regex_list": [r"\A\d{5}\z", r"\A\d{5} CEDEX\z"]}
+    markup = {"regex_list": ["<br>", "&nbsp;"]}
+    zipcodes = {"regex_list": [r"\A\d{5}\z", r"\A\d{5} CEDEX\z"]}
     checks = [
         Check("description_length", "expect_column_value_lengths_to_be_between", "description_fr", _between(20, 2000)),
         Check("description_no_markup", "expect_column_values_to_not_match_regex_list", "description_fr", markup),
@@ -216,7 +217,8 @@ def check_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_multi_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the order of two dates and of two areas, and the uniqueness of two compound keys."""
-    greater, unique = "expect_column_pair_values_A_to_be_greater_than_B", "expect_compound_columns_to_be_unique"
+    greater = "expect_column_pair_values_A_to_be_greater_than_B"
+    unique = "expect_compound_columns_to_be_unique"
     at_least = {"or_equal": True, "ignore_row_if": "either_value_is_missing"}
     dates = {"column_A": "change_date", "column_B": "start_date", "parse_strings_as_datetimes": True}
     checks = [
@@ -297,7 +299,8 @@ def approx_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate low, middle and high prices per city and transaction type, as a basis for range checks."""
-    priced, quantiles = _listings(spark, data_dir).where(F.col("price") > 0), {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    priced = _listings(spark, data_dir).where(F.col("price") > 0)
+    quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     estimated = estimates.estimate_quantiles(priced, ["city", "transaction_type"], "price", quantiles)
     return estimated.withColumnRenamed("count", "price_count")
 

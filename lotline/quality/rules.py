@@ -362,7 +362,8 @@ def expect_table_columns_to_match_ordered_list(table, column_list):
 
 @rule
 def expect_table_columns_to_match_set(table, column_set, exact_match=True):
-    actual, expected = set(table.columns), set(column_set)
+    actual = set(table.columns)
+    expected = set(column_set)
     differences = expected ^ actual if exact_match else expected - actual
     return _constant(len(differences), not differences)
 

@@ -60,7 +60,8 @@ def suggest_checks(deliveries: DataFrame, day: str, events: DataFrame, identifie
         "candidate int, rule string, column_name string, settings map<string,variant>",
     )
 
-    share, rows = F.greatest("usual_share", "logged_share"), F.greatest("usual_rows", F.lit(1))
+    share = F.greatest("usual_share", "logged_share")
+    rows = F.greatest("usual_rows", F.lit(1))
     tolerated = share + _STANDARD_ERRORS * F.sqrt((share * (1 - share) + 1 / rows) / rows)
     settings = F.map_concat("settings", F.create_map(F.lit("mostly"), F.col("mostly").cast("variant")))
     row_rules = (
@@ -83,7 +84,8 @@ def as_checks(suggestions: DataFrame) -> list[Check]:
 def _candidates(rows: DataFrame, identifiers: Sequence[str]) -> list[Check]:
     texts = text_columns(rows)
     numbers = [field.name for field in rows.drop(*identifiers).schema if isinstance(field.dataType, T.NumericType)]
-    bounds, value_sets = _bounds(rows, numbers), _value_sets(rows, texts)
+    bounds = _bounds(rows, numbers)
+    value_sets = _value_sets(rows, texts)
 
     def rules(name: str) -> Iterator[tuple[str, dict]]:
         yield "expect_column_values_to_not_be_null", {}

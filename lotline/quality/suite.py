@@ -5,11 +5,10 @@ on uniqueness or distinct values, and the lists of failing values. One ranking s
 that no rule needs is left out, and every pass aggregates before it shuffles.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import as_list
@@ -20,8 +19,15 @@ from lotline.operators.quantiles import quantile, value_ranks
 from lotline.operators.ranking import top_rows
 from lotline.quality.measures import EachRow, Measure, NoRepeats, OverQuantiles, OverRows, OverValues, OwnQuery
 from lotline.quality.rules import RULES
+from lotline.tables import ddl, literal_table
 
+# What is known about one check on one column. Each pass contributes some of it.
 _FINDINGS = {
+    "check_name": "string",
+    "expectation_type": "string",
+    "column_name": "string",
+    "mostly": "decimal(16,15)",
+    "if_empty": "boolean",
     "element_count": "bigint",
     "considered_count": "bigint",
     "unexpected_count": "bigint",
@@ -32,7 +38,12 @@ _FINDINGS = {
 }
 # Parameters that job definitions may carry for other tools. They have no bearing on a result.
 _ANNOTATIONS = (
-    "result_format", "include_config", "catch_exceptions", "meta", "condition_parser", "allow_relative_error"
+    "result_format",
+    "include_config",
+    "catch_exceptions",
+    "meta",
+    "condition_parser",
+    "allow_relative_error",
 )
 
 
@@ -53,6 +64,10 @@ class Check:
     def rule_name(self) -> str:
         return self.rule if isinstance(self.rule, str) else self.rule.__name__
 
+    @property
+    def mostly(self) -> float:
+        return 1 if self.parameters.get("mostly") is None else self.parameters["mostly"]
+
 
 @dataclass(frozen=True)
 class _Probe:
@@ -84,14 +99,25 @@ def evaluate(tables: DataFrame | Mapping[str, DataFrame], checks: Sequence[Check
         for number, (check, column) in enumerate(targets)
     ]
     findings = [
+        _blank_findings(table.sparkSession, probes),
         _scan_rows(table, probes),
         *_count_values(table, probes, sample_size),
         *_rank_values(table, _of_kind(probes, OverQuantiles)),
         *(probe.measure.result.withColumn("probe", F.lit(probe.number)) for probe in _of_kind(probes, OwnQuery)),
     ]
-    # By now there are at most a few rows per probe, which need no further shuffle.
-    merged = union_all(findings).coalesce(1).groupBy("probe").agg(*(F.max(name).alias(name) for name in _FINDINGS))
-    return _conclude(merged, probes)
+    # The share is a decimal, so that exactly 99 passing rows of 100 meet 0.99.
+    enough_pass = F.expr("considered_count - unexpected_count >= mostly * considered_count")
+    return (
+        union_all(findings)
+        # By now there are only a few rows per probe, which need no further shuffle.
+        .coalesce(1)
+        .groupBy("probe")
+        .agg(*(F.max(name).alias(name) for name in _FINDINGS))
+        .withColumn("unexpected_percent", percent("unexpected_count", "considered_count"))
+        .withColumn("success", F.coalesce("success", enough_pass, "if_empty"))
+        .withColumn("success_overall", F.bool_and("success").over(Window.partitionBy("check_name")))
+        .drop("probe", "mostly", "if_empty")
+    )
 
 
 def passing_rows(table: DataFrame, check: Check) -> Column:
@@ -135,47 +161,59 @@ def _per_probe(values: Mapping[int, Column], data_type: str) -> Column:
     """The value that belongs to the row's probe, null if there is none."""
     chosen = F.when(F.lit(False), F.lit(None).cast(data_type))
     for number, value in values.items():
-        chosen = chosen.when(F.expr(f"probe = {number}"), value.try_cast(data_type))
+        chosen = chosen.when(F.expr(f"probe = {number}"), value)
     return chosen
 
 
 def _figure(observed: Column) -> Column:
     # By way of text, so that the minimum of a date column, say, is no error but merely no number.
-    return observed.cast("string")
+    return observed.cast("string").try_cast("double")
+
+
+def _blank_findings(spark: SparkSession, probes: Sequence[_Probe]) -> DataFrame:
+    """What each probe is, and zero for the counts that a column without values would leave unset."""
+    zero_counts = {
+        NoRepeats: ["considered_count", "distinct_count", "unexpected_count"],
+        OverValues: ["considered_count", "distinct_count"],
+    }
+    rows = [
+        {
+            "probe": probe.number,
+            "check_name": probe.check.name,
+            "expectation_type": probe.check.rule_name,
+            "column_name": probe.column or probe.check.parameters.get("column"),
+            "mostly": probe.check.mostly,
+            "if_empty": getattr(probe.measure, "if_empty", True),
+            **dict.fromkeys(zero_counts.get(type(probe.measure), []), 0),
+        }
+        for probe in probes
+    ]
+    return literal_table(spark, rows, ddl({"probe": "int", **_FINDINGS}))
 
 
 def _scan_rows(table: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
-    """A row for every probe, even if the table is empty."""
-    by_row, over_rows = _of_kind(probes, EachRow), _of_kind(probes, OverRows)
-    judged = table.select("*", *(probe.measure.passes.alias(f"_passes_{probe.number}") for probe in by_row))
-    row_numbers = {probe.number for probe in by_row}
-
-    def counts(aggregate: str) -> Column:
-        each = (aggregate.format(f"_passes_{n}") if n in row_numbers else "bigint(NULL)" for n in range(len(probes)))
-        return F.expr(f"array({', '.join(each)})")
-
-    totals = judged.agg(
-        F.count("*").alias("element_count"),
-        counts("count({})").alias("considered"),
-        counts("count_if(NOT {})").alias("unexpected"),
-        *(_figure(probe.measure.observed).alias(f"observed_{probe.number}") for probe in over_rows),
-        *(probe.measure.success.alias(f"success_{probe.number}") for probe in over_rows),
-    )
-    return totals.select("*", F.posexplode("considered").alias("probe", "considered_count")).select(
-        "probe",
-        "element_count",
-        "considered_count",
-        F.get("unexpected", "probe").alias("unexpected_count"),
-        *(
-            _per_probe({each.number: F.col(f"{name}_{each.number}") for each in over_rows}, _FINDINGS[name]).alias(name)
-            for name in ("observed", "success")
-        ),
-        *(F.lit(None).cast(_FINDINGS[name]).alias(name) for name in ("distinct_count", "failing_values")),
+    nothing = F.lit(None)
+
+    def finding(measure: Measure) -> Column:
+        match measure:
+            case EachRow(passes):
+                return F.struct(F.count(passes), F.count_if(~passes), nothing, nothing)
+            case OverRows(observed, success):
+                return F.struct(nothing, nothing, _figure(observed), success.cast("boolean"))
+        return nothing
+
+    findings = F.array(*(finding(probe.measure) for probe in probes))
+    named = "array<struct<considered_count bigint, unexpected_count bigint, observed double, success boolean>>"
+    return (
+        table.agg(F.count("*").alias("element_count"), findings.cast(named).alias("findings"))
+        .select("element_count", F.posexplode("findings").alias("probe", "finding"))
+        .select("probe", "element_count", "finding.*")
     )
 
 
 def _count_values(table: DataFrame, probes: Sequence[_Probe], sample_size: int) -> list[DataFrame]:
-    no_repeats, over_values = _of_kind(probes, NoRepeats), _of_kind(probes, OverValues)
+    no_repeats = _of_kind(probes, NoRepeats)
+    over_values = _of_kind(probes, OverValues)
     listed = [probe for probe in _of_kind(probes, EachRow) if sample_size and probe.measure.shown is not None]
     values = {probe.number: probe.measure.value for probe in no_repeats + over_values}
     values |= {probe.number: F.when(~probe.measure.passes, probe.measure.shown) for probe in listed}
@@ -224,43 +262,3 @@ def _rank_values(table: DataFrame, probes: Sequence[_Probe]) -> list[DataFrame]:
             _per_probe(verdicts, "boolean").alias("success"),
         )
     ]
-
-
-def _conclude(findings: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
-    described = [
-        {
-            "check_name": probe.check.name,
-            "expectation_type": probe.check.rule_name,
-            "column_name": probe.column or probe.check.parameters.get("column"),
-            "mostly": probe.check.parameters.get("mostly"),
-            "if_empty": getattr(probe.measure, "if_empty", True),
-            "no_values": 0 if isinstance(probe.measure, (NoRepeats, OverValues)) else None,
-            "no_repeats": 0 if isinstance(probe.measure, NoRepeats) else None,
-        }
-        for probe in probes
-    ]
-    schema = (
-        "array<struct<check_name string, expectation_type string, column_name string, mostly decimal(16,15),"
-        " if_empty boolean, no_values bigint, no_repeats bigint>>"
-    )
-    # The share is a decimal, so that exactly 99 passing rows of 100 meet 0.99.
-    enough_pass = F.expr("considered_count - unexpected_count >= coalesce(mostly, 1BD) * considered_count")
-    return (
-        findings.select("*", F.get(F.from_json(F.lit(json.dumps(described)), schema), "probe").alias("described"))
-        .select("described.*", *_FINDINGS)
-        .withColumns(
-            {
-                "considered_count": F.coalesce("considered_count", "no_values"),
-                "distinct_count": F.coalesce("distinct_count", "no_values"),
-                "unexpected_count": F.coalesce("unexpected_count", "no_repeats"),
-            }
-        )
-        .withColumns(
-            {
-                "unexpected_percent": percent("unexpected_count", "considered_count"),
-                "success": F.coalesce("success", enough_pass, "if_empty"),
-            }
-        )
-        .withColumn("success_overall", F.bool_and("success").over(Window.partitionBy("check_name")))
-        .drop("mostly", "if_empty", "no_values", "no_repeats")
-    )

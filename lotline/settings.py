@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.lotline.taskRows"
 BROADCAST_BYTES = "spark.lotline.broadcastBytes"
+STREAM_PARTITIONS = "spark.lotline.streamPartitions"
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -20,3 +21,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """Width of the session's shuffles, and so the most ways that a hot key is worth splitting."""
     adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive_width or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stream_partitions(spark: SparkSession) -> int:
+    """Width of a stream's shuffles and state. Each partition commits files in every batch, so one per core."""
+    return int(spark.conf.get(STREAM_PARTITIONS, str(spark.sparkContext.defaultParallelism)))

@@ -19,7 +19,8 @@ __all__ = [
 
 def write_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write five columns of the listings as the table ``clean_listing``; twice, since a rerun doubles nothing."""
-    listings, folder = read_table(spark, data_dir, "listings"), scratch_folder(spark, "clean_listing")
+    listings = read_table(spark, data_dir, "listings")
+    folder = scratch_folder(spark, "clean_listing")
     columns = ["listing_id", "change_date", "price", "city", "zipcode"]
     file_count = spark.sparkContext.defaultParallelism
     for _ in range(2):

@@ -78,8 +78,10 @@ def judge_records(records: DataFrame, ddl_schema: str) -> DataFrame:
     )
 
 
-def quarantine_records(records: DataFrame, ddl_schema: str, accepted_path: str, rejected_path: str) -> None:
-    """Write two new folders: good records as a typed table, the others with their original text and reason."""
+def quarantine_records(
+    records: DataFrame, ddl_schema: str, accepted_path: str, rejected_path: str, mode: str = "errorifexists"
+) -> None:
+    """Write good records as a typed table, and the others with their original text and reason."""
     judged = judge_records(records, ddl_schema)
     rejected = F.col("reason").isNotNull()
     # Parsing is the costly part, so it is done once, keeping of each record only what its output needs.
@@ -87,7 +89,7 @@ def quarantine_records(records: DataFrame, ddl_schema: str, accepted_path: str,
     judged = judged.withColumns(kept).persist()
     try:
         origin = [name for name in records.columns if name != "record_text"]
-        judged.where(~rejected).select(*origin, "fields.*").write.parquet(accepted_path)
-        judged.where(rejected).drop("fields").write.parquet(rejected_path)
+        judged.where(~rejected).select(*origin, "fields.*").write.parquet(accepted_path, mode)
+        judged.where(rejected).drop("fields").write.parquet(rejected_path, mode)
     finally:
         judged.unpersist()

@@ -41,7 +41,8 @@ def read_csv_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the CSV records that do not fit the listing schema from the others, and say why."""
-    accepted, rejected = scratch_folder(spark, "accepted"), scratch_folder(spark, "rejected")
+    accepted = scratch_folder(spark, "accepted")
+    rejected = scratch_folder(spark, "rejected")
     quarantine_records(read_table(spark, data_dir, "listing_csv"), RAW_SCHEMA, accepted, rejected)
     rejects = spark.read.parquet(rejected)
     return rejects.select("record_id", "file_name", "record_no", "reason", "field_count", "first_bad_column")
@@ -58,7 +59,8 @@ def read_csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_many_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read one folder per export day as a single input, and total the rows by their folder's day and city."""
-    exports, root = read_table(spark, data_dir, "listing_exports"), scratch_folder(spark, "exports")
+    exports = read_table(spark, data_dir, "listing_exports")
+    root = scratch_folder(spark, "exports")
     write_files(exports, root, partition_by=["export_date"])
     folders = [f"{root}/export_date={row.export_date}" for row in exports.select("export_date").distinct().collect()]
     folder_day = F.regexp_extract("_metadata.file_path", "=([^/]+)/[^/]+$", 1).cast("date")
@@ -75,7 +77,8 @@ def read_many_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_other_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the listings as JSON lines and as ORC, and read both back through the same kind of input."""
-    listings, readings = read_table(spark, data_dir, "listings", spread=True), {}
+    listings = read_table(spark, data_dir, "listings", spread=True)
+    readings = {}
     for definition in ({"format": "json", "ddl_schema": RAW_SCHEMA}, {"format": "orc"}):
         folder = scratch_folder(spark, definition["format"])
         write_files(listings, folder, definition["format"])

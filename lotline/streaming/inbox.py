@@ -1,15 +1,24 @@
-"""The folder in which updates arrive, and replaying a stored log through it."""
+"""Running a job on the folder in which updates arrive, and replaying a stored log through that folder."""
 
 from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lotline import settings
 from lotline.functions.numbers import within
+from lotline.session import configured
 from lotline.tables import SCHEMAS
 
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_inbox(spark: SparkSession, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The stream of the Parquet files of updates that appear in a folder."""
@@ -17,9 +26,20 @@ def read_inbox(spark: SparkSession, inbox: str, max_batch_bytes: int | None = No
     return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(inbox)
 
 
-def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
+def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, **trigger) -> StreamingQuery:
+    """Start or resume a job with a trigger such as ``processingTime="1 minute"``.
+
+    State is kept in RocksDB, off the heap, unless the session chose another store. Spark keeps that choice and the
+    number of partitions for the life of the checkpoint.
+    """
+    state = {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
+    with configured(spark, {**state, "spark.sql.shuffle.partitions": str(settings.stream_partitions(spark))}):
+        return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
     """Resume a job from its checkpoint, process everything that has arrived, and stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    start(spark, job, checkpoint, availableNow=True).awaitTermination()
 
 
 def replay(updates: DataFrame, job: Callable[[DataFrame], DataStreamWriter], folder: str, portions: int = 3) -> None:
@@ -28,9 +48,10 @@ def replay(updates: DataFrame, job: Callable[[DataFrame], DataStreamWriter], fol
     The log is put into ``<folder>/inbox`` in portions of ascending ``update_id``. For each, the job is started
     from ``<folder>/checkpoint``, takes the portion as one batch, and stops.
     """
+    spark = updates.sparkSession
     shares = F.lit([number / portions for number in range(1, portions + 1)])
     ends = updates.agg(F.percentile_approx("update_id", shares, 100 * portions)).first()[0] or []
     for after, until in pairwise([None, *ends[:-1], None]):
         portion = updates.where(within("update_id", after, until, strict_min=True))
         portion.write.parquet(f"{folder}/inbox", mode="append")
-        catch_up(job(read_inbox(updates.sparkSession, f"{folder}/inbox")), f"{folder}/checkpoint")
+        catch_up(spark, job(read_inbox(spark, f"{folder}/inbox")), f"{folder}/checkpoint")

@@ -37,10 +37,10 @@ def ingest_silver(updates: DataFrame, path: str) -> DataStreamWriter:
 def drop_resent_versions(updates: DataFrame, path: str) -> DataStreamWriter:
     """Append each version of a listing once, in the batch that first brings it.
 
-    The state holds every key ever seen, so run this with the RocksDB state store. Copies are first thinned out
-    under a salted key, which keeps a flood of one version from reaching a single task.
+    The state holds every key ever seen. Copies are first thinned out under a salted key, which keeps a flood of
+    one version from reaching a single task.
     """
-    salt = F.pmod(F.xxhash64("update_id"), F.lit(settings.shuffle_partitions(updates.sparkSession)))
+    salt = F.pmod(F.xxhash64("update_id"), F.lit(settings.stream_partitions(updates.sparkSession)))
     thinned = keyed_listings(updates).withColumn("_salt", salt).dropDuplicates([VERSION_KEY, "_salt"]).drop("_salt")
     return _to_folder(thinned.dropDuplicates([VERSION_KEY]), path)
 

@@ -69,7 +69,8 @@ def merge_price_periods(table: VersionedTable, raw: DataFrame) -> None:
     if not table.exists():
         table.replace(price_periods(prices))
         return
-    periods, affected = table.read(), store(prices.select("listing_id").distinct())
+    periods = table.read()
+    affected = store(prices.select("listing_id").distinct())
     reopened = lookup_join(periods, affected, "listing_id", "left_semi")
     known_prices = reopened.select("listing_id", F.explode("priced_days").alias("day"), "price")
     untouched = lookup_join(periods, affected, "listing_id", "left_anti")

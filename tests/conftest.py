@@ -1,6 +1,5 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from hypothesis import HealthCheck
@@ -8,7 +7,7 @@ from hypothesis import settings as hypothesis_settings
 from pyspark.sql import SparkSession
 
 from lotline import settings
-from lotline.session import build_session
+from lotline.session import build_session, configured
 from lotline.tables import RAW_SCHEMA
 from tests.odd_tables import arrow_table, odd_tables, write_tables
 
@@ -42,18 +41,6 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
-@contextmanager
-def configured(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @pytest.fixture
 def tiny_limits(spark) -> Iterator[None]:
     with configured(spark, {**TINY_LIMITS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):

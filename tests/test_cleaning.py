@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from lotline.functions.dates import iso_instant, real_day, utc_day
 from lotline.functions.numbers import plain_decimal
 from lotline.operators import cleaning
+from lotline.session import configured
 from tests.comparing import assert_rows, column
-from tests.conftest import configured
 
 
 def hashed(text: str) -> str:

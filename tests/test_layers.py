@@ -2,6 +2,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lotline.expected import expand
@@ -113,5 +114,7 @@ def test_blocked_days_never_reach_the_published_folder(spark, odd_folder, tmp_pa
 
 def test_valid_and_quarantined_rows_together_are_the_input(spark, odd_data, tmp_path):
     raw = read_table(spark, odd_data, "listings")
-    assert_rows(split_listings(raw, str(tmp_path)).select(*RAW_COLUMNS), rows_of(raw))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        split_listings(raw, str(tmp_path))
+    assert_rows(split_listings(raw, str(tmp_path), "overwrite").select(*RAW_COLUMNS), rows_of(raw))
     assert {folder.name for folder in tmp_path.glob("status=*")} == {"status=valid", "status=quarantined"}

@@ -23,9 +23,9 @@ from lotline.operators.numbering import number_rows, unique_ids
 from lotline.operators.ordered import Running, with_neighbours, with_running
 from lotline.operators.quantiles import median, quantile, value_ranks
 from lotline.operators.ranking import top_rows
+from lotline.session import configured
 from tests import brute_force
 from tests.comparing import assert_rows, column, plan_of, rows_of
-from tests.conftest import configured
 
 
 @pytest.fixture

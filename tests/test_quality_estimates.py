@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from lotline.quality import estimates, queries
 from lotline.quality.suggestions import as_checks, suggest_checks
 from lotline.quality.suite import evaluate
+from lotline.session import configured
 from lotline.tables import RAW_COLUMNS, SCHEMAS, read_table
 from tests.comparing import assert_rows, column, records, rows_of
-from tests.conftest import configured
 
 
 def near(estimate: int, exact: int) -> bool:

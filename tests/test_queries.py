@@ -6,8 +6,9 @@ import pytest
 
 from lotline.catalog import QUERIES
 from lotline.expected import expected_sql, has_expected_sql
+from lotline.session import configured
 from tests.comparing import assert_matches_sql
-from tests.conftest import AWKWARD_SESSION, configured
+from tests.conftest import AWKWARD_SESSION
 
 SESSIONS = {"medium_data": {}, "odd_folder": AWKWARD_SESSION}
 

@@ -17,13 +17,13 @@ def lost_commit(monkeypatch):
     """Make the job stop after writing its second batch but before recording that, and start it again."""
     catch_up, lost = inbox.catch_up, []
 
-    def catch_up_twice(job, checkpoint):
-        catch_up(job, checkpoint)
+    def catch_up_twice(spark, job, checkpoint):
+        catch_up(spark, job, checkpoint)
         if not lost and Path(checkpoint, "commits", "1").exists():
             lost.extend(Path(checkpoint, "commits").glob("*1*"))
             for record in lost:
                 record.unlink()
-            catch_up(job, checkpoint)
+            catch_up(spark, job, checkpoint)
 
     monkeypatch.setattr(inbox, "catch_up", catch_up_twice)
     monkeypatch.setattr(queries, "replay", partial(replay, portions=2))
