@@ -3,7 +3,9 @@
 import argparse
 import logging
 import os
+import re
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 from lotline.catalog import QUERIES
 from lotline.layers.gold import gold_job
@@ -15,8 +17,9 @@ from lotline.sinks.files import write_files
 
 
 def variables_from(environment: Mapping[str, str]) -> dict[str, str]:
-    """Job variables from RAW, SILVER and GOLD, and for PostgreSQL from DB_NAME, DB_HOST, DB_PORT, DB_USER and
-    DB_PASSWORD. Credentials belong here rather than on the command line, where other users can read them.
+    """The job variables that the environment gives: the roots of the layers and a PostgreSQL database.
+
+    Credentials belong there rather than on the command line, where other users can read them.
     """
     names = {
         "raw": "RAW",
@@ -32,6 +35,12 @@ def variables_from(environment: Mapping[str, str]) -> dict[str, str]:
     return variables
 
 
+def read_env_file(path: Path) -> dict[str, str]:
+    """The ``NAME=value`` lines of a file, or nothing if there is no such file."""
+    text = path.read_text(encoding="utf-8") if path.is_file() else ""
+    return {name: value.strip().strip("'\"") for name, value in re.findall(r"(?m)^(?:export )?(\w+) *=(.*)$", text)}
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -85,7 +94,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run_jobs(arguments: argparse.Namespace) -> int:
     given = {name: getattr(arguments, name) for name in ("raw", "silver", "gold", "day") if getattr(arguments, name)}
-    variables = {**variables_from(os.environ), **given, **dict(arguments.set)}
+    environment = {**read_env_file(Path(".env")), **os.environ}
+    variables = {**variables_from(environment), **given, **dict(arguments.set)}
     if arguments.command == "run":
         jobs = load_definitions(arguments.definitions)
     elif arguments.command == "gold":

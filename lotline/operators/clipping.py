@@ -1,7 +1,7 @@
 """Sigma clipping: remove the values far from a group's mean, again and again, until none is left to remove."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,45 +60,44 @@ def _clip_by_passes(values: DataFrame, groups: Stored, keys: Sequence[str], sigm
 
 
 def _clip_in_place(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    def state(kept: Column, size_before: Column, passes: Column) -> Column:
-        return F.struct(kept.alias("kept"), size_before.alias("size_before"), passes.alias("passes"))
+    """The same passes as a fold over each group's array. The state holds only limits, as each step copies it."""
 
     def next_state(last: Column, _: Column) -> Column:
-        def near(mean: Column, deviation: Column) -> Column:
-            return F.filter(last["kept"], lambda value: F.abs(value - mean) <= sigmas * deviation + _SLACK)
-
-        clipped = state(_using_moments(last["kept"], near), F.size(last["kept"]), last["passes"] + 1)
-        return F.when(F.size(last["kept"]) < last["size_before"], clipped).otherwise(last)
-
-    # Every pass but the last removes a value, so one step per value is enough. The first always runs.
-    outcome = F.aggregate("values", state(F.col("values"), F.size("values") + 1, F.lit(-1)), next_state)
-    final_moments = _using_moments(F.col("outcome.kept"), F.array)
+        def narrowed(sums: Column) -> Column:
+            deviation = F.sqrt(sums["squares"] / sums["count"])
+            return F.struct(
+                sums["count"].eqNullSafe(last["kept"]).alias("settled"),
+                F.when(sums["count"] < last["kept"], last["passes"] + 1).otherwise(last["passes"]).alias("passes"),
+                sums["count"].alias("kept"),
+                sums["mean"].alias("mean"),
+                deviation.alias("deviation"),
+                F.greatest(last["low"], sums["mean"] - sigmas * deviation - _SLACK).alias("low"),
+                F.least(last["high"], sums["mean"] + sigmas * deviation + _SLACK).alias("high"),
+            )
+
+        remaining = F.filter("values", lambda value: value.between(last["low"], last["high"]))
+        no_sums = F.expr("struct(0L AS count, 0D AS mean, 0D AS squares)")
+        return F.when(last["settled"], last).otherwise(F.aggregate(remaining, no_sums, _add_value, narrowed))
+
+    first_state = F.expr(
+        "struct(false AS settled, 0 AS passes, bigint(NULL) AS kept, 0D AS mean, 0D AS deviation,"
+        " double('-inf') AS low, double('inf') AS high)"
+    )
     return (
         values.groupBy(*keys)
         .agg(F.count("*").alias("count"), F.sort_array(F.collect_list("value")).alias("values"))
-        .withColumn("outcome", outcome)
-        .select(
-            *keys,
-            "count",
-            "outcome.passes",
-            F.size("outcome.kept").cast("long").alias("kept"),
-            final_moments[0].alias("mean"),
-            final_moments[1].alias("deviation"),
-        )
+        # Every step after the first removes a value or is the last, so one step per value is enough.
+        .withColumn("outcome", F.aggregate("values", first_state, next_state))
+        .select(*keys, "count", "outcome.passes", "outcome.kept", "outcome.mean", "outcome.deviation")
     )
 
 
-def _using_moments(values: Column, use: Callable[[Column, Column], Column]) -> Column:
-    """Hand an array's mean and deviation to ``use``. Welford's update stays accurate for nearly equal values."""
-
-    def add(so_far: Column, value: Column) -> Column:
-        count = so_far["count"] + 1
-        offset = value - so_far["mean"]
-        return F.struct(
-            count.alias("count"),
-            (so_far["mean"] + offset / count).alias("mean"),
-            (so_far["squares"] + offset * offset * so_far["count"] / count).alias("squares"),
-        )
-
-    empty = F.expr("struct(0 AS count, 0D AS mean, 0D AS squares)")
-    return F.aggregate(values, empty, add, lambda sums: use(sums["mean"], F.sqrt(sums["squares"] / sums["count"])))
+def _add_value(sums: Column, value: Column) -> Column:
+    """Welford's update of count, mean and summed squared deviations, which is accurate for nearly equal values."""
+    count = sums["count"] + 1
+    offset = value - sums["mean"]
+    return F.struct(
+        count.alias("count"),
+        (sums["mean"] + offset / count).alias("mean"),
+        (sums["squares"] + offset * offset * sums["count"] / count).alias("squares"),
+    )

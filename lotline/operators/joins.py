@@ -54,6 +54,18 @@ def lookup_join(
     return join_on(spread, copies.hint("merge"), keys, how, match_nulls, also_equal=["_salt"]).drop("_salt")
 
 
+def merge_join(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """A full outer join on a key that is unique on both sides. Few changes leave ``table`` unshuffled.
+
+    Spark cannot broadcast in a full join, so in that case the changes that match nothing are found separately.
+    """
+    stored = store(changes)
+    if not stored.is_small:
+        return table.join(stored.table, key, "full")
+    unmatched = lookup_join(stored.table, lookup_join(table.select(key), stored, key, "left_semi"), key, "left_anti")
+    return lookup_join(table, stored, key, "left").unionByName(unmatched, allowMissingColumns=True)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str) -> DataFrame:
     """An inner join in which the pairs of a key with many right rows are shared among many tasks.
 

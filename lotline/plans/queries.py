@@ -146,7 +146,7 @@ ROOM_BAND_STEPS = [
         "inputs": {"adverts": "shortened", "bands": "bands"},
         "parameters": {
             "sql": """
-                SELECT origin, item_type, coalesce(band, 'none') AS band, count(*) AS row_count,
+                SELECT /*+ BROADCAST(bands) */ origin, item_type, coalesce(band, 'none') AS band, count(*) AS row_count,
                        count(DISTINCT listing_id) AS listing_count, sum(price::DECIMAL(38,0)) AS price_sum
                 FROM adverts LEFT JOIN bands ON rooms = IF(room_count > 5, 5, room_count)
                 WHERE listing_id > 0 GROUP BY 1, 2, 3

@@ -1,11 +1,13 @@
 """The built-in rules, under the names and with the parameters that job definitions use.
 
 Rules on values skip nulls. Bounds are inclusive unless ``strict_min`` or ``strict_max`` is given, and either
-may be left out. Patterns are Java regular expressions that may match anywhere in the value.
+may be left out. Patterns are Java regular expressions that may match anywhere in the value. Text that is
+held against numbers is read as a number, and if it is none, it lies in no range or set and enters no statistic.
 """
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from numbers import Number
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from lotline.functions.columns import all_of, any_of, as_list
 from lotline.functions.dates import datetime_pattern, real_day
 from lotline.functions.numbers import ratio, total, within
-from lotline.operators.cleaning import converted
+from lotline.operators.cleaning import converted, text_columns
 from lotline.operators.ordered import Running, with_running
 from lotline.quality.comparison import compare_tables
 from lotline.quality.measures import EachRow, NoRepeats, OverQuantiles, OverRows, OverValues, OwnQuery
@@ -31,6 +33,16 @@ def _if_present(column: str, passes: Column) -> Column:
     return F.when(F.col(column).isNotNull(), passes)
 
 
+def _read_as(table: DataFrame, column: str, examples: Iterable, as_datetime: bool = False) -> Column:
+    """A column as it must be read to compare it with the examples. Text that does not parse becomes null."""
+    if column in text_columns(table):
+        if as_datetime:
+            return F.col(column).try_cast("timestamp_ntz")
+        if any(isinstance(example, Number) and not isinstance(example, bool) for example in examples):
+            return F.col(column).try_cast("double")
+    return F.col(column)
+
+
 def _constant(observed: int | None, success: bool) -> OverRows:
     return OverRows(F.lit(observed), F.lit(success))
 
@@ -55,7 +67,8 @@ def expect_column_values_to_be_unique(table, column):
 
 @rule
 def expect_column_values_to_be_in_set(table, column, value_set):
-    return _if_present(column, F.col(column).isin([value for value in value_set if value is not None]))
+    members = [value for value in value_set if value is not None]
+    return _if_present(column, _read_as(table, column, members).isin(members).eqNullSafe(True))
 
 
 @rule
@@ -64,8 +77,9 @@ def expect_column_values_to_not_be_in_set(table, column, value_set):
 
 
 @rule
-def expect_column_values_to_be_between(table, column, **bounds):
-    return within(column, **bounds)
+def expect_column_values_to_be_between(table, column, parse_strings_as_datetimes=False, **bounds):
+    value = _read_as(table, column, bounds.values(), parse_strings_as_datetimes)
+    return _if_present(column, within(value, **bounds).eqNullSafe(True))
 
 
 # Text
@@ -207,15 +221,19 @@ def expect_compound_columns_to_be_unique(table, column_list, ignore_row_if="all_
 # Statistics
 
 
-def _bounded_statistic(statistic: Callable[[str], Column]) -> Callable:
-    return lambda table, column, **bounds: OverRows(statistic(column), within(statistic(column), **bounds))
+def _bounded_statistic(statistic: Callable[[Column], Column]) -> Callable:
+    def bounded(table, column, parse_strings_as_datetimes=False, **bounds):
+        figure = statistic(_read_as(table, column, bounds.values(), parse_strings_as_datetimes))
+        return OverRows(figure, within(figure, **bounds))
+
+    return bounded
 
 
 RULES.update(
     expect_column_min_to_be_between=_bounded_statistic(F.min),
     expect_column_max_to_be_between=_bounded_statistic(F.max),
     expect_column_sum_to_be_between=_bounded_statistic(F.sum),
-    expect_column_mean_to_be_between=_bounded_statistic(lambda column: F.avg(F.col(column).cast("double"))),
+    expect_column_mean_to_be_between=_bounded_statistic(lambda value: F.avg(value.cast("double"))),
     expect_column_stdev_to_be_between=_bounded_statistic(F.stddev_samp),
 )
 

@@ -12,7 +12,8 @@ from lotline.functions.text import null_if_blank
 from lotline.operators.joins import lookup_join
 from lotline.sources.inputs import CSV_FIELD_OPTIONS, CSV_OPTIONS, read_input
 
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
+_NOTE_FAULTS = {"columnNameOfCorruptRecord": "_fault"}
 
 
 def restore_csv_files(records: DataFrame, folder: str, default_header: str) -> None:
@@ -57,13 +58,15 @@ def judge_records(records: DataFrame, ddl_schema: str) -> DataFrame:
     """
     schema = T.StructType.fromDDL(ddl_schema)
     as_text = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
-    parsed = records.where(F.col("record_no") != 0).withColumns(
-        {
-            "field_count": field_count(F.col("record_text")),
-            "fields": F.from_csv("record_text", ddl_schema, CSV_FIELD_OPTIONS),
-            "texts": F.from_csv("record_text", as_text.toDDL(), CSV_FIELD_OPTIONS),
-        }
-    )
+    typed = F.from_csv("record_text", f"{ddl_schema}, _fault string", {**CSV_FIELD_OPTIONS, **_NOTE_FAULTS})
+    # The parser only says that a record has a fault, and nothing of a blank one. Those few are taken apart again.
+    faulty = F.col("fields._fault").isNotNull() | ~F.col("record_text").contains(",")
+    diagnosis = {
+        "field_count": F.when(faulty, field_count(F.col("record_text"))).otherwise(len(schema)),
+        "texts": F.when(faulty, F.from_csv("record_text", as_text.toDDL(), CSV_FIELD_OPTIONS)),
+        "fields": F.col("fields").dropFields("_fault"),
+    }
+    parsed = records.where(F.col("record_no") != 0).withColumn("fields", typed).withColumns(diagnosis)
     lost = [
         F.when(F.col("texts")[field.name].isNotNull() & F.col("fields")[field.name].isNull(), field.name)
         for field in schema

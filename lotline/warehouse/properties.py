@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.dates import real_day
 from lotline.layers.silver import UNKNOWN
-from lotline.operators.joins import lookup_join
+from lotline.operators.joins import lookup_join, merge_join
 from lotline.operators.ranking import first_rows
 from lotline.scratch import store
 from lotline.sinks.versioned import VersionedTable
@@ -34,10 +34,10 @@ def merge_updates(properties: DataFrame, updates: DataFrame) -> DataFrame:
 
     replaced = [*UPDATED_COLUMNS, *_RECENCY]
     absent = {name: F.lit(None).cast(_RECENCY[name]) for name in _RECENCY if name not in properties.columns}
+    changes = newest.select("id_property", F.struct(*replaced).alias("update"))
     is_newer = F.struct(*(F.col(f"update.{name}") for name in _RECENCY)) > F.struct(*_RECENCY)
     return (
-        properties.withColumns(absent)
-        .join(newest.select("id_property", F.struct(*replaced).alias("update")), "id_property", "full")
+        merge_join(properties.withColumns(absent), changes, "id_property")
         .withColumns({name: F.when(is_newer, F.col(f"update.{name}")).otherwise(F.col(name)) for name in replaced})
         .drop("update")
     )

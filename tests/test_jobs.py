@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.cli import main, variables_from
+from lotline.cli import main, read_env_file, variables_from
 from lotline.plans.definitions import fill_variables, load_definitions
 from lotline.plans.jobs import run_job, run_jobs
 from lotline.plans.steps import run_sql, run_steps
@@ -177,8 +177,15 @@ def test_definitions_are_found_below_a_folder(tmp_path):
     assert [job["name"] for job in load_definitions(tmp_path)] == ["one", "two", "three"]
 
 
-def test_environment_gives_layers_and_database():
-    variables = variables_from({"RAW": "/raw", "DB_NAME": "homes", "DB_HOST": "db", "OTHER": "x"})
+def test_a_loader_of_the_callers_own_is_named_like_a_function(spark, tmp_path):
+    output = {"name": "numbers", "loader": "lotline.sinks.files:write_csv", "uri": str(tmp_path / "numbers")}
+    assert run_job(spark, {"transforms": [NUMBERS], "outputs": [output]}).rows_written == {"numbers": 3}
+    assert list(tmp_path.glob("numbers/*.csv"))
+
+
+def test_environment_gives_layers_and_database(tmp_path):
+    (tmp_path / ".env").write_text("# SILVER=/unused\nRAW=/raw\nexport DB_NAME='homes'\nDB_HOST = db\nOTHER=x\n")
+    variables = variables_from(read_env_file(tmp_path / ".env"))
     assert variables.keys() == {"raw", "database_url"}
     assert variables["database_url"].startswith("jdbc:postgresql://db:5432/homes")
 

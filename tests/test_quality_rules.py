@@ -33,6 +33,9 @@ ROW_CASES = [
     ("column_values_to_not_be_in_set", "id", {"value_set": [1], "row_condition": "other > 1"}, 1, 1),
     ("column_values_to_be_between", "id", {"min_value": 1, "max_value": 4}, 3, 0),
     ("column_values_to_be_between", "id", {"min_value": 1, "strict_min": True, "result_format": "BASIC"}, 3, 2),
+    ("column_values_to_be_between", "zip", {"min_value": 1000}, 3, 2),
+    ("column_values_to_be_between", "note", {"min_value": "2024-01-01", "parse_strings_as_datetimes": True}, 3, 2),
+    ("column_values_to_be_in_set", "zip", {"value_set": [750, 75001]}, 3, 1),
     ("column_value_lengths_to_be_between", "zip", {"max_value": 5}, 3, 1),
     ("column_value_lengths_to_equal", "zip", {"value": 5}, 3, 2),
     ("column_values_to_match_regex", "zip", {"regex": r"^\d{5}"}, 3, 1),
@@ -61,6 +64,7 @@ VERDICT_CASES = [
     ("column_max_to_be_between", "zip", {"max_value": "8"}, {"max_value": "7"}),
     ("column_sum_to_be_between", "id", {"max_value": 6}, {"max_value": 6, "strict_max": True}),
     ("column_mean_to_be_between", "id", {"min_value": 2}, {"min_value": 2.1}),
+    ("column_mean_to_be_between", "zip", {"min_value": 37875.5}, {"min_value": 37876}),
     ("column_stdev_to_be_between", "id", {"max_value": 1.74}, {"max_value": 1.73}),
     ("column_median_to_be_between", "other", {"min_value": 1.5, "max_value": 1.5}, {"max_value": 1}),
     (

@@ -81,14 +81,19 @@ def test_long_files_are_restored_in_parts_that_each_have_the_header(spark, table
 
 
 def test_every_record_is_either_accepted_or_rejected(spark, table, tmp_path):
-    texts = ["n,price,note", '1,10.5,"a,""b""\nc"', ",,", "3.0,x,", "1,2", '1,2,a"b,c']
+    texts = ["n,price,note", '1,10.5,"a,""b""\nc"', ",,", "3.0,x,", "1,2", '1,2,a"b,c', ""]
     archive = table(ARCHIVE, *(("f", number, text) for number, text in enumerate(texts)))
     accepted, rejected = str(tmp_path / "accepted"), str(tmp_path / "rejected")
     quarantine_records(archive, "n int, price decimal, note string", accepted, rejected)
     assert_rows(spark.read.parquet(accepted), [("f", 1, 1, Decimal(11), 'a,"b"\nc'), ("f", 2, None, None, None)])
     assert_rows(
         spark.read.parquet(rejected).select("record_text", "reason", "field_count", "first_bad_column"),
-        [(texts[3], "bad_value", 3, "n"), (texts[4], "field_count", 2, None), (texts[5], "field_count", 4, None)],
+        [
+            (texts[3], "bad_value", 3, "n"),
+            (texts[4], "field_count", 2, None),
+            (texts[5], "field_count", 4, None),
+            ("", "field_count", 1, None),
+        ],
     )
 
 

@@ -12,7 +12,7 @@ from lotline.warehouse.labels import extend_dimensions
 from lotline.warehouse.prices import append_price_points, merge_price_periods
 from lotline.warehouse.properties import UPDATED_COLUMNS, delete_withdrawn, merge_updates, upsert_properties
 from lotline.warehouse.schema import DIMENSIONS
-from tests.comparing import assert_rows, column, rows_of
+from tests.comparing import assert_rows, column, plan_of, rows_of
 
 
 @pytest.fixture
@@ -43,6 +43,10 @@ def test_updates_may_be_merged_in_any_portions_and_twice(stored, updates):
     assert original.select(*others).exceptAll(properties.read().select(*others)).isEmpty()
 
 
+def test_few_updates_are_merged_without_a_shuffle(stored, updates):
+    assert "hashpartitioning" not in plan_of(merge_updates(stored("property").read(), updates))
+
+
 def test_appending_again_adds_no_point_and_rewrites_no_file(stored, updates):
     history = stored("price_history")
     files = set(history.read().inputFiles())
