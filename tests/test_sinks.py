@@ -143,6 +143,12 @@ def test_rows_that_arrived_twice_are_loaded_again(spark, table, monkeypatch):
     assert_rows(read_database(spark, database, "created"), [(1,), (2,)])
 
 
+def test_the_jdbc_class_can_be_named(spark, table):
+    database = Database(embedded_database(spark).url, options={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    assert load_tables(database, [TableLoad("town", table("id int", 1))]) == [1]
+    assert Database("jdbc:postgresql://host/db").table_options("town")["driver"] == "org.postgresql.Driver"
+
+
 def test_postgresql_truncates_related_tables_together():
     assert emptying_statements("jdbc:postgresql://host/db", ["child", "parent"]) == ["TRUNCATE TABLE child, parent"]
 
