@@ -1,8 +1,7 @@
-"""Evaluate any number of checks on a table in at most three passes over it.
+"""Evaluate any number of checks on a table together.
 
-One aggregation serves all rules on single rows and all plain statistics. One count of values serves all rules
-on uniqueness or distinct values, and the lists of failing values. One ranking serves all quantiles. A pass
-that no rule needs is left out, and every pass aggregates before it shuffles.
+Rules on single rows, on uniqueness and on distinct values share one pass with the lists of failing values.
+Statistics and exact quantiles each add at most one more. Every pass aggregates before it shuffles.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -36,6 +35,8 @@ _FINDINGS = {
     "success": "boolean",
     "failing_values": "array<struct<value:string,count:bigint>>",
 }
+# The label under which the outcomes of rows are counted; those of probes are their numbers.
+_OUTCOMES = -1
 # Parameters that job definitions may carry for other tools. They have no bearing on a result.
 _ANNOTATIONS = (
     "result_format",
@@ -100,8 +101,7 @@ def evaluate(tables: DataFrame | Mapping[str, DataFrame], checks: Sequence[Check
     ]
     findings = [
         _blank_findings(table.sparkSession, probes),
-        _scan_rows(table, probes),
-        *_count_values(table, probes, sample_size),
+        *_count(table, probes, sample_size),
         *_rank_values(table, _of_kind(probes, OverQuantiles)),
         *(probe.measure.result.withColumn("probe", F.lit(probe.number)) for probe in _of_kind(probes, OwnQuery)),
     ]
@@ -113,6 +113,8 @@ def evaluate(tables: DataFrame | Mapping[str, DataFrame], checks: Sequence[Check
         .coalesce(1)
         .groupBy("probe")
         .agg(*(F.max(name).alias(name) for name in _FINDINGS))
+        # The label of the outcomes is no probe.
+        .dropna(subset=["check_name"])
         .withColumn("unexpected_percent", percent("unexpected_count", "considered_count"))
         .withColumn("success", F.coalesce("success", enough_pass, "if_empty"))
         .withColumn("success_overall", F.bool_and("success").over(Window.partitionBy("check_name")))
@@ -171,8 +173,9 @@ def _figure(observed: Column) -> Column:
 
 
 def _blank_findings(spark: SparkSession, probes: Sequence[_Probe]) -> DataFrame:
-    """What each probe is, and zero for the counts that a column without values would leave unset."""
+    """What each probe is, and zero for the counts that an empty table or column would leave unset."""
     zero_counts = {
+        EachRow: ["considered_count", "unexpected_count"],
         NoRepeats: ["considered_count", "distinct_count", "unexpected_count"],
         OverValues: ["considered_count", "distinct_count"],
     }
@@ -184,6 +187,7 @@ def _blank_findings(spark: SparkSession, probes: Sequence[_Probe]) -> DataFrame:
             "column_name": probe.column or probe.check.parameters.get("column"),
             "mostly": probe.check.mostly,
             "if_empty": getattr(probe.measure, "if_empty", True),
+            "element_count": 0,
             **dict.fromkeys(zero_counts.get(type(probe.measure), []), 0),
         }
         for probe in probes
@@ -211,40 +215,67 @@ def _scan_rows(table: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
     )
 
 
-def _count_values(table: DataFrame, probes: Sequence[_Probe], sample_size: int) -> list[DataFrame]:
-    no_repeats = _of_kind(probes, NoRepeats)
-    over_values = _of_kind(probes, OverValues)
+def _count(table: DataFrame, probes: Sequence[_Probe], sample_size: int) -> list[DataFrame]:
     listed = [probe for probe in _of_kind(probes, EachRow) if sample_size and probe.measure.shown is not None]
-    values = {probe.number: probe.measure.value for probe in no_repeats + over_values}
+    values = {probe.number: probe.measure.value for probe in _of_kind(probes, NoRepeats, OverValues)}
     values |= {probe.number: F.when(~probe.measure.passes, probe.measure.shown) for probe in listed}
     if not values:
-        return []
+        return [_scan_rows(table, probes)]
 
+    # Unless statistics need a scan of their own anyway, each row's outcomes are counted as one more value.
+    single_scan = not _of_kind(probes, OverRows)
+    if single_scan:
+        values[_OUTCOMES] = F.concat(*(_outcome_mark(probe.measure) for probe in probes))
     counts = value_counts(table, values).withColumnRenamed("label", "probe")
-    repeated = F.col("rows") > 1
-    findings = []
-    if no_repeats or over_values:
-        whole_column = _is_among(no_repeats + over_values)
-        observed = {probe.number: _figure(probe.measure.observed) for probe in over_values}
-        findings.append(
-            counts.groupBy("probe").agg(
-                F.when(whole_column, total("rows")).alias("considered_count"),
-                F.when(whole_column, F.count("*")).alias("distinct_count"),
-                F.when(_is_among(no_repeats), total("rows", repeated)).alias("unexpected_count"),
-                _per_probe(observed, "double").alias("observed"),
-                _per_probe({probe.number: probe.measure.success for probe in over_values}, "boolean").alias("success"),
-            )
-        )
-    if listed or (sample_size and no_repeats):
-        # As a single condition on the counts, this stays above their shuffle, which both findings then share.
-        allowed_rows = F.when(_is_among(listed), 0).when(_is_among(no_repeats), 1)
-        failing = counts.where(F.coalesce(F.col("rows") > allowed_rows, F.lit(False)))
-        top = top_rows(failing, ["probe"], [F.desc("rows"), "value"], sample_size, "rank")
-        ranked = F.collect_list(F.struct("rank", F.struct("value", F.col("rows").alias("count")).alias("entry")))
-        findings.append(top.groupBy("probe").agg(F.sort_array(ranked)["entry"].alias("failing_values")))
+    findings = [_total_outcomes(counts) if single_scan else _scan_rows(table, probes), _judge_values(counts, probes)]
+    if sample_size:
+        findings.append(_failing_values(counts, listed, _of_kind(probes, NoRepeats), sample_size))
     return findings
 
 
+def _outcome_mark(measure: Measure) -> Column:
+    """One character: 1 for a row that passes, 0 for one that is unexpected, a dash for one not considered."""
+    if not isinstance(measure, EachRow):
+        return F.lit("-")
+    return F.coalesce(F.get(F.expr("array('0', '1')"), measure.passes.cast("int")), F.lit("-"))
+
+
+def _total_outcomes(counts: DataFrame) -> DataFrame:
+    marks = F.split(F.when(F.col("probe") == _OUTCOMES, F.col("value")), "")
+    return (
+        counts.select("rows", F.posexplode(marks).alias("probe", "mark"))
+        .groupBy("probe")
+        .agg(
+            F.sum("rows").alias("element_count"),
+            F.sum(F.when(F.col("mark") != "-", F.col("rows"))).alias("considered_count"),
+            F.sum(F.when(F.col("mark") == "0", F.col("rows"))).alias("unexpected_count"),
+        )
+    )
+
+
+def _judge_values(counts: DataFrame, probes: Sequence[_Probe]) -> DataFrame:
+    no_repeats = _of_kind(probes, NoRepeats)
+    over_values = _of_kind(probes, OverValues)
+    whole_column = _is_among(no_repeats + over_values)
+    observed = {probe.number: _figure(probe.measure.observed) for probe in over_values}
+    return counts.groupBy("probe").agg(
+        F.when(whole_column, total("rows")).alias("considered_count"),
+        F.when(whole_column, F.count("*")).alias("distinct_count"),
+        F.when(_is_among(no_repeats), total("rows", F.col("rows") > 1)).alias("unexpected_count"),
+        _per_probe(observed, "double").alias("observed"),
+        _per_probe({probe.number: probe.measure.success for probe in over_values}, "boolean").alias("success"),
+    )
+
+
+def _failing_values(counts: DataFrame, listed: Sequence[_Probe], no_repeats: Sequence[_Probe], size: int) -> DataFrame:
+    # As a single condition on the counts, this stays above their shuffle, which all findings then share.
+    allowed_rows = F.when(_is_among(listed), 0).when(_is_among(no_repeats), 1)
+    failing = counts.where(F.coalesce(F.col("rows") > allowed_rows, F.lit(False)))
+    top = top_rows(failing, ["probe"], [F.desc("rows"), "value"], size, "rank")
+    ranked = F.collect_list(F.struct("rank", F.struct("value", F.col("rows").alias("count")).alias("entry")))
+    return top.groupBy("probe").agg(F.sort_array(ranked)["entry"].alias("failing_values"))
+
+
 def _rank_values(table: DataFrame, probes: Sequence[_Probe]) -> list[DataFrame]:
     if not probes:
         return []

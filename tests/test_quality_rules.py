@@ -118,8 +118,9 @@ def row_checks() -> list[Check]:
     return [Check(f"{number} {case[0]}", f"expect_{case[0]}", *case[1:3]) for number, case in enumerate(ROW_CASES)]
 
 
-def test_rules_on_rows_count_what_they_should(table):
-    results = evaluate(table(SCHEMA, *ROWS), row_checks())
+@pytest.mark.parametrize("statistics", [[], [Check("sum", "expect_column_sum_to_be_between", "id")]])
+def test_rules_on_rows_count_what_they_should(table, statistics):
+    results = evaluate(table(SCHEMA, *ROWS), row_checks() + statistics).where("check_name != 'sum'")
     assert_rows(
         results.select(
             "check_name", "element_count", "considered_count", "unexpected_count", "unexpected_percent", "success"
@@ -186,10 +187,10 @@ def test_unknown_rule_is_an_error(table):
         evaluate(table(SCHEMA), [Check("hope", "expect_miracles")])
 
 
-def test_the_raw_checks_share_two_scans(spark, small_data):
+def test_the_raw_checks_share_one_scan(spark, small_data):
     results = evaluate(read_table(spark, small_data, "listings"), RAW_CHECKS, sample_size=20)
     assert len(results.collect()) == 23
-    assert plan_of(results).split("Initial Plan")[0].count("FileScan") == 2
+    assert plan_of(results).split("Initial Plan")[0].count("FileScan") == 1
 
 
 def test_each_run_of_a_check_adds_a_file_of_complete_events(spark, tmp_path):
