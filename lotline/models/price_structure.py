@@ -1,23 +1,19 @@
 """What prices are made of: plausible bounds per market, effects of place, time and type, and an index."""
 
-from itertools import permutations
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.numbers import ratio
 from lotline.functions.text import is_zipcode
 from lotline.market.levels import MARKET, priced
 from lotline.operators.clipping import sigma_clip
-from lotline.operators.least_squares import solve_normal_equations
+from lotline.operators.least_squares import matrix_term, solve_normal_equations, target_term
 from lotline.scratch import materialize
 from lotline.warehouse.labels import with_deal
 
 
-def _term(row: Column, column: Column | None, weight: Column) -> Column:
-    return F.struct(row.alias("row"), F.lit(column).alias("column"), weight.cast("double").alias("weight"))
-
-
 def unit_price_bounds(properties: DataFrame, sigmas: float = 3.0, min_properties: int = 5) -> DataFrame:
     """The typical price per square metre of each market and its bounds, once extreme values are clipped."""
     offers = priced(properties).withColumn("log_price", F.log(ratio("price", "area")))
@@ -41,9 +37,8 @@ def unit_price_bounds(properties: DataFrame, sigmas: float = 3.0, min_properties
 def price_effects(properties: DataFrame, transaction_types: DataFrame, ridge: float = 1.0) -> DataFrame:
     """The ``multiplier`` of every zip code, month and item type on the sale price per square metre.
 
-    This is the exact ridge regression of the log price on the three factors. Given the other effects, a zip
-    code's effect is a shrunk mean of its own rows. Substituting that (a Schur complement) leaves equations in
-    the months and item types alone, which Spark sums up; the many zip codes then follow by one aggregation.
+    This is the exact ridge regression of the log price on the three factors. Spark reduces the properties to
+    counts per pair of levels, which no longer grow with the table, and the regression has one unknown per level.
     """
     price, area = F.col("price"), F.col("area")
     sales = (
@@ -51,47 +46,25 @@ def price_effects(properties: DataFrame, transaction_types: DataFrame, ridge: fl
         .where((area > 0) & price.between(10 * area, 100_000 * area) & is_zipcode("zipcode"))
         .dropna(subset=["start_date", "id_item_type"])
     )
-    month = F.format_string("month:%04d-%02d", F.year("start_date"), F.month("start_date"))
-    item_type = F.concat(F.lit("item_type:"), "id_item_type")
+    factors = {"zipcode": "zipcode", "month": F.substring_index("start_date", "-", 2), "item_type": "id_item_type"}
     cells = materialize(
-        sales.groupBy("zipcode", month.alias("month"), item_type.alias("item_type")).agg(
-            F.count("*").alias("rows"), F.sum(F.log(ratio(price, area))).alias("sum")
+        sales.groupBy(*(F.concat(F.lit(f"{name}:"), level).alias(name) for name, level in factors.items())).agg(
+            F.count("*").alias("rows"), F.sum(F.log(ratio(price, area))).alias("log_prices")
         )
     )
-    overall_mean = cells.agg(F.sum("sum") / F.sum("rows")).first()[0] or 0.0
-    rows, level = F.col("rows"), F.col("level")
+    overall_mean = cells.agg(F.sum("log_prices") / F.sum("rows")).scalar()
+    terms = [matrix_term(F.col(a), F.col(b), F.col("rows")) for a, b in combinations_with_replacement(factors, 2)]
+    terms += [target_term(F.col(name), F.col("centred")) for name in factors]
+    centred = cells.withColumn("centred", F.col("log_prices") - F.col("rows") * overall_mean)
+    effects = solve_normal_equations(centred, terms, ridge).toDF("level", "rows", "effect")
 
-    # One row per zip code and month or item type, so a zip code has no more rows than those have levels.
-    by_zipcode = Window.partitionBy("zipcode")
-    links = materialize(
-        cells.withColumn("level", F.explode(F.array("month", "item_type")))
-        .groupBy("zipcode", "level")
-        .agg(F.sum(rows).alias("rows"), F.sum(F.col("sum") - rows * overall_mean).alias("sum"))
-        .withColumns({f"zipcode_{name}": F.sum(name).over(by_zipcode) / 2 for name in ("rows", "sum")})
-    )
-    share = rows / (F.col("zipcode_rows") + ridge)
-    own_terms = F.array(_term(level, level, rows), _term(level, None, F.col("sum") - share * F.col("zipcode_sum")))
-    cell_terms = F.array(*(_term(F.col(a), F.col(b), rows) for a, b in permutations(["month", "item_type"])))
-    through_zipcode = F.transform("peers", lambda peer: _term(level, peer["level"], -share * peer["rows"]))
-    terms = (
-        links.withColumn("peers", F.collect_list(F.struct(level, rows)).over(by_zipcode))
-        .select(F.inline(F.concat(own_terms, through_zipcode)))
-        .union(cells.select(F.inline(cell_terms)))
-    )
-    solved = links.join(solve_normal_equations(terms, ridge).toDF("level", "effect"), "level")
-
-    explained = F.sum(rows * F.col("effect"))
-    zipcodes = solved.groupBy(F.concat(F.lit("zipcode:"), "zipcode").alias("level")).agg(
-        F.max("zipcode_rows").cast("long").alias("rows"),
-        ((F.max("zipcode_sum") - explained) / (F.max("zipcode_rows") + ridge)).alias("effect"),
-    )
-    others = solved.groupBy(level).agg(F.sum(rows).alias("rows"), F.max("effect").alias("effect"))
-    by_factor = Window.partitionBy(F.substring_index(level, ":", 1))
-    return zipcodes.unionByName(others).select(
-        F.substring_index(level, ":", 1).alias("factor"),
-        F.substring_index(level, ":", -1).alias("factor_level"),
-        rows.alias("property_count"),
-        F.exp(F.col("effect") - explained.over(by_factor) / F.sum(rows).over(by_factor)).alias("multiplier"),
+    by_factor = Window.partitionBy("factor")
+    mean_effect = F.sum(F.col("rows") * F.col("effect")).over(by_factor) / F.sum("rows").over(by_factor)
+    return effects.withColumn("factor", F.substring_index("level", ":", 1)).select(
+        "factor",
+        F.substring_index("level", ":", -1).alias("factor_level"),
+        F.col("rows").cast("long").alias("property_count"),
+        F.exp(F.col("effect") - mean_effect).alias("multiplier"),
     )
 
 
@@ -103,11 +76,9 @@ def repeat_index(history: DataFrame, ridge: float = 0.001, max_factor: int = 2)
     history to one row per pair of months, and the regression has one unknown per month.
     """
     by_month = Window.partitionBy("id_property").orderBy("later")
-    earlier = F.col("earlier")
-    later = F.col("later")
-    price = F.col("price")
-    before = F.col("price_before")
-    moves = materialize(
+    earlier, later = F.col("earlier"), F.col("later")
+    price, before = F.col("price"), F.col("price_before")
+    moves = (
         history.where(F.col("change_price") > 0)
         .dropna(subset=["id_property", "change_date"])
         .groupBy("id_property", F.trunc("change_date", "month").alias("later"))
@@ -118,19 +89,13 @@ def repeat_index(history: DataFrame, ridge: float = 0.001, max_factor: int = 2)
         .agg(F.count("*").alias("pairs"), F.sum(F.log(ratio(price, before))).alias("growth"))
     )
     pairs, growth = F.col("pairs"), F.col("growth")
-    terms = F.array(
-        *(_term(month, month, pairs) for month in (earlier, later)),
-        _term(earlier, later, -pairs),
-        _term(later, earlier, -pairs),
-        _term(earlier, None, -growth),
-        _term(later, None, growth),
-    )
-    levels = solve_normal_equations(moves.select(F.inline(terms)), ridge).toDF("month_start", "level")
-    months = moves.select(F.explode(F.array(earlier, later)).alias("month_start"), pairs)
-    base_level = F.first("level").over(Window.orderBy("month_start"))
-    return (
-        months.groupBy("month_start")
-        .agg(F.sum(pairs).alias("pair_count"))
-        .join(levels, "month_start")
-        .select("month_start", "pair_count", (100 * F.exp(F.col("level") - base_level)).alias("price_index"))
-    )
+    terms = [
+        matrix_term(earlier, earlier, pairs),
+        matrix_term(later, later, pairs),
+        matrix_term(earlier, later, -pairs),
+        target_term(earlier, -growth),
+        target_term(later, growth),
+    ]
+    levels = solve_normal_equations(moves, terms, ridge).toDF("month_start", "pair_count", "level")
+    index = 100 * F.exp(F.col("level") - F.first("level").over(Window.orderBy("month_start")))
+    return levels.select("month_start", F.col("pair_count").cast("long"), index.alias("price_index"))

@@ -4,69 +4,72 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.numbers import total
 from lotline.operators.joins import lookup_join
 from lotline.scratch import store
 
 _TOLERANCE = 1e-13
 
+_Product = Callable[[np.ndarray], np.ndarray]
 
-def solve_normal_equations(terms: DataFrame, ridge: float) -> DataFrame:
-    """Solve ``(A + ridge * I) x = b`` for a symmetric, positive semi-definite ``A`` by conjugate gradients.
 
-    Each row of ``terms`` adds its ``weight`` to ``A[row, column]``, or to ``b[row]`` if ``column`` is null.
-    The result has one row per unknown: ``row`` and ``solution``. Only the model's coefficients are held in
-    memory, along with the summed matrix if it is measured to be small; a larger one is multiplied by Spark.
+def matrix_term(row: Column, column: Column, weight: Column) -> Column:
+    """Adds ``weight`` to the matrix at ``row`` and ``column``, and so also at the mirrored place."""
+    return F.struct(row.alias("row"), column.alias("column"), weight.cast("double").alias("weight"))
+
+
+def target_term(row: Column, weight: Column) -> Column:
+    """Adds ``weight`` to the right-hand side at ``row``."""
+    return matrix_term(row, F.lit(None), weight)
+
+
+def solve_normal_equations(df: DataFrame, terms: list[Column], ridge: float) -> DataFrame:
+    """Solve ``(A + ridge * I) x = b`` by conjugate gradients, each row of ``df`` adding its ``terms`` to A and b.
+
+    The result has one row per unknown: ``row``, its entry on the ``diagonal`` of A, and its ``solution``. Only these
+    coefficients are held in memory, along with the summed matrix if it is measured to be small. A larger matrix is
+    multiplied by Spark.
     """
-    spark = terms.sparkSession
-    summed = store(terms.groupBy("row", "column").agg(F.sum("weight").cast("double").alias("weight")))
-    matrix = summed.table.where(F.col("column").isNotNull())
+    summed = store(df.select(F.inline(F.array(*terms))).groupBy("row", "column").agg(F.sum("weight").alias("weight")))
+    row, column = F.col("row"), F.col("column")
     unknowns = (
-        summed.table.groupBy("row")
-        .agg(
-            F.sum(F.when(F.col("column").isNull(), F.col("weight")).otherwise(0.0)).alias("target"),
-            F.sum(F.when(F.col("column") == F.col("row"), F.col("weight")).otherwise(0.0)).alias("diagonal"),
-        )
+        summed.table.groupBy(row)
+        .agg(total("weight", column.isNull()).alias("target"), total("weight", column == row).alias("diagonal"))
         .toArrow()
         .sort_by("row")
     )
-    names = unknowns["row"].combine_chunks()
-
-    def add_up(rows: pa.ChunkedArray, values: np.ndarray) -> np.ndarray:
-        return np.bincount(_positions(rows, names), values, len(names))
-
-    if summed.is_small:
-        entries = matrix.toArrow().sort_by([("row", "ascending"), ("column", "ascending")])
-        weights = entries["weight"].to_numpy()
-        columns = _positions(entries["column"], names)
-
-        def multiply(vector: np.ndarray) -> np.ndarray:
-            return add_up(entries["row"], weights * vector[columns])
-    else:
-
-        def multiply(vector: np.ndarray) -> np.ndarray:
-            factors = spark.createDataFrame(pa.table({"column": names, "factor": vector}))
-            products = lookup_join(matrix, factors, "column").groupBy("row")
-            sums = products.agg(F.sum(F.col("weight") * F.col("factor")).alias("sum")).toArrow()
-            return add_up(sums["row"], sums["sum"].to_numpy())
-
-    solution = _conjugate_gradients(
-        lambda vector: multiply(vector) + ridge * vector,
-        unknowns["target"].to_numpy(),
-        unknowns["diagonal"].to_numpy() + ridge,
-    )
-    return spark.createDataFrame(pa.table({"row": names, "solution": solution}))
+    one_half = summed.table.where(column != row)
+    off_diagonal = one_half.union(one_half.select(column, row, "weight"))
+    product = (_product_in_memory if summed.is_small else _product_by_spark)(off_diagonal, unknowns["row"])
+
+    diagonal = unknowns["diagonal"].to_numpy() + ridge
+    solution = _conjugate_gradients(lambda x: product(x) + diagonal * x, unknowns["target"].to_numpy(), diagonal)
+    solved = unknowns.select(["row", "diagonal"]).append_column("solution", pa.array(solution))
+    return df.sparkSession.createDataFrame(solved)
+
+
+def _product_in_memory(matrix: DataFrame, names: pa.ChunkedArray) -> _Product:
+    entries = matrix.toArrow().sort_by([("row", "ascending"), ("column", "ascending")])
+    rows, columns = (pc.index_in(entries[side], names).to_numpy() for side in ("row", "column"))
+    weights = entries["weight"].to_numpy()
+    return lambda vector: np.bincount(rows, weights * vector[columns], len(names))
+
 
+def _product_by_spark(matrix: DataFrame, names: pa.ChunkedArray) -> _Product:
+    def product(vector: np.ndarray) -> np.ndarray:
+        factors = matrix.sparkSession.createDataFrame(pa.table({"column": names, "factor": vector}))
+        by_row = lookup_join(matrix, factors, "column").groupBy("row")
+        sums = by_row.agg(F.sum(F.col("weight") * F.col("factor")).alias("sum")).toArrow()
+        return np.bincount(pc.index_in(sums["row"], names).to_numpy(), sums["sum"].to_numpy(), len(names))
 
-def _positions(values: pa.ChunkedArray, names: pa.Array) -> np.ndarray:
-    return np.searchsorted(names.to_numpy(zero_copy_only=False), values.to_numpy())
+    return product
 
 
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
+def _conjugate_gradients(multiply: _Product, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
     solution = np.zeros(len(target))
     residual = target
     direction = residual / diagonal

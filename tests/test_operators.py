@@ -18,7 +18,7 @@ from lotline.operators.components import connected_components
 from lotline.operators.dimensions import dimension_table, new_members
 from lotline.operators.frequencies import value_counts
 from lotline.operators.joins import join_on, lookup_join, tiled_join
-from lotline.operators.least_squares import solve_normal_equations
+from lotline.operators.least_squares import matrix_term, solve_normal_equations, target_term
 from lotline.operators.numbering import number_rows, unique_ids
 from lotline.operators.ordered import Running, with_neighbours, with_running
 from lotline.operators.quantiles import median, quantile, value_ranks
@@ -176,10 +176,10 @@ def test_clipping_repeats_until_nothing_is_removed(spark, table, task_rows):
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "100000"])
 def test_normal_equations_are_solved_exactly(spark, table, broadcast_bytes):
-    matrix, target = np.array([[4.0, -4.0, 0.0], [-4.0, 5.0, -1.0], [0.0, -1.0, 1.0]]), [1.0, -3.0, 2.0]
-    terms = [(i, j, matrix[i, j] / 2) for i in range(3) for j in range(3)] * 2 + [
-        (i, None, target[i]) for i in range(3)
-    ]
+    matrix = np.array([[4.0, -4.0, 0.0], [-4.0, 5.0, -1.0], [0.0, -1.0, 1.0]])
+    target = [1.0, -3.0, 2.0]
+    halves = [(i, j, matrix[i, j] / 2, (i == j) * target[i] / 2) for i in range(3) for j in range(i, 3)] * 2
+    terms = [matrix_term(F.col("i"), F.col("j"), F.col("a")), target_term(F.col("i"), F.col("b"))]
     with configured(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
-        solved = solve_normal_equations(table("row int, column int, weight double", *terms), 0.001)
-    assert_rows(solved, enumerate(np.linalg.solve(matrix + 0.001 * np.eye(3), target).tolist()))
+        solved = solve_normal_equations(table("i int, j int, a double, b double", *halves), terms, 0.001)
+    assert_rows(solved, zip(range(3), [4.0, 5.0, 1.0], np.linalg.solve(matrix + 0.001 * np.eye(3), target).tolist()))
