@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotline.functions.dates import real_day
 from lotline.functions.text import starts_with_zipcode
 from lotline.operators.joins import lookup_join
+from lotline.session import configured
 from lotline.sinks.files import write_files
 
 
@@ -40,5 +41,7 @@ def split_listings(raw: DataFrame, path: str, mode: str = "errorifexists") -> Da
     """
     status = F.when(F.col("reasons").isNull(), "valid").otherwise("quarantined")
     judged = with_faults(raw).withColumn("status", status)
-    write_files(judged, path, mode=mode, partition_by=["status"], options={"partitionOverwriteMode": "static"})
+    # With both files open at once, a task need not sort its rows by status.
+    with configured(raw.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        write_files(judged, path, mode=mode, partition_by=["status"], options={"partitionOverwriteMode": "static"})
     return raw.sparkSession.read.schema(judged.schema).parquet(path)

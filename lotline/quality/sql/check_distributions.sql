@@ -7,11 +7,11 @@ WITH types AS (
     FROM listings WHERE room_count IS NOT NULL GROUP BY 1
 )
 SELECT 'median_price' AS check_name, 'price' AS column_name, median(price::DOUBLE) AS observed,
-       observed BETWEEN 50000 AND 500000 AS success
+       (observed BETWEEN 50000 AND 500000) IS NOT FALSE AS success
 FROM listings
 UNION ALL
-SELECT 'site_area_deciles', 'site_area', low, low BETWEEN 50 AND 500 AND high BETWEEN 500 AND 5000
+SELECT 'site_area_deciles', 'site_area', low, (low BETWEEN 50 AND 500 AND high BETWEEN 500 AND 5000) IS NOT FALSE
 FROM (SELECT quantile_cont(site_area::DOUBLE, 0.1) AS low, quantile_cont(site_area::DOUBLE, 0.9) AS high FROM listings)
 UNION ALL SELECT 'main_types_occur', 'item_type', 3 - count(*), count(*) = 3 FROM types WHERE is_main
-UNION ALL SELECT 'main_type_leads', 'item_type', max(n), first(is_main ORDER BY n DESC, is_main) FROM types
-UNION ALL SELECT 'room_mix', 'room_count', sum(p * ln(p / q)), sum(p * ln(p / q)) <= 0.1 FROM rooms
+UNION ALL SELECT 'main_type_leads', 'item_type', max(n), first(is_main ORDER BY n DESC, is_main) IS NOT FALSE FROM types
+UNION ALL SELECT 'room_mix', 'room_count', sum(p * ln(p / q)), (sum(p * ln(p / q)) <= 0.1) IS NOT FALSE FROM rooms

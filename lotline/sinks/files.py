@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,11 +36,17 @@ def write_files(
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     options: Mapping[str, object] | None = None,
+    constants: Mapping[str, Column] | None = None,
 ) -> int:
-    """Write files and return the number of rows. Of partitions, an overwrite replaces those that get rows."""
+    """Write files and return the number of rows. Of partitions, an overwrite replaces those that get rows.
+
+    ``constants`` are added as the very last step. Only there does Spark see that a partition column has a single
+    value, and spare itself sorting all rows by it.
+    """
     written = Observation()
-    writer = df.observe(written, F.count("*").alias("rows")).write.format(format).mode(mode)
-    writer.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic").options(**(options or {})).save(path)
+    rows = df.observe(written, F.count("*").alias("rows")).withColumns(dict(constants or {}))
+    writer = rows.write.format(format).mode(mode).partitionBy(*partition_by)
+    writer.options(partitionOverwriteMode="dynamic").options(**(options or {})).save(path)
     return written.get["rows"]
 
 
@@ -67,25 +73,25 @@ def write_days(
     and ``table_name`` makes the folder known to the catalog. An overwrite keeps all other partitions.
     """
     partitions = [*as_list(partition_by), DAY_COLUMN]
-    stamped = day is not None or DAY_COLUMN not in df.columns
-    single_partition = stamped and len(partitions) == 1
-    if stamped:
+    stamp = {}
+    if day is not None or DAY_COLUMN not in df.columns:
         day = as_day(day)
-        df = df.withColumn(DAY_COLUMN, F.lit(day.isoformat()).cast("date"))
+        stamp = {DAY_COLUMN: F.lit(day.isoformat()).cast("date")}
+    varying = [name for name in partitions if name not in stamp]
     if columns:
-        df = df.select(*dict.fromkeys([*columns, *partitions]))
+        df = df.select(*dict.fromkeys(name for name in [*columns, *varying] if name not in stamp))
     if file_count:
         df = df.repartition(file_count)
     elif partition_by:
         # Gathers each small partition into one file and lets adaptive execution split the large ones.
-        df = df.hint("rebalance", *partitions)
+        df = df.hint("rebalance", *varying)
 
-    rows = write_files(df, path, "parquet", mode, partitions)
-    if rows == 0 and single_partition and mode == "overwrite":
+    rows = write_files(df, path, "parquet", mode, partitions, constants=stamp)
+    if rows == 0 and not varying and mode == "overwrite":
         # Spark replaces no partition for which it has no row, but an empty delivery must replace its day.
         write_files(df.drop(DAY_COLUMN).limit(0), day_folder(path, day), mode=mode)
     if table_name:
-        register_table(df.sparkSession, table_name, path, df.schema, partitions)
+        register_table(df.sparkSession, table_name, path, df.withColumns(stamp).schema, partitions)
     return rows
 
 
