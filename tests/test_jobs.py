@@ -102,6 +102,20 @@ def test_group_runs_enabled_jobs_in_order_and_reports_errors(spark):
     assert "Unknown input 'nothing'" in reports[0].error and all(report.seconds >= 0 for report in reports)
 
 
+def test_a_group_that_runs_past_midnight_stays_on_one_day(spark, monkeypatch):
+    calendar = (date(2025, 8, day) for day in range(26, 31))
+    monkeypatch.setattr("lotline.plans.jobs.as_day", lambda day: day or next(calendar))
+    seen = []
+
+    def note(session, day):
+        seen.append(day)
+        return session.range(1)
+
+    step = {"name": "noted", "parameters": {"function_name": note, "function_parameters": {"day": "${day}"}}}
+    run_jobs(spark, [{"transforms": [step]}] * 2)
+    assert seen == ["2025-08-26"] * 2
+
+
 def test_only_a_blocking_check_stops_a_job(spark, tmp_path):
     def job(blocking: bool) -> dict:
         check = {"rule": "tests.test_jobs:is_even", "columns": "id", "blocking": blocking}
