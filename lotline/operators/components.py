@@ -6,14 +6,11 @@ Contractions", 2018). A pass consists of aggregations and lookups only, so a nod
 neighbours is no burden, and its result is written to shared storage.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline import settings
 from lotline.operators.joins import lookup_join
-from lotline.scratch import Stored, materialize, store
+from lotline.scratch import Stored, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,16 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     graph = _distinct_edges(edges)
     contractions = []
-    for seed in count():
-        if graph.rows <= settings.task_rows(edges.sparkSession):
-            break
-        contractions.append(_join_neighbours(graph.table, seed))
+    while graph.rows or not contractions:
+        contractions.append(_join_neighbours(graph.table, seed=len(contractions)))
         graph = _distinct_edges(_relabel(_relabel(graph.table, "a", contractions[-1]), "b", contractions[-1]))
 
-    labels = _solve_remainder(graph.table)
+    labels = contractions.pop()
     for contraction in reversed(contractions):
-        labels = _relabel(contraction.table, "component", store(labels))
-    return materialize(labels)
+        labels = store(_relabel(contraction.table, "component", labels))
+    return labels.table
 
 
 def _distinct_edges(edges: DataFrame) -> Stored:
@@ -53,28 +48,3 @@ def _join_neighbours(edges: DataFrame, seed: int) -> Stored:
 def _relabel(df: DataFrame, column: str, labels: Stored) -> DataFrame:
     renamed = labels.reshaped(labels.table.toDF(column, "_label"))
     return lookup_join(df, renamed, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _solve_remainder(edges: DataFrame) -> DataFrame:
-    """Finish a graph that was measured to fit one task, which saves the long tail of nearly empty passes."""
-
-    # Defined here so that it is sent to the executors by value and they need not have this package.
-    def label(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -1,17 +1,16 @@
 """Joins that withstand hot keys."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline import settings
-from lotline.functions.columns import all_of, as_list
+from lotline.functions.columns import all_of, as_list, quoted
 from lotline.scratch import Stored, store
 
-# A key outside the hottest thousand holds less than a thousandth of the rows and is joined unsalted.
-_MOST_SALTED_KEYS = 1000
 # Sampled rows that stand for one task's worth of a key.
 _SAMPLES_PER_TASK = 100
 # Several tiles per task even out the chance of hashing.
@@ -21,7 +20,7 @@ _TILES_PER_TASK = 4
 def lookup_join(
     rows: DataFrame, table: DataFrame | Stored, on: str | Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key.
+    """Join ``rows`` to a ``table`` that has one row per key, or few.
 
     The table is written down and measured. If it is small it is broadcast. Otherwise both sides are
     shuffled, the rows of each hot key being spread over many tasks that each get a copy of its table row.
@@ -41,12 +40,14 @@ def lookup_join(
     if not hot_hashes:
         return join_on(rows, stored.table, keys, how, match_nulls)
 
-    # The salt is the task itself, because hashing it would pile several shares of a hot key on one task. It
-    # comes from the input partition, which unlike a random number is the same when a lost task runs again.
+    # The salt is the task itself, because hashing it would pile several shares of a hot key on one task. Unlike a
+    # random number, it is the same when a lost task runs again. The row's content spreads a key that lies in one input
+    # partition, and the partition spreads rows that are all alike.
     tasks = settings.shuffle_partitions(spark)
     is_hot = key_hash.isin(hot_hashes)
     own_task = F.pmod(key_hash, F.lit(tasks)).cast("int")
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(own_task))
+    any_task = (F.pmod(_row_hash(rows), F.lit(tasks)) + F.spark_partition_id()) % tasks
+    spread = rows.withColumn("_salt", F.when(is_hot, any_task).otherwise(own_task))
     all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(own_task))
     copies = stored.table.withColumn("_salt", F.explode(all_tasks))
     spread = spread.repartitionById(tasks, "_salt")
@@ -101,10 +102,18 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of the columns that Spark can hash, which are those without maps or variants."""
+    return F.hash(*(quoted(name) for name, data_type in rows.dtypes if not re.search(r"map<|\bvariant\b", data_type)))
+
+
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """Hashes of the keys that a sample shows to have more rows than one task should take."""
+    """Hashes of the keys that a sample shows to have more rows than one task should take.
+
+    With n tasks only the n hottest matter, since any other key has fewer rows than the average task gets anyway.
+    """
     limit = settings.task_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_TASK / limit)
     counts = rows.select(key_hash.alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS)
-    return [row.hash for row in hottest.collect()]
+    hot = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+    return [row.hash for row in hot.limit(settings.shuffle_partitions(rows.sparkSession)).collect()]

@@ -21,8 +21,8 @@ from lotline.operators.joins import lookup_join
 from lotline.operators.ranking import top_rows
 from lotline.scratch import store
 
-# Slices get longer rather than more numerous than this, which bounds the sample and the list of cuts.
-_MOST_SLICES = 20_000
+# More slices than this for each task would balance no better. It bounds the sample and the list of cuts.
+_MOST_SLICES_PER_TASK = 8
 # Sampled rows from one cut to the next, and so also the fewest rows that lie between two cuts.
 _SAMPLES_PER_SLICE = 16
 
@@ -102,7 +102,8 @@ def _slice_groups(
 ) -> tuple[DataFrame, DataFrame | None]:
     """All rows and those of the groups that were cut, with their ``_slice``; ``(rows, None)`` if none was."""
     rows, row_count, _ = store(df)
-    slice_rows = max(settings.task_rows(df.sparkSession), row_count // _MOST_SLICES)
+    most_slices = _MOST_SLICES_PER_TASK * settings.shuffle_partitions(df.sparkSession)
+    slice_rows = max(settings.task_rows(df.sparkSession), row_count // most_slices)
     if row_count <= slice_rows:
         return rows, None
 
