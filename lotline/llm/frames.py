@@ -7,21 +7,20 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.columns import as_column, quoted
+from lotline.functions.columns import as_column
 
 
 def set_aside(table: DataFrame, /, **inputs: Column) -> DataFrame:
     """A table to work in: ``inputs``, and the caller's columns under numbers so that no name can clash."""
-    own = [quoted(name).alias(f"_{position}") for position, name in enumerate(table.columns)]
-    return table.select(*own, *(value.alias(name) for name, value in inputs.items()))
+    numbers = [f"_{position}" for position in range(len(table.columns))]
+    return table.select("*", *inputs.values()).toDF(*numbers, *inputs)
 
 
 def restore(work: DataFrame, table: DataFrame, /, *names: str, **values: Column | str) -> DataFrame:
-    """Undo :func:`set_aside`: the columns of ``table``, then the results, which replace their namesakes."""
-    results = {**{name: name for name in names}, **values}
-    replaced = {name.lower() for name in results}
-    own = [F.col(f"_{at}").alias(name) for at, name in enumerate(table.columns) if name.lower() not in replaced]
-    return work.select(*own, *(as_column(value).alias(name) for name, value in results.items()))
+    """Undo :func:`set_aside`: the columns of ``table`` and the results, each in its namesake's place or at the end."""
+    results = {name.lower(): as_column(value).alias(name) for name, value in [*zip(names, names), *values.items()]}
+    own = [results.pop(name.lower(), F.col(f"_{position}").alias(name)) for position, name in enumerate(table.columns)]
+    return work.select(*own, *results.values())
 
 
 def computed_once(df: DataFrame, /, **values: Column) -> DataFrame:

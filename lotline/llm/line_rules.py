@@ -87,7 +87,18 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text:
     ``base_failed`` marks documents that are too short or too repetitive; null and empty texts are too short.
     Every row is judged alone and on its whole text, in time n log n, so repeated rows get equal results.
     """
-    work, cleaning = _with_judged_lines(set_aside(docs, text=text_of(text)), rules)
+    work, results = _assessed(set_aside(docs, text=text_of(text)), rules)
+    return restore(work, docs, **results)
+
+
+def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
+    """The rows that :func:`assess_quality` keeps, with their text cleaned and no other column changed or added."""
+    work, results = _assessed(set_aside(docs, text=text_of(text)), rules)
+    return restore(work.where(results["kept"]), docs, **{text: results["clean_text"]})
+
+
+def _assessed(work: DataFrame, rules: QualityRules) -> tuple[DataFrame, dict[str, Column]]:
+    work, cleaning = _with_judged_lines(work, rules)
     work = computed_once(
         work,
         words=spaced_words(F.col("text")),
@@ -106,7 +117,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text:
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * words)
     kept = ~base_failed & ~cleaning["lost_too_much"]
-    return restore(work, docs, *statistics, base_failed=base_failed, kept=kept, **cleaning)
+    return work, {**{name: F.col(name) for name in statistics}, "base_failed": base_failed, "kept": kept, **cleaning}
 
 
 def _with_judged_lines(work: DataFrame, rules: QualityRules) -> tuple[DataFrame, dict[str, Column]]:

@@ -9,14 +9,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.llm.decontamination import find_contamination
+from lotline.llm.license_scan import scan_licenses, word_weights
 from lotline.llm.line_rules import assess_quality
+from lotline.llm.mixing import Mix, cycling_weights, plan_mix
 from lotline.llm.quality_classifier import fit_quality_model, score_quality
 from lotline.llm.secret_scan import PATTERNS, find_secrets, fit_randomness, labelled_samples
 from lotline.llm.sharding import arrange_shards
+from lotline.llm.simhash import near_duplicate_groups
 from lotline.llm.token_counts import count_tokens
+from lotline.llm.url_reputation import UrlRule, judge_urls, weak_page_labels
 from lotline.tables import table_path
 
 SHARDS = 64
+TRAINING_MIX = Mix(cycling_weights(5, 2, 1), total_share=1.5, max_epochs=2.0)
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 QUALITY_THRESHOLD = 0.3
@@ -37,6 +50,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.withColumn("clean_sha256", F.sha2("clean_text", 256)).drop("text", "clean_text")
 
 
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its fingerprint and the smallest id in its group of near duplicates."""
+    groups = near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials in each document, without repeating them."""
     docs = _texts(spark, data_dir)
@@ -60,6 +79,12 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrange_shards(read_corpus_table(spark, data_dir, "documents"), SHARDS)
 
 
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the URL rules, or else by how often its host's pages are junk or spam."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages.select("page_id", "url"), weak_page_labels(pages), URL_RULES)
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from four fifths of the labels and score every document."""
     docs = _texts(spark, data_dir)
@@ -69,8 +94,45 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell where each document names a licence, which notices it has, and how well the best of them matches."""
+    docs = _texts(spark, data_dir)
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(docs, word_weights(docs)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").cast("long").alias("first_word"),
+        F.array_max("mentions.start").cast("long").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many words the training mix takes from each document."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return plan_mix(docs, TRAINING_MIX).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's bytes and tokens. The tokenizer's folder is by default ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return count_tokens(_texts(spark, data_dir), path).select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in 13-word passages of the benchmark, and the items they come from."""
+    return find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )

@@ -11,6 +11,7 @@ from lotline.functions.columns import quoted
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # The ASCII characters that are neither letters nor digits. Everything beyond ASCII belongs to words.
 _ASCII_MARKS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_TO_PLAIN = string.ascii_uppercase + _ASCII_MARKS, string.ascii_lowercase + " " * len(_ASCII_MARKS)
 
 
 def text_of(column: str) -> Column:
@@ -18,6 +19,11 @@ def text_of(column: str) -> Column:
     return F.coalesce(quoted(column).cast("string"), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A to Z only, which does not depend on a locale or a Unicode version."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def spaced_words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     for space in "\t\n\v\f\r":
@@ -26,9 +32,13 @@ def spaced_words(text: Column) -> Column:
 
 
 def plain_words(text: Column) -> Column:
-    """The words without ASCII punctuation. Only A to Z are lower-cased, which no locale or Unicode version changes."""
-    plain = F.translate(text, string.ascii_uppercase + _ASCII_MARKS, string.ascii_lowercase + " " * len(_ASCII_MARKS))
-    return F.array_remove(F.split(plain, " "), "")
+    """The words without ASCII punctuation, with A to Z in lower case."""
+    return F.array_remove(F.split(F.translate(text, *_TO_PLAIN), " "), "")
+
+
+def plain_words_of(phrase: str) -> list[str]:
+    """The :func:`plain_words` of a phrase in the settings."""
+    return [word for word in phrase.translate(str.maketrans(*_TO_PLAIN)).split(" ") if word]
 
 
 def indices(array: Column) -> Column:
