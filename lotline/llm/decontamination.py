@@ -95,7 +95,8 @@ def _overlap_per_text(work: DataFrame, benchmark: DataFrame, overlap: Overlap) -
     )
     n_hit = F.size("hits").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= overlap.min_hit_percent * F.col("n_words"))
-    return per_text.withColumns({"n_hit": n_hit, "spans": _runs(F.col("hits")), "contaminated": contaminated}).drop("hits")
+    verdicts = {"n_hit": n_hit, "spans": _runs(F.col("hits")), "contaminated": contaminated}
+    return per_text.withColumns(verdicts).drop("hits")
 
 
 def _starts(words: Column, width: int) -> Column:
@@ -111,7 +112,7 @@ def _needed(words: Column, overlap: Overlap) -> Column:
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     items = benchmark.select(quoted("item_id").cast("string").alias("item"), text_of("text").alias("text"))
     items = computed_once(items, words=plain_words(F.col("text"))).where(F.size("words") > 0)
-    windows = F.transform(_starts(F.col("words"), width), lambda start: F.array_join(F.slice("words", start, width), " "))
+    windows = F.transform(_starts(F.col("words"), width), lambda at: F.array_join(F.slice("words", at, width), " "))
     return items.select(F.explode(F.array_distinct(windows)).alias("window"), "item")
 
 
@@ -154,7 +155,8 @@ def _candidates(places: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Per text, the windows that share a prefix shingle with it and have room at the start that this implies."""
     start, room = F.col("position") - F.col("offset"), F.col("n_words") - F.col("length")
     bounded = lookup_join(places, prefixes, "shingle").where((room >= 0) & start.between(0, room))
-    return bounded.groupBy("digest").agg(F.collect_set(F.struct(start.alias("start"), "length", "window")).alias("tries"))
+    tries = F.collect_set(F.struct(start.alias("start"), "length", "window"))
+    return bounded.groupBy("digest").agg(tries.alias("tries"))
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, overlap: Overlap) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import as_column
+from lotline.llm.text import text_of
 
 
 def set_aside(table: DataFrame, /, **inputs: Column) -> DataFrame:
@@ -37,11 +38,11 @@ def number_array(values: Iterable[float], element_type: str) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
 
 
-def lowest_hashes(df: DataFrame, key: Column, count: int) -> DataFrame:
-    """A repeatable sample: the rows of the ``count`` distinct keys with the lowest hashes."""
-    hashed = F.xxhash64(key)
-    lowest = df.select(hashed.alias("hash")).distinct().orderBy("hash").limit(count)
-    return df.where(hashed <= F.lit(lowest.agg(F.max("hash")).first()[0]))
+def text_sample(docs: DataFrame, text: str, count: int) -> DataFrame:
+    """A repeatable random sample of at most ``count`` distinct, whole texts, as the column ``text``."""
+    lot = F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1)))
+    drawn = docs.select(text_of(text).alias("text")).where(lot < count)
+    return drawn.distinct().orderBy(F.xxhash64("text")).limit(count)
 
 
 def ship_with_tasks(module_name: str) -> None:

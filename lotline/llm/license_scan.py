@@ -21,7 +21,8 @@ from lotline.llm.license_templates import LICENSE_NAMES, TEMPLATES, Template
 from lotline.llm.text import indices, plain_words, plain_words_of, text_of
 
 _TEMPLATE_TYPE = "array<struct<label:string, words:array<string>, shares:array<double>, key_phrases:array<string>>>"
-_POSTINGS_TYPE = "map<string, array<struct<template:int, position:int>>>"
+# A vote is one number, so that it sorts fast: this many times the template's number, plus where the template starts.
+_VOTES_PER_TEMPLATE = 2**33
 
 
 def word_weights(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, text: str = "text") -> dict[str, float]:
@@ -61,22 +62,21 @@ def scan_licenses(
         return F.transform(fitting, lambda name: F.struct(at.alias("start"), name.label.alias("label")))
 
     def votes_at(at: Column) -> Column:
-        def vote(posting: Column) -> Column:
-            return F.struct(posting.template.alias("template"), (at - posting.position).alias("start"))
+        own_postings = F.coalesce(_constant(postings, "map<string, array<bigint>>")[words[at]], F.array())
+        return F.transform(own_postings, lambda posting: posting + at)
 
-        return F.transform(F.coalesce(_constant(postings, _POSTINGS_TYPE)[words[at]], F.array()), vote)
-
-    def is_seconded(vote: Column, rank: Column) -> Column:
-        following = F.get("votes", rank + 1)
-        return (following.template == vote.template) & (following.start - vote.start <= slack)
+    def is_new_and_seconded(vote: Column, rank: Column) -> Column:
+        return ~F.get("votes", rank - 1).eqNullSafe(vote) & (F.get("votes", rank + 1) - vote <= slack)
 
     def verified(vote: Column) -> Column:
-        return _notice(words, _constant(described, _TEMPLATE_TYPE)[vote.template], vote.start, slack)
+        number = F.round(vote / _VOTES_PER_TEMPLATE).cast("int")
+        start = (vote - number * F.lit(_VOTES_PER_TEMPLATE)).cast("int")
+        return _notice(words, _constant(described, _TEMPLATE_TYPE)[number], start, slack)
 
     work = computed_once(set_aside(docs, text=text_of(text)), words=plain_words(F.col("text")))
     work = computed_once(work, telling=F.filter(indices(words), lambda at: words[at].isin(telling_words)))
     work = computed_once(work, votes=F.sort_array(F.flatten(F.transform("telling", votes_at))))
-    notices = F.transform(F.array_distinct(F.filter("votes", is_seconded)), verified)
+    notices = F.transform(F.filter("votes", is_new_and_seconded), verified)
     work = computed_once(
         work,
         n_words=F.size(words).cast("long"),
@@ -91,7 +91,7 @@ def _constant(value: list | dict, data_type: str) -> Column:
 
 
 def _index(templates: Sequence[Template], weights: Mapping[str, float], min_score: float) -> tuple[list, dict]:
-    """The templates with the share of each word in their weight, and where their rarest words stand."""
+    """The templates with the share of each word in their weight, and the votes of their rarest words at place 0."""
     described, postings = [], defaultdict(list)
     for number, template in enumerate(templates):
         words = plain_words_of(template.text)
@@ -105,7 +105,7 @@ def _index(templates: Sequence[Template], weights: Mapping[str, float], min_scor
         # The weight that a passage would lack if it had only one of the words indexed so far.
         lacking = -max(shares)
         for position in sorted(range(len(words)), key=lambda at: -shares[at]):
-            postings[words[position]].append({"template": number, "position": position})
+            postings[words[position]].append(number * _VOTES_PER_TEMPLATE - position)
             lacking += shares[position]
             if lacking > 1 - min_score:
                 break

@@ -73,10 +73,12 @@ def plan_mix(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "sour
     """
     work = _identified(docs, key, source, text)
     planned = lookup_join(work, _draw(work, mix), _DOCUMENT, match_nulls=True)
-    return restore(planned, docs, "size", "source_size", "target", taken=F.col("size") * F.col("copies"), copies="copies")
+    return restore(planned, docs, "size", "source_size", "target", "copies", taken=F.col("size") * F.col("copies"))
 
 
-def mix_sources(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+def mix_sources(
+    docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text"
+) -> DataFrame:
     """Each row as often as :func:`plan_mix` says, unchanged."""
     work = _identified(docs, key, source, text)
     drawn = _draw(work, mix).where(F.col("copies") > 0).select(*_DOCUMENT, "copies")
@@ -103,7 +105,9 @@ def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _identified(docs: DataFrame, key: str, source: str, text: str) -> DataFrame:
-    return set_aside(docs, source=quoted(source), key=quoted(key), version=F.xxhash64(text_of(text)), text=text_of(text))
+    """The hash of the text, ``version``, tells apart documents whose keys are null or equal."""
+    content = text_of(text)
+    return set_aside(docs, source=quoted(source), key=quoted(key), version=F.xxhash64(content), text=content)
 
 
 def _draw(work: DataFrame, mix: Mix) -> DataFrame:
@@ -119,7 +123,8 @@ def _draw(work: DataFrame, mix: Mix) -> DataFrame:
     strata = materialize(lined_up.groupBy("source", "stratum").agg(F.count("*").alias("documents"), words))
     targets = source_targets(strata.groupBy("source").agg(F.sum("words").alias("source_size")), mix)
     before = F.sum("documents").over(Window.partitionBy("source").orderBy("stratum")) - F.col("documents")
-    strata = lookup_join(strata.select("source", "stratum", before.alias("before")), targets, "source", match_nulls=True)
+    strata = strata.select("source", "stratum", before.alias("before"))
+    strata = lookup_join(strata, targets, "source", match_nulls=True)
 
     expected = F.zeroifnull(F.round(F.try_divide("target", "source_size") * _ONE)).cast("long")
     offset = F.pmod(F.xxhash64(F.lit(mix.seed), "source"), F.lit(_ONE))

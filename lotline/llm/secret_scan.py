@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.frames import computed_once, lowest_hashes, number_array, restore, set_aside
+from lotline.llm.frames import computed_once, number_array, restore, set_aside, text_sample
 from lotline.llm.text import text_of
 
 # The characters of keys and identifiers. They are coded from 1; code 0 is the start of a token or any other character.
@@ -80,11 +80,11 @@ def fit_randomness(samples: DataFrame, smoothing: float = 0.5) -> RandomnessMode
 def labelled_samples(docs: DataFrame, text: str = "text", sample_texts: int = 200) -> DataFrame:
     """Training samples for a corpus that comes without any.
 
-    Ordinary samples are neighbouring words of ``sample_texts`` distinct texts and of a programmer's vocabulary,
+    Ordinary samples are neighbouring words of up to ``sample_texts`` texts and of a programmer's vocabulary,
     joined in the usual styles of identifiers and paths. Random samples are their digests in the usual encodings of
     keys. The bound concerns training alone.
     """
-    prose = lowest_hashes(docs.select(text_of(text).alias("text")), F.col("text"), sample_texts).distinct()
+    prose = text_sample(docs, text, sample_texts)
     prose_words = prose.select(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{2,20}\b"), 0).alias("words"))
     keyed = F.transform(F.split(F.lit(_CODE_WORDS), " "), lambda word: F.struct(F.hash(word, "id"), word.alias("word")))
     code_words = docs.sparkSession.range(sample_texts).select(F.sort_array(keyed)["word"].alias("words"))
@@ -92,16 +92,16 @@ def labelled_samples(docs: DataFrame, text: str = "text", sample_texts: int = 20
     triples = F.regexp_extract_all(F.array_join("words", " "), F.lit(r"\w+ \w+ \w+"), 0)
     phrases = prose_words.union(code_words).select(F.explode(triples).alias("phrase"))
     phrase, number = F.col("phrase"), F.abs(F.xxhash64("phrase") % 10**16).cast("string")
-    capitalized = F.replace(F.initcap(phrase), F.lit(" "))
+    first_word, capitalized = F.substring_index(phrase, " ", 1), F.replace(F.initcap(phrase), F.lit(" "))
     digest = F.sha1(phrase)
     base64 = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
     ordinary = [
         *(F.replace(phrase, F.lit(" "), F.lit(joint)) for joint in ("", "_", "-", "/")),
         *(F.replace(F.upper(phrase), F.lit(" "), F.lit(joint)) for joint in ("", "_")),
         capitalized,
-        F.concat(capitalized, F.left(number, F.lit(2))),
-        F.concat_ws("_", F.substring_index(phrase, " ", 1), F.left(number, F.lit(4)), capitalized),
-        F.concat_ws("-", F.substring_index(phrase, " ", 1), F.left(number, F.lit(4)), F.right(number, F.lit(2))),
+        F.concat(first_word, F.left(number, F.lit(1)), capitalized, F.right(number, F.lit(2))),
+        F.concat_ws("_", first_word, F.left(number, F.lit(4)), capitalized),
+        F.concat_ws("-", first_word, F.left(number, F.lit(4)), F.right(number, F.lit(2))),
         number,
     ]
     random = [digest, base64, F.translate(base64, "+/", "-_"), F.upper(F.translate(base64, "+/", ""))]

@@ -54,7 +54,8 @@ def near_duplicate_groups(
     repeated rows count as copies.
     """
     groups = _groups(docs, key, text, shingle_words, max_distance)
-    return groups.select(F.col("key").alias(key), "fingerprint", F.col("head.key").alias("component_id"), "component_size")
+    component_id = F.col("head.key").alias("component_id")
+    return groups.select(F.col("key").alias(key), "fingerprint", component_id, "component_size")
 
 
 def drop_near_duplicates(
@@ -75,7 +76,8 @@ def drop_near_duplicates(
     repeated_heads = surplus.reshaped(surplus.table.where("is_head"))
     if not repeated_heads.table.isEmpty():
         repeated = lookup_join(work, repeated_heads, _DOCUMENT, "left_semi", match_nulls=True)
-        kept = kept.union(repeated.groupBy(*_DOCUMENT).agg(F.first(F.struct(*work.columns)).alias("row")).select("row.*"))
+        any_row = F.first(F.struct(*work.columns)).alias("row")
+        kept = kept.union(repeated.groupBy(*_DOCUMENT).agg(any_row).select("row.*"))
     return restore(kept, docs)
 
 
@@ -84,7 +86,8 @@ def _groups(docs: DataFrame, key: str, text: str, shingle_words: int, max_distan
     version, fingerprint = F.xxhash64(text_of(text)), simhash(text_of(text), shingle_words)
     prints = materialize(docs.select(quoted(key), version, fingerprint).toDF(*_DOCUMENT, "fingerprint"))
     itself = F.struct(F.isnull("key").alias("is_keyless"), *_DOCUMENT)
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(itself).alias("first"), F.count("*").alias("copies")))
+    copies = F.min(itself).alias("first"), F.count("*").alias("copies")
+    distinct = materialize(prints.groupBy("fingerprint").agg(*copies))
 
     linked = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "component")
     shared = materialize(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from lotline.llm.frames import lowest_hashes, restore, set_aside, ship_with_tasks
+from lotline.llm.frames import restore, set_aside, ship_with_tasks, text_sample
 from lotline.llm.text import text_of
 
 ship_with_tasks(__name__)
@@ -37,7 +37,7 @@ _COUNTING_TASKS = 4
 def frequent_lengths(
     docs: DataFrame, tokenizer_path: str, text: str = "text", entries: int = 65_536, sample_texts: int = 4_000
 ) -> dict[str, int]:
-    """The first tier: the token counts of the ``entries`` commonest pre-tokens in ``sample_texts`` distinct texts."""
+    """The first tier: the token counts of the ``entries`` commonest pre-tokens in up to ``sample_texts`` texts."""
     definition = _read_definition(tokenizer_path)
 
     def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +53,7 @@ def frequent_lengths(
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
-    sample = lowest_hashes(docs.select(text_of(text).alias("text")), F.col("text"), sample_texts).distinct()
+    sample = text_sample(docs, text, sample_texts)
     summaries = sample.repartition(_COUNTING_TASKS).mapInArrow(commonest, "piece string, seen long, tokens long")
     merged = summaries.toArrow().group_by(["piece", "tokens"]).aggregate([("seen", "sum")])
     top = merged.sort_by([("seen_sum", "descending"), ("piece", "ascending")]).slice(0, entries)

@@ -159,5 +159,5 @@ def _with_posterior(members: DataFrame, deviations: float) -> DataFrame:
         strength = max(_WEAKEST_PRIOR, 1 / max(correlation, 1 / (_STRONGEST_PRIOR + 1)) - 1)
 
     mean = (F.col("bad") + strength * prior) / (pages + strength)
-    deviation = F.sqrt(mean * (1 - mean) / (pages + strength + 1))
-    return members.withColumns({"bad_rate": mean, "bad_rate_bound": F.greatest(mean - deviations * deviation, F.lit(0))})
+    bound = mean - deviations * F.sqrt(mean * (1 - mean) / (pages + strength + 1))
+    return members.withColumns({"bad_rate": mean, "bad_rate_bound": F.greatest(bound, F.lit(0))})
