@@ -55,10 +55,15 @@ class ItemTypeModel:
         return scored.groupBy("listing_id").agg(F.element_at(F.lit(self.labels), best).alias("predicted_type"))
 
 
-def fit_item_type_model(raw: DataFrame) -> ItemTypeModel:
-    """Learn from all versions of the listings that have a known type. Every listing has the same total weight."""
+def fit_item_type_model(raw: DataFrame, max_types: int = 500) -> ItemTypeModel:
+    """Learn from all versions of the listings that have a known type. Every listing has the same total weight.
+
+    The model has a row of weights for each type, so more than ``max_types`` of them are an error.
+    """
     labelled = store(known_types(raw).dropna())
-    labels = sorted(row.known_type for row in labelled.table.select("known_type").distinct().collect())
+    labels = sorted(row.known_type for row in labelled.table.select("known_type").distinct().take(max_types + 1))
+    if len(labels) > max_types:
+        raise ValueError(f"There are more than {max_types} item types; clean the labels or raise max_types")
     if len(labels) < 2:
         return ItemTypeModel(labels, None)
     training = _vectors(lookup_join(raw, labelled, "listing_id")).withColumns(

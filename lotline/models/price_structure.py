@@ -1,7 +1,5 @@
 """What prices are made of: plausible bounds per market, effects of place, time and type, and an index."""
 
-from itertools import combinations_with_replacement
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,8 @@ from lotline.functions.numbers import ratio
 from lotline.functions.text import is_zipcode
 from lotline.market.levels import MARKET, priced
 from lotline.operators.clipping import sigma_clip
-from lotline.operators.least_squares import matrix_term, solve_normal_equations, target_term
+from lotline.operators.joins import lookup_join
+from lotline.operators.least_squares import factor_effects, matrix_term, solve_normal_equations, target_term
 from lotline.scratch import materialize
 from lotline.warehouse.labels import with_deal
 
@@ -38,7 +37,7 @@ def price_effects(properties: DataFrame, transaction_types: DataFrame, ridge: fl
     """The ``multiplier`` of every zip code, month and item type on the sale price per square metre.
 
     This is the exact ridge regression of the log price on the three factors. Spark reduces the properties to
-    counts per pair of levels, which no longer grow with the table, and the regression has one unknown per level.
+    counts per combination of levels and eliminates the zip codes, which leaves one unknown per month and type.
     """
     price, area = F.col("price"), F.col("area")
     sales = (
@@ -52,19 +51,17 @@ def price_effects(properties: DataFrame, transaction_types: DataFrame, ridge: fl
             F.count("*").alias("rows"), F.sum(F.log(ratio(price, area))).alias("log_prices")
         )
     )
-    overall_mean = cells.agg(F.sum("log_prices") / F.sum("rows")).scalar()
-    terms = [matrix_term(F.col(a), F.col(b), F.col("rows")) for a, b in combinations_with_replacement(factors, 2)]
-    terms += [target_term(F.col(name), F.col("centred")) for name in factors]
-    centred = cells.withColumn("centred", F.col("log_prices") - F.col("rows") * overall_mean)
-    effects = solve_normal_equations(centred, terms, ridge).toDF("level", "rows", "effect")
+    overall_mean = cells.agg(F.sum("log_prices") / F.sum("rows")).first()[0]
+    centred = cells.withColumn("total", F.col("log_prices") - F.col("rows") * F.lit(overall_mean))
+    effects = factor_effects(centred, "zipcode", ["month", "item_type"], ridge)
+    effects = effects.withColumn("factor", F.substring_index("level", ":", 1))
 
-    by_factor = Window.partitionBy("factor")
-    mean_effect = F.sum(F.col("rows") * F.col("effect")).over(by_factor) / F.sum("rows").over(by_factor)
-    return effects.withColumn("factor", F.substring_index("level", ":", 1)).select(
+    means = effects.groupBy("factor").agg((F.sum(F.col("rows") * F.col("effect")) / F.sum("rows")).alias("mean"))
+    return lookup_join(effects, means, "factor").select(
         "factor",
         F.substring_index("level", ":", -1).alias("factor_level"),
-        F.col("rows").cast("long").alias("property_count"),
-        F.exp(F.col("effect") - mean_effect).alias("multiplier"),
+        F.col("rows").alias("property_count"),
+        F.exp(F.col("effect") - F.col("mean")).alias("multiplier"),
     )
 
 

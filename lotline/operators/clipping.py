@@ -1,15 +1,13 @@
 """Sigma clipping: remove the values far from a group's mean, again and again, until none is left to remove."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline import settings
 from lotline.operators.cleaning import union_all
 from lotline.operators.joins import lookup_join
-from lotline.scratch import Stored, store
+from lotline.scratch import materialize, store
 
 # Keeps rounding noise from removing values of a group that are all equal.
 _SLACK = 1e-9
@@ -18,86 +16,33 @@ _SLACK = 1e-9
 def sigma_clip(df: DataFrame, keys: Sequence[str], value: str, sigmas: float = 3.0) -> DataFrame:
     """Per group: its ``count``, the ``passes`` that removed something, and ``kept``, ``mean`` and ``deviation``.
 
-    The deviation is that of the population. A group that fits one task is finished there in one go. Larger
-    groups are never gathered: each pass over them is an aggregation within the limits found so far.
+    The deviation is that of the population. Groups are never gathered: a pass is one aggregation, and it hands on
+    only the remaining values of the groups that still have an outlier.
     """
-    values, row_count, _ = store(df.select(*keys, F.col(value).alias("value")).dropna())
-    limit = settings.task_rows(df.sparkSession)
-    if row_count <= limit:
-        return _clip_in_place(values, keys, sigmas)
 
-    start = {"count": F.col("kept"), "passes": F.lit(0), "low": F.lit(-math.inf), "high": F.lit(math.inf)}
-    large = store(_moments(values, keys).where(F.col("kept") > limit).withColumns(start))
-    small_groups = _clip_in_place(lookup_join(values, large, keys, "left_anti"), keys, sigmas)
-    return union_all([small_groups, *_clip_by_passes(values, large, keys, sigmas)])
+    def is_near(column: str) -> Column:
+        return F.abs(F.col(column) - F.col("mean")) <= sigmas * F.col("deviation") + _SLACK
 
-
-def _moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("kept"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation")
-    )
-
-
-def _clip_by_passes(values: DataFrame, groups: Stored, keys: Sequence[str], sigmas: float) -> list[DataFrame]:
+    values = df.select(*keys, F.col(value).alias("value")).dropna()
+    groups = store(_moments(values, keys).withColumn("count", F.col("kept")))
+    settled = is_near("lowest") & is_near("highest")
     finished = []
-    reach = sigmas * F.col("deviation") + _SLACK
-    active = groups.table
-    while not active.isEmpty():
-        limits = active.select(
-            *keys,
-            "count",
-            "passes",
-            F.col("kept").alias("kept_before"),
-            F.greatest("low", F.col("mean") - reach).alias("low"),
-            F.least("high", F.col("mean") + reach).alias("high"),
-        )
-        remaining = lookup_join(values, groups.reshaped(limits), keys)
-        groups = store(_moments(remaining.where(F.col("value").between(F.col("low"), F.col("high"))), limits.columns))
-        settled = F.col("kept") == F.col("kept_before")
-        finished.append(groups.table.where(settled).drop("kept_before", "low", "high"))
-        active = groups.table.where(~settled).withColumn("passes", F.col("passes") + 1)
-    return finished
-
-
-def _clip_in_place(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    """The same passes as a fold over each group's array. The state holds only limits, as each step copies it."""
+    while True:
+        passes = F.lit(len(finished)).alias("passes")
+        finished.append(groups.table.where(settled).select(*keys, "count", passes, "kept", "mean", "deviation"))
+        unsettled = groups.reshaped(groups.table.where(~settled))
+        if unsettled.table.isEmpty():
+            return union_all(finished)
+        remaining = lookup_join(values.select(*keys, "value"), unsettled, keys).where(is_near("value"))
+        values = materialize(remaining.select(*keys, "count", "value"))
+        groups = store(_moments(values, [*keys, "count"]))
 
-    def next_state(last: Column, _: Column) -> Column:
-        def narrowed(sums: Column) -> Column:
-            deviation = F.sqrt(sums["squares"] / sums["count"])
-            return F.struct(
-                sums["count"].eqNullSafe(last["kept"]).alias("settled"),
-                F.when(sums["count"] < last["kept"], last["passes"] + 1).otherwise(last["passes"]).alias("passes"),
-                sums["count"].alias("kept"),
-                sums["mean"].alias("mean"),
-                deviation.alias("deviation"),
-                F.greatest(last["low"], sums["mean"] - sigmas * deviation - _SLACK).alias("low"),
-                F.least(last["high"], sums["mean"] + sigmas * deviation + _SLACK).alias("high"),
-            )
 
-        remaining = F.filter("values", lambda value: value.between(last["low"], last["high"]))
-        no_sums = F.expr("struct(0L AS count, 0D AS mean, 0D AS squares)")
-        return F.when(last["settled"], last).otherwise(F.aggregate(remaining, no_sums, _add_value, narrowed))
-
-    first_state = F.expr(
-        "struct(false AS settled, 0 AS passes, bigint(NULL) AS kept, 0D AS mean, 0D AS deviation,"
-        " double('-inf') AS low, double('inf') AS high)"
-    )
-    return (
-        values.groupBy(*keys)
-        .agg(F.count("*").alias("count"), F.sort_array(F.collect_list("value")).alias("values"))
-        # Every step after the first removes a value or is the last, so one step per value is enough.
-        .withColumn("outcome", F.aggregate("values", first_state, next_state))
-        .select(*keys, "count", "outcome.passes", "outcome.kept", "outcome.mean", "outcome.deviation")
-    )
-
-
-def _add_value(sums: Column, value: Column) -> Column:
-    """Welford's update of count, mean and summed squared deviations, which is accurate for nearly equal values."""
-    count = sums["count"] + 1
-    offset = value - sums["mean"]
-    return F.struct(
-        count.alias("count"),
-        (sums["mean"] + offset / count).alias("mean"),
-        (sums["squares"] + offset * offset * sums["count"] / count).alias("squares"),
+def _moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys).agg(
+        F.count("*").alias("kept"),
+        F.avg("value").alias("mean"),
+        F.stddev_pop("value").alias("deviation"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
     )

@@ -1,6 +1,7 @@
 """Solve the normal equations of a least-squares fit after Spark has reduced the rows to them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.numbers import total
 from lotline.operators.joins import lookup_join
-from lotline.scratch import store
+from lotline.scratch import materialize
 
 _TOLERANCE = 1e-13
 
@@ -30,43 +30,58 @@ def target_term(row: Column, weight: Column) -> Column:
 def solve_normal_equations(df: DataFrame, terms: list[Column], ridge: float) -> DataFrame:
     """Solve ``(A + ridge * I) x = b`` by conjugate gradients, each row of ``df`` adding its ``terms`` to A and b.
 
-    The result has one row per unknown: ``row``, its entry on the ``diagonal`` of A, and its ``solution``. Only these
-    coefficients are held in memory, along with the summed matrix if it is measured to be small. A larger matrix is
-    multiplied by Spark.
+    The result has one row per unknown: ``row``, its entry on the ``diagonal`` of A, and its ``solution``. Spark sums
+    the terms, and the sums are solved in memory. That is meant for unknowns that do not grow with the rows, such as
+    months; :func:`factor_effects` also copes with a factor that does.
     """
-    summed = store(df.select(F.inline(F.array(*terms))).groupBy("row", "column").agg(F.sum("weight").alias("weight")))
-    row, column = F.col("row"), F.col("column")
-    unknowns = (
-        summed.table.groupBy(row)
-        .agg(total("weight", column.isNull()).alias("target"), total("weight", column == row).alias("diagonal"))
-        .toArrow()
-        .sort_by("row")
-    )
-    one_half = summed.table.where(column != row)
-    off_diagonal = one_half.union(one_half.select(column, row, "weight"))
-    product = (_product_in_memory if summed.is_small else _product_by_spark)(off_diagonal, unknowns["row"])
-
-    diagonal = unknowns["diagonal"].to_numpy() + ridge
-    solution = _conjugate_gradients(lambda x: product(x) + diagonal * x, unknowns["target"].to_numpy(), diagonal)
-    solved = unknowns.select(["row", "diagonal"]).append_column("solution", pa.array(solution))
-    return df.sparkSession.createDataFrame(solved)
-
-
-def _product_in_memory(matrix: DataFrame, names: pa.ChunkedArray) -> _Product:
-    entries = matrix.toArrow().sort_by([("row", "ascending"), ("column", "ascending")])
-    rows, columns = (pc.index_in(entries[side], names).to_numpy() for side in ("row", "column"))
-    weights = entries["weight"].to_numpy()
-    return lambda vector: np.bincount(rows, weights * vector[columns], len(names))
-
-
-def _product_by_spark(matrix: DataFrame, names: pa.ChunkedArray) -> _Product:
+    summed = df.select(F.inline(F.array(*terms))).groupBy("row", "column").agg(F.sum("weight").alias("weight"))
+    entries = summed.toArrow().sort_by([("row", "ascending"), ("column", "ascending")])
+    names = pc.unique(entries["row"])
+    rows, columns = (pc.index_in(entries[side], names).fill_null(-1).to_numpy() for side in ("row", "column"))
+    weights, mirrored = entries["weight"].to_numpy(), (columns >= 0) & (columns != rows)
+
+    def per_unknown(places: np.ndarray, values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(places[chosen], values[chosen], len(names)).astype(float)
+
     def product(vector: np.ndarray) -> np.ndarray:
-        factors = matrix.sparkSession.createDataFrame(pa.table({"column": names, "factor": vector}))
-        by_row = lookup_join(matrix, factors, "column").groupBy("row")
-        sums = by_row.agg(F.sum(F.col("weight") * F.col("factor")).alias("sum")).toArrow()
-        return np.bincount(pc.index_in(sums["row"], names).to_numpy(), sums["sum"].to_numpy(), len(names))
+        halves = (per_unknown(at, weights * vector[by], mirrored) for at, by in ((rows, columns), (columns, rows)))
+        return sum(halves, (diagonal + ridge) * vector)
+
+    diagonal = per_unknown(rows, weights, columns == rows)
+    solution = _conjugate_gradients(product, per_unknown(rows, weights, columns < 0), diagonal + ridge)
+    return df.sparkSession.createDataFrame(pa.table({"row": names, "diagonal": diagonal, "solution": solution}))
+
 
-    return product
+def factor_effects(cells: DataFrame, wide: str, narrow: Sequence[str], ridge: float) -> DataFrame:
+    """The exact ridge regression on one ``wide`` factor with any number of levels and some with few.
+
+    Each of ``cells`` has a level of every factor, a number of ``rows`` and the ``total`` of their responses. No two
+    factors share a level. The result has each ``level`` with its ``rows`` and ``effect``.
+
+    Levels of one factor never meet, so the wide factor's block of the equations is diagonal. One aggregation
+    eliminates it, the few other effects are solved for, and a join then gives the wide ones.
+    """
+    sums = F.sum("rows").alias("rows"), F.sum("total").alias("total")
+    links = materialize(cells.withColumn("level", F.explode(F.array(*narrow))).groupBy(wide, "level").agg(*sums))
+    # Every row is in one link for each narrow factor.
+    own_rows, own_total = (F.sum(name) / len(narrow) for name in ("rows", "total"))
+
+    direct = [matrix_term(F.col(a), F.col(b), F.col("rows")) for a, b in combinations_with_replacement(narrow, 2)]
+    direct += [target_term(F.col(name), F.col("total")) for name in narrow]
+    neighbours = F.collect_list(F.struct("level", "rows")).alias("neighbours")
+    pivots = links.groupBy(wide).agg(neighbours, (own_rows + ridge).alias("pivot"), own_total.alias("total"))
+    level, factor = F.col("level"), -F.col("rows") / F.col("pivot")
+    later = F.filter("neighbours", lambda other: other["level"] >= level)
+    corrections = F.transform(later, lambda other: matrix_term(level, other["level"], factor * other["rows"]))
+    corrections = F.array_append(corrections, target_term(level, factor * F.col("total")))
+    eliminated = pivots.select("*", F.inline("neighbours")).select(F.explode(corrections))
+    terms = cells.select(F.explode(F.array(*direct))).union(eliminated).toDF("term")
+    solved = solve_normal_equations(terms, [F.col("term")], ridge).select("row", "solution").toDF("level", "effect")
+
+    known = lookup_join(links, solved, "level")
+    own_effect = (own_total - F.sum(F.col("rows") * F.col("effect"))) / (own_rows + ridge)
+    narrow_effects = known.groupBy("level").agg(F.sum("rows").alias("rows"), F.max("effect").alias("effect"))
+    return narrow_effects.union(known.groupBy(wide).agg(own_rows.cast("long"), own_effect))
 
 
 def _conjugate_gradients(multiply: _Product, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:

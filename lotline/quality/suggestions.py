@@ -25,9 +25,8 @@ from lotline.tables import literal_table
 
 # With many more, Spark generates a method too long for the JVM to compile. Each scan reads only its own columns.
 _RULES_PER_SCAN = 30
-# A value joins a column's value set if it fills this share of the rows, and a set has at most so many.
+# A value joins a column's value set if it fills this share of the rows, which also bounds the size of the set.
 _MEMBER_SHARE = 0.002
-_LARGEST_SET = 30
 # Bounds leave out this share of the values at either end.
 _TAIL_SHARE = 0.01
 # A rule that more than this share of a normal day's rows break does not describe the data.
@@ -129,8 +128,7 @@ def _value_sets(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]
     if not columns:
         return {}
     members = frequent_values(rows, columns, _MEMBER_SHARE).groupBy("column_name")
-    sets = members.agg(F.sort_array(F.collect_list("value")).alias("values")).where(F.size("values") <= _LARGEST_SET)
-    return dict(sorted(sets.collect()))
+    return dict(sorted(members.agg(F.sort_array(F.collect_list("value"))).collect()))
 
 
 def _logged_shares(events: DataFrame) -> DataFrame:
