@@ -9,6 +9,7 @@ from lotline.functions.columns import ColumnOrName, as_column
 
 _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _INSTANT = _DAY + r"T\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_BASIC_MINUTE = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
 _SECONDS_PER_DAY = 86400
 
 # The Spark datetime pattern for each strftime directive. As in strptime, leading zeros are optional.
@@ -37,8 +38,9 @@ def real_day(value: ColumnOrName) -> Column:
 
 
 def iso_instant(value: ColumnOrName) -> Column:
-    """The timestamp if the text is an ISO 8601 date and time with an offset, else null."""
-    text = as_column(value)
+    """The timestamp if the text is an ISO 8601 date and time with an offset, extended or basic; else null."""
+    text = F.regexp_replace(as_column(value), _BASIC_MINUTE + r"(\d\d)", "$1-$2-$3T$4:$5:$6")
+    text = F.regexp_replace(text, _BASIC_MINUTE + "(?!:)", "$1-$2-$3T$4:$5")
     with_seconds = F.regexp_replace(F.translate(text, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
     return F.when(text.rlike(_INSTANT), with_seconds.try_cast("timestamp"))
 

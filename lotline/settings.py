@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.lotline.taskRows"
 BROADCAST_BYTES = "spark.lotline.broadcastBytes"
 STREAM_PARTITIONS = "spark.lotline.streamPartitions"
+CSV_FIELDS = "spark.lotline.csvFields"
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -17,6 +18,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def csv_fields(spark: SparkSession) -> int:
+    """Fields of one record that the CSV parser makes room for, at eight bytes each. A wider record fails the read."""
+    return int(spark.conf.get(CSV_FIELDS, str(2**18)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Width of the session's shuffles, and so the most ways that a hot key is worth splitting."""
     adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

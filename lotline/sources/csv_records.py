@@ -3,6 +3,8 @@
 An archive has the columns ``file_name``, ``record_no`` (0 for the header) and ``record_text``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,8 @@ from lotline.sources.inputs import CSV_FIELD_OPTIONS, CSV_OPTIONS, read_input
 
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 _NOTE_FAULTS = {"columnNameOfCorruptRecord": "_fault"}
+# The fields that the parser has room for unless it is told otherwise.
+_PARSER_FIELDS = 20_480
 
 
 def restore_csv_files(records: DataFrame, folder: str, default_header: str) -> None:
@@ -38,9 +42,17 @@ def restore_csv_files(records: DataFrame, folder: str, default_header: str) -> N
     )
 
 
-def read_restored_files(spark: SparkSession, folder: str, ddl_schema: str) -> DataFrame:
+def archive_options(records: DataFrame) -> dict[str, object]:
+    """The options with which the restored files can be read, however wide their widest record is."""
+    commas = F.octet_length("record_text") - F.octet_length(F.replace("record_text", F.lit(",")))
+    return {**CSV_OPTIONS, "maxColumns": _PARSER_FIELDS + (records.agg(F.max(commas)).first()[0] or 0)}
+
+
+def read_restored_files(
+    spark: SparkSession, folder: str, ddl_schema: str, options: Mapping[str, object] = CSV_OPTIONS
+) -> DataFrame:
     """Read restored files with a declared schema, each row with the ``file_name`` that it came from."""
-    rows = read_input(spark, folder, "csv", CSV_OPTIONS, f"{ddl_schema}, file_name string, part bigint")
+    rows = read_input(spark, folder, "csv", options, f"{ddl_schema}, file_name string, part bigint")
     fields = [name for name in rows.columns if name not in ("file_name", "part")]
     return rows.select(F.coalesce("file_name", F.lit("")).alias("file_name"), *fields)
 
@@ -58,12 +70,15 @@ def judge_records(records: DataFrame, ddl_schema: str) -> DataFrame:
     """
     schema = T.StructType.fromDDL(ddl_schema)
     as_text = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
-    typed = F.from_csv("record_text", f"{ddl_schema}, _fault string", {**CSV_FIELD_OPTIONS, **_NOTE_FAULTS})
+    record = F.col("record_text")
+    # A record that is long enough to overrun the parser reaches it only if it has no surplus fields.
+    parseable = F.when((F.octet_length(record) < _PARSER_FIELDS) | (field_count(record) <= len(schema)), record)
+    typed = F.from_csv(parseable, f"{ddl_schema}, _fault string", {**CSV_FIELD_OPTIONS, **_NOTE_FAULTS})
     # The parser only says that a record has a fault, and nothing of a blank one. Those few are taken apart again.
-    faulty = F.col("fields._fault").isNotNull() | ~F.col("record_text").contains(",")
+    faulty = F.col("fields").isNull() | F.col("fields._fault").isNotNull() | ~record.contains(",")
     diagnosis = {
-        "field_count": F.when(faulty, field_count(F.col("record_text"))).otherwise(len(schema)),
-        "texts": F.when(faulty, F.from_csv("record_text", as_text.toDDL(), CSV_FIELD_OPTIONS)),
+        "field_count": F.when(faulty, field_count(record)).otherwise(len(schema)),
+        "texts": F.when(faulty, F.from_csv(parseable, as_text.toDDL(), CSV_FIELD_OPTIONS)),
         "fields": F.col("fields").dropFields("_fault"),
     }
     parsed = records.where(F.col("record_no") != 0).withColumn("fields", typed).withColumns(diagnosis)

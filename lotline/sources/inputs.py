@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline import settings
 from lotline.functions.columns import as_list
 
 # The CSV dialect of listing deliveries: quotes are doubled, and a quoted field may span lines.
@@ -33,7 +34,8 @@ def read_input(
     ``ddl_schema`` is applied by position to CSV files, where a field that does not parse becomes null.
     See :func:`select_columns` for ``columns``. ``filter_on`` is a SQL condition.
     """
-    reader = spark.read.format(format).options(**(options or {}))
+    defaults = {"maxColumns": settings.csv_fields(spark)} if format.lower() == "csv" else {}
+    reader = spark.read.format(format).options(**defaults).options(**(options or {}))
     if ddl_schema:
         reader = reader.schema(ddl_schema)
     table = select_columns(reader.load(as_list(uri) or None), columns)

@@ -28,10 +28,12 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Add the event's fields to each line, and a ``reason`` that is null if the line is a usable event."""
-    # Spark's parser stops after the first JSON value. Inside this envelope, text after it is a fault too.
-    envelope = F.concat(F.lit('{"events":['), "line_text", F.lit('],"closed":true}'))
-    schema = f"events array<struct<{EVENT_SCHEMA}>>, closed boolean, fault string"
-    well_formed = F.col("json.fault").isNull() & F.col("json.closed") & (F.size("json.events") == 1)
+    # Spark's parser stops after the first JSON value. Inside this envelope, text after it is a fault too, and since the
+    # seal is the line's own hash, no line can close the envelope by itself.
+    seal = F.md5("line_text")
+    envelope = F.concat(F.lit('{"events":['), "line_text", F.lit(',{"run_id":"'), seal, F.lit('"}]}'))
+    schema = f"events array<struct<{EVENT_SCHEMA}>>, fault string"
+    well_formed = F.col("json.fault").isNull() & (F.get("json.events", 1)["run_id"] == seal)
     complete = all_of(F.col(name).isNotNull() for name in _REQUIRED)
     return (
         lines.withColumn("json", F.from_json(envelope, schema, _STRICT_JSON))

@@ -9,9 +9,9 @@ from lotline.scratch import materialize, scratch_folder
 from lotline.sinks.database import TableLoad, embedded_database, load_tables, read_database
 from lotline.sinks.files import write_files
 from lotline.sinks.versioned import VersionedTable
-from lotline.sources.csv_records import quarantine_records, read_restored_files, restore_csv_files
+from lotline.sources.csv_records import archive_options, quarantine_records, read_restored_files, restore_csv_files
 from lotline.sources.inference import apply_kinds, infer_kinds
-from lotline.sources.inputs import CSV_OPTIONS, read_input
+from lotline.sources.inputs import read_input
 from lotline.sources.quality_logs import load_logs
 from lotline.tables import RAW_COLUMNS, RAW_SCHEMA, read_table, table_path
 
@@ -28,15 +28,17 @@ __all__ = [
 ]
 
 
-def _restored_deliveries(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "deliveries")
-    restore_csv_files(read_table(spark, data_dir, "listing_csv"), folder, ",".join(RAW_COLUMNS))
-    return folder
+def _restored_deliveries(spark: SparkSession, data_dir: str) -> tuple[str, dict]:
+    """The archived deliveries as a folder of files, and the options for reading them."""
+    records, folder = read_table(spark, data_dir, "listing_csv"), scratch_folder(spark, "deliveries")
+    restore_csv_files(records, folder, ",".join(RAW_COLUMNS))
+    return folder, archive_options(records)
 
 
 def read_csv_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read dirty CSV deliveries with the listing schema. Unreadable fields become null and no record is lost."""
-    return read_restored_files(spark, _restored_deliveries(spark, data_dir), RAW_SCHEMA)
+    folder, options = _restored_deliveries(spark, data_dir)
+    return read_restored_files(spark, folder, RAW_SCHEMA, options)
 
 
 def csv_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +52,8 @@ def csv_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read CSV deliveries without a schema, write them with inferred types, and report each column's kind."""
-    options = {**CSV_OPTIONS, "recursiveFileLookup": "true"}
-    texts = read_input(spark, _restored_deliveries(spark, data_dir), "csv", options)
+    folder, options = _restored_deliveries(spark, data_dir)
+    texts = read_input(spark, folder, "csv", {**options, "recursiveFileLookup": "true"})
     kinds = materialize(infer_kinds(texts))
     write_files(apply_kinds(texts, kinds), scratch_folder(spark, "typed"))
     return kinds.drop("max_length")
