@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline import settings
-from lotline.functions.columns import all_of, as_list, quoted
+from lotline.functions.columns import all_of, any_of, as_list, quoted
 from lotline.scratch import Stored, store
 
 # Sampled rows that stand for one task's worth of a key.
@@ -90,6 +90,16 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id:
     return placed(left, every_tile).join(placed(right, own_tile), [*keys, "_tile"]).drop("_tile")
 
 
+def near_any_value(values: DataFrame, column: str, intervals: int = 64) -> Column:
+    """A condition on an integer ``column`` that all its ``values`` meet, and that a scan can use to skip data."""
+    low, high = values.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    interval = F.floor(F.col(column) / ((high - low) // intervals + 1))
+    bounds = values.groupBy(interval).agg(F.min(column), F.max(column)).collect()
+    return any_of(F.col(column).between(first, last) for _, first, last in bounds)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, also_equal: Sequence[str] = ()
 ) -> DataFrame:

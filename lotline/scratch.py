@@ -6,6 +6,9 @@ Parquet. Unlike a cached DataFrame, it outlives the executors that computed it.
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import NamedTuple
 
@@ -13,13 +16,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lotline import settings
+from lotline import settings, storage
 from lotline.functions.columns import quoted
 
 # Bytes that Spark's row format and hash table spend per field and per row, besides variable-length data.
 _FIELD_BYTES = 16
 _ROW_BYTES = 32
 
+# The folders that this run has made, which are the only ones that it may remove.
+_own_folders: set[str] = set()
+_temporary_steps: ContextVar[list[str] | None] = ContextVar("temporary_steps", default=None)
+
 
 class Stored(NamedTuple):
     """A written intermediate table with its measured, uncompressed size."""
@@ -53,15 +60,47 @@ def scratch_root(spark: SparkSession) -> str:
     return f"file://{_single_machine_folder().name}"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path below the scratch root that nothing has used before."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+def own_folder(parent: str, label: str) -> str:
+    """A path below ``parent`` that nothing has used before."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    _own_folders.add(path)
+    return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An :func:`own_folder` below the scratch root."""
+    return own_folder(scratch_root(spark), label)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove an :func:`own_folder` of this run, or one of its partitions. Any other path is refused."""
+    parent, _, name = path.rpartition("/")
+    if path not in _own_folders and not (parent in _own_folders and "=" in name):
+        raise ValueError(f"{path} was not made by this run")
+    located, files = storage.hadoop_path(spark, path)
+    files.delete(located, True)
+    _own_folders.discard(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that a block writes when it ends. No DataFrame of the block may outlive it."""
+    steps = []
+    token = _temporary_steps.set(steps)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(token)
+        for path in steps:
+            remove_own(spark, path)
+
+
+def materialize(df: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute ``df`` once and return it as read from shared storage, without its lineage."""
     path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    if (steps := _temporary_steps.get()) is not None:
+        steps.append(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,5 +1,6 @@
 """File outputs, above all Parquet folders with one partition per load day."""
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lotline import settings
+from lotline import settings, storage
 from lotline.functions.columns import as_list
 from lotline.sources.inputs import CSV_OPTIONS
 
@@ -24,6 +25,12 @@ def day_folder(path: str, day: date | str) -> str:
     return f"{path}/{DAY_COLUMN}={as_day(day)}"
 
 
+def stored_days(spark: SparkSession, path: str) -> list[date]:
+    """The days that have a partition directly below a folder, in order."""
+    names = (re.fullmatch(rf"{DAY_COLUMN}=(\d{{4}}-\d\d-\d\d)", name) for name in storage.names_in(spark, path))
+    return [as_day(name[1]) for name in names if name]
+
+
 def read_day(spark: SparkSession, path: str, day: date | str) -> DataFrame:
     """Read one day, without the day column. The folders of other days are not even listed."""
     return spark.read.parquet(day_folder(path, day))

@@ -1,35 +1,101 @@
-"""Retention and compaction of a day-partitioned table."""
+"""Retention and compaction of a Parquet folder with one partition per day, such as the silver layer."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.scratch import materialize
-from lotline.sinks.files import DAY_COLUMN
+from lotline import storage
+from lotline.scratch import own_folder, remove_own
+from lotline.sinks.files import DAY_COLUMN, day_folder, stored_days, write_days
 from lotline.sinks.versioned import VersionedTable
+from lotline.tables import literal_table
+
+# Readers pass over folders whose name starts with an underscore.
+_STAGING = "_compacting"
+_FINISHED = "_FINISHED"
+_REPORT_SCHEMA = f"{DAY_COLUMN} date, rows_before bigint, files_before bigint, outcome string"
+
 
+def compact_and_expire(
+    spark: SparkSession,
+    path: str,
+    keep_days: int,
+    discard: Callable[[str], object] | None = None,
+    small_file_bytes: int = 8 * 2**20,
+) -> DataFrame:
+    """Keep the ``keep_days`` calendar days that end with the latest one, and merge their small files in place.
 
-def compact_and_expire(table: VersionedTable, keep_days: int, small_file_bytes: int = 8 * 2**20) -> DataFrame:
-    """Keep the ``keep_days`` calendar days that end with the latest one, and merge their small files.
+    Only days whose files average less than ``small_file_bytes`` are rewritten. They are first copied within the
+    folder, so if the job stops while it replaces them, running it again before any other writer restores them.
 
-    The kept days become a new version of the table, so a stop at any point loses nothing and running readers
-    are not disturbed. The files left behind are listed by ``table.superseded_folders()``. Nothing is written
-    if no day has expired and none is split into files that average less than ``small_file_bytes``.
+    The library deletes no data of its caller. It hands the folder of each expired day to ``discard``, which may
+    delete or archive it; without one, such days are only reported.
 
-    Returns one row per day found: its ``rows_before``, ``files_before`` and ``outcome``, kept or expired.
+    Returns one row per day with rows: its ``rows_before``, ``files_before`` and ``outcome``, kept or expired.
     """
     if keep_days < 1:
         raise ValueError("At least one day must be kept")
-    rows = table.read()
-    days = materialize(
-        rows.select(DAY_COLUMN, F.input_file_name().alias("file"), F.input_file_block_length().alias("bytes"))
-        .groupBy(DAY_COLUMN, "file")
-        .agg(F.count("*").alias("rows"), F.max("bytes").alias("bytes"))
-        .groupBy(DAY_COLUMN)
-        .agg(F.sum("rows").alias("rows_before"), F.count("*").alias("files_before"), F.avg("bytes").alias("file_bytes"))
-    )
-    latest = days.agg(F.max(DAY_COLUMN)).first()[0]
-    kept = F.col(DAY_COLUMN) > F.date_sub(F.lit(latest).cast("date"), keep_days)
-    fragmented = (F.col("files_before") > 1) & (F.col("file_bytes") < small_file_bytes)
-    if not days.where(~kept | fragmented).isEmpty():
-        table.replace(rows.where(kept).hint("rebalance", DAY_COLUMN))
-    return days.withColumn("outcome", F.when(kept, "kept").otherwise("expired")).drop("file_bytes")
+    _finish_interrupted(spark, path)
+    days = _measure_days(spark, path)
+    latest = max(days, default=None)
+    outcomes = {day: "kept" if (latest - day).days < keep_days else "expired" for day in days}
+
+    def is_fragmented(day: date) -> bool:
+        return days[day]["files_before"] > 1 and days[day]["file_bytes"] < small_file_bytes
+
+    if fragmented := [day for day in days if outcomes[day] == "kept" and is_fragmented(day)]:
+        _compact(spark, path, fragmented)
+    for day in sorted(days):
+        if discard and outcomes[day] == "expired":
+            discard(day_folder(path, day))
+    return literal_table(spark, [{**days[day], "outcome": outcomes[day]} for day in days], _REPORT_SCHEMA)
+
+
+def _read(spark: SparkSession, path: str, days: Sequence[date], **options: bool) -> DataFrame:
+    return spark.read.options(basePath=path, **options).parquet(*(day_folder(path, day) for day in days))
+
+
+def _measure_days(spark: SparkSession, path: str) -> dict[date, dict]:
+    if not (days := stored_days(spark, path)):
+        return {}
+    files = _read(spark, path, days).groupBy(DAY_COLUMN, "_metadata.file_name", "_metadata.file_size").count()
+    totals = F.sum("count").alias("rows_before"), F.count("*").alias("files_before")
+    measured = files.groupBy(DAY_COLUMN).agg(*totals, F.avg("file_size").alias("file_bytes"))
+    return {row[DAY_COLUMN]: row.asDict() for row in measured.collect()}
+
+
+def _files(spark: SparkSession, path: str, day: date) -> set[str]:
+    return {name for name in storage.names_in(spark, day_folder(path, day)) if not name.startswith(("_", "."))}
+
+
+def _originals(spark: SparkSession, copy: str) -> VersionedTable:
+    """The files that the days had when they were copied. It is written last, and so vouches for the copy."""
+    return VersionedTable(spark, f"{copy}/originals", "day date, files array<string>")
+
+
+def _compact(spark: SparkSession, path: str, days: Sequence[date]) -> None:
+    copy = own_folder(f"{path}/{_STAGING}", "days")
+    write_days(_read(spark, path, days, mergeSchema=True), f"{copy}/rows", mode="errorifexists")
+    originals = _originals(spark, copy)
+    listed = [{"day": day, "files": sorted(_files(spark, path, day))} for day in days]
+    originals.replace(literal_table(spark, listed, originals.schema))
+    _replace_from(spark, copy, path, days)
+    remove_own(spark, copy)
+
+
+def _replace_from(spark: SparkSession, copy: str, path: str, days: Sequence[date]) -> None:
+    if days:
+        write_days(_read(spark, f"{copy}/rows", days).hint("rebalance", DAY_COLUMN), path)
+    storage.touch(spark, f"{copy}/{_FINISHED}")
+
+
+def _finish_interrupted(spark: SparkSession, path: str) -> None:
+    """Restore the days that a stopped run left without some of their old files and with no new one."""
+    for name in storage.names_in(spark, f"{path}/{_STAGING}"):
+        copy = f"{path}/{_STAGING}/{name}"
+        originals = _originals(spark, copy)
+        if originals.exists() and not storage.exists(spark, f"{copy}/{_FINISHED}"):
+            damaged = [day for day, files in originals.read().collect() if _files(spark, path, day) < set(files)]
+            _replace_from(spark, copy, path, damaged)

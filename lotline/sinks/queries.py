@@ -1,15 +1,16 @@
 """Writing and maintaining tables, run on a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.dates import utc_day
 from lotline.functions.numbers import decimal_sum
-from lotline.scratch import scratch_folder
+from lotline.scratch import remove_own, scratch_folder
 from lotline.sinks.files import DAY_COLUMN, write_days
 from lotline.sinks.maintenance import compact_and_expire
-from lotline.sinks.versioned import VersionedTable
-from lotline.tables import LOAD_DAY, SCHEMAS, read_table
+from lotline.tables import LOAD_DAY, read_table
 
 __all__ = [
     "write_named_table",
@@ -30,13 +31,12 @@ def write_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_and_expire_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the updates by arrival day, keep and compact the last week, and report each day before and after."""
-    schema = f"{SCHEMAS['listing_updates']}, {DAY_COLUMN} date"
-    table = VersionedTable(spark, scratch_folder(spark, "updates"), schema, partition_by=[DAY_COLUMN])
+    folder = scratch_folder(spark, "updates")
     updates = read_table(spark, data_dir, "listing_updates").withColumn(DAY_COLUMN, utc_day("received_at"))
     # Parallel writers that are not aligned with the days leave each day in many small files.
-    table.append(updates.repartition(max(4, spark.sparkContext.defaultParallelism), "update_id"))
+    write_days(updates.repartition(max(4, spark.sparkContext.defaultParallelism), "update_id"), folder)
 
-    days = compact_and_expire(table, keep_days=7)
+    days = compact_and_expire(spark, folder, keep_days=7, discard=partial(remove_own, spark))
     totals = F.count("*").alias("rows_after"), decimal_sum("price", 0).alias("price_sum_after")
-    remaining = table.read().groupBy(DAY_COLUMN).agg(*totals)
+    remaining = spark.read.schema(updates.schema).parquet(folder).groupBy(DAY_COLUMN).agg(*totals)
     return days.select(DAY_COLUMN, "outcome", "rows_before").join(remaining, DAY_COLUMN, "left").fillna(0, "rows_after")

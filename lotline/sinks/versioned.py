@@ -7,21 +7,29 @@ readable, and nothing is ever renamed or deleted. A table has one writer at a ti
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.operators.cleaning import union_all
+from lotline import storage
 
-_FOLDER_NAME = re.compile(r"/(\d+)-(whole|added)-[0-9a-f]+$")
+_FOLDER_NAME = re.compile(r"(\d+)-(whole|added)-[0-9a-f]+(?:-batch-(\d+)-of-(.+))?")
+
+
+class Batch(NamedTuple):
+    """A batch of a stream. The stream's id is that of its checkpoint."""
+
+    stream: str
+    number: int
 
 
 class _Version(NamedTuple):
     number: int
     whole: bool
     folder: str
+    batch: Batch | None
 
 
 @dataclass(frozen=True)
@@ -30,61 +38,74 @@ class VersionedTable:
 
     ``merge`` turns appends into upserts. It reduces rows to one per key, gives the same result when applied to
     its own output, and is applied on every read, so that a write costs no more than its own rows. After
-    ``fold_after`` appends the merged table is written whole again, which keeps reads cheap too.
+    ``fold_after`` appends the merged table is written whole again. That suits small tables; for large ones
+    there is :class:`lotline.sinks.ranges.RangeTable`.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
-    partition_by: Sequence[str] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
     fold_after: int = 16
 
-    def exists(self, before: int | None = None) -> bool:
-        """Whether any write was completed, or any with a version number below ``before``."""
-        return bool(self._current(before))
+    def exists(self) -> bool:
+        """Whether any write was completed."""
+        return any(self._newest_first())
+
+    def has(self, batch: Batch | None) -> bool:
+        """Whether this batch of a stream is already written, whatever else was written before or since.
+
+        A table takes batches from one checkpoint only, since a new checkpoint would deliver the same input again.
+        """
+        last = batch and next((version.batch for version in self._newest_first() if version.batch), None)
+        if last and last.stream != batch.stream:
+            raise ValueError(f"{self.path} is fed from another checkpoint; resume that one, or seed a new table")
+        return bool(last) and batch.number <= last.number
 
     def read(self, before: int | None = None) -> DataFrame:
         """The content now, or as it was before a version. Later writes do not change the result."""
-        current = self._current(before)
-        if not current:
+        folders = [version.folder for version in self._current(before)]
+        if not folders:
             raise FileNotFoundError(f"No complete version of {self.path}")
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        folders = [version.folder for version in current]
-        rows = union_all([reader.parquet(each) for each in folders]) if self.partition_by else reader.parquet(*folders)
+        rows = (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*folders)
         return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
-    def replace(self, df: DataFrame) -> None:
-        """Make ``df`` the whole content."""
-        self._write(df, "whole", None)
+    def replace(self, df: DataFrame, batch: Batch | None = None) -> None:
+        """Make ``df`` the whole content, unless ``batch`` is a replayed one."""
+        self._write(df, "whole", batch)
 
-    def append(self, df: DataFrame, version: int | None = None) -> None:
-        """Add rows. A stream passes its batch id as ``version``, so that a replayed batch adds nothing."""
-        if self.merge and len(self._current()) > self.fold_after:
-            self._write(self.read().unionByName(df), "whole", version)
+    def append(self, df: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, unless ``batch`` is a replayed one."""
+        if self.merge and len(list(self._current())) > self.fold_after:
+            self._write(self.read().unionByName(df), "whole", batch)
         else:
-            self._write(df, "added", version)
+            self._write(df, "added", batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced versions, which the table's owner may remove once no reader needs them."""
-        current = self._current()
-        return [version.folder for version in self._versions() if version not in current]
-
-    def _write(self, df: DataFrame, kind: str, number: int | None) -> None:
-        latest = max((version.number for version in self._versions()), default=-1)
-        number = latest + 1 if number is None else number
-        if number > latest:
-            writer = (self.merge(df) if self.merge else df).write.partitionBy(*self.partition_by)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
-
-    def _versions(self) -> list[_Version]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-        names = (_FOLDER_NAME.search(marker.getPath().getParent().toString()) for marker in found)
-        return sorted(_Version(int(name[1]), name[2] == "whole", name.string) for name in names if name)
-
-    def _current(self, before: int | None = None) -> list[_Version]:
-        versions = [version for version in self._versions() if before is None or version.number < before]
-        start = max((position for position, version in enumerate(versions) if version.whole), default=0)
-        return versions[start:]
+        versions = list(self._newest_first())
+        needed = {*self._current(), next((version for version in versions if version.batch), None)}
+        return [version.folder for version in versions if version not in needed]
+
+    def _write(self, df: DataFrame, kind: str, batch: Batch | None) -> None:
+        if self.has(batch):
+            return
+        number = next((version.number + 1 for version in self._newest_first()), 0)
+        origin = f"-batch-{batch.number}-of-{batch.stream}" if batch else ""
+        writer = (self.merge(df) if self.merge else df).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}{origin}")
+
+    def _newest_first(self) -> Iterator[_Version]:
+        """The complete versions. Only as many are looked into as the caller takes."""
+        for name in reversed(storage.names_in(self.spark, self.path)):
+            parts, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
+            if parts and storage.exists(self.spark, f"{folder}/_SUCCESS"):
+                yield _Version(int(parts[1]), parts[2] == "whole", folder, parts[3] and Batch(parts[4], int(parts[3])))
+
+    def _current(self, before: int | None = None) -> Iterator[_Version]:
+        for version in self._newest_first():
+            if before is None or version.number < before:
+                yield version
+                if version.whole:
+                    return

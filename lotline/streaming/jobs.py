@@ -4,22 +4,23 @@ All count every update exactly once across restarts, through Spark's file sink o
 a watermark, because an update counts however late it comes.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lotline import settings
 from lotline.functions.dates import real_day, utc_day
 from lotline.layers.silver import VERSION_KEY, clean_label, clean_listings, keyed_listings
-from lotline.operators.joins import lookup_join
+from lotline.operators.joins import lookup_join, near_any_value
 from lotline.operators.ordered import Running, with_running
 from lotline.quality.suite import Check, passing_rows
-from lotline.scratch import store
+from lotline.scratch import store, temporary_steps
 from lotline.sinks.files import DAY_COLUMN
-from lotline.sinks.versioned import VersionedTable
+from lotline.sinks.ranges import RangeTable
+from lotline.sinks.versioned import Batch, VersionedTable
 from lotline.warehouse.labels import item_type_ids
 from lotline.warehouse.prices import dated_prices
 
@@ -28,6 +29,16 @@ def _to_folder(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
+def _for_each_batch(stream: DataFrame, process: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
+    """Like ``foreachBatch``, naming the stream as well as the batch, and leaving no intermediate table behind."""
+
+    def run(rows: DataFrame, number: int) -> None:
+        with temporary_steps(rows.sparkSession):
+            process(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+
+    return stream.writeStream.foreachBatch(run)
+
+
 def ingest_silver(updates: DataFrame, path: str) -> DataStreamWriter:
     """Clean updates as the silver job does and append them to the partition of the day on which they arrived."""
     cleaned = clean_listings(updates).withColumn(DAY_COLUMN, utc_day("received_at"))
@@ -37,38 +48,42 @@ def ingest_silver(updates: DataFrame, path: str) -> DataStreamWriter:
 def drop_resent_versions(updates: DataFrame, path: str) -> DataStreamWriter:
     """Append each version of a listing once, in the batch that first brings it.
 
-    The state holds every key ever seen. Copies are first thinned out under a salted key, which keeps a flood of
-    one version from reaching a single task.
+    The state holds every key ever seen. Each task first drops the copies that it sees close together, which needs no
+    state and keeps a flood of one version from reaching a single task.
     """
-    salt = F.pmod(F.xxhash64("update_id"), F.lit(settings.stream_partitions(updates.sparkSession)))
-    thinned = keyed_listings(updates).withColumn("_salt", salt).dropDuplicates([VERSION_KEY, "_salt"]).drop("_salt")
-    return _to_folder(thinned.dropDuplicates([VERSION_KEY]), path)
 
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(pc.index_in(pc.unique(chunk[VERSION_KEY]), chunk[VERSION_KEY]))
 
-def current_listings_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that :func:`track_current_listings` keeps: per listing, its ``current`` version and its updates."""
+    keyed = keyed_listings(updates)
+    return _to_folder(keyed.mapInArrow(thin_out, keyed.schema).dropDuplicates([VERSION_KEY]), path)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("listing_id").agg(
-            F.max("current").alias("current"), F.sum("update_count").alias("update_count")
-        )
 
-    return VersionedTable(spark, path, merge=merge)
+def current_listings_table(spark: SparkSession, path: str) -> RangeTable:
+    """The table that :func:`track_current_listings` keeps: per listing, its ``current`` version and its updates."""
+    return RangeTable(spark, path, "listing_id")
 
 
 def track_current_listings(updates: DataFrame, path: str) -> DataStreamWriter:
     """Keep every listing's current version: the latest by change date, then by arrival.
 
-    A batch writes one row per listing that it touches and does not rewrite the others.
+    A batch rewrites only the ranges of listing ids that it touches, and reading the table is a plain scan.
     """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        updates_seen = F.sum("update_count").alias("update_count")
+        return rows.groupBy("listing_id").agg(F.max("current").alias("current"), updates_seen)
+
+    def process(rows: DataFrame, batch: Batch) -> None:
+        current_listings_table(rows.sparkSession, path).merge(rows, newest, batch)
+
     # Structs compare field by field, nulls lowest, so the greatest one is the current version.
     day = real_day("change_date").alias("change_date")
     version = F.struct(day, "received_at", "update_id", "price", "city", "zipcode")
     versions = updates.where(F.col("listing_id") > 0)
     versions = versions.select("listing_id", version.alias("current"), F.lit(1).alias("update_count"))
-    return versions.writeStream.foreachBatch(
-        lambda batch, batch_id: current_listings_table(batch.sparkSession, path).append(batch, batch_id)
-    )
+    return _for_each_batch(versions, process)
 
 
 def count_failures_per_window(
@@ -105,20 +120,21 @@ def alert_on_price_drops(updates: DataFrame, path: str, min_drop_percent: int =
     Batches must come in the order of the log. An update that is dated before an earlier one is ignored, so the
     last known price is that of the greatest date and then update id so far. That is a running maximum, which
     unlike a per-key state function can be split when one listing floods a batch. Between batches it is kept in
-    ``<path>/known_prices``.
+    ``<path>/known_prices``, of which a batch reads and rewrites only the ranges of its own listings.
     """
 
     def keep_latest(quotes: DataFrame) -> DataFrame:
         return quotes.groupBy("listing_id").agg(F.max("quote").alias("quote"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        known = VersionedTable(batch.sparkSession, f"{path}/known_prices", batch.schema.toDDL(), merge=keep_latest)
-        quotes = batch.withColumn("position", F.col("quote.update_id"))
-        if known.exists(before=batch_id):
-            # Merging only after the batch's listings are picked out saves shuffling all the others.
-            unmerged = replace(known, merge=None).read(before=batch_id)
-            earlier = lookup_join(unmerged, batch.select("listing_id").distinct(), "listing_id", "left_semi")
-            quotes = quotes.unionByName(keep_latest(earlier), allowMissingColumns=True)
+    def process(rows: DataFrame, batch: Batch) -> None:
+        known = RangeTable(rows.sparkSession, f"{path}/known_prices", "listing_id")
+        # The prices are written last, so until then a replayed batch finds them as they were.
+        if known.has(batch):
+            return
+        quotes = rows.withColumn("position", F.col("quote.update_id"))
+        if known.exists():
+            earlier = lookup_join(known.read(rows), rows.select("listing_id").distinct(), "listing_id", "left_semi")
+            quotes = quotes.unionByName(earlier, allowMissingColumns=True)
         is_cut = 100 * F.col("quote.price") <= (100 - min_drop_percent) * F.col("last.price")
         alerts = (
             with_running(quotes, ["listing_id"], ["position"], last=Running(F.max, "quote"))
@@ -131,27 +147,34 @@ def alert_on_price_drops(updates: DataFrame, path: str, min_drop_percent: int =
                 F.col("quote.price").alias("new_price"),
             )
         )
-        VersionedTable(batch.sparkSession, f"{path}/alerts").append(alerts, batch_id)
-        known.append(batch, batch_id)
+        VersionedTable(rows.sparkSession, f"{path}/alerts").append(alerts, batch)
+        known.merge(rows, keep_latest, batch)
 
     prices = dated_prices(updates, "update_id").where(F.col("price") > 0)
     quoted = prices.select("listing_id", F.struct("day", "update_id", "price").alias("quote"))
-    return quoted.writeStream.foreachBatch(process)
+    return _for_each_batch(quoted, process)
 
 
 def enrich_from_warehouse(
-    updates: DataFrame, properties: DataFrame, item_types: DataFrame, path: str
+    updates: DataFrame, properties: DataFrame | RangeTable, item_types: DataFrame, path: str
 ) -> DataStreamWriter:
-    """Append every update with its property's stored price and the id of its item type, where those are known."""
-    stored_prices = store(properties.select("id_property", F.struct("price")).toDF("listing_id", "stored"))
+    """Append every update with its property's stored price and the id of its item type, where those are known.
+
+    The properties are neither copied nor shuffled. A batch reads the ranges of its own ids: partitions if they are in
+    a range table, and otherwise the row groups that the statistics of their files do not rule out.
+    """
     type_ids = store(item_type_ids(item_types))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        prices = stored_prices
-        if not prices.is_small:
-            # Scanning a large table for the batch's listings is much cheaper than shuffling it for every batch.
-            prices = lookup_join(prices.table, batch.select("listing_id").distinct(), "listing_id", "left_semi")
-        priced = lookup_join(batch, prices, "listing_id", "left")
+    def properties_around(ids: DataFrame) -> DataFrame:
+        if isinstance(properties, RangeTable):
+            return properties.read(ids)
+        return properties.where(near_any_value(ids, "id_property"))
+
+    def process(rows: DataFrame, batch: Batch) -> None:
+        ids = store(rows.select(F.col("listing_id").alias("id_property")).distinct())
+        matched = lookup_join(properties_around(ids.table), ids, "id_property", "left_semi")
+        prices = matched.select("id_property", F.struct("price")).toDF("listing_id", "stored")
+        priced = lookup_join(rows, prices, "listing_id", "left")
         enriched = lookup_join(priced, type_ids, "item_type", "left").select(
             "update_id",
             "listing_id",
@@ -161,8 +184,8 @@ def enrich_from_warehouse(
             "item_type",
             "id_item_type",
         )
-        VersionedTable(batch.sparkSession, path).append(enriched, batch_id)
+        VersionedTable(rows.sparkSession, path).append(enriched, batch)
 
     usable = updates.where(F.col("listing_id") > 0)
     labelled = usable.select("update_id", "listing_id", "price", clean_label("item_type").alias("item_type"))
-    return labelled.writeStream.foreachBatch(process)
+    return _for_each_batch(labelled, process)

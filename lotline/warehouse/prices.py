@@ -9,6 +9,7 @@ from lotline.operators.joins import lookup_join
 from lotline.operators.numbering import number_rows
 from lotline.operators.ranking import first_rows
 from lotline.scratch import store
+from lotline.sinks.ranges import RangeTable
 from lotline.sinks.versioned import VersionedTable
 
 _POINT = ["id_property", "change_date", "change_price"]
@@ -63,18 +64,24 @@ def price_periods(prices: DataFrame) -> DataFrame:
     )
 
 
-def merge_price_periods(table: VersionedTable, raw: DataFrame) -> None:
-    """Merge the positive prices of ``raw`` into a table of periods. Only the listings in ``raw`` are redone."""
+def merge_price_periods(table: RangeTable, raw: DataFrame) -> None:
+    """Merge the positive prices of ``raw`` into a table of periods.
+
+    Only the listings in ``raw`` are redone, and only the ranges of their ids are read and written.
+    """
     prices = dated_prices(raw).where(F.col("price") > 0)
     if not table.exists():
         table.replace(price_periods(prices))
         return
-    periods = table.read()
     affected = store(prices.select("listing_id").distinct())
-    reopened = lookup_join(periods, affected, "listing_id", "left_semi")
-    known_prices = reopened.select("listing_id", F.explode("priced_days").alias("day"), "price")
-    untouched = lookup_join(periods, affected, "listing_id", "left_anti")
-    table.replace(untouched.unionByName(price_periods(known_prices.unionByName(prices))))
+
+    def merged(periods: DataFrame) -> DataFrame:
+        reopened = lookup_join(periods, affected, "listing_id", "left_semi")
+        known_prices = reopened.select("listing_id", F.explode("priced_days").alias("day"), "price")
+        untouched = lookup_join(periods, affected, "listing_id", "left_anti")
+        return untouched.unionByName(price_periods(known_prices.unionByName(prices)))
+
+    table.rewrite(affected.table, merged)
 
 
 def reconcile_prices(properties: DataFrame, history: DataFrame) -> DataFrame:

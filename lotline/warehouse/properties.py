@@ -8,6 +8,7 @@ from lotline.layers.silver import UNKNOWN
 from lotline.operators.joins import lookup_join, merge_join
 from lotline.operators.ranking import first_rows
 from lotline.scratch import store
+from lotline.sinks.ranges import RangeTable
 from lotline.sinks.versioned import VersionedTable
 from lotline.tables import PROPERTY_TYPES
 
@@ -43,9 +44,10 @@ def merge_updates(properties: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def upsert_properties(table: VersionedTable, updates: DataFrame) -> None:
-    """Merge updates into a stored property table. Until that is complete, readers see the earlier table."""
-    table.replace(merge_updates(table.read(), updates))
+def upsert_properties(table: RangeTable, updates: DataFrame) -> None:
+    """Merge updates into the ranges of ids that they touch. Until that is complete, readers see the earlier table."""
+    ids = updates.where(F.col("listing_id") > 0).select(F.col("listing_id").alias("id_property"))
+    table.rewrite(ids, lambda stored: merge_updates(stored, updates))
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

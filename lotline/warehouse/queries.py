@@ -12,10 +12,12 @@ from lotline.functions.numbers import total
 from lotline.operators.cleaning import stack_tables, union_all
 from lotline.quality.constraints import Constraints, key_violations, orphans
 from lotline.scratch import scratch_folder
+from lotline.sinks.ranges import RangeTable
 from lotline.sinks.versioned import VersionedTable
 from lotline.tables import SCHEMAS, read_table
 from lotline.warehouse import prices, properties
 from lotline.warehouse.labels import extend_dimensions, type_conflicts
+from lotline.warehouse.repair import repair_star
 from lotline.warehouse.schema import DIMENSIONS, STAR_CONSTRAINTS, stack_dimensions
 
 __all__ = [
@@ -28,6 +30,7 @@ __all__ = [
     "property_delete_cascade",
     "warehouse_price_reconciliation",
     "listing_price_periods",
+    "warehouse_repair_job",
 ]
 
 # The names of the star's tables in a data folder.
@@ -56,8 +59,8 @@ def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {stored: read_table(spark, data_dir, stored) for stored in STORED_NAMES.values()}
 
 
-def _working_copy(spark: SparkSession, data_dir: str, name: str, fixed_schema: bool = True) -> VersionedTable:
-    table = VersionedTable(spark, scratch_folder(spark, name), SCHEMAS[name] if fixed_schema else None)
+def _working_copy(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    table = VersionedTable(spark, scratch_folder(spark, name), SCHEMAS[name])
     table.replace(read_table(spark, data_dir, name))
     return table
 
@@ -90,7 +93,8 @@ def star_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the updates into the property table, and return it with what happened to each row."""
-    table = _working_copy(spark, data_dir, "stored_property", fixed_schema=False)
+    table = RangeTable(spark, scratch_folder(spark, "stored_property"), "id_property")
+    table.replace(read_table(spark, data_dir, "stored_property"))
     properties.upsert_properties(table, read_table(spark, data_dir, "listing_updates"))
     merged = properties.merge_outcomes(read_table(spark, data_dir, "stored_property"), table.read())
     return merged.select("id_property", *properties.UPDATED_COLUMNS, "last_change_date", "outcome")
@@ -139,7 +143,13 @@ def warehouse_price_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 def listing_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export's prices as validity periods, merge the updates into them, and return the periods."""
-    periods = VersionedTable(spark, scratch_folder(spark, "price_periods"))
+    periods = RangeTable(spark, scratch_folder(spark, "price_periods"), "listing_id")
     for name in ("listings", "listing_updates"):
         prices.merge_price_periods(periods, read_table(spark, data_dir, name))
     return periods.read().drop("priced_days")
+
+
+def warehouse_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the stored tables that meets every constraint, and list what was done to which row."""
+    actions = repair_star(stored_star(spark, data_dir), scratch_folder(spark, "repaired"))
+    return actions.replace(STORED_NAMES, subset=["table_name"])

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.scratch import materialize, scratch_root, store
+from lotline.scratch import materialize, remove_own, scratch_folder, scratch_root, store
 
 
 def session_without_checkpoint_folder(master: str):
@@ -25,3 +25,10 @@ def test_stored_size_is_that_of_the_uncompressed_rows(spark):
     stored = store(spark.range(100).select(F.lit("x" * 1000).alias("text"), F.array(F.lit("y" * 1000)).alias("texts")))
     assert stored.rows == 100 and 200_000 < stored.bytes < 220_000
     assert store(spark.range(0))[1:] == (0, 0)
+
+
+def test_only_folders_of_this_run_are_removed(spark, tmp_path):
+    for path in (str(tmp_path), scratch_root(spark), f"{scratch_folder(spark, 'own')}/.."):
+        with pytest.raises(ValueError, match="not made by this run"):
+            remove_own(spark, path)
+    assert tmp_path.exists()

@@ -1,10 +1,13 @@
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from lotline.scratch import remove_own, scratch_folder
 from lotline.sinks import database as database_module
+from lotline.sinks import maintenance
 from lotline.sinks.database import (
     Database,
     TableLoad,
@@ -15,7 +18,8 @@ from lotline.sinks.database import (
 )
 from lotline.sinks.files import read_day, write_days
 from lotline.sinks.maintenance import compact_and_expire
-from lotline.sinks.versioned import VersionedTable
+from lotline.sinks.ranges import RangeTable
+from lotline.sinks.versioned import Batch, VersionedTable
 from tests.comparing import assert_rows, column, rows_of
 
 FIRST, SECOND = date(2025, 8, 1), date(2025, 8, 2)
@@ -82,25 +86,85 @@ def test_merging_table_counts_a_replayed_version_once_across_folds(spark, table,
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
     totals = VersionedTable(spark, str(tmp_path), merge=merge, fold_after=1)
-    for version in (0, 0, 1, 2, 2, 1, 3):
-        totals.append(table("key string, n bigint", ("a", 1), ("a", 1)), version)
+    for number in (0, 0, 1, 2, 2, 1, 3):
+        totals.append(table("key string, n bigint", ("a", 1), ("a", 1)), Batch("stream", number))
     assert_rows(totals.read(), [("a", 8)])
     assert totals.superseded_folders()
 
 
-def test_maintenance_merges_files_and_then_has_nothing_to_do(spark, tmp_path):
-    days = VersionedTable(spark, str(tmp_path), "id bigint, eventdate date", ["eventdate"])
-    rows = spark.range(0, 40, numPartitions=4).withColumn(
-        "eventdate", F.date_add(F.lit(FIRST), (F.col("id") % 4).cast("int"))
-    )
-    days.append(rows)
-    report = compact_and_expire(days, keep_days=2).orderBy("eventdate")
+def test_no_batch_is_lost_to_seeding_or_compaction(spark, tmp_path):
+    numbers = VersionedTable(spark, str(tmp_path))
+    numbers.replace(spark.range(-1, 0))
+    for number in (0, 0, 1, 1):
+        numbers.append(spark.range(number, number + 1), Batch("stream", number))
+        numbers.replace(numbers.read())
+    assert sorted(column(numbers.read(), "id")) == [-1, 0, 1]
+    assert not any("batch-1" in folder for folder in numbers.superseded_folders())
+    with pytest.raises(ValueError, match="another checkpoint"):
+        numbers.append(spark.range(1), Batch("restarted", 0))
+
+
+def test_range_table_reads_and_rewrites_only_the_ranges_touched(spark, table, tiny_limits, tmp_path):
+    numbers = RangeTable(spark, str(tmp_path), "id")
+    numbers.replace(spark.range(200))
+    files, first = set(numbers.read().inputFiles()), table("id bigint", 0)
+    (own_file,) = numbers.read(around=first).inputFiles()
+    numbers.rewrite(first, lambda rows: rows.where("id > 0"))
+    assert len(files) > 3 and files - set(numbers.read().inputFiles()) == {own_file}
+    assert sorted(column(numbers.read(), "id")) == list(range(1, 200)) and numbers.read(before=1).count() == 200
+    assert [folder for folder in numbers.superseded_folders() if folder in own_file]
+
+    with pytest.raises(ValueError, match="not given"):
+        numbers.rewrite(first, lambda rows: rows.withColumn("id", F.col("id") + 100))
+    numbers.rewrite(first, lambda rows: rows.limit(0))
+    assert numbers.read(around=first).isEmpty() and 100 < numbers.read().count() < 199
+
+
+def test_append_and_overwrite_under_business_partitions(spark, table, tmp_path):
+    def write(mode: str, day: date, *rows: tuple) -> None:
+        write_days(table("n int, kind string", *rows), str(tmp_path), day, partition_by="kind", mode=mode)
+
+    write("overwrite", FIRST, (1, "flat"), (2, "house"))
+    write("append", FIRST, (3, "house"))
+    write("append", SECOND, (4, "flat"))
+    write("overwrite", FIRST, (5, "flat"))
+    expected = [(5, "flat", FIRST), (2, "house", FIRST), (3, "house", FIRST), (4, "flat", SECOND)]
+    assert_rows(spark.read.parquet(str(tmp_path)), expected)
+
+
+@pytest.fixture
+def four_days(spark):
+    """Rows that a write leaves in four files for each of four days."""
+    day = F.date_add(F.lit(FIRST), (F.col("id") % 4).cast("int"))
+    return spark.range(0, 40, numPartitions=4).withColumn("eventdate", day)
+
+
+def test_maintenance_expires_and_merges_in_place_and_leaves_sound_days_alone(spark, four_days):
+    path = scratch_folder(spark, "days")
+    write_days(four_days, path)
+    write_days(four_days.where("id % 4 = 3"), path, file_count=1)
+    (sound_file,) = read_day(spark, path, "2025-08-04").inputFiles()
+
+    report = compact_and_expire(spark, path, 2, discard=partial(remove_own, spark)).orderBy("eventdate")
     assert column(report, "outcome") == ["expired", "expired", "kept", "kept"]
-    assert_rows(days.read(), rows_of(rows.where("id % 4 >= 2")))
-
-    files = days.read().inputFiles()
-    compact_and_expire(days, keep_days=2)
-    assert len(files) == 2 and days.read().inputFiles() == files
+    assert_rows(spark.read.parquet(path), rows_of(four_days.where("id % 4 >= 2")))
+    files = set(spark.read.parquet(path).inputFiles())
+    compact_and_expire(spark, path, 2)
+    assert len(files) == 2 and sound_file in files and set(spark.read.parquet(path).inputFiles()) == files
+
+
+def test_maintenance_restores_a_half_replaced_day_and_deletes_nothing_unasked(spark, four_days, tmp_path, monkeypatch):
+    def stop_while_replacing(*arguments):
+        next(tmp_path.glob("eventdate=2025-08-04/*.parquet")).unlink()
+        raise ConnectionError
+
+    write_days(four_days, str(tmp_path))
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(maintenance, "_replace_from", stop_while_replacing)
+        compact_and_expire(spark, str(tmp_path), keep_days=2)
+    compact_and_expire(spark, str(tmp_path), keep_days=2)
+    assert_rows(spark.read.parquet(str(tmp_path)), rows_of(four_days))
+    assert len(list(tmp_path.glob("eventdate=*/*.parquet"))) == 4 + 4 + 1 + 1
 
 
 def test_database_reload_keeps_definitions_and_values(spark, table):

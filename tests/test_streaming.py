@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from lotline.expected import expand, expected_sql, has_expected_sql
+from lotline.sinks.ranges import RangeTable
+from lotline.sinks.versioned import VersionedTable
 from lotline.streaming import inbox, jobs, queries
 from lotline.streaming.inbox import replay
 from lotline.tables import read_table
@@ -50,3 +52,27 @@ def test_the_table_is_readable_after_each_batch(spark, small_data, tmp_path):
     current = jobs.current_listings_table(spark, path)
     counted = [current.read(before=batch + 1).groupBy().sum("update_count").first()[0] for batch in range(4)]
     assert counted == sorted(set(counted)) and counted[-1] == updates.where("listing_id > 0").count()
+
+
+def test_a_stream_keeps_every_row_across_compactions_and_leaves_no_scratch(spark, small_data, tmp_path, monkeypatch):
+    def catch_up_and_compact(*arguments):
+        catch_up(*arguments)
+        for table in (VersionedTable(spark, f"{path}/alerts"), RangeTable(spark, f"{path}/known_prices", "listing_id")):
+            table.replace(table.read())
+
+    catch_up, path, scratch = inbox.catch_up, str(tmp_path / "output"), Path(spark.conf.get("spark.checkpoint.dir"))
+    monkeypatch.setattr(inbox, "catch_up", catch_up_and_compact)
+    job, steps = partial(jobs.alert_on_price_drops, path=path), set(scratch.glob("step-*"))
+    replay(read_table(spark, small_data, "listing_updates"), job, str(tmp_path))
+    alerts = VersionedTable(spark, f"{path}/alerts").read()
+    assert_matches_sql(alerts, expected_sql("stream_price_drop_alerts"), small_data)
+    assert set(scratch.glob("step-*")) == steps
+
+    with pytest.raises(Exception, match="another checkpoint"):
+        catch_up(spark, job(inbox.read_inbox(spark, str(tmp_path / "inbox"))), str(tmp_path / "new_checkpoint"))
+
+
+def test_dropping_resent_versions_needs_one_state_store(spark, small_data, tmp_path):
+    job = partial(jobs.drop_resent_versions, path=str(tmp_path / "output"))
+    replay(read_table(spark, small_data, "listing_updates"), job, str(tmp_path), portions=1)
+    assert len(list(tmp_path.glob("checkpoint/state/[0-9]*"))) == 1
