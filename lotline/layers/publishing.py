@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotline.functions.text import starts_with_zipcode
 from lotline.operators.joins import lookup_join
 from lotline.scratch import store
-from lotline.sinks.files import DAY_COLUMN, write_days
+from lotline.sinks.files import DAY_COLUMN, stored_days, write_days
 
 PUBLISHED = "published"
 
@@ -55,10 +55,22 @@ def judge_days(
 
 
 def publish_days(exports: DataFrame, published_path: str, blocked_path: str, **limits: Decimal) -> DataFrame:
-    """Judge all days first, then write good ones to one folder and blocked ones, with their verdict, to another."""
+    """Judge all days first, then write good ones to one folder and blocked ones, with their verdict, to another.
+
+    A day that is delivered again replaces its partition in both folders, so it never has rows in the two at once.
+    """
     verdicts = store(judge_days(exports, **limits))
     judged = lookup_join(exports, verdicts, "export_date").select(*exports.columns, "verdict")
     judged = judged.withColumnRenamed("export_date", DAY_COLUMN)
-    write_days(judged.where(F.col("verdict") == PUBLISHED).drop("verdict"), published_path)
-    write_days(judged.where(F.col("verdict") != PUBLISHED), blocked_path)
+    is_good = F.col("verdict") == PUBLISHED
+    outputs = {published_path: judged.where(is_good).drop("verdict"), blocked_path: judged.where(~is_good)}
+
+    folder = F.when(is_good, published_path).otherwise(blocked_path)
+    destinations = dict(verdicts.table.where(F.col("row_count") > 0).select("export_date", folder).collect())
+    for path, rows in outputs.items():
+        for day in stored_days(exports.sparkSession, path):
+            if destinations.get(day, path) != path:
+                write_days(rows.limit(0), path, day)
+    for path, rows in outputs.items():
+        write_days(rows, path)
     return verdicts.table

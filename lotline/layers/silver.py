@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lotline.functions.text import ZIPCODE_START, enum_label
 from lotline.operators.cleaning import add_technical_keys, fill_nulls, keep_valid_ids, strip_enum_prefixes
-from lotline.plans.jobs import JobResult, gate_entries, run_job
+from lotline.plans.gate import gate_entries
+from lotline.plans.jobs import JobResult, run_job
 from lotline.quality.suite import Check
 from lotline.sinks.files import DAY_COLUMN
 from lotline.sources.inputs import CSV_OPTIONS
@@ -39,7 +40,8 @@ SILVER_JOB = {
         {
             "name": "delivery",
             "uri": "${raw}/listings.csv",
-            "parameters": {"format": "csv", "options": CSV_OPTIONS, "ddl_schema": RAW_SCHEMA},
+            # Only one task can parse such a file. It does so once, and all tasks share the checking and cleaning.
+            "parameters": {"format": "csv", "options": CSV_OPTIONS, "ddl_schema": RAW_SCHEMA, "cache": "storage"},
         }
     ],
     "quality_gate": gate_entries(RAW_CHECKS, "delivery", RAW_DATASET),

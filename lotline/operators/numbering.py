@@ -1,12 +1,51 @@
 """Surrogate row ids."""
 
+import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import ColumnOrName
-from lotline.scratch import materialize
+from lotline.operators.joins import lookup_join
+from lotline.operators.ordered import Running, with_running
+from lotline.scratch import Stored, materialize
+from lotline.tables import literal_table
+
+# The low bits of a row's id, which hold its position in its file.
+_POSITION_BITS = 40
+# What a broadcast spends on a file besides its name.
+_BYTES_PER_FILE = 64
+
+
+def relative_files(scan: DataFrame) -> tuple[list[str], Column]:
+    """The paths of a scan's files below their common folder, and that of each row. Moving the table changes neither."""
+    paths = [path.split("/") for path in scan.inputFiles()]
+    depth = max(map(len, paths), default=1) - len(os.path.commonprefix([path[:-1] for path in paths]))
+    return sorted({"/".join(path[-depth:]) for path in paths}), F.substring_index("_metadata.file_path", "/", -depth)
+
+
+def file_row_ids(scan: DataFrame, name: str) -> DataFrame:
+    """Give each row of a Parquet scan a positive id of its own, from its file's number and its place in the file.
+
+    The ids have gaps. They need neither a shuffle nor a copy, and are the same whenever the same files are read.
+    """
+    files, own_file = relative_files(scan)
+    listed = [{"_file": file, "_first_id": (number << _POSITION_BITS) + 1} for number, file in enumerate(files)]
+    size = sum(len(file) + _BYTES_PER_FILE for file in files)
+    first_ids = Stored(literal_table(scan.sparkSession, listed, "_file string, _first_id bigint"), len(files), size)
+    placed = scan.select("*", own_file.alias("_file"), F.col("_metadata.row_index").alias("_position"))
+    row_id = (F.col("_first_id") + F.col("_position")).alias(name)
+    return lookup_join(placed, first_ids, "_file").select(row_id, "*").drop("_file", "_position", "_first_id")
+
+
+def number_scanned_rows(scan: DataFrame, rows: int, order: Sequence[str], name: str) -> DataFrame:
+    """Like :func:`number_rows` without its copy, for at most ``rows`` rows that are cheap to read again.
+
+    ``order`` must tell all rows apart, and be the same on every read.
+    """
+    counted = with_running(Stored(scan, rows, 0), [], order, _before=Running(F.sum, F.lit(1)))
+    return counted.select((F.zeroifnull("_before") + 1).alias(name), *scan.columns)
 
 
 def unique_ids(df: DataFrame, name: str) -> DataFrame:

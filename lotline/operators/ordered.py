@@ -19,7 +19,7 @@ from lotline import settings
 from lotline.functions.columns import ColumnOrName
 from lotline.operators.joins import lookup_join
 from lotline.operators.ranking import top_rows
-from lotline.scratch import store
+from lotline.scratch import Stored, store
 
 # More slices than this for each task would balance no better. It bounds the sample and the list of cuts.
 _MOST_SLICES_PER_TASK = 8
@@ -49,8 +49,13 @@ class Running:
         return {F.min: F.least, F.max: F.greatest}[self.function](own_slice, carried)
 
 
-def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running) -> DataFrame:
-    """Add one column per aggregate. It is null where there is nothing to aggregate, as before a first row."""
+def with_running(
+    df: DataFrame | Stored, keys: Sequence[str], order: Sequence[str], **aggregates: Running
+) -> DataFrame:
+    """Add one column per aggregate. It is null where there is nothing to aggregate, as before a first row.
+
+    The rows are written down first, unless they are already stored.
+    """
     rows, cut_rows = _slice_groups(df, keys, order)
     slice_keys = _slice_keys(keys, cut_rows)
     result = rows.withColumns({name: each.over(slice_keys, order, each.value) for name, each in aggregates.items()})
@@ -98,12 +103,12 @@ def _slice_keys(keys: Sequence[str], cut_rows: DataFrame | None) -> list[str]:
 
 
 def _slice_groups(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], samples_per_slice: int = _SAMPLES_PER_SLICE
+    df: DataFrame | Stored, keys: Sequence[str], order: Sequence[str], samples_per_slice: int = _SAMPLES_PER_SLICE
 ) -> tuple[DataFrame, DataFrame | None]:
     """All rows and those of the groups that were cut, with their ``_slice``; ``(rows, None)`` if none was."""
-    rows, row_count, _ = store(df)
-    most_slices = _MOST_SLICES_PER_TASK * settings.shuffle_partitions(df.sparkSession)
-    slice_rows = max(settings.task_rows(df.sparkSession), row_count // most_slices)
+    rows, row_count, _ = df if isinstance(df, Stored) else store(df)
+    most_slices = _MOST_SLICES_PER_TASK * settings.shuffle_partitions(rows.sparkSession)
+    slice_rows = max(settings.task_rows(rows.sparkSession), row_count // most_slices)
     if row_count <= slice_rows:
         return rows, None
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotline.functions.columns import quoted
 from lotline.functions.numbers import ratio
 from lotline.operators.joins import lookup_join
+from lotline.operators.numbering import relative_files
 from lotline.operators.partitions import bound_summaries
 from lotline.quality.suite import Check, evaluate
 
@@ -92,10 +93,10 @@ def distinct_over_time(sketches: DataFrame, spans: Mapping[str, int | None]) ->
 def sample_rows(files: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     """Draw each row of a Parquet scan with the given probability.
 
-    The draw hashes the row's place in its file. So copies of a row are drawn independently, and the sample is
-    the same however the files are split among tasks.
+    The draw hashes the row's place in its file and the file's path within the table. So copies of a row are drawn
+    independently, and the sample is the same wherever the table lies and however it is split among tasks.
     """
-    draw = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    draw = F.xxhash64(relative_files(files)[1], F.col("_metadata.row_index"), F.lit(seed))
     return files.where(F.pmod(draw, F.lit(2**40)) < round(fraction * 2**40))
 
 

@@ -5,8 +5,8 @@ these descriptions, so that all rules on a table can share the same few passes o
 returns a boolean column, which stands for ``EachRow`` of that column.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 
@@ -31,10 +31,11 @@ class NoRepeats:
 
 @dataclass(frozen=True)
 class OverRows:
-    """A figure and a verdict, both aggregates over the table's rows or constants."""
+    """A figure and a verdict, both aggregates over the table's rows or constants, and further such figures."""
 
     observed: Column
     success: Column
+    details: Mapping[str, Column] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)

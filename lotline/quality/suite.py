@@ -14,6 +14,7 @@ from lotline.functions.columns import as_list
 from lotline.functions.numbers import percent, total
 from lotline.operators.cleaning import union_all
 from lotline.operators.frequencies import value_counts
+from lotline.operators.joins import lookup_join
 from lotline.operators.quantiles import quantile, value_ranks
 from lotline.operators.ranking import top_rows
 from lotline.quality.measures import EachRow, Measure, NoRepeats, OverQuantiles, OverRows, OverValues, OwnQuery
@@ -22,6 +23,7 @@ from lotline.tables import ddl, literal_table
 
 # What is known about one check on one column. Each pass contributes some of it.
 _FINDINGS = {
+    "check_no": "int",
     "check_name": "string",
     "expectation_type": "string",
     "column_name": "string",
@@ -38,22 +40,18 @@ _FINDINGS = {
 # The label under which the outcomes of rows are counted; those of probes are their numbers.
 _OUTCOMES = -1
 # Parameters that job definitions may carry for other tools. They have no bearing on a result.
-_ANNOTATIONS = (
-    "result_format",
-    "include_config",
-    "catch_exceptions",
-    "meta",
-    "condition_parser",
-    "allow_relative_error",
-)
+_ANNOTATIONS = ("include_config", "catch_exceptions", "meta", "condition_parser", "allow_relative_error")
+# How much of a result is logged, from least to most.
+RESULT_FORMATS = ("BASIC", "SUMMARY", "COMPLETE")
 
 
 @dataclass(frozen=True)
 class Check:
     """A rule, by name or as a function, applied to each of ``columns`` or else once to the table.
 
-    Two ``parameters`` go with every rule: ``mostly`` is the share of considered rows that must pass, 1 by
-    default, and ``row_condition`` is a SQL condition that limits a rule on single rows or repeats to some rows.
+    Three ``parameters`` go with every rule: ``mostly`` is the share of considered rows that must pass, 1 by
+    default; ``row_condition`` is a SQL condition that limits a rule on single rows or repeats to some rows; and
+    ``result_format`` says how much :func:`lotline.quality.events.run_checks` logs.
     """
 
     name: str
@@ -61,6 +59,14 @@ class Check:
     columns: str | Sequence[str] | None = None
     parameters: Mapping[str, object] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if self.result_format not in RESULT_FORMATS:
+            raise ValueError(f"Check {self.name!r} names the unknown result_format {self.result_format!r}")
+
+    @property
+    def result_format(self) -> str:
+        return self.parameters.get("result_format") or "SUMMARY"
+
     @property
     def rule_name(self) -> str:
         return self.rule if isinstance(self.rule, str) else self.rule.__name__
@@ -75,6 +81,7 @@ class _Probe:
     """One check on one column."""
 
     number: int
+    check_no: int
     check: Check
     column: str | None
     measure: Measure
@@ -91,13 +98,20 @@ def evaluate(tables: DataFrame | Mapping[str, DataFrame], checks: Sequence[Check
     ``success_overall`` for all columns of the check; and the ``sample_size`` most frequent ``failing_values``.
     A rule that has nothing to judge succeeds.
     """
+    return evaluate_numbered(tables, checks, sample_size).drop("check_no")
+
+
+def evaluate_numbered(
+    tables: DataFrame | Mapping[str, DataFrame], checks: Sequence[Check], sample_size: int
+) -> DataFrame:
+    """Like :func:`evaluate`, with each check's position as ``check_no``, since checks may share their name."""
     if not checks:
         raise ValueError("There are no checks to evaluate")
-    (_, table), *others = tables.items() if isinstance(tables, Mapping) else [("table", tables)]
-    targets = [(check, column) for check in checks for column in as_list(check.columns) or [None]]
+    table, others = _checked_and_others(tables)
+    targets = [(at, check, column) for at, check in enumerate(checks) for column in as_list(check.columns) or [None]]
     probes = [
-        _Probe(number, check, column, _describe(check, table, column, dict(others)))
-        for number, (check, column) in enumerate(targets)
+        _Probe(number, check_no, check, column, _describe(check, table, column, others))
+        for number, (check_no, check, column) in enumerate(targets)
     ]
     findings = [
         _blank_findings(table.sparkSession, probes),
@@ -117,11 +131,52 @@ def evaluate(tables: DataFrame | Mapping[str, DataFrame], checks: Sequence[Check
         .dropna(subset=["check_name"])
         .withColumn("unexpected_percent", percent("unexpected_count", "considered_count"))
         .withColumn("success", F.coalesce("success", enough_pass, "if_empty"))
-        .withColumn("success_overall", F.bool_and("success").over(Window.partitionBy("check_name")))
+        .withColumn("success_overall", F.bool_and("success").over(Window.partitionBy("check_no")))
         .drop("probe", "mostly", "if_empty")
     )
 
 
+def evaluate_per_group(table: DataFrame, keys: Sequence[str], checks: Sequence[Check]) -> DataFrame:
+    """Judge statistics of each group, such as a delivery, in one aggregation.
+
+    One row per group, check and column, with ``observed``, ``success`` and the further figures of the rules.
+    """
+    targets = [(check, column) for check in checks for column in as_list(check.columns) or [None]]
+    measures = [_describe(check, table, column, {}) for check, column in targets]
+    if not all(isinstance(measure, OverRows) for measure in measures):
+        raise ValueError("Only rules on statistics can be evaluated per group")
+    details = dict.fromkeys(name for measure in measures for name in measure.details)
+    findings = [
+        F.struct(
+            F.lit(check.name).alias("check_name"),
+            F.lit(column).cast("string").alias("column_name"),
+            _figure(measure.observed).alias("observed"),
+            F.coalesce(measure.success, F.lit(True)).alias("success"),
+            *(F.lit(measure.details.get(name)).alias(name) for name in details),
+        )
+        for (check, column), measure in zip(targets, measures)
+    ]
+    return table.groupBy(*keys).agg(F.array(*findings).alias("findings")).select(*keys, F.inline("findings"))
+
+
+def unexpected_values(tables: DataFrame | Mapping[str, DataFrame], check: Check) -> DataFrame:
+    """The ``column_name`` and ``value``, as text, of every row that fails a check on single rows or on repeats."""
+    table, others = _checked_and_others(tables)
+
+    def failing(column: str | None) -> DataFrame:
+        match _describe(check, table, column, others):
+            case EachRow(passes, shown):
+                return table.where(~passes).select(F.lit(shown).alias("value"))
+            case NoRepeats(value):
+                values = table.select(value.alias("value"))
+                return lookup_join(values, values.groupBy("value").count().where("count > 1"), "value", "left_semi")
+        return literal_table(table.sparkSession, [], "value string")
+
+    columns = as_list(check.columns) or [None]
+    listed = [failing(each).select(F.lit(each).alias("column_name"), F.col("value").cast("string")) for each in columns]
+    return union_all(listed).withColumn("column_name", F.col("column_name").cast("string"))
+
+
 def passing_rows(table: DataFrame, check: Check) -> Column:
     """The condition of a check on single rows and at most one column, for use in other aggregations."""
     (column,) = as_list(check.columns) or [None]
@@ -131,11 +186,16 @@ def passing_rows(table: DataFrame, check: Check) -> Column:
     return measure.passes
 
 
+def _checked_and_others(tables: DataFrame | Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    (_, table), *others = tables.items() if isinstance(tables, Mapping) else [("table", tables)]
+    return table, dict(others)
+
+
 def _describe(check: Check, table: DataFrame, column: str | None, others: Mapping[str, DataFrame]) -> Measure:
     if isinstance(check.rule, str) and check.rule not in RULES:
         raise ValueError(f"Check {check.name!r} names the unknown rule {check.rule!r}")
     rule = RULES[check.rule] if isinstance(check.rule, str) else check.rule
-    general = ("mostly", "row_condition", *_ANNOTATIONS)
+    general = ("mostly", "row_condition", "result_format", *_ANNOTATIONS)
     arguments = {name: value for name, value in check.parameters.items() if name not in general}
     measure = rule(table, **({"column": column} if column else {}), **others, **arguments)
     if isinstance(measure, Column):
@@ -182,6 +242,7 @@ def _blank_findings(spark: SparkSession, probes: Sequence[_Probe]) -> DataFrame:
     rows = [
         {
             "probe": probe.number,
+            "check_no": probe.check_no,
             "check_name": probe.check.name,
             "expectation_type": probe.check.rule_name,
             "column_name": probe.column or probe.check.parameters.get("column"),

@@ -10,7 +10,7 @@ from lotline.cli import main, read_env_file, variables_from
 from lotline.plans.definitions import fill_variables, load_definitions
 from lotline.plans.jobs import run_job, run_jobs
 from lotline.plans.steps import run_sql, run_steps
-from lotline.quality.events import QualityError
+from lotline.quality.events import QualityError, read_events
 from lotline.sinks.database import embedded_database, read_database
 from lotline.sinks.files import write_csv
 from lotline.tables import read_table
@@ -116,6 +116,42 @@ def test_a_group_that_runs_past_midnight_stays_on_one_day(spark, monkeypatch):
     assert seen == ["2025-08-26"] * 2
 
 
+@pytest.mark.parametrize(
+    "mistake, name",
+    [
+        ({"output": []}, "output"),
+        ({"inputs": [{"name": "n", "url": "x"}]}, "url"),
+        ({"inputs": [{"name": "n", "extractor": "etl.Conjurer"}]}, "Conjurer"),
+        ({"inputs": [{"name": "n", "parameters": {"schema": "id int"}}]}, "schema"),
+        ({"quality_gate": [{"name": "n", "input": "first", "validator": "Oracle"}]}, "Oracle"),
+        ({"quality_gate": [{"name": "n", "input": "first", "parameters": {"rule": "expect_luck"}}]}, "expect_luck"),
+        ({"quality_gate": [{"name": "n", "input": "first", "parameters": {"blocks": True}}]}, "blocks"),
+        ({"quality_gate": [{"name": "n", "input": "first", "parameters": {"rule": len, "result_format": "X"}}]}, "'X'"),
+        ({"transforms": [{**NUMBERS, "transformer": "Magic"}]}, "Magic"),
+        ({"transforms": [{**NUMBERS, "inputs": "absent"}]}, "absent"),
+        ({"outputs": [{"name": "first", "loader": "carrier_pigeon"}]}, "carrier_pigeon"),
+        ({"outputs": [{"name": "first", "parameters": {"partitions": 3}}]}, "'partitions'"),
+    ],
+)
+def test_an_unknown_key_or_name_fails_before_anything_is_read(spark, mistake, name):
+    first = {"name": "first", "extractor": lambda session, uri: pytest.fail("an input was read")}
+    with pytest.raises(ValueError, match=name):
+        run_job(spark, {**mistake, "inputs": [first, *mistake.get("inputs", [])]})
+
+
+def test_checks_of_a_custom_input_that_share_an_output_name_keep_their_own_verdicts(spark, tmp_path):
+    def check(limit: int) -> dict:
+        rule = {"rule": "expect_column_values_to_be_between", "columns": "id", "rule_kwargs": {"max_value": limit}}
+        return {"name": "n", "input": "ids", "parameters": {**rule, "output_table_name": "both", "blocking": limit > 5}}
+
+    source = {"name": "ids", "extractor": "counter", "parameters": {"end": 3}}
+    readers = {"counter": lambda session, uri, end: session.range(end)}
+    run_job(spark, {"inputs": [source], "quality_gate": [check(0), check(9)]}, {"quality_logs": tmp_path}, readers)
+    events = read_events(spark, str(tmp_path / "ids" / "both"))
+    assert_rows(events.select("success", "success_overall", "element_count"), [(False, False, 3), (True, True, 3)])
+    assert len(set(column(events, "run_id"))) == 2
+
+
 def test_only_a_blocking_check_stops_a_job(spark, tmp_path):
     def job(blocking: bool) -> dict:
         check = {"rule": "tests.test_jobs:is_even", "columns": "id", "blocking": blocking}

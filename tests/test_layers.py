@@ -1,5 +1,6 @@
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -112,6 +113,36 @@ def test_blocked_days_never_reach_the_published_folder(spark, odd_folder, tmp_pa
     assert_rows(written, rows_of(verdicts.where("row_count > 0").select("export_date", "verdict", "row_count")))
 
 
+def test_a_day_changes_folders_when_its_verdict_changes(spark, table, tmp_path):
+    schema, folders = "export_date date, zipcode string", [str(tmp_path / name) for name in ("published", "blocked")]
+
+    def days_per_folder(zipcode: str | None) -> list[list[date]]:
+        publish_days(table(schema, (DAYS[0], "29200"), (DAYS[1], zipcode)), *folders)
+        return [sorted(column(spark.read.schema("eventdate date").parquet(each), "eventdate")) for each in folders]
+
+    assert days_per_folder("29200") == [DAYS[:2], []]
+    assert days_per_folder(None) == [DAYS[:1], DAYS[1:2]]
+    assert days_per_folder("29200") == [DAYS[:2], []]
+
+
+def test_a_single_file_is_parsed_once_and_cleaned_by_many_tasks(spark, tmp_path):
+    text = F.concat(*(F.sha2(F.concat("id", F.lit(part)), 512) for part in "ab"))
+    rows = spark.range(1, 25_001, numPartitions=1).select("id", *[F.lit("")] * 21, text).toDF(*RAW_COLUMNS)
+    write_csv(rows, str(tmp_path / "listings.csv"))
+    result = run_silver(spark, str(tmp_path), str(tmp_path), DAYS[0])
+    assert result.rows_written == {"listing": 25_000} and "csv" not in plan_of(result.tables["listing"]).lower()
+    assert len(list(tmp_path.glob("listing/*/*.parquet"))) > 1
+
+
+@pytest.mark.parametrize("grain", ["listing", "version"])
+def test_gold_job_copies_no_fact_table(spark, small_data, tmp_path, grain):
+    scratch, silver = Path(spark.conf.get("spark.checkpoint.dir")), load_silver(spark, small_data)
+    before = set(scratch.glob("step-*"))
+    written = run_gold(spark, silver, LOAD_DAY, str(tmp_path), grain).rows_written
+    copied = sum(spark.read.parquet(str(step)).count() for step in set(scratch.glob("step-*")) - before)
+    assert copied < written["historique_price"] / 4
+
+
 def test_valid_and_quarantined_rows_together_are_the_input(spark, odd_data, tmp_path):
     raw = read_table(spark, odd_data, "listings")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):

@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 from hypothesis import given
+from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from lotline.operators.clipping import sigma_clip
 from lotline.operators.components import connected_components
 from lotline.operators.dimensions import dimension_table, new_members
 from lotline.operators.frequencies import value_counts
-from lotline.operators.joins import join_on, lookup_join, tiled_join
+from lotline.operators.joins import join_on, lookup_join, near_any_value, tiled_join
 from lotline.operators.least_squares import matrix_term, solve_normal_equations, target_term
-from lotline.operators.numbering import number_rows, unique_ids
+from lotline.operators.numbering import file_row_ids, number_rows, unique_ids
 from lotline.operators.ordered import Running, with_neighbours, with_running
 from lotline.operators.quantiles import median, quantile, value_ranks
 from lotline.operators.ranking import top_rows
@@ -91,6 +92,49 @@ def test_salted_lookup_equals_the_plain_join(series, table, tiny_limits, how, ma
     assert_rows(actual, rows_of(join_on(series, labels, ["key"], how, match_nulls)))
 
 
+KEYS = st.sampled_from([0, 0, 0, 0, None, None, 1, 2])
+SKEWED_ROWS = st.lists(st.tuples(KEYS, st.one_of(st.none(), st.integers(-5, 5))), min_size=45, max_size=120)
+
+
+@examples(max_examples=20)
+@given(SKEWED_ROWS, st.sampled_from([F.sum, F.min, F.max]), st.sampled_from(["earlier", "later", "all"]))
+def test_any_running_aggregate_equals_the_loop(table, tiny_limits, rows, function, span):
+    def expected(serial: int, key: int | None) -> int | None:
+        others = {"earlier": rows[:serial], "later": rows[serial + 1 :], "all": rows}[span]
+        values = [value for other, value in others if other == key and value is not None]
+        return {F.sum: sum, F.min: min, F.max: max}[function](values) if values else None
+
+    series = table("serial int, key int, value int", *((serial, *row) for serial, row in enumerate(rows)))
+    actual = with_running(series, ["key"], ["serial"], result=Running(function, "value", span))
+    assert_rows(actual.select("serial", "result"), [(at, expected(at, key)) for at, (key, _) in enumerate(rows)])
+
+
+@examples(max_examples=20)
+@given(SKEWED_ROWS, st.dictionaries(KEYS, st.integers(0, 9)), st.booleans())
+def test_any_lookup_equals_the_dictionary(table, tiny_limits, rows, labels, match_nulls):
+    sides = table("key int, value int", *rows), table("key int, label int", *labels.items())
+    expected = [(key, value, labels.get(key) if match_nulls or key is not None else None) for key, value in rows]
+    assert_rows(lookup_join(*sides, "key", "left", match_nulls), expected)
+
+
+def test_a_hot_key_is_spread_even_from_one_partition_or_in_identical_rows(skewed):
+    for rows in (skewed.coalesce(1), skewed.select("key")):
+        assert largest_task_share(lookup_join(rows, skewed.select("key").distinct(), "key")) < 0.25
+
+
+def test_a_scan_can_be_limited_to_the_surroundings_of_some_values(spark, table):
+    near = near_any_value(table("id bigint", 3, 5, 9000, None), "id")
+    assert sorted(column(spark.range(10_000).where(near), "id")) == [3, 4, 5, 9000]
+
+
+def test_row_ids_from_files_are_unique_and_repeatable(spark, tmp_path):
+    folder = str(tmp_path / "a b%é")
+    spark.range(30).withColumn("part", F.concat(F.lit("é 100%/"), F.col("id") % 3)).write.parquet(folder, None, "part")
+    numbered = file_row_ids(spark.read.parquet(folder), "row_id")
+    assert len(set(column(numbered, "row_id"))) == 30
+    assert_rows(file_row_ids(spark.read.parquet(folder), "row_id").repartition(2), rows_of(numbered))
+
+
 def test_salted_lookup_matches_keys_of_different_widths(spark, table, tiny_limits):
     rows = spark.range(0, 200, numPartitions=4).select(F.lit(7).alias("key"))
     assert lookup_join(rows, table("key bigint", 7), "key").count() == 200

@@ -89,6 +89,19 @@ def test_the_sample_does_not_depend_on_how_files_are_split(spark, odd_folder):
         assert sample() == whole
 
 
+def test_files_of_one_name_in_different_partitions_are_sampled_independently(spark, tmp_path):
+    rows = spark.range(0, 3000, numPartitions=1).withColumn("part", F.floor(F.col("id") / 100))
+    rows.write.partitionBy("part").parquet(str(tmp_path / "rows"))
+    drawn = column(estimates.sample_rows(spark.read.parquet(str(tmp_path / "rows")), 0.1), "id")
+    assert abs(len(drawn) - 300) <= 2 * math.sqrt(3000) and len({each % 100 for each in drawn}) > 60
+
+
+def test_a_column_of_many_labels_gets_its_value_set(spark, small_data):
+    deliveries = spark.range(3100).select(F.lit(1).alias("day"), F.concat(F.lit("x"), F.col("id") % 31).alias("label"))
+    checks = as_checks(suggest_checks(deliveries, "day", read_table(spark, small_data, "quality_events")))
+    assert [len(check.parameters["value_set"]) for check in checks if "value_set" in check.parameters] == [31]
+
+
 def test_learned_checks_accept_an_unseen_day_and_reject_a_spoilt_one(spark, medium_data):
     exports, events = (read_table(spark, medium_data, name) for name in ("listing_exports", "quality_events"))
     is_latest = F.col("export_date") == max(column(exports, "export_date"))
