@@ -6,6 +6,7 @@ Each query writes to a fresh scratch folder and returns what it reads back from
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.layers import audits, gold
+from lotline.layers.incremental import live_star, load_updates
 from lotline.layers.publishing import publish_days
 from lotline.layers.quarantine import split_listings
 from lotline.layers.silver import RAW_CHECKS, RAW_DATASET, clean_listings, read_silver, run_silver
@@ -14,6 +15,8 @@ from lotline.quality.events import read_events, run_checks
 from lotline.scratch import scratch_folder
 from lotline.sinks.files import read_day, write_csv, write_days, write_files
 from lotline.tables import LOAD_DAY, read_table
+from lotline.warehouse.properties import with_history_rows
+from lotline.warehouse.queries import stored_star
 from lotline.warehouse.schema import read_star, stack_dimensions
 
 __all__ = [
@@ -24,6 +27,7 @@ __all__ = [
     "gold_current_star_job",
     "gold_dimensions",
     "gold_price_history",
+    "gold_incremental_job",
     "layer_reconciliation",
     "quarantine_invalid_listings",
     "gated_daily_publish",
@@ -115,10 +119,21 @@ def gold_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every listing's dated prices, with gap-free ids that are the same on every run."""
     target = scratch_folder(spark, "gold")
-    write_files(gold.price_history(gold.typed_versions(silver_rows(spark, data_dir))), f"{target}/historique_price")
+    silver = clean_listings(empty_to_null(gold.with_row_ids(read_table(spark, data_dir, "listings"))))
+    write_files(gold.price_history(gold.typed_versions(silver)), f"{target}/historique_price")
     return read_star(spark, target, "historique_price")
 
 
+def gold_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a copy of all five stored tables up to date with the updates, and return the properties."""
+    target = scratch_folder(spark, "gold")
+    tables = live_star(spark, target)
+    for name, rows in stored_star(spark, data_dir).items():
+        tables[name].replace(rows)
+    load_updates(read_table(spark, data_dir, "listing_updates"), target)
+    return with_history_rows(tables["property"].read(), tables["historique_price"].read())
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account, per city, for every raw row on its way through silver to the price history."""
     return audits.reconcile_layers(read_table(spark, data_dir, "listings"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.market import levels, matching, trends
+from lotline.market import levels, lifetimes, matching, trends
 from lotline.market.descriptions import check_stated_areas
 from lotline.tables import read_table
 from lotline.warehouse.queries import stored_star
@@ -20,6 +20,8 @@ __all__ = [
     "duplicate_listing_pairs",
     "relisting_clusters",
     "area_from_description",
+    "home_price_history",
+    "time_on_market",
 ]
 
 
@@ -85,3 +87,13 @@ def relisting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover missing areas from the advert text, and flag the areas that the text contradicts."""
     return check_stated_areas(read_table(spark, data_dir, "listings"))
+
+
+def home_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one price history per home, which goes on when the home is advertised again under a new id."""
+    return lifetimes.home_prices(read_table(spark, data_dir, "listings", spread=True))
+
+
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long adverts of each deal and type stay online, allowing for those that still are."""
+    return lifetimes.survival_curves(read_table(spark, data_dir, "listing_sightings"))

@@ -9,7 +9,8 @@ from lotline.plans.jobs import report_table, run_job, run_jobs
 from lotline.plans.steps import run_steps
 from lotline.scratch import scratch_folder
 from lotline.sinks.files import read_day, write_csv
-from lotline.tables import LOAD_DAY, read_table
+from lotline.sources.archives import read_archives, write_archives
+from lotline.tables import LOAD_DAY, RAW_SCHEMA, read_table
 
 __all__ = [
     "job_group_run",
@@ -18,6 +19,7 @@ __all__ = [
     "sql_step_totals",
     "shared_step_two_outputs",
     "function_step_chain",
+    "read_with_custom_reader",
 ]
 
 _LISTINGS_INPUT = {"name": "listings", "uri": "${data}/listings.parquet", "parameters": {"format": "parquet"}}
@@ -213,6 +215,19 @@ DEPARTMENT_SUPPLY_JOB = {
     "outputs": [{"name": "supply", "loader": "parquet", "uri": "${gold}/supply"}],
 }
 
+ARCHIVE_JOB = {
+    "name": "unpack_deliveries",
+    "inputs": [
+        {
+            "name": "exports",
+            "extractor": "zip_archives",
+            "uri": "${raw}",
+            "parameters": {"member_suffix": ".jsonl", "ddl_schema": RAW_SCHEMA},
+        }
+    ],
+    "outputs": [{"name": "exports", "loader": "files", "uri": "${silver}"}],
+}
+
 
 def _last_step(spark: SparkSession, data_dir: str, tables: list[str], steps: list[dict]) -> DataFrame:
     return run_steps(spark, {name: read_table(spark, data_dir, name) for name in tables}, steps)[steps[-1]["name"]]
@@ -264,3 +279,11 @@ def shared_step_two_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def function_step_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the export with the later updates by item type and size, through a chain of named steps."""
     return _last_step(spark, data_dir, ["listings", "listing_updates"], ROOM_BAND_STEPS)
+
+
+def read_with_custom_reader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the exports as ZIP archives, and load them with a job whose input names the caller's own reader."""
+    roots = {layer: scratch_folder(spark, layer) for layer in ("raw", "silver")}
+    write_archives(read_table(spark, data_dir, "listing_exports"), roots["raw"])
+    run_job(spark, ARCHIVE_JOB, roots, functions={"zip_archives": read_archives})
+    return spark.read.parquet(roots["silver"])

@@ -7,12 +7,13 @@ from lotline.functions.dates import utc_day
 from lotline.functions.numbers import PLAIN_DECIMAL, within
 from lotline.functions.text import ZIPCODE_START
 from lotline.layers.silver import RAW_DATASET, VERSION_COLUMNS, VERSION_KEY
-from lotline.operators.cleaning import stack_tables
+from lotline.operators.cleaning import empty_to_null, stack_tables
 from lotline.quality import estimates, history, profile
 from lotline.quality.comparison import compare_named_tables
 from lotline.quality.drift import distribution_drift
+from lotline.quality.events import EVENT_TYPES, SAMPLE_SIZE, read_events, read_unexpected_values, run_checks
 from lotline.quality.suggestions import suggest_checks
-from lotline.quality.suite import Check, evaluate
+from lotline.quality.suite import RESULT_FORMATS, Check, evaluate, evaluate_per_group
 from lotline.scratch import scratch_folder
 from lotline.sinks.versioned import VersionedTable
 from lotline.tables import RAW_COLUMNS, read_table, table_path
@@ -29,6 +30,9 @@ __all__ = [
     "check_column_stats",
     "check_multi_column",
     "check_distributions",
+    "check_json_schema",
+    "check_chi_square",
+    "check_result_formats",
     "column_profile",
     "technical_key_collisions",
     "export_distribution_drift",
@@ -250,6 +254,88 @@ def check_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(_listings(spark, data_dir), checks).select("check_name", "column_name", "observed", "success")
 
 
+def check_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the logged lines against four JSON Schemas: their fields, identity, measures and samples."""
+
+    def an_object(properties: dict, required: bool = True) -> dict:
+        return {"type": "object", "properties": properties, "required": list(properties) if required else []}
+
+    identity = {
+        "run_id": {"type": "string", "minLength": 36, "maxLength": 36},
+        "dataset": {"type": "string", "pattern": "^listing_"},
+        "success": {"type": "boolean"},
+    }
+    measures = {
+        **dict.fromkeys(["unexpected_count", "element_count"], {"type": ["integer", "null"], "minimum": 0}),
+        "unexpected_percent": {"type": ["number", "null"], "minimum": 0, "maximum": 100},
+    }
+    entry = an_object({"value": {"type": "string", "minLength": 4}, "count": {"type": "integer", "minimum": 1}})
+    samples = {"partial_unexpected_counts": {"type": ["array", "null"], "maxItems": SAMPLE_SIZE, "items": entry}}
+    schemas = {
+        "event_fields": {"type": "object", "required": list(EVENT_TYPES), "maxProperties": len(EVENT_TYPES)},
+        "event_identity": an_object(identity),
+        "event_measures": an_object(measures, required=False),
+        "event_samples": an_object(samples, required=False),
+    }
+    rule = "expect_column_values_to_match_json_schema"
+    checks = [Check(name, rule, "line_text", {"json_schema": schema}) for name, schema in schemas.items()]
+    results = evaluate(read_table(spark, data_dir, "quality_log", spread=True), checks)
+    return results.select("check_name", *_ROW_FIGURES).drop("considered_count")
+
+
+def check_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each export's mix of deals, item types and cellars fits the expected shares."""
+    expected = {
+        "transaction_type": {"values": ["TRANSACTION_TYPE.SELL", "TRANSACTION_TYPE.RENT"], "weights": [0.69, 0.277]},
+        "item_type": {
+            "values": ["ITEM_TYPE.APARTMENT", "ITEM_TYPE.HOUSE", "ITEM_TYPE.LAND"],
+            "weights": [0.51, 0.34, 0.04],
+        },
+        "has_cellar": {"values": ["True"], "weights": [0.45]},
+    }
+    rule = "expect_column_chisquare_test_p_value_to_be_greater_than"
+    checks = [Check("label_mix", rule, name, {"partition_object": each, "p": 0.05}) for name, each in expected.items()]
+    return evaluate_per_group(read_table(spark, data_dir, "listing_exports"), ["export_date"], checks).select(
+        "export_date",
+        "column_name",
+        "considered_count",
+        "chi_square",
+        "degrees_of_freedom",
+        F.col("observed").alias("p_value"),
+        "success",
+    )
+
+
+def check_result_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the checks of ids and zip codes at each level of detail, and measure what each level has written."""
+    checks = [
+        Check(result_format, check.rule, check.columns, {**check.parameters, "result_format": result_format})
+        for check in (Check("listing_id_unique", "expect_column_values_to_be_unique", "listing_id"), ZIPCODE_CHECK)
+        for result_format in RESULT_FORMATS
+    ]
+    logs = scratch_folder(spark, "quality_logs")
+    run_checks(empty_to_null(_listings(spark, data_dir)), checks, RAW_DATASET, logs)
+
+    events = {name: read_events(spark, f"{logs}/{RAW_DATASET}/{name}") for name in RESULT_FORMATS}
+    listed = F.count("*").alias("listed_rows"), F.count_distinct("value").alias("listed_values")
+    lists = read_unexpected_values(spark, logs).groupBy("run_id").agg(*listed)
+    is_complete = F.col("result_format") == "COMPLETE"
+    top_rows = F.aggregate("partial_unexpected_counts.count", F.lit(0).cast("long"), lambda rows, count: rows + count)
+    return (
+        stack_tables("result_format", **events)
+        .join(lists, "run_id", "left")
+        .select(
+            F.col("column").alias("column_name"),
+            "result_format",
+            "unexpected_count",
+            F.array_size("partial_unexpected_list").alias("sample_size"),
+            F.array_size("partial_unexpected_counts").alias("top_values"),
+            top_rows.alias("top_rows"),
+            *(F.when(is_complete, F.zeroifnull(name)).alias(name) for name in ("listed_rows", "listed_values")),
+        )
+    )
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column: nulls, blanks, distinct values, lengths and the commonest value."""
     return profile.profile_columns(_listings(spark, data_dir, spread=True))

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from lotline.functions.columns import all_of, any_of, as_list
 from lotline.functions.dates import datetime_pattern, real_day
+from lotline.functions.json_schema import matches_schema, strict_json
 from lotline.functions.numbers import ratio, total, within
+from lotline.functions.statistics import chi_square_tail
 from lotline.operators.cleaning import converted, text_columns
 from lotline.operators.ordered import Running, with_running
 from lotline.quality.comparison import compare_tables
 from lotline.quality.measures import EachRow, NoRepeats, OverQuantiles, OverRows, OverValues, OwnQuery
 
 RULES: dict[str, Callable] = {}
+# Smaller p-values are reported as 0.
+_SMALLEST_P_VALUE = 1e-100
 
 
 def rule(function: Callable) -> Callable:
@@ -129,9 +133,19 @@ def expect_column_values_to_be_calendar_days(table, column):
 
 @rule
 def expect_column_values_to_be_json_parseable(table, column):
-    # The parser stops after the first value, so the text is followed by a second one that it must reach.
-    listed = F.try_parse_json(F.concat(F.lit("["), column, F.lit(',"'), F.md5(column), F.lit('"]')))
-    return _if_present(column, F.try_variant_get(listed, "$[1]", "string").eqNullSafe(F.md5(column)))
+    return _if_present(column, _json_values(table, column).isNotNull())
+
+
+@rule
+def expect_column_values_to_match_json_schema(table, column, json_schema):
+    """Text that is not exactly one JSON value fails. See :func:`matches_schema` for the keywords."""
+    return _if_present(column, matches_schema(_json_values(table, column), json_schema))
+
+
+def _json_values(table: DataFrame, column: str) -> Column:
+    # JSON may repeat a field name, and the last one counts. Spark offers that only as a setting of the session.
+    table.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return strict_json(F.col(column))
 
 
 # Order
@@ -316,6 +330,33 @@ def expect_column_kl_divergence_to_be_less_than(table, column, partition_object,
     return OverValues(_if_present(column, F.coalesce(cell, F.lit(-1))), divergence, divergence <= threshold)
 
 
+@rule
+def expect_column_chisquare_test_p_value_to_be_greater_than(table, column, partition_object, p=0.05):
+    """``partition_object`` has the expected ``weights`` of ``values``. What they leave of 1 is that of all others.
+
+    If they leave nothing, any other value makes the statistic infinite.
+    """
+    value, considered = F.col(column), F.count(column)
+    shares = [float(weight) for weight in partition_object["weights"]]
+    counts = [F.count_if(value == each) for each in partition_object["values"]]
+    others, left_over = considered - sum(counts), round(1 - sum(shares), 12)
+    if left_over > 0:
+        shares, counts = [*shares, left_over], [*counts, others]
+    if left_over < 0 or min(shares) <= 0 or not 2 <= len(shares) == len(counts):
+        raise ValueError("The test needs two or more categories with positive weights that add up to at most 1")
+
+    misfit = sum(ratio((count - share * considered) ** 2, share * considered) for count, share in zip(counts, shares))
+    is_impossible = (others > 0) & F.lit(left_over == 0)
+    chance = chi_square_tail(misfit, len(shares) - 1)
+    p_value = F.when(is_impossible | (chance < _SMALLEST_P_VALUE), 0.0).otherwise(chance)
+    details = {
+        "considered_count": considered,
+        "chi_square": F.when(is_impossible, float("inf")).otherwise(misfit),
+        "degrees_of_freedom": F.lit(len(shares) - 1),
+    }
+    return OverRows(p_value, p_value > p, details)
+
+
 # Schema
 
 

@@ -68,10 +68,12 @@ def ddl(types: dict[str, str]) -> str:
 
 
 RAW_SCHEMA = ddl(RAW_TYPES)
+_SIGHTED_COLUMNS = ["listing_id", "transaction_type", "item_type", "start_date", "price", "city", "zipcode"]
 
 SCHEMAS = {
     "listings": RAW_SCHEMA,
     "listing_exports": f"export_date date, {RAW_SCHEMA}",
+    "listing_sightings": ddl({"export_date": "date", **{name: RAW_TYPES[name] for name in _SIGHTED_COLUMNS}}),
     "listing_updates": f"update_id bigint, received_at timestamp, {RAW_SCHEMA}",
     "listing_csv": "record_id bigint, file_name string, record_no int, record_text string",
     "quality_events": (

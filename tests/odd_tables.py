@@ -102,6 +102,14 @@ def _exports(draw: random.Random) -> list[dict]:
     ]
 
 
+def _sightings(draw: random.Random) -> list[dict]:
+    def sighting(row: dict) -> dict:
+        last_day = 10 + (row["listing_id"] or 0) % 20
+        return {**row, "export_date": date(2024, 2, 1) + timedelta(draw.randint(last_day - 4, last_day))}
+
+    return [sighting(row) for row in _listings(draw, 300)]
+
+
 def _updates(draw: random.Random) -> list[dict]:
     start = datetime(2025, 8, 27, tzinfo=UTC)
     moments = [start + timedelta(hours=12 * step, microseconds=nudge) for step in range(22) for nudge in (-1, 0)]
@@ -269,6 +277,7 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
     """The rows of every table."""
     draw = random.Random(seed)
     return {
+        "listing_sightings": _sightings(random.Random(seed)),
         "listings": _listings(draw, 450),
         "listing_exports": _exports(draw),
         "listing_updates": _updates(draw),

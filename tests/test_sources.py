@@ -1,4 +1,5 @@
 import json
+import zipfile
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -12,10 +13,17 @@ from lotline.quality.events import run_checks
 from lotline.quality.suite import Check
 from lotline.sinks.files import write_csv, write_files
 from lotline.sinks.versioned import VersionedTable
-from lotline.sources.csv_records import quarantine_records, read_restored_files, restore_csv_files
+from lotline.sources.archives import read_archives
+from lotline.sources.csv_records import (
+    archive_options,
+    judge_records,
+    quarantine_records,
+    read_restored_files,
+    restore_csv_files,
+)
 from lotline.sources.inference import apply_kinds, infer_kinds
 from lotline.sources.inputs import CSV_OPTIONS, read_input
-from lotline.sources.quality_logs import load_logs, read_log_lines
+from lotline.sources.quality_logs import load_logs, parse_log_lines, read_log_lines
 from lotline.sources.queries import load_quality_logs
 from lotline.tables import read_table, table_path
 from tests.comparing import assert_rows, column, plan_of, records, rows_of
@@ -97,6 +105,35 @@ def test_every_record_is_either_accepted_or_rejected(spark, table, tmp_path):
     )
 
 
+@pytest.mark.parametrize("fields", [21_001, 300_000])
+def test_a_very_wide_record_is_read_and_rejected(spark, table, tmp_path, fields):
+    archive, folder = table(ARCHIVE, ("f", 0, "a,b"), ("f", 1, "1,2" + ",x" * (fields - 2))), str(tmp_path / "files")
+    restore_csv_files(archive, folder, "a,b")
+    options = CSV_OPTIONS if fields < 100_000 else archive_options(archive)
+    assert_rows(read_restored_files(spark, folder, "a int, b int", options), [("f", 1, 2)])
+    assert_rows(read_input(spark, folder, "csv", {**options, "recursiveFileLookup": True}), [("1", "2")])
+    assert_rows(judge_records(archive, "a int, b int").select("reason", "field_count"), [("field_count", fields)])
+
+
+def test_every_data_member_of_an_archive_is_read(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "delivery-2025-08-18.zip", "w") as archive:
+        archive.writestr("a.jsonl", '{"n": 1, "text": "a\u2028b"}\r\n\n{"n": 1, "text": ""}')
+        archive.writestr("more/b.jsonl", "{}\n")
+        archive.writestr("readme.txt", "not data")
+    rows = read_archives(spark, str(tmp_path), ".jsonl", "n int, text string")
+    assert_rows(rows, [(date(2025, 8, 18), *row) for row in [(1, "a\u2028b"), (1, ""), (None, None)]])
+
+
+def test_a_log_line_is_one_object_with_an_instant_in_either_notation(table):
+    def line(instant: str) -> str:
+        return json.dumps({"@timestamp": instant, "run_id": "r", "dataset": "d", "expectation_type": "e"})
+
+    good = [line(each) for each in ("2025-08-04T01:02:00Z", "20250804T010200Z", "20250804T0302+0200")]
+    bad = [good[0] + '],"x":[1', good[0] + '],"closed":true}', f"{good[0]},{good[0]}", line("20250804T010200")]
+    parsed = parse_log_lines(table("line_text string", *good, *bad)).where("reason IS NULL")
+    assert_rows(parsed.select("line_text", "event_ts"), [(each, datetime(2025, 8, 4, 1, 2)) for each in good])
+
+
 def test_inferred_types_lose_nothing(table):
     texts = table(
         "small string, long string, number string, flag string, day string, padded string, `no.values` string",

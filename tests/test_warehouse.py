@@ -6,11 +6,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from lotline.layers import incremental
+from lotline.sinks.ranges import RangeTable
 from lotline.sinks.versioned import VersionedTable
 from lotline.tables import read_table
 from lotline.warehouse.labels import extend_dimensions
 from lotline.warehouse.prices import append_price_points, merge_price_periods
 from lotline.warehouse.properties import UPDATED_COLUMNS, delete_withdrawn, merge_updates, upsert_properties
+from lotline.warehouse.queries import stored_star
+from lotline.warehouse.repair import repair_star
 from lotline.warehouse.schema import DIMENSIONS
 from tests.comparing import assert_rows, column, plan_of, rows_of
 
@@ -30,9 +34,9 @@ def updates(spark, odd_folder):
     return read_table(spark, odd_folder, "listing_updates")
 
 
-def test_updates_may_be_merged_in_any_portions_and_twice(stored, updates):
-    properties = stored("property")
-    original = properties.read()
+def test_updates_may_be_merged_in_any_portions_and_twice(spark, stored, updates, tmp_path):
+    original, properties = stored("property").read(), RangeTable(spark, str(tmp_path / "ranges"), "id_property")
+    properties.replace(original)
     for portion in (
         updates.where("update_id > 600"), updates.where("update_id <= 600"), updates.where("update_id < 900")
     ):
@@ -43,6 +47,15 @@ def test_updates_may_be_merged_in_any_portions_and_twice(stored, updates):
     assert original.select(*others).exceptAll(properties.read().select(*others)).isEmpty()
 
 
+def test_one_update_leaves_the_files_of_other_ranges_alone(spark, stored, updates, tiny_limits, tmp_path):
+    original, properties = stored("property").read(), RangeTable(spark, str(tmp_path / "ranges"), "id_property")
+    properties.replace(original)
+    files, update = set(properties.read().inputFiles()), updates.where("listing_id = 7")
+    upsert_properties(properties, update)
+    assert len(files) > 3 and len(files - set(properties.read().inputFiles())) == 1
+    assert_rows(properties.read(), rows_of(merge_updates(original, update)))
+
+
 def test_few_updates_are_merged_without_a_shuffle(stored, updates):
     assert "hashpartitioning" not in plan_of(merge_updates(stored("property").read(), updates))
 
@@ -83,7 +96,7 @@ def test_a_stop_between_the_two_deletions_leaves_no_orphan(spark, table, tmp_pat
 
 
 def test_late_prices_split_and_join_periods(spark, listings, tmp_path):
-    periods = VersionedTable(spark, str(tmp_path))
+    periods = RangeTable(spark, str(tmp_path), "listing_id")
 
     def merge(*prices: tuple[int, int]) -> list[tuple]:
         rows = (
@@ -97,3 +110,32 @@ def test_late_prices_split_and_join_periods(spark, listings, tmp_path):
     assert merge((1, 100), (20, 100)) == [(1, 1, None, 100)]
     assert merge((10, 120)) == merge((10, 120)) == [(1, 1, 10, 100), (2, 10, 20, 120), (3, 20, None, 100)]
     assert merge((10, 100)) == [(1, 1, None, 100)]
+
+
+def test_an_incremental_load_can_be_stopped_and_repeated(spark, odd_folder, updates, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise ConnectionError
+
+    tables = incremental.live_star(spark, str(tmp_path))
+    for name, rows in stored_star(spark, odd_folder).items():
+        tables[name].replace(rows)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(incremental, "append_price_points", stop)
+        incremental.load_updates(updates, str(tmp_path))
+
+    contents = [[rows_of(table.read()) for table in tables.values()]]
+    for _ in range(2):
+        incremental.load_updates(updates, str(tmp_path))
+        contents.append([rows_of(table.read()) for table in tables.values()])
+    stopped, completed, repeated = contents
+    assert stopped[:-1] == completed[:-1] and len(stopped[-1]) < len(completed[-1]) and completed == repeated
+
+
+def test_a_repair_accounts_for_every_row_and_leaves_nothing_to_repair(spark, odd_folder, tmp_path):
+    star = stored_star(spark, odd_folder)
+    actions = repair_star(star, str(tmp_path / "once")).where("table_name = 'historique_price'")
+    repaired = {name: spark.read.parquet(str(tmp_path / "once" / name)) for name in star}
+    quarantined = spark.read.parquet(str(tmp_path / "once" / "quarantine" / "historique_price"))
+    parts = repaired["historique_price"], quarantined.dropna(subset=["reason"]), actions.where("action = 'copy'")
+    assert sum(part.count() for part in parts) == star["historique_price"].count()
+    assert repair_star(repaired, str(tmp_path / "twice")).isEmpty()
