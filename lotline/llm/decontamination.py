@@ -51,7 +51,8 @@ def find_contamination(
     Adds ``n_words``, the number ``n_hit`` of words inside occurrences, those words as ``spans`` (from 0, the end
     exclusive), the ``items`` that occur (distinct ids, sorted as strings) and ``contaminated``. The results depend on
     the text alone, so repeated rows get equal ones. A null text or item has no words. An item with a null id hits words
-    but is not listed, and with an empty benchmark nothing is hit.
+    but is not listed, and with an empty benchmark nothing is hit. Texts are searched whole, an empty table gives no
+    rows, and results replace input columns of their names.
     """
     work = _with_digests(docs, text)
     found = lookup_join(work, _overlap_per_text(work, benchmark, overlap), "digest")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import as_column
-from lotline.llm.text import text_of
 
 
 def set_aside(table: DataFrame, /, **inputs: Column) -> DataFrame:
@@ -38,13 +37,6 @@ def number_array(values: Iterable[float], element_type: str) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
 
 
-def text_sample(docs: DataFrame, text: str, count: int) -> DataFrame:
-    """A repeatable random sample of at most ``count`` distinct, whole texts, as the column ``text``."""
-    lot = F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1)))
-    drawn = docs.select(text_of(text).alias("text")).where(lot < count)
-    return drawn.distinct().orderBy(F.xxhash64("text")).limit(count)
-
-
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so that executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

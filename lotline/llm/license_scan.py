@@ -49,7 +49,8 @@ def scan_licenses(
     ``notices`` has the ``start``, ``label`` and ``score`` of every match of a template. The score is the share of the
     template's :func:`word_weights` that is found within ``slack`` words of its place; it must reach ``min_score``.
     A reworded notice may be listed at several neighbouring starts. Both arrays are sorted, and empty for a null or
-    empty text. Every row is scanned alone and whole.
+    empty text. Every row is scanned alone and whole, so repeated rows get equal results. An empty table gives no rows,
+    and results replace input columns of their names.
     """
     described, postings = _index(templates, weights, min_score)
     named = [{"words": plain_words_of(phrase), "label": label} for phrase, label in names.items()]

@@ -85,7 +85,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text:
     The statistics are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier one) and ``n_repeat_words`` (words inside a three-word passage that occurs more than once).
     ``base_failed`` marks documents that are too short or too repetitive; null and empty texts are too short.
-    Every row is judged alone and on its whole text, in time n log n, so repeated rows get equal results.
+
+    Every row is judged alone and on its whole text, in time n log n, so repeated rows get equal results. A document
+    that lies exactly on a threshold passes. An empty table gives no rows, and results replace columns of their names.
     """
     work, results = _assessed(set_aside(docs, text=text_of(text)), rules)
     return restore(work, docs, **results)

@@ -69,7 +69,8 @@ def plan_mix(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "sour
 
     Null is a source like any other. A null or empty text has the size 0, and a source without words gets no copies.
     Rows that agree in key, source and text all count towards the sizes, but are drawn together and get equal copies.
-    The result does not depend on the order or the partitioning of the rows.
+    Documents of equal size are lined up by a seeded hash, so neither the order nor the partitioning of the rows
+    matters. Texts are counted whole, an empty table gives no rows, and results replace input columns of their names.
     """
     work = _identified(docs, key, source, text)
     planned = lookup_join(work, _draw(work, mix), _DOCUMENT, match_nulls=True)

@@ -89,7 +89,11 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text") -> DataFrame:
-    """Add ``score``, the probability of label 1. It depends on the text alone; all texts without words score alike."""
+    """Add ``score``, the probability of label 1.
+
+    It depends on the whole text and on nothing else, so repeated rows score alike, as do all null and empty texts. An
+    empty table gives no rows, and an input column named ``score`` is replaced.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

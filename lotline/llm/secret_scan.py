@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.frames import computed_once, number_array, restore, set_aside, text_sample
+from lotline.llm.frames import computed_once, number_array, restore, set_aside
 from lotline.llm.text import text_of
 
 # The characters of keys and identifiers. They are coded from 1; code 0 is the start of a token or any other character.
@@ -84,7 +84,7 @@ def labelled_samples(docs: DataFrame, text: str = "text", sample_texts: int = 20
     joined in the usual styles of identifiers and paths. Random samples are their digests in the usual encodings of
     keys. The bound concerns training alone.
     """
-    prose = text_sample(docs, text, sample_texts)
+    prose = _text_sample(docs, text, sample_texts)
     prose_words = prose.select(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{2,20}\b"), 0).alias("words"))
     keyed = F.transform(F.split(F.lit(_CODE_WORDS), " "), lambda word: F.struct(F.hash(word, "id"), word.alias("word")))
     code_words = docs.sparkSession.range(sample_texts).select(F.sort_array(keyed)["word"].alias("words"))
@@ -120,8 +120,10 @@ def find_secrets(
 
     Positions count code points from 0, the end being exclusive. Finds of one kind never overlap; those of different
     kinds may. A token of ``min_length`` or more characters is of the kind ``random`` if its log-likelihood ratio
-    reaches ``min_bits``, unless it is as a whole of a known form. Null and empty texts have no finds. Every row is
-    scanned alone and whole.
+    reaches ``min_bits``, unless it is as a whole of a known form.
+
+    Every row is scanned alone and whole, so repeated rows get equal finds. Null and empty texts have none, an empty
+    table gives no rows, and an input column named ``secrets`` is replaced.
     """
     known = f"^({PATTERNS['access']}|{PATTERNS['hex']})$"
     patterns = {**PATTERNS, RANDOM: f"[{ALPHABET}]{{{min_length},}}"}
@@ -157,6 +159,13 @@ def find_secrets(
     return restore(work, docs, "secrets")
 
 
+def _text_sample(docs: DataFrame, text: str, count: int) -> DataFrame:
+    """A repeatable random sample of at most ``count`` distinct, whole texts."""
+    lot = F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1)))
+    drawn = docs.select(text_of(text).alias("text")).where(lot < count)
+    return drawn.distinct().orderBy(F.xxhash64("text")).limit(count)
+
+
 def _transitions(token: Column) -> Column:
     """For each character, the index in the model of the step that leads to it."""
 

@@ -42,6 +42,7 @@ def assign_shards(
     """Add each row's ``slot`` and ``shard``, without a shuffle.
 
     They depend on the ``key`` columns alone. Null is a key like any other, and rows with equal keys share a shard.
+    Texts are not looked at, an empty table gives no rows, and input columns of the two names are replaced.
     """
     owners = F.posexplode(number_array(lookup_table(shards, slots), "int")).alias("slot", "shard")
     table = docs.sparkSession.range(0, 1, numPartitions=1).select(owners)

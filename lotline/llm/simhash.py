@@ -51,7 +51,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits. ``component_id`` is the smallest key that
     can be reached through links, or null if all of those are null. Null and empty texts are copies of each other, and
-    repeated rows count as copies.
+    repeated rows count as copies. Texts are hashed whole, a tied vote leaves its bit unset, an empty table gives no
+    rows, and further columns are ignored.
     """
     groups = _groups(docs, key, text, shingle_words, max_distance)
     component_id = F.col("head.key").alias("component_id")
@@ -64,7 +65,7 @@ def drop_near_duplicates(
     """Keep exactly one whole row of each of the :func:`near_duplicate_groups`.
 
     It is the one with the smallest key, null last. The hash of the text breaks ties, and of rows that agree in both
-    key and text any one stays.
+    key and text any one stays. All columns pass unchanged, whatever their names.
     """
     is_head = F.col("key").eqNullSafe(F.col("head.key")) & (F.col("version") == F.col("head.version"))
     grouped = _groups(docs, key, text, shingle_words, max_distance).where(F.col("component_size") > 1)

@@ -8,8 +8,7 @@ affect the speed only, never a count.
 
 import json
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from functools import cache, lru_cache
 from pathlib import Path
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from lotline.llm.frames import restore, set_aside, ship_with_tasks, text_sample
+from lotline.llm.frames import restore, set_aside, ship_with_tasks
 from lotline.llm.text import text_of
 
 ship_with_tasks(__name__)
@@ -30,34 +29,25 @@ _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 _ASCII_PATTERN = r"""(?a) ?[a-zA-Z]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\sa-zA-Z0-9]+|\s+(?!\S)|\s+"""
 # Longer pre-tokens are encoded each time, so that a bound on entries is also a bound on bytes.
 _LONGEST_REMEMBERED = 48
-# Each of these tasks sends one table's worth of counts to be merged.
-_COUNTING_TASKS = 4
 
 
-def frequent_lengths(
-    docs: DataFrame, tokenizer_path: str, text: str = "text", entries: int = 65_536, sample_texts: int = 4_000
-) -> dict[str, int]:
-    """The first tier: the token counts of the ``entries`` commonest pre-tokens in up to ``sample_texts`` texts."""
-    definition = _read_definition(tokenizer_path)
+def frequent_lengths(tokenizer_path: str, entries: int = 100_000) -> dict[str, int]:
+    """The first tier: the token counts of at most ``entries`` frequent pre-tokens.
 
-    def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = _Encoder(definition), Counter()
-        for batch in batches:
-            for value in batch["text"]:
-                seen.update(encoder.pre_tokens(value.as_py()))
-        rows = [
-            {"piece": piece, "seen": count, "tokens": encoder.length(piece)}
-            for piece, count in seen.most_common(entries)
-            if len(piece) <= _LONGEST_REMEMBERED
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    sample = text_sample(docs, text, sample_texts)
-    summaries = sample.repartition(_COUNTING_TASKS).mapInArrow(commonest, "piece string, seen long, tokens long")
-    merged = summaries.toArrow().group_by(["piece", "tokens"]).aggregate([("seen", "sum")])
-    top = merged.sort_by([("seen_sum", "descending"), ("piece", "ascending")]).slice(0, entries)
-    return dict(zip(top["piece"].to_pylist(), top["tokens"].to_pylist()))
+    No pass over the corpus is needed to find them. A vocabulary lists the commonest strings of its languages, by
+    falling frequency, and each is taken as it is, capitalised, and with or without a space before it. What is frequent
+    in one corpus only soon settles in the second tier.
+    """
+    encoder, lengths = _Encoder(_read_definition(tokenizer_path)), {}
+    for number in range(encoder.tokenizer.get_vocab_size()):
+        token = encoder.tokenizer.decode([number])
+        for spelling in dict.fromkeys([token, token.title(), token.strip(), token.strip().title()]):
+            for piece in encoder.pre_tokens(spelling):
+                if len(lengths) == entries:
+                    return lengths
+                if piece not in lengths and len(piece) <= _LONGEST_REMEMBERED:
+                    lengths[piece] = encoder.length(piece)
+    return lengths
 
 
 def count_tokens(
@@ -70,11 +60,13 @@ def count_tokens(
     """Add ``n_bytes`` in UTF-8 and ``n_tokens`` of each whole text; both are 0 for a null or empty one.
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, which only the submitting machine needs. Nothing
-    is added, padded or truncated, and the string of a special token counts as that one token. ``frequent`` may be
-    the result of :func:`frequent_lengths` for a similar corpus; by default it is made from this one.
+    is added, padded or truncated, and the string of a special token counts as that one token. ``frequent`` is the
+    first tier, by default :func:`frequent_lengths`, and ``cache_entries`` bounds the second in each worker.
+
+    Repeated rows get equal counts, an empty table gives no rows, and input columns of the two names are replaced.
     """
     definition = _read_definition(tokenizer_path)
-    table = frequent_lengths(docs, tokenizer_path, text) if frequent is None else dict(frequent)
+    table = frequent_lengths(tokenizer_path) if frequent is None else dict(frequent)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "table": table})
 
     @F.arrow_udf("long")
@@ -118,7 +110,7 @@ class _Encoder:
     """The two halves of a tokenizer: cutting a text into pre-tokens, and encoding one of them."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
         self.model, self.normalizer, self.splitter = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
         self.specials = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
         longest_first = sorted(self.specials, key=len, reverse=True)

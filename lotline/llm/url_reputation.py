@@ -102,7 +102,8 @@ def judge_urls(
     """Add ``host``, ``path``, the fitting ``rule``, the ``verdict`` and the columns of :func:`host_reputations`.
 
     The longest fitting rule decides, and of equal ones the first. Without one, the reputation does. A URL that is null
-    or has no ``://`` has an empty host and path.
+    or has no ``://`` has an empty host and path. Repeated rows get equal verdicts, an empty table gives no rows, and
+    results replace input columns of their names.
     """
     path = F.regexp_extract(text_of(url), r"://[^/?#]*([^?#]*)", 1)
     work = set_aside(pages, host=_host(text_of(url)), path=path)

@@ -62,7 +62,7 @@ def test_counts_equal_the_tokenizer_whatever_the_tiers_hold(documents, tokenizer
     rare = [chr(code) for code in draw.sample(range(0x80, 0x20000), 3000) if not 0xD800 <= code < 0xE000]
     texts = ["".join(draw.choices(common + draw.sample(rare, at % 2 * 40), k=60)) for at in range(400)]
     docs = documents(*texts)
-    table = frequent_lengths(docs, path, entries=30, sample_texts=50)
+    table = frequent_lengths(path, entries=30)
     counted = count_tokens(docs, path, frequent=table, cache_entries=20)
     encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert len(table) == 30 and column(counted, "n_tokens") == list(map(len, encoded))
