@@ -2,8 +2,14 @@
 
 Each stage's result is written as Parquet to the shared checkpoint folder and read again by the next, so that the loss
 of an executor never costs more than a part of one stage.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
+
+Every stage reads texts whole, passes further columns on whatever their names, and returns no rows for none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,35 +18,51 @@ from lotline.llm.decontamination import decontaminate
 from lotline.llm.line_rules import keep_good_documents
 from lotline.llm.mixing import mix_sources
 from lotline.llm.queries import SHARDS, TRAINING_MIX, read_corpus_table
-from lotline.llm.sharding import arrange_shards
+from lotline.llm.sharding import arrange_shards, write_shards
 from lotline.llm.simhash import drop_near_duplicates
 from lotline.scratch import materialize
+from lotline.session import build_session
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, and the failing lines of the others."""
+    """Drop the documents that the quality rules reject, and the failing lines of the others.
+
+    Null and empty texts are rejected, repeated rows are judged alike, and ``n_chars`` is that of the cleaned text.
+    """
     kept = keep_good_documents(docs)
     length = F.length("text").cast("long").alias("n_chars")
     return kept.select(*(length if name == "n_chars" else quoted(name) for name in kept.columns))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null ids come last, null and empty texts are one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth of their words or more from the benchmark."""
+    """Drop the documents that have a twentieth of their words or more from the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its target; repeats keep their id."""
+    """Repeat or leave out documents until each source has its target; repeats keep their id.
+
+    Null is a source of its own, a null text has no words, and repeated rows are taken equally often.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's slot and shard, and bring the documents of a shard together."""
+    """Add each document's slot and shard, and bring the documents of a shard together.
+
+    Rows of one id, null included, share a shard. Input columns named ``slot`` or ``shard`` are replaced.
+    """
     return arrange_shards(docs, SHARDS)
 
 
@@ -54,12 +76,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder.
-
-    Null and empty texts go in the first stage and repeated rows in the second. Null ids, languages and sources pass,
-    as do further columns, and a stage that is left without documents returns none.
-    """
+    """Apply all stages to the documents of a data folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, write one folder per shard, and print how many documents they hold."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session(), arguments.data_dir), arguments.output).orderBy("shard").show(SHARDS)
+
+
+if __name__ == "__main__":
+    main()
