@@ -1,4 +1,4 @@
-"""Size limits that decide when work is split up. They change plans and never results."""
+"""Size limits, as settings of the session. No result depends on them."""
 
 from pyspark.sql import SparkSession
 
