@@ -77,12 +77,14 @@ def fit_randomness(samples: DataFrame, smoothing: float = 0.5) -> RandomnessMode
     return RandomnessModel(tuple(round(bits(True, step) - bits(False, step), 3) for step in range(_CODES**2)))
 
 
-def labelled_samples(docs: DataFrame, text: str = "text", sample_texts: int = 200) -> DataFrame:
+def labelled_samples(
+    docs: DataFrame, text: str = "text", sample_texts: int = 200, samples_per_class: int = 20_000
+) -> DataFrame:
     """Training samples for a corpus that comes without any.
 
     Ordinary samples are neighbouring words of up to ``sample_texts`` texts and of a programmer's vocabulary,
     joined in the usual styles of identifiers and paths. Random samples are their digests in the usual encodings of
-    keys. The bound concerns training alone.
+    keys. There are at most ``samples_per_class`` of either. The two bounds concern training alone.
     """
     prose = _text_sample(docs, text, sample_texts)
     prose_words = prose.select(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{2,20}\b"), 0).alias("words"))
@@ -90,7 +92,8 @@ def labelled_samples(docs: DataFrame, text: str = "text", sample_texts: int = 20
     code_words = docs.sparkSession.range(sample_texts).select(F.sort_array(keyed)["word"].alias("words"))
 
     triples = F.regexp_extract_all(F.array_join("words", " "), F.lit(r"\w+ \w+ \w+"), 0)
-    phrases = prose_words.union(code_words).select(F.explode(triples).alias("phrase"))
+    phrases = prose_words.union(code_words).select(F.explode(triples).alias("phrase")).distinct()
+    phrases = phrases.orderBy(F.md5("phrase")).limit(samples_per_class)
     phrase, number = F.col("phrase"), F.abs(F.xxhash64("phrase") % 10**16).cast("string")
     first_word, capitalized = F.substring_index(phrase, " ", 1), F.replace(F.initcap(phrase), F.lit(" "))
     digest = F.sha1(phrase)
