@@ -11,6 +11,7 @@ from lotline import settings
 from lotline.functions.columns import all_of, any_of, as_list, quoted
 from lotline.scratch import Stored, store
 
+_LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 # Sampled rows that stand for one task's worth of a key.
 _SAMPLES_PER_TASK = 100
 # Several tiles per task even out the chance of hashing.
@@ -22,34 +23,42 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, or few.
 
-    The table is written down and measured. If it is small it is broadcast. Otherwise both sides are
-    shuffled, the rows of each hot key being spread over many tasks that each get a copy of its table row.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The table is written down and measured. If it is small it is broadcast, and otherwise it goes to
+    :func:`salted_join`. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    stored = table if isinstance(table, Stored) else store(table)
+    if stored.is_small and how in _LOOKUP_KINDS:
+        return join_on(rows, F.broadcast(stored.table), as_list(on), how, match_nulls)
+    return salted_join(rows, stored.table, on, how, match_nulls)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", match_nulls: bool = False
+) -> DataFrame:
+    """The same lookup for a table that is large, or known to grow with the rows.
+
+    Both sides are shuffled. The rows of a hot key are spread over many tasks, which each get a copy of its table row.
+    """
+    if how not in _LOOKUP_KINDS:
         raise ValueError(f"A lookup cannot be a {how} join")
-    spark = rows.sparkSession
     keys = as_list(on)
-    stored = table if isinstance(table, Stored) else store(table)
-    if stored.is_small:
-        return join_on(rows, F.broadcast(stored.table), keys, how, match_nulls)
 
     # Both sides hash the key in the same type, so that they agree on which keys are hot.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(stored.table.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
     hot_hashes = _hot_hashes(rows, key_hash)
     if not hot_hashes:
-        return join_on(rows, stored.table, keys, how, match_nulls)
+        return join_on(rows, table, keys, how, match_nulls)
 
     # The salt is the task itself, because hashing it would pile several shares of a hot key on one task. Unlike a
     # random number, it is the same when a lost task runs again. The row's content spreads a key that lies in one input
     # partition, and the partition spreads rows that are all alike.
-    tasks = settings.shuffle_partitions(spark)
+    tasks = settings.shuffle_partitions(rows.sparkSession)
     is_hot = key_hash.isin(hot_hashes)
     own_task = F.pmod(key_hash, F.lit(tasks)).cast("int")
     any_task = (F.pmod(_row_hash(rows), F.lit(tasks)) + F.spark_partition_id()) % tasks
     spread = rows.withColumn("_salt", F.when(is_hot, any_task).otherwise(own_task))
     all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(own_task))
-    copies = stored.table.withColumn("_salt", F.explode(all_tasks))
+    copies = table.withColumn("_salt", F.explode(all_tasks))
     spread = spread.repartitionById(tasks, "_salt")
     copies = copies.repartitionById(tasks, "_salt")
     return join_on(spread, copies.hint("merge"), keys, how, match_nulls, also_equal=["_salt"]).drop("_salt")
