@@ -82,7 +82,7 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the URL rules, or else by how often its host's pages are junk or spam."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    return judge_urls(pages.select("page_id", "url"), weak_page_labels(pages), URL_RULES)
+    return judge_urls(pages.select("page_id", "url"), weak_page_labels(pages), URL_RULES).drop("url")
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
