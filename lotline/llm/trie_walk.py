@@ -23,11 +23,12 @@ def error_budget(depth: int, max_distance: int) -> int:
     return max_distance // 2 if depth <= BITS // 2 else max_distance
 
 
-def near_pairs(keys: np.ndarray, depth: int, errors: int, max_distance: int) -> Iterator[np.ndarray]:
+def near_pairs(keys: np.ndarray, depth: int, errors: int, max_distance: int, group: np.ndarray) -> Iterator[np.ndarray]:
     """Blocks of positions of near keys, as arrays of two rows.
 
     ``keys`` are the sorted, distinct, unsigned keys below two nodes at ``depth`` whose prefixes differ in ``errors``
-    bits. With no errors, the two nodes are the same one.
+    bits. With no errors, the two nodes are the same one. Nodes whose keys are all in one ``group``, which the caller
+    may update between blocks, are not compared, so a dense cluster costs far less than its pairs.
     """
 
     @cache
@@ -41,13 +42,17 @@ def near_pairs(keys: np.ndarray, depth: int, errors: int, max_distance: int) ->
         level, pairs = pending.pop()
         a_from, a_to, b_from, b_to, spent = pairs
         alive = (a_from < a_to) & (b_from < b_to) & (a_from <= b_from) & (spent <= error_budget(level, max_distance))
+        pairs = pairs[:, alive]
+        a_from, a_to, b_from, b_to, _ = pairs
+        run = np.cumsum(np.diff(group, prepend=-1) != 0)
+        is_open = (group[a_from] != group[b_from]) | (run[a_from] != run[a_to - 1]) | (run[b_from] != run[b_to - 1])
 
         # Below two single keys there is only one path, whose differing bits can be counted at once.
         single = (a_to - a_from == 1) & (b_to - b_from == 1)
-        ends = pairs[[0, 2]][:, alive & single & (a_from != b_from)]
+        ends = pairs[[0, 2]][:, is_open & single]
         yield ends[:, np.bitwise_count(keys[ends[0]] ^ keys[ends[1]]) <= max_distance]
 
-        a_from, a_to, b_from, b_to, spent = pairs[:, alive & ~single]
+        a_from, a_to, b_from, b_to, spent = pairs[:, is_open & ~single]
         if len(spent):
             ones = ones_before(level)
             a_middle, b_middle = a_to - (ones[a_to] - ones[a_from]), b_to - (ones[b_to] - ones[b_from])
@@ -66,10 +71,10 @@ def near_pairs(keys: np.ndarray, depth: int, errors: int, max_distance: int) ->
 def spanning_links(keys: np.ndarray, depth: int, errors: int, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Fewer links than keys that connect whatever the :func:`near_pairs` connect."""
     root = np.arange(len(keys))
-    for ends in near_pairs(keys, depth, errors, max_distance):
+    for ends in near_pairs(keys, depth, errors, max_distance, root):
         while (ends := root[ends][:, root[ends[0]] != root[ends[1]]]).size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while (root != root[root]).any():
-                root = root[root]
+                root[:] = root[root]
     linked = root != np.arange(len(keys))
     return keys[linked], keys[root[linked]]

@@ -23,11 +23,16 @@ def signed(key: int) -> int:
     return (key + 2**63) % 2**64 - 2**63
 
 
+def assert_connect_what_all_pairs_connect(links, keys, max_distance: int) -> None:
+    expected = [group for group in brute_force.hamming_groups(keys, max_distance) if len(group) > 1]
+    assert sorted(map(sorted, components(links))) == sorted(map(sorted, expected))
+
+
 @settings(max_examples=200)
 @given(st.lists(st.lists(st.integers(26, 38), max_size=4), min_size=1, max_size=40), st.integers(0, 5), st.booleans())
 def test_a_walk_finds_every_pair_within_its_budget_once_and_no_far_one(flips, max_distance, two_nodes):
     keys = sorted({flipped(0xABCD << 24, bits) | (two_nodes and at % 2) << 63 for at, bits in enumerate(flips)})
-    blocks = trie_walk.near_pairs(np.array(keys, np.uint64), 6, int(two_nodes), max_distance)
+    blocks = trie_walk.near_pairs(np.array(keys, np.uint64), 6, int(two_nodes), max_distance, np.arange(len(keys)))
     found = [(keys[a], keys[b]) for block in blocks for a, b in block.T]
     compared = [(a, b) for a, b in combinations(keys, 2) if (a ^ b) >> 63 == two_nodes]
     near = {(a, b) for a, b in compared if (a ^ b).bit_count() <= max_distance}
@@ -35,6 +40,13 @@ def test_a_walk_finds_every_pair_within_its_budget_once_and_no_far_one(flips, ma
     assert required <= set(found) <= near and len(found) == len(set(found))
 
 
+@settings(max_examples=100)
+@given(st.sets(st.integers(0, 2**13), min_size=1, max_size=150), st.integers(1, 3))
+def test_passing_over_connected_nodes_loses_no_connection(keys, max_distance):
+    links = trie_walk.spanning_links(np.array(sorted(keys), np.uint64), 6, 0, max_distance)
+    assert_connect_what_all_pairs_connect(zip(*links), keys, max_distance)
+
+
 def test_a_dense_cluster_yields_a_tree_and_not_its_pairs():
     linked, roots = trie_walk.spanning_links(np.arange(2048, dtype=np.uint64), 6, 0, 3)
     assert list(linked) == list(range(1, 2048)) and not roots.any()
@@ -50,13 +62,11 @@ def test_links_connect_what_all_pairs_connect(table, tiny_limits, max_distance):
     keys = list(set(map(signed, pairs + chain + crowd)))
 
     links = rows_of(hamming_links(table("fingerprint bigint", *keys), max_distance))
-    expected = [group for group in brute_force.hamming_groups(keys, max_distance) if len(group) > 1]
-    assert sorted(map(sorted, components(links))) == sorted(map(sorted, expected))
+    assert_connect_what_all_pairs_connect(links, keys, max_distance)
 
 
 def test_keys_that_share_a_whole_half_are_still_divided_among_tasks(table, tiny_limits):
     draw = random.Random(1)
     keys = list({flipped(0, draw.sample(range(12, 30), 4)) for _ in range(60)})
     links = rows_of(hamming_links(table("fingerprint bigint", *keys), 3))
-    expected = [group for group in brute_force.hamming_groups(keys, 3) if len(group) > 1]
-    assert sorted(map(sorted, components(links))) == sorted(map(sorted, expected))
+    assert_connect_what_all_pairs_connect(links, keys, 3)
