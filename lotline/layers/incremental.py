@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotline.layers.gold import SILVER_CHECKS, SILVER_DATASET
 from lotline.layers.silver import LABEL_COLUMNS, clean_listings
 from lotline.operators.cleaning import conform_types
-from lotline.operators.joins import lookup_join, merge_join
+from lotline.operators.joins import lookup_join, merge_join, rows_with_keys
 from lotline.operators.ranking import first_rows
 from lotline.quality.events import run_checks
 from lotline.scratch import materialize
@@ -57,7 +57,7 @@ def _newest_rows(cleaned: DataFrame, dimensions: dict[str, DataFrame]) -> DataFr
 
 
 def _apply(stored: DataFrame, changes: DataFrame, history: DataFrame) -> DataFrame:
-    concerned = lookup_join(history, changes.select("id_property"), "id_property", "left_semi")
+    concerned = rows_with_keys(history, changes, "id_property")
     last_changes = concerned.groupBy("id_property").agg(F.max("change_date").alias("last_change"))
     merged = merge_join(
         stored.withColumn("is_stored", F.lit(True)), changes.join(last_changes, "id_property", "left"), "id_property"

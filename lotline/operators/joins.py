@@ -109,6 +109,12 @@ def near_any_value(values: DataFrame, column: str, intervals: int = 64) -> Colum
     return any_of(F.col(column).between(first, last) for _, first, last in bounds)
 
 
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored table whose integer ``key`` is in ``wanted``. Few keys leave most of it unread."""
+    keys = store(wanted.select(key).distinct())
+    return lookup_join(table.where(near_any_value(keys.table, key)), keys, key, "left_semi")
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, also_equal: Sequence[str] = ()
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lotline.functions.dates import real_day, utc_day
 from lotline.layers.silver import VERSION_KEY, clean_label, clean_listings, keyed_listings
-from lotline.operators.joins import lookup_join, near_any_value
+from lotline.operators.joins import lookup_join, rows_with_keys
 from lotline.operators.ordered import Running, with_running
 from lotline.quality.suite import Check, passing_rows
 from lotline.scratch import store, temporary_steps
@@ -165,14 +165,10 @@ def enrich_from_warehouse(
     """
     type_ids = store(item_type_ids(item_types))
 
-    def properties_around(ids: DataFrame) -> DataFrame:
-        if isinstance(properties, RangeTable):
-            return properties.read(ids)
-        return properties.where(near_any_value(ids, "id_property"))
-
     def process(rows: DataFrame, batch: Batch) -> None:
-        ids = store(rows.select(F.col("listing_id").alias("id_property")).distinct())
-        matched = lookup_join(properties_around(ids.table), ids, "id_property", "left_semi")
+        ids = rows.select(F.col("listing_id").alias("id_property"))
+        stored = properties.read(around=ids) if isinstance(properties, RangeTable) else properties
+        matched = rows_with_keys(stored, ids, "id_property")
         prices = matched.select("id_property", F.struct("price")).toDF("listing_id", "stored")
         priced = lookup_join(rows, prices, "listing_id", "left")
         enriched = lookup_join(priced, type_ids, "item_type", "left").select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.dates import real_day
 from lotline.operators.dimensions import next_id
-from lotline.operators.joins import lookup_join
+from lotline.operators.joins import lookup_join, rows_with_keys
 from lotline.operators.numbering import number_rows
 from lotline.operators.ranking import first_rows
 from lotline.scratch import store
@@ -28,7 +28,8 @@ def append_price_points(history: VersionedTable, raw: DataFrame) -> None:
     offered = dated_prices(raw).toDF(*_POINT).to(stored.select(*_POINT).schema)
     # Grouping both tables together finds the new points with one shuffle, however often a row is repeated.
     unseen = (
-        stored.unionByName(offered, allowMissingColumns=True)
+        rows_with_keys(stored, offered, "id_property")
+        .unionByName(offered, allowMissingColumns=True)
         .groupBy(*_POINT)
         .agg(F.count("id_historique_price").alias("stored_rows"))
         .where(F.col("stored_rows") == 0)
