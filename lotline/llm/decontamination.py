@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lotline.functions.columns import quoted
 from lotline.llm.frames import computed_once, restore, set_aside
 from lotline.llm.text import plain_words, text_of
-from lotline.operators.joins import lookup_join
+from lotline.operators.joins import lookup_join, salted_join
 from lotline.scratch import materialize
 
 
@@ -55,7 +55,7 @@ def find_contamination(
     rows, and results replace input columns of their names.
     """
     work = _with_digests(docs, text)
-    found = lookup_join(work, _overlap_per_text(work, benchmark, overlap), "digest")
+    found = salted_join(work, _overlap_per_text(work, benchmark, overlap), "digest")
     return restore(found, docs, "n_words", "n_hit", "spans", "items", "contaminated")
 
 
@@ -76,7 +76,7 @@ def _overlap_per_text(work: DataFrame, benchmark: DataFrame, overlap: Overlap) -
     shingles = materialize(_window_shingles(windows, overlap))
     places = materialize(_shingle_places(texts, shingles))
     shared = places.where("is_shared")
-    candidates = _candidates(shared, _prefixes(shingles, shared))
+    candidates = materialize(_candidates(shared, _prefixes(shingles, shared)))
     occurrences = materialize(_verified(texts, candidates, overlap))
 
     hit_words = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("hit")
@@ -163,7 +163,9 @@ def _candidates(places: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _verified(texts: DataFrame, candidates: DataFrame, overlap: Overlap) -> DataFrame:
     wanted, found, width = F.col("wanted"), F.col("found"), overlap.shingle_words
     contained = F.filter(_starts(wanted, width), lambda at: F.slice(wanted, at, width) == F.slice(found, at, width))
-    suspects = computed_once(lookup_join(texts, candidates, "digest"), words=plain_words(F.col("text")))
+    # The digests alone pick out the suspects, so that only those, each once, are shuffled to their candidates.
+    suspects = lookup_join(texts, candidates.select("digest"), "digest", "left_semi").distinct()
+    suspects = computed_once(suspects.join(candidates, "digest"), words=plain_words(F.col("text")))
     passages = computed_once(
         suspects.select("digest", "words", F.inline("tries")),
         wanted=F.split("window", " "),
