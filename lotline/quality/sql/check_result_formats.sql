@@ -2,7 +2,8 @@ WITH failing AS (
     SELECT 'listing_id' AS column_name, count(*) AS n FROM listings
     WHERE listing_id IS NOT NULL GROUP BY listing_id HAVING n > 1
     UNION ALL
-    SELECT 'zipcode', count(*) FROM listings WHERE NOT regexp_matches(zipcode, '^[0-9]{5}') GROUP BY zipcode
+    SELECT 'zipcode', count(*) FROM listings
+    WHERE zipcode <> '' AND NOT regexp_matches(zipcode, '^[0-9]{5}') GROUP BY zipcode
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC) <= 20 AS is_top FROM failing
 ), totals AS (

@@ -46,6 +46,7 @@ ROW_CASES = [
     ("column_values_to_match_strftime_format", "day", {"strftime_format": "%d/%m/%Y"}, 3, 1),
     ("column_values_to_be_calendar_days", "note", {}, 3, 2),
     ("column_values_to_be_json_parseable", "note", {}, 3, 2),
+    ("column_values_to_match_json_schema", "note", {"json_schema": {"required": ["a"]}}, 3, 2),
     ("column_values_to_convert_to_type", "zip", {"type_": "decimal(3,0)"}, 3, 2),
     ("column_values_to_be_increasing", "id", {}, 3, 0),
     ("column_values_to_be_increasing", "id", {"order_by": ["serial"], "strictly": True}, 3, 1),
@@ -91,6 +92,12 @@ VERDICT_CASES = [
         {"partition_object": {"values": [4, 1], "weights": [0.3, 0.7]}, "threshold": 0.01},
         {"partition_object": {"values": [1], "weights": [1]}, "threshold": 1000},
     ),
+    (
+        "column_chisquare_test_p_value_to_be_greater_than",
+        "id",
+        {"partition_object": {"values": [1], "weights": [0.6]}},
+        {"partition_object": {"values": [1], "weights": [0.01]}},
+    ),
     ("column_to_exist", "id", {"column_index": 1}, {"column_index": 0}),
     ("column_values_to_be_of_type", "id", {"type_": "IntegerType"}, {"type_": "bigint"}),
     ("column_values_to_be_in_type_list", "id", {"type_list": ["int", "bigint"]}, {"type_list": ["StringType"]}),
