@@ -128,8 +128,9 @@ def join_on(
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    """A hash of the columns that Spark can hash, which are those without maps or variants."""
-    return F.hash(*(quoted(name) for name, data_type in rows.dtypes if not re.search(r"map<|\bvariant\b", data_type)))
+    """A hash of the row, less floats and collections, which may differ in rounding or order when computed again."""
+    steady = [name for name, kind in rows.dtypes if not re.search(r"\b(float|double|array|map|variant)\b", kind)]
+    return F.hash(F.lit(0), *map(quoted, steady))
 
 
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
