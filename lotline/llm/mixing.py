@@ -6,7 +6,8 @@ It thus gets its expectation rounded up or down, never more. Since documents are
 miss the target by about one document, where independent draws would miss it by many.
 
 No source is sorted in one task. The running total is taken within strata of similar size, large strata being sliced
-further, and the strata pass on only their counts. Texts take no part in this; they meet the finished plan.
+further, and the strata pass on only their counts. Texts take no part in this. They meet the finished plan in one
+shuffle, and not even that if the caller does not keep them.
 """
 
 from collections.abc import Callable, Mapping
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from lotline.functions.columns import quoted
 from lotline.llm.frames import restore, set_aside
 from lotline.llm.text import spaced_words, text_of
-from lotline.operators.joins import lookup_join
+from lotline.operators.joins import lookup_join, salted_join
 from lotline.operators.numbering import number_rows
 from lotline.operators.ordered import Running, with_running
 from lotline.scratch import materialize
@@ -73,7 +74,7 @@ def plan_mix(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "sour
     matters. Texts are counted whole, an empty table gives no rows, and results replace input columns of their names.
     """
     work = _identified(docs, key, source, text)
-    planned = lookup_join(work, _draw(work, mix), _DOCUMENT, match_nulls=True)
+    planned = salted_join(work, _draw(work, mix), _DOCUMENT, match_nulls=True)
     return restore(planned, docs, "size", "source_size", "target", "copies", taken=F.col("size") * F.col("copies"))
 
 
@@ -84,7 +85,7 @@ def mix_sources(
     work = _identified(docs, key, source, text)
     drawn = _draw(work, mix).where(F.col("copies") > 0).select(*_DOCUMENT, "copies")
     repeats = F.explode(F.sequence(F.lit(1), "copies"))
-    return restore(lookup_join(work, drawn, _DOCUMENT, match_nulls=True).withColumn("repeat", repeats), docs)
+    return restore(salted_join(work, drawn, _DOCUMENT, match_nulls=True).withColumn("repeat", repeats), docs)
 
 
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
