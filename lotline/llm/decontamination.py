@@ -55,7 +55,7 @@ def find_contamination(
     rows, and results replace input columns of their names.
     """
     work = _with_digests(docs, text)
-    found = salted_join(work, _overlap_per_text(work, benchmark, overlap), "digest")
+    found = salted_join(work, materialize(_overlap_per_text(work, benchmark, overlap)), "digest")
     return restore(found, docs, "n_words", "n_hit", "spans", "items", "contaminated")
 
 
