@@ -16,6 +16,11 @@ _LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 _SAMPLES_PER_TASK = 100
 # Several tiles per task even out the chance of hashing.
 _TILES_PER_TASK = 4
+# A block of a Bloom filter has eight words of 64 bits, and a key sets one bit in each.
+_FILTER_WORDS = [f"_word_{number}" for number in range(8)]
+_KEYS_PER_BLOCK = 16
+# What a broadcast spends on a block, as :func:`store` would measure it.
+_BLOCK_BYTES = 176
 
 
 def lookup_join(
@@ -24,12 +29,38 @@ def lookup_join(
     """Join ``rows`` to a ``table`` that has one row per key, or few.
 
     The table is written down and measured. If it is small it is broadcast, and otherwise it goes to
-    :func:`salted_join`. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    :func:`salted_join`; a semi join first applies :func:`screen`. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``.
     """
     stored = table if isinstance(table, Stored) else store(table)
     if stored.is_small and how in _LOOKUP_KINDS:
         return join_on(rows, F.broadcast(stored.table), as_list(on), how, match_nulls)
-    return salted_join(rows, stored.table, on, how, match_nulls)
+    return salted_join(screen(rows, stored, on) if how == "left_semi" else rows, stored.table, on, how, match_nulls)
+
+
+def screen(rows: DataFrame, table: Stored, on: str | Sequence[str], spare: Column | None = None) -> DataFrame:
+    """Without shuffling ``rows``, drop most of those whose key is not in ``table``, unless they meet ``spare``.
+
+    No row whose key is in the table is dropped, null included. The keys are summed up in a blocked Bloom filter
+    (Putze, Sanders and Singler, 2007) that never exceeds the broadcast limit. At 32 MiB it lets one stranger in a
+    hundred pass with ten million keys. With less than a bit per key it would stop next to none, and is left out.
+    """
+    blocks = min(table.rows // _KEYS_PER_BLOCK + 1, settings.broadcast_bytes(rows.sparkSession) // _BLOCK_BYTES)
+    if blocks * 64 * len(_FILTER_WORDS) <= table.rows:
+        return rows
+
+    def hashed(side: DataFrame) -> DataFrame:
+        block = F.pmod(F.xxhash64("_hash"), F.lit(blocks))
+        return side.withColumn("_hash", _key_hash(table.table, as_list(on))).withColumn("_block", block)
+
+    def mask(word: str) -> Column:
+        bit = F.shiftright("_hash", 6 * _FILTER_WORDS.index(word)).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+
+    bloom = hashed(table.table).groupBy("_block").agg(*(F.bit_or(mask(word)).alias(word) for word in _FILTER_WORDS))
+    may_match = all_of(F.col(word).bitwiseAND(mask(word)) != 0 for word in _FILTER_WORDS)
+    probed = join_on(hashed(rows), F.broadcast(bloom), ["_block"], "left", match_nulls=False)
+    return probed.where(may_match if spare is None else may_match | spare).drop("_hash", "_block", *_FILTER_WORDS)
 
 
 def salted_join(
@@ -42,9 +73,7 @@ def salted_join(
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = as_list(on)
-
-    # Both sides hash the key in the same type, so that they agree on which keys are hot.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(table, keys)
     hot_hashes = _hot_hashes(rows, key_hash)
     if not hot_hashes:
         return join_on(rows, table, keys, how, match_nulls)
@@ -127,6 +156,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _key_hash(table: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the key in the types of ``table``, so that both sides of a join agree on it."""
+    return F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """A hash of the row, less floats and collections, which may differ in rounding or order when computed again."""
     steady = [name for name, kind in rows.dtypes if not re.search(r"\b(float|double|array|map|variant)\b", kind)]

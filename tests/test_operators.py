@@ -18,12 +18,13 @@ from lotline.operators.clipping import sigma_clip
 from lotline.operators.components import connected_components
 from lotline.operators.dimensions import dimension_table, new_members
 from lotline.operators.frequencies import value_counts
-from lotline.operators.joins import join_on, lookup_join, near_any_value, tiled_join
+from lotline.operators.joins import join_on, lookup_join, near_any_value, screen, tiled_join
 from lotline.operators.least_squares import matrix_term, solve_normal_equations, target_term
 from lotline.operators.numbering import file_row_ids, number_rows, unique_ids
 from lotline.operators.ordered import Running, with_neighbours, with_running
 from lotline.operators.quantiles import median, quantile, value_ranks
 from lotline.operators.ranking import top_rows
+from lotline.scratch import store
 from lotline.session import configured
 from tests import brute_force
 from tests.comparing import assert_rows, column, plan_of, rows_of
@@ -227,3 +228,16 @@ def test_normal_equations_are_solved_exactly(spark, table, broadcast_bytes):
     with configured(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
         solved = solve_normal_equations(table("i int, j int, a double, b double", *halves), terms, 0.001)
     assert_rows(solved, zip(range(3), [4.0, 5.0, 1.0], np.linalg.solve(matrix + 0.001 * np.eye(3), target).tolist()))
+
+
+def test_keys_too_many_to_broadcast_still_keep_strangers_out_of_the_shuffle(spark):
+    rows = spark.range(50_000).selectExpr("CAST(nullif(id, 0) AS int) AS key")
+    wanted = store(spark.range(0, 50_000, 25).selectExpr("nullif(id, 0) AS key"))
+    members = set(column(wanted.table, "key"))
+    with configured(spark, {settings.BROADCAST_BYTES: "8192"}):
+        passed = set(column(screen(rows, wanted, "key", spare=F.col("key") == 7), "key"))
+        assert not wanted.is_small and members | {7} <= passed and len(passed - members) < 0.02 * 50_000
+        assert_rows(lookup_join(rows, wanted, "key", "left_semi", match_nulls=True), rows_of(wanted.table))
+        assert screen(rows, store(wanted.table.limit(0)), "key").isEmpty()
+    with configured(spark, {settings.BROADCAST_BYTES: "0"}):
+        assert screen(rows, wanted, "key") is rows
