@@ -22,6 +22,8 @@ from lotline.llm.text import plain_words, text_of
 from lotline.operators.joins import lookup_join, salted_join
 from lotline.scratch import materialize
 
+_DIGEST_BYTES = 24
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -67,7 +69,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
 
 
 def _with_digests(docs: DataFrame, text: str) -> DataFrame:
-    return set_aside(docs, text=text_of(text), digest=F.unhex(F.md5(text_of(text))))
+    """Texts of one digest share their results, so it must be one for which nobody can craft a collision."""
+    digest = F.unhex(F.substring(F.sha2(text_of(text), 256), 1, 2 * _DIGEST_BYTES))
+    return set_aside(docs, text=text_of(text), digest=digest)
 
 
 def _overlap_per_text(work: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:

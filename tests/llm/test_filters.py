@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lotline.llm.additive_model import Boosting, fit_additive_model
 from lotline.llm.decontamination import Overlap, find_contamination
@@ -95,3 +96,12 @@ def test_a_lower_containment_lengthens_the_prefix_and_loses_nothing(table, docum
     found.sort(key=lambda row: row.doc_id)
     assert [row.n_hit for row in found] == [hits[0] + 1, *hits[1:]]
     assert found[0].spans == [(1, 12)] and found[0]["items"] == ["10", "9"]
+
+
+def test_texts_crafted_to_share_a_checksum_keep_their_own_verdicts(table, documents):
+    # A published pair of texts with one MD5 digest.
+    twins = [f"TEXTCOLLBYfGiJUETHQ4h{letter}cKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak" for letter in "AE"]
+    docs = documents(*twins)
+    assert len(set(column(docs, F.md5("text")))) == 1
+    found = find_contamination(docs, table("item_id int, text string", (1, twins[0])))
+    assert_rows(found.select("doc_id", "contaminated"), [(0, True), (1, False)])
