@@ -3,6 +3,9 @@
 import json
 import operator
 from collections.abc import Callable, Mapping
+from decimal import Decimal
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from lotline.functions.columns import all_of, any_of
 
 # Keywords that describe a schema and demand nothing.
 _ANNOTATIONS = ("$schema", "$id", "$comment", "title", "description", "default", "examples", "format")
+# Keywords that take effect only through another one: ``$ref``, ``if`` or ``contains``.
+_COMPANIONS = ("$defs", "definitions", "then", "else", "minContains", "maxContains")
 # How Spark's name for the type of a variant starts, for each JSON type.
 _TYPE_NAMES = {
     "null": ("VOID",),
@@ -49,14 +54,21 @@ def strict_json(text: Column) -> Column:
 def matches_schema(value: Column, schema: Mapping | bool) -> Column:
     """Whether a variant is valid under a JSON Schema; false if there is none.
 
-    Supported are the keywords on types, constants, bounds, patterns, items and properties, and their combinations.
-    Any other, such as ``$ref``, raises ``ValueError`` rather than being passed over.
+    Supported are the keywords on types, constants, bounds, patterns, items and properties, their combinations and
+    conditions, and ``$ref`` to a part of the same document. Any other keyword, or a ``$ref`` that leads back to itself,
+    raises ``ValueError`` rather than being passed over.
     """
+    return _matches(value, schema, {"#": schema})
+
+
+def _matches(value: Column, schema: Mapping | bool, entered: Mapping[str, Mapping | bool]) -> Column:
+    """``entered`` has the whole document, as ``#``, and the references that led from it to ``schema``."""
 
     def valid(typed: Column) -> Column:
         if isinstance(schema, bool):
             return F.lit(schema)
-        return all_of(_meets(typed, keyword, schema) for keyword in schema if keyword not in _ANNOTATIONS)
+        demands = (keyword for keyword in schema if keyword not in _ANNOTATIONS + _COMPANIONS)
+        return all_of(_meets(typed, keyword, schema, entered) for keyword in demands)
 
     def with_type(variant: Column) -> Column:
         typed = F.struct(variant.alias("value"), F.schema_of_variant(variant).alias("type"))
@@ -78,47 +90,96 @@ def _is(typed: Column, json_type: str) -> Column:
     return any_of(map(typed["type"].startswith, _TYPE_NAMES[json_type]))
 
 
-def _meets(typed: Column, keyword: str, schema: Mapping) -> Column:
-    value, argument = typed["value"], schema[keyword]
+def _referred(reference: str, entered: Mapping[str, Mapping | bool]) -> Mapping | bool:
+    if reference in entered or not reference.startswith("#/"):
+        raise ValueError(f"The $ref {reference!r} leads back to itself or is no path within the document")
+    part = entered["#"]
+    for step in unquote(reference).split("/")[1:]:
+        try:
+            part = part[int(step) if isinstance(part, list) else step.replace("~1", "/").replace("~0", "~")]
+        except (LookupError, TypeError, ValueError):
+            raise ValueError(f"The $ref {reference!r} leads nowhere") from None
+    return part
+
+
+def _is_multiple(value: Column, divisor: float) -> Column:
+    """Decimal arithmetic is used wherever the number fits, since 0.3 is no multiple of 0.1 in binary."""
+    exact, rough = value.try_cast("decimal(38,12)"), value.try_cast("double")
+    return F.when(exact.cast("double") == rough, exact % Decimal(str(divisor)) == 0).otherwise(rough % divisor == 0)
+
+
+def _meets(typed: Column, keyword: str, schema: Mapping, entered: Mapping[str, Mapping | bool]) -> Column:
+    value, argument, matches = typed["value"], schema[keyword], partial(_matches, entered=entered)
     text, items, members = map(value.try_cast, ("string", "array<variant>", "map<string,variant>"))
 
     def equals(constant) -> Column:
         return F.to_json(value) == F.to_json(F.parse_json(F.lit(json.dumps(constant))))
 
     def is_allowed(member: Column) -> Column:
-        return member["key"].isin(list(schema.get("properties", {}))) | matches_schema(member["value"], argument)
+        is_named = member["key"].isin(list(schema.get("properties", {})))
+        has_pattern = any_of(map(member["key"].rlike, schema.get("patternProperties", {})))
+        return is_named | has_pattern | matches(member["value"], argument)
+
+    def fits_patterns(member: Column) -> Column:
+        return all_of(~member["key"].rlike(name) | matches(member["value"], each) for name, each in argument.items())
+
+    def has_all(names: list[str]) -> Column:
+        return F.size(F.array_except(F.lit(list(names)), F.map_keys(members))) == 0
 
     if keyword in _BOUNDS:
         json_type, compare = _BOUNDS[keyword]
         sizes = {"string": F.length(text), "array": F.size(items), "object": F.size(members)}
         return ~_is(typed, json_type) | compare(sizes.get(json_type, value.try_cast("double")), argument)
     match keyword:
+        case "$ref":
+            target = _referred(argument, entered)
+            return _matches(value, target, {**entered, argument: target})
         case "type":
             return any_of(_is(typed, each) for each in ([argument] if isinstance(argument, str) else argument))
         case "const":
             return equals(argument)
         case "enum":
             return any_of(map(equals, argument))
+        case "multipleOf":
+            return ~_is(typed, "number") | _is_multiple(value, argument)
         case "pattern":
             return ~_is(typed, "string") | text.rlike(argument)
+        case "prefixItems":
+            fitting = ((F.size(items) <= at) | matches(F.get(items, at), each) for at, each in enumerate(argument))
+            return ~_is(typed, "array") | all_of(fitting)
         case "items":
-            return ~_is(typed, "array") | F.forall(items, lambda item: matches_schema(item, argument))
+            others = F.slice(items, len(schema.get("prefixItems", ())) + 1, F.size(items))
+            return ~_is(typed, "array") | F.forall(others, lambda item: matches(item, argument))
+        case "contains":
+            found = F.size(F.filter(items, lambda item: matches(item, argument)))
+            fewest, most = schema.get("minContains", 1), schema.get("maxContains", F.size(items))
+            return ~_is(typed, "array") | found.between(fewest, most)
         case "uniqueItems":
             distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
             return ~_is(typed, "array") | F.lit(not argument) | (F.size(distinct) == F.size(items))
         case "required":
-            return ~_is(typed, "object") | (F.size(F.array_except(F.lit(list(argument)), F.map_keys(members))) == 0)
+            return ~_is(typed, "object") | has_all(argument)
+        case "dependentRequired":
+            return ~_is(typed, "object") | all_of(~has_all([name]) | has_all(each) for name, each in argument.items())
+        case "propertyNames":
+            names = F.map_keys(members).cast("array<variant>")
+            return ~_is(typed, "object") | F.forall(names, lambda name: matches(name, argument))
+        case "patternProperties":
+            return ~_is(typed, "object") | F.forall(F.map_entries(members), fits_patterns)
         case "properties":
-            fitting = (members[name].isNull() | matches_schema(members[name], each) for name, each in argument.items())
+            fitting = (members[name].isNull() | matches(members[name], each) for name, each in argument.items())
             return ~_is(typed, "object") | all_of(fitting)
         case "additionalProperties":
             return ~_is(typed, "object") | F.forall(F.map_entries(members), is_allowed)
         case "allOf":
-            return all_of(matches_schema(value, each) for each in argument)
+            return all_of(matches(value, each) for each in argument)
         case "anyOf":
-            return any_of(matches_schema(value, each) for each in argument)
+            return any_of(matches(value, each) for each in argument)
         case "oneOf":
-            return sum(matches_schema(value, each).cast("int") for each in argument) == 1
+            return sum(matches(value, each).cast("int") for each in argument) == 1
+        case "if":
+            then, otherwise = (matches(value, schema.get(branch, True)) for branch in ("then", "else"))
+            return F.when(matches(value, argument), then).otherwise(otherwise)
         case "not":
-            return ~matches_schema(value, argument)
+            return ~matches(value, argument)
     raise ValueError(f"The JSON Schema keyword {keyword!r} is not supported")

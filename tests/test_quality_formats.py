@@ -30,6 +30,18 @@ def schema_check(schema: dict) -> Check:
         ({"properties": {"a.b": True}, "additionalProperties": False}, ['{"a.b": 1}', "{}"], ['{"a": {"b": 1}}']),
         ({"items": {"enum": [1, "x"]}, "uniqueItems": True, "minItems": 1}, ['[1.0, "x"]'], ["[]", "[1, 1]", "[null]"]),
         ({"oneOf": [{"exclusiveMinimum": 0}, {"maximum": 5}], "not": {"const": 9}}, ["0", "6"], ["3", "9"]),
+        ({"$defs": {"a/b": {"minimum": 1}}, "items": {"$ref": "#/$defs/a~1b"}}, ["[1, 2]", "0"], ["[1, 0]"]),
+        ({"multipleOf": 0.1}, ["0.3", "-7", "3e-1", '"x"'], ["0.35", "1e-20"]),
+        ({"prefixItems": [{"type": "null"}, True], "items": False}, ["[]", "[null, 1]", "1"], ["[1]", "[null, 1, 2]"]),
+        ({"contains": {"const": 1}, "maxContains": 2}, ["[2, 1]", "[1, 1]", "{}"], ["[]", "[2]", "[1, 1, 1]"]),
+        ({"dependentRequired": {"a": ["b"]}}, ['{"a": 1, "b": null}', '{"b": 1}', "1"], ['{"a": null}']),
+        ({"propertyNames": {"maxLength": 1}}, ['{"é": 1}', "{}", '"ab"'], ['{"a": 1, "12": 1}']),
+        (
+            {"patternProperties": {"^n_": {"type": "integer"}}, "additionalProperties": False},
+            ['{"n_a": 1}', "[]"],
+            ['{"n_a": null}', '{"a": 1}'],
+        ),
+        ({"if": {"minimum": 5}, "then": {"const": 7}, "else": {"const": 2}}, ["7", "2"], ["5", "4"]),
     ],
 )
 def test_json_schema_keywords(table, schema, valid, invalid):
@@ -43,6 +55,20 @@ def test_an_unsupported_keyword_is_an_error(table):
         evaluate(table("text string"), [schema_check({"items": {"$ref": "#"}})])
 
 
+@pytest.mark.parametrize(
+    "schema",
+    [
+        {"unevaluatedItems": False},
+        {"$ref": "other.json"},
+        {"$ref": "#/$defs/absent"},
+        {"$ref": "#/$defs/a", "$defs": {"a": {"not": {"$ref": "#/$defs/a"}}}},
+    ],
+)
+def test_a_schema_that_cannot_be_applied_whole_is_refused(table, schema):
+    with pytest.raises(ValueError):
+        evaluate(table("text string"), [schema_check(schema)])
+
+
 def passed_schemas(line: str) -> list[bool]:
     def is_number(value, low, high=math.inf, whole=False) -> bool:
         return type(value) in (int, float) and low <= value <= high and not (whole and value % 1)
