@@ -8,7 +8,7 @@ affect the speed only, never a count.
 
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache, lru_cache
 from pathlib import Path
 
@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from lotline.llm.frames import restore, set_aside, ship_with_tasks
@@ -27,6 +28,12 @@ ship_with_tasks(__name__)
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same for ASCII text, which the standard library matches in half the time.
 _ASCII_PATTERN = r"""(?a) ?[a-zA-Z]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\sa-zA-Z0-9]+|\s+(?!\S)|\s+"""
+# SentencePiece writes a space as this mark, and a pre-token is a word with the spaces before it.
+_SPACE_MARK = "▁"
+_MARKED_WORD = re.compile(f"{_SPACE_MARK}+[^{_SPACE_MARK}]*|[^{_SPACE_MARK}]+")
+# A protocol buffer for a normaliser with no character map, no dummy prefix and no trimming. Appended to a
+# SentencePiece model, it overrides the model's own.
+_NO_NORMALIZER = bytes.fromhex("1a06 1200 1800 2000")
 # Longer pre-tokens are encoded each time, so that a bound on entries is also a bound on bytes.
 _LONGEST_REMEMBERED = 48
 
@@ -38,9 +45,8 @@ def frequent_lengths(tokenizer_path: str, entries: int = 100_000) -> dict[str, i
     falling frequency, and each is taken as it is, capitalised, and with or without a space before it. What is frequent
     in one corpus only soon settles in the second tier.
     """
-    encoder, lengths = _Encoder(_read_definition(tokenizer_path)), {}
-    for number in range(encoder.tokenizer.get_vocab_size()):
-        token = encoder.tokenizer.decode([number])
+    encoder, lengths = _encoder(_read_definition(tokenizer_path)), {}
+    for token in encoder.vocabulary():
         for spelling in dict.fromkeys([token, token.title(), token.strip(), token.strip().title()]):
             for piece in encoder.pre_tokens(spelling):
                 if len(lengths) == entries:
@@ -59,9 +65,10 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_bytes`` in UTF-8 and ``n_tokens`` of each whole text; both are 0 for a null or empty one.
 
-    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, which only the submitting machine needs. Nothing
-    is added, padded or truncated, and the string of a special token counts as that one token. ``frequent`` is the
-    first tier, by default :func:`frequent_lengths`, and ``cache_entries`` bounds the second in each worker.
+    ``tokenizer_path`` is a ``.json`` file of the ``tokenizers`` library or a ``.model`` file of SentencePiece, which
+    only the submitting machine needs. Nothing is added, padded or truncated. As in those libraries, the string of a
+    special token is that one token for the first and ordinary text for the second. ``frequent`` is the first tier, by
+    default :func:`frequent_lengths`, and ``cache_entries`` bounds the second in each worker.
 
     Repeated rows get equal counts, an empty table gives no rows, and input columns of the two names are replaced.
     """
@@ -74,7 +81,7 @@ def count_tokens(
         # A worker keeps the value of a broadcast between tasks, and with it the cache that is attached here.
         state = shared.value
         if "lengths" not in state:
-            state["encoder"] = _Encoder(state["definition"])
+            state["encoder"] = _encoder(state["definition"])
             state["lengths"] = _TwoTiers(state["table"], state["encoder"].length, cache_entries)
         length, pre_tokens = state["lengths"].__getitem__, state["encoder"].pre_tokens
         return pa.array([sum(map(length, pre_tokens(value.as_py()))) for value in texts], pa.int64())
@@ -83,9 +90,26 @@ def count_tokens(
     return restore(work, docs, n_bytes=F.octet_length("text").cast("long"), n_tokens=token_count("text"))
 
 
-def _read_definition(path: str) -> str:
-    if not path.endswith(".json"):
-        raise ValueError(f"Expected a JSON file of the tokenizers library, not {path}")
+def _read_definition(path: str) -> str | bytes:
+    if path.endswith(".json"):
+        return _read_json(path)
+    if path.endswith(".model"):
+        return _read_model(path)
+    raise ValueError(f"Expected a .json file of the tokenizers library or a .model file of SentencePiece, not {path}")
+
+
+def _encoder(definition: str | bytes) -> "_JsonEncoder | _PieceEncoder":
+    return _JsonEncoder(definition) if isinstance(definition, str) else _PieceEncoder(definition)
+
+
+def _read_model(path: str) -> bytes:
+    definition = Path(path).read_bytes()
+    if any(" " in token.lstrip(" ") for token in _PieceEncoder(definition).vocabulary()):
+        raise ValueError(f"{path} has tokens that reach from one word into the next")
+    return definition
+
+
+def _read_json(path: str) -> str:
     definition = Path(path).read_text(encoding="utf-8")
     parsed = json.loads(definition)
     context_flags = ["lstrip", "rstrip", "single_word", *(["normalized"] if parsed["normalizer"] else [])]
@@ -106,8 +130,25 @@ class _TwoTiers(dict):
         return self.cached(piece) if len(piece) <= _LONGEST_REMEMBERED else self.encode(piece)
 
 
-class _Encoder:
-    """The two halves of a tokenizer: cutting a text into pre-tokens, and encoding one of them."""
+class _PieceEncoder:
+    """The two halves of a SentencePiece model: normalising and cutting a text, and encoding one pre-token."""
+
+    def __init__(self, definition: bytes):
+        self.normalizer = SentencePieceProcessor(model_proto=definition)
+        self.model = SentencePieceProcessor(model_proto=definition + _NO_NORMALIZER)
+
+    def vocabulary(self) -> Iterator[str]:
+        return (self.model.id_to_piece(number).replace(_SPACE_MARK, " ") for number in range(self.model.vocab_size()))
+
+    def pre_tokens(self, text: str) -> list[str]:
+        return _MARKED_WORD.findall(self.normalizer.normalize(text))
+
+    def length(self, piece: str) -> int:
+        return len(self.model.encode(piece))
+
+
+class _JsonEncoder:
+    """The two halves of a ``tokenizers`` definition: cutting a text into pre-tokens, and encoding one of them."""
 
     def __init__(self, definition: str):
         self.tokenizer = tokenizer = Tokenizer.from_str(definition)
@@ -124,6 +165,9 @@ class _Encoder:
         self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.splits_alike = cache(self._splits_alike)
 
+    def vocabulary(self) -> Iterator[str]:
+        return (self.tokenizer.decode([number]) for number in range(self.tokenizer.get_vocab_size()))
+
     def pre_tokens(self, text: str) -> list[str]:
         parts = self.special_pattern.split(text)
         pieces = parts[1::2]

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lotline.llm.mixing import Mix, fixed_weights, mix_sources, plan_mix, source_targets
@@ -67,3 +68,11 @@ def test_counts_equal_the_tokenizer_whatever_the_tiers_hold(documents, tokenizer
     encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert len(table) == 30 and column(counted, "n_tokens") == list(map(len, encoded))
     assert "Exchange" not in plan_of(counted)
+
+
+def test_counts_equal_sentencepiece(documents, tokenizer_path):
+    path, draw = os.path.join(os.path.dirname(tokenizer_path), "piece_bpe_32k.model"), random.Random(0)
+    parts = [*" " * 9, *"ab1!'\n\t\0▁é語😀", " " * 19, "the", "ing", "<s>", "</s>", "<unk>", "<0x0A>"]
+    texts = [None, "", " ", *("".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(400))]
+    encoded = SentencePieceProcessor(model_file=path).encode([text or "" for text in texts], num_threads=1)
+    assert column(count_tokens(documents(*texts), path), "n_tokens") == list(map(len, encoded))
