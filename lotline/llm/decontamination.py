@@ -6,8 +6,10 @@ a phrase that is common in the corpus brings no candidates as long as the window
 the window would start; length and position must allow for it there; and the containment is then computed exactly, on
 the words of a passage as long as the window.
 
-The corpus is split into words once, and only the places of benchmark shingles are kept. Just the documents with a
-candidate are split again. Nothing is gathered but per distinct text, so copies and common passages make no hot group.
+The corpus is split into words once, and only the places of benchmark shingles are kept. A Bloom filter of bounded size
+picks them out, so that a benchmark too large to broadcast does not send every word through a shuffle. Just the
+documents with a candidate are split again. Nothing is gathered but per distinct text, so copies and common passages
+make no hot group.
 """
 
 from dataclasses import dataclass
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from lotline.functions.columns import quoted
 from lotline.llm.frames import computed_once, restore, set_aside
 from lotline.llm.text import plain_words, text_of
-from lotline.operators.joins import lookup_join, salted_join
-from lotline.scratch import materialize
+from lotline.operators.joins import lookup_join, salted_join, screen
+from lotline.scratch import materialize, store
 
 _DIGEST_BYTES = 24
 
@@ -144,8 +146,10 @@ def _shingle_places(texts: DataFrame, shingles: DataFrame) -> DataFrame:
         .select("digest", F.size("words"), position, F.explode(F.array(*hashes)))
         .toDF("digest", "n_words", "position", "shingle")
     )
-    known = shingles.select("shingle", F.lit(True).alias("is_shared")).distinct()
-    return lookup_join(everywhere, known, "shingle", "left").where(F.col("is_shared") | (F.col("position") == 0))
+    known = store(shingles.select("shingle", F.lit(True).alias("is_shared")).distinct())
+    is_first = F.col("position") == 0
+    likely = materialize(screen(everywhere, known, "shingle", spare=is_first))
+    return lookup_join(likely, known, "shingle", "left").where(F.col("is_shared") | is_first)
 
 
 def _prefixes(shingles: DataFrame, places: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lotline import settings
 from lotline.llm.additive_model import Boosting, fit_additive_model
 from lotline.llm.decontamination import Overlap, find_contamination
 from lotline.llm.line_rules import clean_lines
 from lotline.llm.quality_classifier import fit_quality_model, score_quality
 from lotline.llm.url_reputation import UrlRule, host_reputations, judge_urls, weak_page_labels
+from lotline.session import configured
 from tests.comparing import assert_rows, column
+from tests.llm import brute_force
 from tests.llm.odd_corpus import prose
 
 
@@ -105,3 +108,14 @@ def test_texts_crafted_to_share_a_checksum_keep_their_own_verdicts(table, docume
     assert len(set(column(docs, F.md5("text")))) == 1
     found = find_contamination(docs, table("item_id int, text string", (1, twins[0])))
     assert_rows(found.select("doc_id", "contaminated"), [(0, True), (1, False)])
+
+
+def test_a_benchmark_too_large_to_broadcast_loses_no_hit(spark, table, documents):
+    items = [{"item_id": seed, "text": prose(seed, 30)} for seed in range(20)] + [{"item_id": 20, "text": "Two words"}]
+    texts = [f"{prose(100 + at)} {item['text'][: 10 * at]}" for at, item in enumerate(items)] + [None, "two"]
+    benchmark = table("item_id int, text string", *(tuple(item.values()) for item in items))
+    windows = brute_force.benchmark_windows(items)
+    expected = [(at, *brute_force.contamination(text, windows)[:2]) for at, text in enumerate(texts)]
+    assert 2 < sum(hits > 0 for _, _, hits in expected) < len(items)
+    with configured(spark, {settings.BROADCAST_BYTES: "512"}):
+        assert_rows(find_contamination(documents(*texts), benchmark).select("doc_id", "n_words", "n_hit"), expected)
