@@ -45,9 +45,12 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     both_tries = fingerprints.select("fingerprint", F.explode(F.lit([False, True])).alias("swapped"))
     rows = both_tries.select("swapped", _in_trie("fingerprint").alias("key"), F.lit(0).cast("long").alias("difference"))
     most_keys = max(2, settings.task_rows(fingerprints.sparkSession))
-    fitting = []
+    all_keys, fitting = fingerprints.count(), []
     for depth, deeper in pairwise([*range(0, BITS, _STRIDE), BITS]):
         rows = _descend(rows, depth, deeper, max_distance)
+        # While even the average node is too large for a task, all pairs go deeper without being counted or written.
+        if all_keys > most_keys * 2**deeper:
+            continue
         crowded = store(rows.groupBy(*_PAIR).count().where(F.col("count") > most_keys))
         if not crowded.rows:
             break

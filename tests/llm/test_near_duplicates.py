@@ -70,3 +70,11 @@ def test_keys_that_share_a_whole_half_are_still_divided_among_tasks(table, tiny_
     keys = list({flipped(0, draw.sample(range(12, 30), 4)) for _ in range(60)})
     links = rows_of(hamming_links(table("fingerprint bigint", *keys), 3))
     assert_connect_what_all_pairs_connect(links, keys, 3)
+
+
+def test_levels_that_are_crowded_throughout_are_passed_without_losing_a_link(table, tiny_limits):
+    draw = random.Random(2)
+    centres = [draw.getrandbits(64) for _ in range(700)]
+    keys = [signed(key) for centre in centres for key in (centre, flipped(centre, draw.sample(range(64), 3)))]
+    links = rows_of(hamming_links(table("fingerprint bigint", *keys), 3))
+    assert_connect_what_all_pairs_connect(links, keys, 3)
