@@ -11,7 +11,8 @@ from lotline import settings
 from lotline.functions.columns import all_of, any_of, as_list, quoted
 from lotline.scratch import Stored, store
 
-_LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
+_FILTERING_KINDS = ("left_semi", "left_anti")
+_LOOKUP_KINDS = ("inner", "left", *_FILTERING_KINDS)
 # Sampled rows that stand for one task's worth of a key.
 _SAMPLES_PER_TASK = 100
 # Several tiles per task even out the chance of hashing.
@@ -28,14 +29,30 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, or few.
 
-    The table is written down and measured. If it is small it is broadcast, and otherwise it goes to
-    :func:`salted_join`; a semi join first applies :func:`screen`. ``how`` is ``inner``, ``left``, ``left_semi`` or
-    ``left_anti``.
+    The table is written down and measured, and broadcast if it is small. Otherwise an ``inner`` or ``left`` join goes
+    to :func:`salted_join`, and a ``left_semi`` or ``left_anti`` join to :func:`screened_join`.
     """
     stored = table if isinstance(table, Stored) else store(table)
     if stored.is_small and how in _LOOKUP_KINDS:
         return join_on(rows, F.broadcast(stored.table), as_list(on), how, match_nulls)
-    return salted_join(screen(rows, stored, on) if how == "left_semi" else rows, stored.table, on, how, match_nulls)
+    if how in _FILTERING_KINDS:
+        return screened_join(rows, stored, on, how, match_nulls)
+    return salted_join(rows, stored.table, on, how, match_nulls)
+
+
+def screened_join(
+    rows: DataFrame, table: Stored, on: str | Sequence[str], how: str = "left_semi", match_nulls: bool = False
+) -> DataFrame:
+    """A semi or anti join that shuffles only the rows that pass :func:`screen`.
+
+    The others have no match for certain. An anti join reads ``rows`` once more to pass them on where they lie.
+    """
+    if how not in _FILTERING_KINDS:
+        raise ValueError(f"A {how} join cannot be screened")
+    joined = salted_join(screen(rows, table, on), table.table, on, how, match_nulls)
+    if how == "left_semi" or not _filter_blocks(table):
+        return joined
+    return joined.union(_probed(rows, table, on).where(~F.col("_may_match")).drop("_may_match"))
 
 
 def screen(rows: DataFrame, table: Stored, on: str | Sequence[str], spare: Column | None = None) -> DataFrame:
@@ -45,22 +62,10 @@ def screen(rows: DataFrame, table: Stored, on: str | Sequence[str], spare: Colum
     (Putze, Sanders and Singler, 2007) that never exceeds the broadcast limit. At 32 MiB it lets one stranger in a
     hundred pass with ten million keys. With less than a bit per key it would stop next to none, and is left out.
     """
-    blocks = min(table.rows // _KEYS_PER_BLOCK + 1, settings.broadcast_bytes(rows.sparkSession) // _BLOCK_BYTES)
-    if blocks * 64 * len(_FILTER_WORDS) <= table.rows:
+    if not _filter_blocks(table):
         return rows
-
-    def hashed(side: DataFrame) -> DataFrame:
-        block = F.pmod(F.xxhash64("_hash"), F.lit(blocks))
-        return side.withColumn("_hash", _key_hash(table.table, as_list(on))).withColumn("_block", block)
-
-    def mask(word: str) -> Column:
-        bit = F.shiftright("_hash", 6 * _FILTER_WORDS.index(word)).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-
-    bloom = hashed(table.table).groupBy("_block").agg(*(F.bit_or(mask(word)).alias(word) for word in _FILTER_WORDS))
-    may_match = all_of(F.col(word).bitwiseAND(mask(word)) != 0 for word in _FILTER_WORDS)
-    probed = join_on(hashed(rows), F.broadcast(bloom), ["_block"], "left", match_nulls=False)
-    return probed.where(may_match if spare is None else may_match | spare).drop("_hash", "_block", *_FILTER_WORDS)
+    may_match = F.col("_may_match")
+    return _probed(rows, table, on).where(may_match if spare is None else may_match | spare).drop("_may_match")
 
 
 def salted_join(
@@ -156,6 +161,30 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _filter_blocks(table: Stored) -> int:
+    """The blocks of the table's Bloom filter; none if the broadcast limit leaves it no more than a bit per key."""
+    blocks = min(table.rows // _KEYS_PER_BLOCK + 1, settings.broadcast_bytes(table.table.sparkSession) // _BLOCK_BYTES)
+    return blocks if blocks * 64 * len(_FILTER_WORDS) > table.rows else 0
+
+
+def _probed(rows: DataFrame, table: Stored, on: str | Sequence[str]) -> DataFrame:
+    """Add ``_may_match``, the answer of the table's Bloom filter, which is never null."""
+    blocks = _filter_blocks(table)
+
+    def hashed(side: DataFrame) -> DataFrame:
+        block = F.pmod(F.xxhash64("_hash"), F.lit(blocks))
+        return side.withColumn("_hash", _key_hash(table.table, as_list(on))).withColumn("_block", block)
+
+    def mask(word: str) -> Column:
+        bit = F.shiftright("_hash", 6 * _FILTER_WORDS.index(word)).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+
+    bloom = hashed(table.table).groupBy("_block").agg(*(F.bit_or(mask(word)).alias(word) for word in _FILTER_WORDS))
+    may_match = all_of(F.col(word).bitwiseAND(mask(word)) != 0 for word in _FILTER_WORDS)
+    probed = join_on(hashed(rows), F.broadcast(bloom), ["_block"], "left", match_nulls=False)
+    return probed.withColumn("_may_match", F.coalesce(may_match, F.lit(False))).drop("_hash", "_block", *_FILTER_WORDS)
+
+
 def _key_hash(table: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the key in the types of ``table``, so that both sides of a join agree on it."""
     return F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))

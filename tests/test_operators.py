@@ -241,3 +241,18 @@ def test_keys_too_many_to_broadcast_still_keep_strangers_out_of_the_shuffle(spar
         assert screen(rows, store(wanted.table.limit(0)), "key").isEmpty()
     with configured(spark, {settings.BROADCAST_BYTES: "0"}):
         assert screen(rows, wanted, "key") is rows
+
+
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_a_large_anti_join_leaves_most_rows_in_their_partitions(spark, match_nulls):
+    rows = spark.range(0, 20_000, numPartitions=2).selectExpr("nullif(id div 2, 0) AS key")
+    unwanted = store(spark.range(0, 10_000, 25).selectExpr("nullif(id, 0) AS key"))
+    expected = [(key,) for key in range(10_000) if key % 25] + ([] if match_nulls else [(None,)])
+    with configured(spark, {settings.BROADCAST_BYTES: "8192", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = lookup_join(rows, unwanted, "key", "left_anti", match_nulls)
+        assert not unwanted.is_small
+        assert_rows(kept, expected * 2)
+        # A shuffle would mix the keys of the two input partitions, which lie on either side of 5,000.
+        is_mixed = F.count_distinct(F.col("key") < 5_000) > 1
+        tasks = rows_of(kept.groupBy(F.spark_partition_id()).agg(is_mixed.alias("is_mixed"), F.count("*")))
+        assert sum(count for _, mixed, count in tasks if mixed) < 0.02 * 20_000
