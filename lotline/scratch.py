@@ -6,7 +6,7 @@ Parquet. Unlike a cached DataFrame, it outlives the executors that computed it.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -91,17 +91,30 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _temporary_steps.reset(token)
-        for path in steps:
+        for path in _own_folders.intersection(steps):
             remove_own(spark, path)
 
 
 def materialize(df: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute ``df`` once and return it as read from shared storage, without its lineage."""
-    path = scratch_folder(df.sparkSession, "step")
-    if (steps := _temporary_steps.get()) is not None:
-        steps.append(path)
-    df.write.options(**(options or {})).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, _step_folder(df.sparkSession), options)
+
+
+def materialize_chain(df: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply ``stages`` in turn, each to the written result of the one before, and keep only the last result.
+
+    Once a stage's result is complete, its intermediate tables and the result before it are removed. Shared storage
+    thus holds two results at most, however long the chain.
+    """
+    spark, superseded = df.sparkSession, None
+    for stage in stages:
+        path = _step_folder(spark)
+        with temporary_steps(spark):
+            df = _written(stage(df), path)
+        if superseded:
+            remove_own(spark, superseded)
+        superseded = path
+    return df
 
 
 def store(df: DataFrame) -> Stored:
@@ -113,6 +126,18 @@ def store(df: DataFrame) -> Stored:
     return Stored(table, measured["rows"], measured["bytes"] or 0)
 
 
+def _step_folder(spark: SparkSession) -> str:
+    path = scratch_folder(spark, "step")
+    if (steps := _temporary_steps.get()) is not None:
+        steps.append(path)
+    return path
+
+
+def _written(df: DataFrame, path: str, options: Mapping[str, object] | None = None) -> DataFrame:
+    df.write.options(**(options or {})).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _value_bytes(value: Column, data_type: T.DataType) -> Column | int:
     """The size of a value in memory; a plain number if it is the same for all values of the type."""
     match data_type:

@@ -1,9 +1,20 @@
+import os
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.scratch import materialize, remove_own, scratch_folder, scratch_root, store
+from lotline.scratch import (
+    materialize,
+    materialize_chain,
+    remove_own,
+    scratch_folder,
+    scratch_root,
+    store,
+    temporary_steps,
+)
+from lotline.storage import names_in
+from tests.comparing import column
 
 
 def session_without_checkpoint_folder(master: str):
@@ -32,3 +43,21 @@ def test_only_folders_of_this_run_are_removed(spark, tmp_path):
         with pytest.raises(ValueError, match="not made by this run"):
             remove_own(spark, path)
     assert tmp_path.exists()
+
+
+def test_a_chain_keeps_only_its_latest_result_and_leaves_its_input_alone(spark, tmp_path):
+    source, others, folders_at_start = str(tmp_path / "source"), set(names_in(spark, scratch_root(spark))), []
+
+    def own_folders() -> set[str]:
+        return set(names_in(spark, scratch_root(spark))) - others
+
+    def double(rows):
+        folders_at_start.append(len(own_folders()))
+        return materialize(rows).withColumn("id", F.col("id") * 2)
+
+    spark.range(3).write.parquet(source)
+    with temporary_steps(spark):
+        result = materialize_chain(spark.read.parquet(source), [double] * 3)
+        assert sorted(column(result, "id")) == [0, 8, 16]
+        assert folders_at_start == [0, 1, 1] and len(own_folders()) == 1
+    assert not own_folders() and os.path.exists(source)
