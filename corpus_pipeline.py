@@ -1,7 +1,7 @@
 """From raw documents to training shards: clean, deduplicate, decontaminate, mix and shard.
 
 Each stage's result is written as Parquet to the shared checkpoint folder and read again by the next, so that the loss
-of an executor never costs more than a part of one stage.
+of an executor never costs more than a part of one stage. It is removed as soon as the next result is complete.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 
@@ -9,6 +9,7 @@ Every stage reads texts whole, passes further columns on whatever their names, a
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from lotline.llm.mixing import mix_sources
 from lotline.llm.queries import SHARDS, TRAINING_MIX, read_corpus_table
 from lotline.llm.sharding import arrange_shards, write_shards
 from lotline.llm.simhash import drop_near_duplicates
-from lotline.scratch import materialize
+from lotline.scratch import materialize_chain
 from lotline.session import build_session
 
 
@@ -78,9 +79,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize_chain(docs, (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES))
 
 
 def main() -> None:
