@@ -6,12 +6,13 @@ It thus gets its expectation rounded up or down, never more. Since documents are
 miss the target by about one document, where independent draws would miss it by many.
 
 No source is sorted in one task. The running total is taken within strata of similar size, large strata being sliced
-further, and the strata pass on only their counts. Texts take no part in this. They meet the finished plan in one
-shuffle, and not even that if the caller does not keep them.
+further, and the strata pass on only their counts. Texts take no part in this. The copies that every document of a
+source gets are emitted where the texts lie, and only the documents that may have drawn one more are shuffled.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from lotline.functions.columns import quoted
 from lotline.llm.frames import restore, set_aside
 from lotline.llm.text import spaced_words, text_of
-from lotline.operators.joins import lookup_join, salted_join
+from lotline.operators.joins import lookup_join, salted_join, screened_join
 from lotline.operators.numbering import number_rows
 from lotline.operators.ordered import Running, with_running
-from lotline.scratch import materialize
+from lotline.scratch import Stored, materialize, store
 
 # Adds a ``weight`` to a table with one row per ``source`` and its ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -74,7 +75,7 @@ def plan_mix(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "sour
     matters. Texts are counted whole, an empty table gives no rows, and results replace input columns of their names.
     """
     work = _identified(docs, key, source, text)
-    planned = salted_join(work, _draw(work, mix), _DOCUMENT, match_nulls=True)
+    planned = salted_join(work, _draw(work, mix).documents, _DOCUMENT, match_nulls=True)
     return restore(planned, docs, "size", "source_size", "target", "copies", taken=F.col("size") * F.col("copies"))
 
 
@@ -83,9 +84,13 @@ def mix_sources(
 ) -> DataFrame:
     """Each row as often as :func:`plan_mix` says, unchanged."""
     work = _identified(docs, key, source, text)
-    drawn = _draw(work, mix).where(F.col("copies") > 0).select(*_DOCUMENT, "copies")
-    repeats = F.explode(F.sequence(F.lit(1), "copies"))
-    return restore(salted_join(work, drawn, _DOCUMENT, match_nulls=True).withColumn("repeat", repeats), docs)
+    draw, fewest_copies = _draw(work, mix), _whole_part(F.col("expected")).cast("int")
+    rated = lookup_join(work, draw.sources, "source", match_nulls=True)
+    certain = rated.withColumn("repeat", F.explode(F.array_repeat(F.lit(0), fewest_copies)))
+
+    rounded_up = store(draw.documents.where(F.col("copies") > fewest_copies).select(*_DOCUMENT))
+    once_more = screened_join(rated.where(F.col("expected") % _ONE > 0), rounded_up, _DOCUMENT, match_nulls=True)
+    return restore(certain, docs).union(restore(once_more, docs))
 
 
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
@@ -112,8 +117,14 @@ def _identified(docs: DataFrame, key: str, source: str, text: str) -> DataFrame:
     return set_aside(docs, source=quoted(source), key=quoted(key), version=F.xxhash64(content), text=content)
 
 
-def _draw(work: DataFrame, mix: Mix) -> DataFrame:
-    """One row per distinct document, with its copies."""
+class _Draw(NamedTuple):
+    """One row per source with the copies ``expected`` of its documents, and one per distinct document with its own."""
+
+    sources: Stored
+    documents: DataFrame
+
+
+def _draw(work: DataFrame, mix: Mix) -> _Draw:
     size = F.size(spaced_words(F.col("text"))).cast("long").alias("size")
     lot = F.xxhash64(F.lit(mix.seed), "key", "version")
     size_class = F.floor(F.log2(F.col("size") * F.col("count") + 1) * _SIZE_CLASSES_PER_DOUBLING)
@@ -124,16 +135,18 @@ def _draw(work: DataFrame, mix: Mix) -> DataFrame:
     words = F.sum(F.col("size") * F.col("count")).alias("words")
     strata = materialize(lined_up.groupBy("source", "stratum").agg(F.count("*").alias("documents"), words))
     targets = source_targets(strata.groupBy("source").agg(F.sum("words").alias("source_size")), mix)
+    rate = F.zeroifnull(F.round(F.try_divide("target", "source_size") * _ONE)).cast("long")
+    sources = store(targets.withColumn("expected", rate))
     before = F.sum("documents").over(Window.partitionBy("source").orderBy("stratum")) - F.col("documents")
     strata = strata.select("source", "stratum", before.alias("before"))
-    strata = lookup_join(strata, targets, "source", match_nulls=True)
+    strata = lookup_join(strata, sources, "source", match_nulls=True)
 
-    expected = F.zeroifnull(F.round(F.try_divide("target", "source_size") * _ONE)).cast("long")
-    offset = F.pmod(F.xxhash64(F.lit(mix.seed), "source"), F.lit(_ONE))
+    expected, offset = F.col("expected"), F.pmod(F.xxhash64(F.lit(mix.seed), "source"), F.lit(_ONE))
     stretch_start = offset + expected * (F.col("before") + F.zeroifnull("earlier"))
     copies = _whole_part(stretch_start + expected) - _whole_part(stretch_start)
     placed = lookup_join(lined_up, strata, ["source", "stratum"], match_nulls=True)
-    return placed.select(*_DOCUMENT, "size", "source_size", "target", copies.alias("copies"))
+    drawn = placed.select(*_DOCUMENT, "size", "source_size", "target", "expected", copies.alias("copies"))
+    return _Draw(sources, drawn)
 
 
 def _whole_part(parts: Column) -> Column:

@@ -32,6 +32,15 @@ def test_a_source_of_equal_documents_gets_its_target_to_one_copy_in_any_layout(s
     assert Counter(column(mix_sources(docs.repartition(7), mix), "doc_id")) == copies
 
 
+@pytest.mark.parametrize("total_share", [0.4, 2.1])
+def test_the_mix_emits_what_the_plan_says_for_whole_and_fractional_expectations(spark, total_share):
+    sources = "elt(int(id % 4) + 1, 'full', 'partial', 'unwanted', NULL) AS source"
+    docs = spark.range(420).selectExpr("id % 400 AS doc_id", "repeat('a ', int(id % 5)) AS text", sources)
+    mix = Mix(fixed_weights({"full": 9, "partial": 2, None: 1}), total_share, max_epochs=3.0)
+    planned = rows_of(plan_mix(docs, mix).select("doc_id", "text", "source", "copies"))
+    assert_rows(mix_sources(docs, mix), [tuple(row) for *row, copies in planned for _ in range(copies)])
+
+
 def test_shares_differ_by_one_slot_and_few_slots_move():
     before = lookup_table(50)
     shares = Counter(before).values()
