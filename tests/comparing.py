@@ -1,9 +1,7 @@
 """Compare Spark results with DuckDB's, or with rows worked out in plain Python."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -41,10 +39,8 @@ def column(df: DataFrame, expression) -> list:
 
 
 def plan_of(df: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain()
-    return text.getvalue()
+    """The physical plan as ``explain`` prints it, but not by way of standard output, which all threads share."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
